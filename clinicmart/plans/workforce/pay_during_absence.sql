@@ -1,0 +1,7 @@
+-- uses: approved_absences
+SELECT employee_id, time_entry_id, pay_date, net_hours, rate, pay_amount,
+    record_id, pay_code_name, effective_start, effective_end
+FROM pay_summary
+JOIN (SELECT DISTINCT * FROM approved_absences) USING (employee_id)
+WHERE rate > 0 AND pay_date BETWEEN TIMESTAMP '2025-01-01' AND TIMESTAMP '2025-12-31'
+    AND pay_date BETWEEN effective_start AND effective_end - INTERVAL 1 DAY
