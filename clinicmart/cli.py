@@ -35,15 +35,19 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--format", choices=_FORMATS, default="parquet", help="file format for --save")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
-                command.add_argument(
-                    "--" + parameter.name.replace("_", "-"),
-                    type=_READERS.get(parameter.annotation, str),
-                    default=parameter.default,
-                    help="default: %(default)s",
-                )
+                _add_option(command, parameter)
     return parser
 
 
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag = "--" + parameter.name.replace("_", "-")
+    if parameter.annotation is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+    else:
+        reader = _READERS.get(parameter.annotation, str)
+        command.add_argument(flag, type=reader, default=parameter.default, help="default: %(default)s")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))

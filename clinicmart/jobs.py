@@ -12,7 +12,7 @@ from clinicmart.plans.activity.journeys import (
     referral_pathways,
     referral_to_treatment_waits,
 )
-from clinicmart.plans.activity.profiling import approx_heavy_keys, latest_activity_preview
+from clinicmart.plans.activity.profiling import approx_heavy_keys, latest_activity_preview, unlisted_activity_values
 from clinicmart.plans.activity.reach import activity_by_area, approx_distinct_patients
 from clinicmart.plans.activity.same_day import scan_same_day_activity
 from clinicmart.plans.bookings.audits import booking_fact_reconciliation, booking_integrity_audit
@@ -23,7 +23,12 @@ from clinicmart.plans.bookings.cancellations import (
     site_attendance_rates,
 )
 from clinicmart.plans.bookings.flattened import booking_activity, booking_outcomes, counselling_history
-from clinicmart.plans.bookings.online import consultation_forms, treatments_without_consultation, upcoming_treatments
+from clinicmart.plans.bookings.online import (
+    consultation_forms,
+    treatment_consultations,
+    treatments_without_consultation,
+    upcoming_treatments,
+)
 from clinicmart.plans.bookings.timeline import booking_status_periods, daily_waiting_list
 from clinicmart.plans.health_return.audits import care_rule_coverage, return_exclusion_audit
 from clinicmart.plans.health_return.coding import return_care_coding, return_contact_coding
@@ -48,11 +53,16 @@ from clinicmart.plans.repairs.corrections import age_dob_drift, merge_source_ext
 from clinicmart.plans.repairs.purge import purge_void_bookings
 from clinicmart.plans.repairs.sites import minority_site_variants, site_code_audit, standardise_site_codes
 from clinicmart.plans.requests.queues import internal_request_queue, previous_quarter_requests, request_comment_search
-from clinicmart.plans.workforce.absence import pay_during_absence, sick_pay_check, sickness_spells, worked_vs_absence
+from clinicmart.plans.workforce.absence import (
+    shifts_during_sickness,
+    sick_pay_check,
+    sickness_spells,
+    worked_vs_absence,
+)
 from clinicmart.plans.workforce.hierarchy import management_chain, manager_span
 from clinicmart.plans.workforce.history import effective_date_overlaps, monthly_headcount
 from clinicmart.plans.workforce.leavers import leaver_feed, leaver_ledger_backfill
-from clinicmart.plans.workforce.pay import contracted_hours_check, pay_rate_outliers
+from clinicmart.plans.workforce.pay import contracted_hours_check, doubled_pay, pay_rate_outliers
 from clinicmart.plans.workforce.roster import (
     length_of_service,
     merge_employee_numbers,
@@ -85,6 +95,7 @@ __all__ = [
     "cost_centre_income",
     "counselling_history",
     "daily_waiting_list",
+    "doubled_pay",
     "duplicate_patient_candidates",
     "effective_date_overlaps",
     "employee_full_refresh",
@@ -109,7 +120,6 @@ __all__ = [
     "monthly_headcount",
     "patient_identity_clusters",
     "pay_batch_changes",
-    "pay_during_absence",
     "pay_rate_outliers",
     "pay_reload_catch_up",
     "pay_rolling_reload",
@@ -129,6 +139,7 @@ __all__ = [
     "return_submission_export",
     "same_day_cancellations",
     "scan_same_day_activity",
+    "shifts_during_sickness",
     "sick_pay_check",
     "sickness_spells",
     "site_attendance_rates",
@@ -145,7 +156,9 @@ __all__ = [
     "stream_request_queue",
     "stream_scan_treatment_pairs",
     "stream_staging_ingest",
+    "treatment_consultations",
     "treatments_without_consultation",
+    "unlisted_activity_values",
     "upcoming_treatments",
     "weekly_demand_forecast",
     "worked_vs_absence",

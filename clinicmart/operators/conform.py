@@ -1,18 +1,12 @@
 """Fitting staged rows, whose dates and times are text, to the schema of their target table."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType, TimestampType
 
-from clinicmart.functions.columns import any_of
+from clinicmart.functions.columns import any_of, quoted
 from clinicmart.functions.dates import parse_timestamp
 
 
-def quoted(name: str) -> Column:
-    """The column of a name taken from a schema, which may hold spaces, dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def temporal_columns(schema: StructType) -> list[str]:
     """The names of the date and timestamp columns."""
     return [field.name for field in schema if isinstance(field.dataType, DateType | TimestampNTZType | TimestampType)]

@@ -45,3 +45,26 @@ def version_in_force(versions: DataFrame, keys: Sequence[str], row_id: str, days
     """
     candidates = versions.withColumn(day, F.explode(days)).where(current_on(F.col(day)))
     return keep_best(candidates, [*keys, day], [F.desc(START), F.desc(row_id)])
+
+
+def join_in_force(
+    df: DataFrame,
+    versions: DataFrame,
+    on: Sequence[str],
+    day: str,
+    row_id: str,
+    span: tuple[Column, Column],
+    columns: Sequence[str],
+) -> DataFrame:
+    """Add columns of the version in force on each row's own day, or nulls. ``df`` has one row per key and day.
+
+    ``span`` gives the first and last of the possible days that a version covers. Of versions with
+    the same span only the winner is joined, so a key has no more of them than there are spans.
+    """
+    precedence = [F.desc(START), F.desc(row_id)]
+    first, last = F.col("_first"), F.col("_last")
+    spans = versions.where(F.isnotnull(START)).withColumns({"_first": span[0], "_last": span[1]})
+    spans = keep_best(spans.where(first <= last), [*on, first, last], precedence)
+    spans = spans.select(*on, first, last, START, row_id, *columns)
+    candidates = skew_join(df, spans, on, "left", where=F.col(day).between(first, last))
+    return keep_best(candidates, [*on, day], precedence).select(*df.columns, *columns)

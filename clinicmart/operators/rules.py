@@ -61,7 +61,7 @@ def rule_coverage(df: DataFrame, rules: Sequence[Rule], tested: Sequence[ColumnO
     no_rule = len(rules)
     positions = F.filter(F.sequence(F.lit(0), F.lit(no_rule)), is_set)
     hits = patterns.select("rows", F.posexplode_outer(positions).alias("place", "position"))
-    every_position = df.sparkSession.range(no_rule + 1, numPartitions=1).select(F.col("id").cast("int").alias("position"))
+    every_position = df.sparkSession.range(no_rule + 1, numPartitions=1).selectExpr("int(id) AS position")
     counts = (
         hits.fillna({"place": 0, "position": no_rule})
         .unionByName(every_position, allowMissingColumns=True)

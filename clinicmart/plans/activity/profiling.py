@@ -5,13 +5,17 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicmart.functions.coding import first_match
 from clinicmart.functions.columns import sums
-from clinicmart.functions.text import fold
+from clinicmart.functions.text import fold, normalise_key
 from clinicmart.operators.ranking import preview_latest
 from clinicmart.sources.warehouse import Source, Warehouse
 
 JOIN_COLUMNS = ("patient_id", "hospital", "site_code", "postcode", "activity")
 
+# Columns that have a code list of the same name, and how their values are compared with its labels.
+DIMENSIONS = {"hospital": fold, "activity": fold, "postcode": normalise_key}
+
 # Sketches merge in this many groups first, so that no task receives one from every input partition.
 _MERGE_GROUPS = 256
 
@@ -23,6 +27,30 @@ def latest_activity_preview(spark: SparkSession, source: Source, *, rows: int =
     return preview_latest(shown, rows, "unique_id", "loaded_at", [F.desc("activity_date")], "row_position")
 
 
+def unlisted_activity_values(spark: SparkSession, source: Source) -> DataFrame:
+    """List the hospitals, activities and postcodes in the activity table that their code lists lack.
+
+    An unlisted hospital drops its rows from the yearly return without a trace, and the others leave
+    rows unclassified. The dates show whether a value is new or long gone.
+    """
+    warehouse = Warehouse(spark, source)
+    keys = ["list_name", "value"]
+    used = (
+        warehouse.table("patient_activity")
+        .withColumns({name: normalise(name) for name, normalise in DIMENSIONS.items()})
+        .unpivot("activity_date", list(DIMENSIONS), *keys)
+        .where(F.isnotnull("value"))
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("activity_date").alias("first_date"),
+            F.max("activity_date").alias("last_date"),
+        )
+    )
+    label = first_match((F.col("list_name") == name, normalise("label")) for name, normalise in DIMENSIONS.items())
+    return used.join(warehouse.table("lookup_codes").withColumn("value", label), keys, "left_anti")
+
+
 def approx_heavy_keys(
     spark: SparkSession, source: Source, *, columns: tuple[str, ...] = JOIN_COLUMNS, share: float = 0.01
 ) -> DataFrame:

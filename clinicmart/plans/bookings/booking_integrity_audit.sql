@@ -14,7 +14,8 @@ codes AS (
 SELECT booking_id, 'unknown_patient' AS issue
 FROM bookings ANTI JOIN patients USING (patient_key) WHERE patient_key IS NOT NULL
 UNION
-SELECT booking_id, 'unknown_referral' FROM bookings ANTI JOIN referrals USING (referral_id) WHERE referral_id IS NOT NULL
+SELECT booking_id, 'unknown_referral'
+FROM bookings ANTI JOIN referrals USING (referral_id) WHERE referral_id IS NOT NULL
 UNION
 SELECT booking_id, 'unknown_code' FROM codes ANTI JOIN lookup_codes USING (code_id) WHERE code_id IS NOT NULL
 UNION

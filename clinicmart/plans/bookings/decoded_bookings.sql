@@ -1,4 +1,7 @@
 SELECT b.*, appointment_at::DATE AS appointment_date,
+    CASE WHEN regexp_full_match(start_time, '([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?')
+        THEN appointment_date + try_cast(start_time AS TIME)
+    END AS starts,
     coalesce(a.label, p.label) AS activity, n.label AS anaesthetic, h.label AS hospital, v.label AS service,
     s.label AS status, o.label AS outcome, r.label AS own_reason, d.label AS deferral
 FROM bookings b

@@ -63,9 +63,8 @@ def booking_activity(spark: SparkSession, source: Source) -> DataFrame:
     numbers = warehouse.table("patients").withColumn("numbers", patient_numbers(include_merged=False))
     bookings = with_current_status(live_bookings(warehouse), warehouse)
     bookings = follow_pointer(bookings, "patient_key", numbers, "patient_key", numbers="numbers")
-    bookings = follow_pointer(
-        bookings, "referral_id", warehouse.table("referrals"), "referral_id", referral="referral_id", referred="referred_at"
-    )
+    referral = {"referral": "referral_id", "referred": "referred_at"}
+    bookings = follow_pointer(bookings, "referral_id", warehouse.table("referrals"), "referral_id", **referral)
 
     # Codes are decoded only now, so that no label is shuffled.
     rows = _resolve_status(expand_children(bookings, entries, ["booking_id"]), warehouse.codes)
@@ -102,11 +101,17 @@ def booking_activity(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def counselling_history(spark: SparkSession, source: Source, *, period: Period = COUNSELLING_PERIOD) -> DataFrame:
+def counselling_history(
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = COUNSELLING_PERIOD,
+    activities: tuple[str, ...] = COUNSELLING_ACTIVITIES,
+) -> DataFrame:
     """Show every history entry under which a live counselling booking was due in a period."""
     warehouse = Warehouse(spark, source)
     bookings = with_activity(live_bookings(warehouse), warehouse.codes)
-    bookings = with_current_status(bookings.where(text_in("activity", *COUNSELLING_ACTIVITIES)), warehouse)
+    bookings = with_current_status(bookings.where(text_in("activity", *activities)), warehouse)
     entries = warehouse.table("booking_history").select(
         "booking_id", "history_id", date_of("appointment_at").alias("original_date"), *ENTRY_REASONS.values()
     )

@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicmart.defaults import AS_OF
-from clinicmart.functions.dates import combine_date_time, on_or_after
+from clinicmart.functions.dates import combine_date_time, date_of, on_or_after
 from clinicmart.functions.text import text_in
 from clinicmart.operators.joins import skew_join
+from clinicmart.operators.ranking import keep_best
 from clinicmart.operators.updates import delete_where
 from clinicmart.plans.bookings.common import BOOKED, CANCELLED, MISSED, with_activity
 from clinicmart.plans.patients import per_patient_number
@@ -22,6 +23,7 @@ CONSULTATION_FORM = "Consultation Assessment"
 VASECTOMY, REPEAT_VASECTOMY = "VAS Treatment", "VAS Re-op"
 
 _TREATMENT_COLUMNS = ("booking_id", "patient_id", "referral_id", "activity", "treatment_status", "treatment_start")
+_SOONEST_FIRST = ("treatment_start", "booking_id", "patient_id")
 
 
 def upcoming_treatments(
@@ -41,14 +43,36 @@ def treatments_without_consultation(
     nor missed.
     """
     warehouse = Warehouse(spark, source)
-    consultations = _bookings_of_group(warehouse, "Consultation").where(
-        on_or_after("appointment_at", as_of, CONSULTATION_VALID_MONTHS)
-        & ~text_in("status", CANCELLED, MISSED)
-        & ~text_in("activity", VASECTOMY)
-    )
-    consulted = consultations.select("referral_id").distinct()
+    consulted = _valid_consultations(warehouse, as_of).select("referral_id").distinct()
     unconsulted = skew_join(_upcoming(warehouse, as_of, channel), consulted, ["referral_id"], "left_anti")
-    return unconsulted.select(*_TREATMENT_COLUMNS).orderBy("treatment_start", "booking_id", "patient_id")
+    return unconsulted.select(*_TREATMENT_COLUMNS).orderBy(*_SOONEST_FIRST)
+
+
+def treatment_consultations(
+    spark: SparkSession, source: Source, *, as_of: date = AS_OF, channel: str = ONLINE_CHANNEL
+) -> DataFrame:
+    """Show, soonest first, each upcoming treatment beside its referral's latest valid consultation and form.
+
+    This catches what a mere check for a consultation misses: one that is booked for after the
+    treatment, or whose assessment form was never finished.
+    """
+    warehouse = Warehouse(spark, source)
+    consultations = _valid_consultations(warehouse, as_of).withColumn("starts", _start())
+    latest_first = [date_of("appointment_at").desc(), F.desc("starts"), F.desc("booking_id")]
+    consultations = keep_best(consultations, ["referral_id"], latest_first).select(
+        "referral_id",
+        F.col("activity").alias("consultation_activity"),
+        F.col("status").alias("consultation_status"),
+        F.col("starts").alias("consultation_start"),
+        F.col("created_by").alias("consultation_booked_by"),
+    )
+    forms = consultation_forms(spark, source, as_of=as_of, channel=channel)
+    forms = keep_best(forms, ["referral_id"], [F.desc("created_at"), "form_status"])
+
+    report = _upcoming(warehouse, as_of, channel).select(*_TREATMENT_COLUMNS)
+    for latest in (consultations, forms.select("referral_id", "form_status")):
+        report = skew_join(report, latest, ["referral_id"], "left")
+    return report.orderBy(*_SOONEST_FIRST)
 
 
 def consultation_forms(
@@ -69,6 +93,18 @@ def _bookings_of_group(warehouse: Warehouse, group: str) -> DataFrame:
     return codes.decode(grouped.where(text_in("activity_group", group)), status="status_code")
 
 
+def _start() -> Column:
+    return combine_date_time("appointment_at", "start_time")
+
+
+def _valid_consultations(warehouse: Warehouse, as_of: date) -> DataFrame:
+    return _bookings_of_group(warehouse, "Consultation").where(
+        on_or_after("appointment_at", as_of, CONSULTATION_VALID_MONTHS)
+        & ~text_in("status", CANCELLED, MISSED)
+        & ~text_in("activity", VASECTOMY)
+    )
+
+
 def _upcoming(warehouse: Warehouse, as_of: date, channel: str) -> DataFrame:
     treatments = _bookings_of_group(warehouse, "Treatment").where(
         on_or_after("appointment_at", as_of)
@@ -82,6 +118,4 @@ def _upcoming(warehouse: Warehouse, as_of: date, channel: str) -> DataFrame:
     treatments = per_patient_number(
         treatments, warehouse.table("patients"), F.col("created_by").alias("patient_created_by"), include_merged=True
     )
-    return treatments.withColumns(
-        {"treatment_status": F.col("status"), "treatment_start": combine_date_time("appointment_at", "start_time")}
-    )
+    return treatments.withColumns({"treatment_status": F.col("status"), "treatment_start": _start()})

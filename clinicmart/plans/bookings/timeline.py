@@ -56,8 +56,5 @@ def daily_waiting_list(spark: SparkSession, source: Source, *, period: Period =
     # A booking's waits cover different days, so even the longest history leaves few rows to join.
     waits = with_hospital(waits.join(live_bookings(warehouse), "booking_id"), warehouse.codes)
     long_from = F.greatest(first, F.date_add(date_of("created_at"), 15))
-    return daily_counts(waits, ["hospital"], "census_date", waiting=(first, last), waiting_over_14_days=(long_from, last))
-
-
-def _timed_entries(warehouse: Warehouse) -> DataFrame:
-    return warehouse.table("booking_history").where(all_filled("booking_id", "changed_at"))
+    spans = {"waiting": (first, last), "waiting_over_14_days": (long_from, last)}
+    return daily_counts(waits, ["hospital"], "census_date", **spans)

@@ -1,10 +1,4 @@
--- uses: decoded_bookings, list_entries, upcoming_treatments
+-- uses: upcoming_treatments, valid_consultations
 SELECT booking_id, patient_id, referral_id, activity, treatment_status, treatment_start
-FROM upcoming_treatments t
-WHERE NOT EXISTS (
-    FROM decoded_bookings c
-    JOIN list_entries ON list_name = 'activity' AND folded = lower(rtrim(c.activity))
-    WHERE c.referral_id = t.referral_id AND c.appointment_date >= DATE '2025-04-01'
-        AND lower(rtrim(activity_group)) = 'consultation' AND folded <> 'vas treatment'
-        AND lower(rtrim(c.status)) NOT IN ('cancelled', 'dna')
-)
+FROM upcoming_treatments
+ANTI JOIN valid_consultations USING (referral_id)

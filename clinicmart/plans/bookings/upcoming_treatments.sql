@@ -1,8 +1,5 @@
 -- uses: decoded_bookings, list_entries, patient_numbers
-SELECT booking_id, patient_id, b.referral_id, activity, status AS treatment_status,
-    CASE WHEN regexp_full_match(start_time, '([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?')
-        THEN appointment_date + try_cast(start_time AS TIME)
-    END AS treatment_start,
+SELECT booking_id, patient_id, b.referral_id, activity, status AS treatment_status, starts AS treatment_start,
     p.created_by AS patient_created_by, r.created_by AS referral_created_by
 FROM decoded_bookings b
 JOIN referrals r ON r.referral_id = b.referral_id

@@ -12,7 +12,7 @@ from clinicmart.operators.rules import rule_coverage
 from clinicmart.plans.activity.facts import without_copies
 from clinicmart.plans.health_return.coding import RULE_TESTS, care_rules, contacts_in_scope, with_care_codes
 from clinicmart.plans.health_return.scope import is_medication, with_own_site
-from clinicmart.plans.health_return.submission import with_exclusion
+from clinicmart.plans.health_return.submission import exclusion_reason, with_exclusion_flags
 from clinicmart.sources.warehouse import Source, Warehouse
 
 
@@ -32,8 +32,9 @@ def return_exclusion_audit(spark: SparkSession, source: Source, *, period: Perio
     unmet = first_match((~is_true(required), reason) for reason, required in requirements.items())
     out_of_scope = without_copies(activity, unmet.alias("reason"), *columns).where(F.isnotnull("reason"))
 
-    coded = with_exclusion(with_care_codes(contacts_in_scope(warehouse, period), warehouse, period), warehouse.codes)
-    in_scope = coded.select("unique_id", F.coalesce("exclusion", F.lit("included")).alias("reason"), *columns)
+    contacts = with_exclusion_flags(contacts_in_scope(warehouse, period), warehouse.codes)
+    verdict = F.coalesce(exclusion_reason(), F.lit("included"))
+    in_scope = with_care_codes(contacts, warehouse, period).select("unique_id", verdict.alias("reason"), *columns)
     return (
         out_of_scope.unionByName(in_scope)
         .groupBy("reason", "service_name")

@@ -12,8 +12,9 @@ from clinicmart.operators.rules import Rule, apply_rules
 from clinicmart.plans.activity.facts import with_residence
 from clinicmart.plans.health_return.medication import link_prescriptions
 from clinicmart.plans.health_return.procedures import code_procedures
-from clinicmart.plans.health_return.scope import activity_in_scope, is_medication
+from clinicmart.plans.health_return.scope import activity_in_scope, is_appointment, is_medication
 from clinicmart.sources.codes import CodeBook
+from clinicmart.sources.scratch import snapshot
 from clinicmart.sources.warehouse import Source, Warehouse
 
 # Gender codes, by recorded sex or else by the service used.
@@ -49,6 +50,19 @@ CONTACT_COLUMNS = (
     *SETTING_CODES,
 )
 
+_METHOD_INPUTS = (
+    "unique_id",
+    "patient_id",
+    "referral_id",
+    "activity_id",
+    "activity_date",
+    "activity",
+    "source_type",
+    "appointment_outcome",
+    "procedure_performed",
+    "pricing_activity",
+)
+
 
 def return_contact_coding(spark: SparkSession, source: Source, *, period: Period = RETURN_YEAR) -> DataFrame:
     """Code the gender, age, residence, GP practice and setting of every contact in the return's scope."""
@@ -100,10 +114,13 @@ def with_care_codes(contacts: DataFrame, warehouse: Warehouse, period: Period) -
     What a prescription says goes before what a procedure says. Of several readings of a contact, the
     one with the highest status is kept, then the lowest method, then the highest care code.
     """
-    prescriptions = link_prescriptions(warehouse, period).select(
+    # Methods are worked out in six passes, which read this extract instead of the activity table.
+    scoped = activity_in_scope(warehouse, period).where(is_medication() | is_appointment())
+    scoped = snapshot(scoped.select(*_METHOD_INPUTS))
+    prescriptions = link_prescriptions(scoped, warehouse.codes).select(
         F.col("appointment_unique_id").alias("unique_id"), "method_status", "current_method", "previous_method"
     )
-    procedures = code_procedures(warehouse, period).select(
+    procedures = code_procedures(scoped).select(
         "unique_id", F.struct("method_status", "current_method", "care_code").alias("device")
     )
     # All three sides hold a few rows per id at most, so the contacts are shuffled only once.

@@ -17,6 +17,7 @@ from clinicmart.operators.events import events_by_day, nearest_event, previous_e
 from clinicmart.operators.joins import skew_join
 from clinicmart.plans.activity.facts import without_copies
 from clinicmart.plans.health_return.scope import activity_in_scope, is_appointment, is_medication
+from clinicmart.sources.codes import CodeBook
 from clinicmart.sources.warehouse import Source, Warehouse
 
 # A collected prescription belongs to the remote treatment that issued it.
@@ -43,7 +44,7 @@ def medication_links(spark: SparkSession, source: Source, *, period: Period = RE
     The nearest treatment on the referral overrides that if the other appointment is only a
     collection, or if there is none.
     """
-    return link_prescriptions(Warehouse(spark, source), period).select(*_LINK_COLUMNS)
+    return medication_episodes(spark, source, period=period).select(*_LINK_COLUMNS)
 
 
 def medication_episodes(spark: SparkSession, source: Source, *, period: Period = RETURN_YEAR) -> DataFrame:
@@ -52,14 +53,14 @@ def medication_episodes(spark: SparkSession, source: Source, *, period: Period =
     The previous method is that of the patient's last earlier prescription day, or failing that the
     device removed on the same day.
     """
-    return link_prescriptions(Warehouse(spark, source), period)
+    warehouse = Warehouse(spark, source)
+    return link_prescriptions(activity_in_scope(warehouse, period), warehouse.codes)
 
 
-def link_prescriptions(warehouse: Warehouse, period: Period) -> DataFrame:
-    """The linked prescriptions with their current and previous methods."""
-    scoped = warehouse.codes.look_up(
-        activity_in_scope(warehouse, period), "activity", "activity", method="larc_type", priority="match_priority"
-    ).withColumn("patient", fold("patient_id"))
+def link_prescriptions(scoped: DataFrame, codes: CodeBook) -> DataFrame:
+    """The linked prescriptions among the activity in scope, with their current and previous methods."""
+    scoped = codes.look_up(scoped, "activity", "activity", method="larc_type", priority="match_priority")
+    scoped = scoped.withColumn("patient", fold("patient_id"))
 
     rows = without_copies(scoped.where(is_medication()), "patient_id", "referral_id", "activity_date", "method")
     rows = rows.withColumn("patient", fold("patient_id"))

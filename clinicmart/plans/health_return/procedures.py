@@ -30,7 +30,7 @@ NOT_REPORTABLE = "00"
 
 def procedure_pairs(spark: SparkSession, source: Source, *, period: Period = RETURN_YEAR) -> DataFrame:
     """Pair each device appointment with the patient's same-day insertions and removals, in lower case."""
-    return _pair_procedures(Warehouse(spark, source), period)
+    return _pair_procedures(activity_in_scope(Warehouse(spark, source), period))
 
 
 def procedure_episodes(spark: SparkSession, source: Source, *, period: Period = RETURN_YEAR) -> DataFrame:
@@ -38,13 +38,13 @@ def procedure_episodes(spark: SparkSession, source: Source, *, period: Period =
 
     Pairs whose pricing could not be untangled are left out.
     """
-    return code_procedures(Warehouse(spark, source), period)
+    return code_procedures(activity_in_scope(Warehouse(spark, source), period))
 
 
-def code_procedures(warehouse: Warehouse, period: Period) -> DataFrame:
-    """The usable procedure pairs with their ``method_status`` and ``care_code``."""
+def code_procedures(scoped: DataFrame) -> DataFrame:
+    """The usable procedure pairs among the activity in scope, with their ``method_status`` and ``care_code``."""
     still_crossed = mentions("previous_method", "fitting") | mentions("current_method", "removal")
-    pairs = delete_where(_pair_procedures(warehouse, period), still_crossed)
+    pairs = delete_where(_pair_procedures(scoped), still_crossed)
 
     by_procedure = classify_transition("removal", "insertion", F.when(F.isnotnull("insertion"), NEW))
     removal_code = first_match(
@@ -64,20 +64,16 @@ def code_procedures(warehouse: Warehouse, period: Period) -> DataFrame:
     )
 
 
-def _pair_procedures(warehouse: Warehouse, period: Period) -> DataFrame:
+def _pair_procedures(scoped: DataFrame) -> DataFrame:
     patient_day = ["patient", "activity_date"]
     finished = ~text_in("appointment_outcome", *UNFINISHED_OUTCOMES)
-    candidates = (
-        activity_in_scope(warehouse, period)
-        .where(is_appointment() & text_in("activity", *DEVICE_ACTIVITIES) & finished)
-        .select(
-            "unique_id",
-            "activity_id",
-            "activity_date",
-            fold("patient_id").alias("patient"),
-            fold("procedure_performed").alias("procedure"),
-            fold("pricing_activity").alias("pricing"),
-        )
+    candidates = scoped.where(text_in("activity", *DEVICE_ACTIVITIES) & is_appointment() & finished).select(
+        "unique_id",
+        "activity_id",
+        "activity_date",
+        fold("patient_id").alias("patient"),
+        fold("procedure_performed").alias("procedure"),
+        fold("pricing_activity").alias("pricing"),
     )
     pairs = keep_best(candidates, ["activity_id"], ["activity_date", F.desc("procedure"), "unique_id"])
 
@@ -91,7 +87,8 @@ def _pair_procedures(warehouse: Warehouse, period: Period) -> DataFrame:
         devices.append(_without(F.coalesce(f"{kind}.procedure", own_procedure), f" {kind}").alias(kind))
 
     on_insertion, on_removal = F.col("insertion.pricing"), F.col("removal.pricing")
-    fitted = first_match([(mentions(on_removal, "fitting"), on_removal), (on_insertion != "fitting only", on_insertion)])
+    names_device = F.when(on_insertion != "fitting only", on_insertion)
+    fitted = F.when(mentions(on_removal, "fitting"), on_removal).otherwise(names_device)
     removed = F.when(mentions(on_insertion, "removal"), on_insertion).otherwise(on_removal)
     return pairs.select(
         "unique_id",

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from clinicmart.defaults import RETURN_YEAR
 from clinicmart.functions.coding import first_match, yes_no
-from clinicmart.functions.columns import is_true
 from clinicmart.functions.dates import Period
 from clinicmart.functions.text import fold, text_in
 from clinicmart.operators.ranking import flag_first
@@ -94,15 +93,20 @@ def return_submission_export(
     )
 
 
-def with_exclusion(contacts: DataFrame, codes: CodeBook) -> DataFrame:
-    """Add ``exclusion``: the first reason that keeps a coded contact out of the return, or null."""
+def with_exclusion_flags(contacts: DataFrame, codes: CodeBook) -> DataFrame:
+    """Add the list lookups that ``exclusion_reason`` reads."""
     for list_name, column in _EXCLUSION_LISTS.items():
         contacts = codes.flag_listed(contacts, list_name, column, flag=list_name)
+    return contacts
+
+
+def exclusion_reason() -> Column:
+    """The first reason that keeps a coded contact out of the return, or null."""
 
     def null_or_listed(list_name: str) -> Column:
-        return ~is_true(~F.col(list_name))
+        return F.coalesce(list_name, F.lit(True))
 
-    reason = first_match(
+    return first_match(
         [
             (null_or_listed("excluded_contract"), "contract"),
             (F.isnull("care_code"), "uncoded"),
@@ -111,16 +115,14 @@ def with_exclusion(contacts: DataFrame, codes: CodeBook) -> DataFrame:
             (null_or_listed("closed_clinic"), "clinic"),
         ]
     )
-    return contacts.withColumn("exclusion", reason).drop(*_EXCLUSION_LISTS)
 
 
 def _build_return(warehouse: Warehouse, period: Period, organisation: str) -> DataFrame:
-    codes = warehouse.codes
-    rows = with_care_codes(contacts_in_scope(warehouse, period), warehouse, period)
-    rows = with_exclusion(rows, codes).where(F.isnull("exclusion"))
-    history = warehouse.table("patient_activity")
+    codes, history = warehouse.codes, warehouse.table("patient_activity")
+    rows = with_exclusion_flags(with_contact_codes(contacts_in_scope(warehouse, period), codes), codes)
+    rows = codes.patch(rows, "clinic_move", "clinic_id")
+    rows = with_care_codes(rows, warehouse, period).where(exclusion_reason().isNull())
     rows = flag_first(rows, history, "unique_id", [fold("patient_id")], ["activity_date"], "is_first")
-    rows = codes.patch(with_contact_codes(rows, codes), "clinic_move", "clinic_id")
     rows = codes.flag_listed(rows, "conflict_code", "care_code", "care_rules_out_male")
 
     has_method = F.isnotnull("main_method")

@@ -6,7 +6,8 @@ WITH members AS (
     GROUP BY 1, 2, 3
 )
 SELECT dob, postcode_key, patient_id, count(*) OVER (PARTITION BY dob, postcode_key) AS group_size,
-    first_value(patient_id) OVER (PARTITION BY dob, postcode_key ORDER BY volume DESC, last_date DESC NULLS LAST, patient_id)
-        AS keep_patient_id
+    first_value(patient_id) OVER (
+        PARTITION BY dob, postcode_key ORDER BY volume DESC, last_date DESC NULLS LAST, patient_id
+    ) AS keep_patient_id
 FROM members
 QUALIFY group_size > 1

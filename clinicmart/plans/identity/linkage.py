@@ -1,13 +1,13 @@
 """People who registered again without any identifier to show it.
 
-Comparing candidate pairs one by one is quadratic in every common name. This job learns instead which
-*match keys*, combinations of name, birth date and postcode, identify a person. Each key leaves some
-details out, and so survives a change to those. Then everyone who agrees on a trusted key is linked.
-
-Past merges only say who is the same, never who is not, so trust is estimated as in learning from
-positive and unlabelled examples. Unknown duplicates are taken to agree on a key as often as known ones
-do. On the strictest keys nobody agrees by chance, which gives the ratio of unknown to known duplicates.
-Whatever a looser key finds beyond that ratio is chance.
+Comparing candidate pairs one by one is quadratic in every common name. This job works on *match keys*
+instead: every combination of two or more of forename, surname, birth date and postcode. Each key leaves
+some details out, and so survives a change to those. People who share the value of a key are linked if
+that is more likely to be a duplicate than a coincidence, in the manner of Fellegi and Sunter (1969):
+
+* Past merges show how often duplicates agree on each key. On long keys nobody agrees by chance, so those
+  also show how many unknown duplicates there are for each known one.
+* How common the shared details are gives the number of pairs that would agree on them by chance.
 """
 
 from itertools import combinations
@@ -15,8 +15,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicmart.functions.columns import differs
 from clinicmart.functions.text import blank_to_null, fold, join_text, normalise_key, plain_letters, text_in
-from clinicmart.operators.joins import skew_join
+from clinicmart.operators.joins import measured, skew_join
 from clinicmart.operators.ranking import keep_best
 from clinicmart.plans.identity.clusters import linked_records
 from clinicmart.plans.identity.duplicates import has_real_birth_date, has_real_number, has_real_postcode
@@ -26,64 +27,80 @@ from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 
 DETAILS = ("forename", "surname", "dob", "postcode")
-MATCH_KEYS = [key for size in range(2, len(DETAILS) + 1) for key in combinations(DETAILS, size)]
+MATCH_KEYS = {"+".join(key): key for size in range(2, len(DETAILS) + 1) for key in combinations(DETAILS, size)}
 
 
 def fuzzy_patient_linkage(
-    spark: SparkSession, source: Source, *, min_probability: float = 0.6, output: Output = None
+    spark: SparkSession, source: Source, *, min_probability: float = 0.5, output: Output = None
 ) -> DataFrame:
     """Propose merges between patient records that no identifier connects, with the evidence for each.
 
     There is one row per proposed pair of people, showing a record of each. What was learned about
     every match key is published as table ``match_keys``.
     """
-    warehouse = Warehouse(spark, source)
-    holders = snapshot(_key_holders(_profiles(warehouse)))
-    shared_values = snapshot(
-        holders.groupBy("matched_on", "value")
+    profiles = snapshot(_profiles(Warehouse(spark, source)))
+    shared = snapshot(_shared_values(profiles))
+    learned = Store(spark, output).table("match_keys").replace(_learn_match_keys(shared)).read()
+    scored = _with_probability(shared.where("joins_unknown"), learned, profiles)
+
+    likely = measured(scored.where(F.col("probability") >= min_probability))
+    links = skew_join(_key_values(profiles), likely, ["matched_on", "value"])
+    links = links.where(differs("person_key", "first_person"))
+    best = [F.desc("probability"), "matched_on", "patient_key", "matched_patient_key"]
+    return keep_best(links, ["person_key", "first_person"], best).select(
+        "patient_key", "matched_patient_key", "matched_on", "probability"
+    )
+
+
+def _shared_values(profiles: DataFrame) -> DataFrame:
+    """The key values that several records hold, and whether those are of one known person or of several."""
+    return (
+        _key_values(profiles)
+        .groupBy("matched_on", "value", "person_key")
+        .agg(F.count("*").alias("records"), F.min("patient_key").alias("patient_key"))
+        .groupBy("matched_on", "value")
         .agg(
             (F.max("records") > 1).alias("joins_known"),
             (F.count("*") > 1).alias("joins_unknown"),
-            F.min(F.struct("person_key", "patient_key")).alias("first"),
+            F.min("person_key").alias("first_person"),
+            F.min_by("patient_key", "person_key").alias("matched_patient_key"),
         )
         .where(F.col("joins_known") | F.col("joins_unknown"))
     )
-    learned = Store(spark, output).table("match_keys").replace(_learn_match_keys(shared_values)).read()
-
-    trusted = learned.where(F.col("probability") >= min_probability).select("matched_on", "probability")
-    links = skew_join(
-        holders,
-        skew_join(shared_values.where("joins_unknown"), trusted, ["matched_on"]),
-        ["matched_on", "value"],
-        where=F.col("person_key") != F.col("first.person_key"),
-    )
-    evidence = [F.desc("probability"), F.desc(F.length("matched_on")), "matched_on", "patient_key", "first"]
-    return keep_best(links, ["person_key", "first.person_key"], evidence).select(
-        "patient_key", F.col("first.patient_key").alias("matched_patient_key"), "matched_on", "probability"
-    )
 
 
-def _learn_match_keys(shared_values: DataFrame) -> DataFrame:
-    """The probability, per key, that people who agree on it are one. Each value counts once, however common."""
-    counts = shared_values.groupBy("matched_on").agg(
+def _learn_match_keys(shared: DataFrame) -> DataFrame:
+    """The unknown duplicates expected to agree on each key. A value counts once, however many hold it."""
+    counts = shared.groupBy("matched_on").agg(
         F.count_if("joins_known").alias("known_matches"), F.count_if("joins_unknown").alias("new_matches")
     )
-    # One imagined chance match keeps a key with little evidence from looking perfect.
-    new_per_known = F.try_divide(F.col("new_matches") + 1, F.col("known_matches"))
-    without_chance = counts.agg(F.least(F.min(new_per_known), F.lit(1.0))).scalar()
-    return counts.withColumn("probability", F.zeroifnull(without_chance / new_per_known))
+    long_keys = counts.where(F.col("matched_on").isin([name for name, key in MATCH_KEYS.items() if len(key) > 2]))
+    # One imagined match keeps the estimate above zero where none has turned up yet.
+    unknown_per_known = long_keys.agg(F.try_divide(F.sum(F.col("new_matches") + 1), F.sum("known_matches"))).scalar()
+    return counts.withColumn("expected_duplicates", F.zeroifnull(F.col("known_matches") * unknown_per_known))
+
+
+def _with_probability(shared: DataFrame, learned: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Weigh the duplicates expected on each value's key against the pairs expected to share it by chance."""
+    frequencies = (
+        profiles.unpivot("person_key", list(DETAILS), "detail", "part")
+        .where(F.isnotnull("part"))
+        .groupBy("detail", "part")
+        .agg(F.count_distinct("person_key").alias("people"))
+    )
+    populations = frequencies.groupBy("detail").agg(F.sum("people").alias("population"))
+    parts = F.inline(F.arrays_zip(F.split("matched_on", r"\+"), F.split("value", " "))).alias("detail", "part")
+    weighed = skew_join(skew_join(shared.select("*", parts), frequencies, ["detail", "part"]), populations, ["detail"])
+    by_chance = F.pow(F.min("population"), 2) / 2 * F.product(F.col("people") / F.col("population"))
+    odds = skew_join(weighed.groupBy(*shared.columns).agg(by_chance.alias("by_chance")), learned, ["matched_on"])
+    expected = F.col("expected_duplicates")
+    return odds.withColumn("probability", F.round(expected / (expected + F.col("by_chance")), 9))
 
 
-def _key_holders(profiles: DataFrame) -> DataFrame:
-    """For each value of each match key, the people who hold it and in how many of their records."""
-    values = {"+".join(key): join_text("|", *key) for key in MATCH_KEYS}
-    return (
-        profiles.withColumns(values)
-        .unpivot(["person_key", "patient_key"], list(values), "matched_on", "value")
-        .where(F.isnotnull("value"))
-        .groupBy("matched_on", "value", "person_key")
-        .agg(F.count("*").alias("records"), F.min("patient_key").alias("patient_key"))
-    )
+def _key_values(profiles: DataFrame) -> DataFrame:
+    """The value of every match key that a record has all details for. No detail contains a space."""
+    values = profiles.withColumns({name: join_text(" ", *key) for name, key in MATCH_KEYS.items()})
+    return values.unpivot(["person_key", "patient_key"], list(MATCH_KEYS), "matched_on", "value").dropna()
 
 
 def _profiles(warehouse: Warehouse) -> DataFrame:
@@ -110,17 +127,17 @@ def _profiles(warehouse: Warehouse) -> DataFrame:
         return F.max(F.when(F.col("detail") == detail, F.struct("count", "value")))["value"].alias(detail)
 
     def name(column: str, dummy: str) -> Column:
-        return F.when(~text_in(column, dummy), blank_to_null(plain_letters(column)))
+        return F.when(~text_in(column, dummy), blank_to_null(plain_letters(column))).alias(column)
 
     details = skew_join(numbers, usual, ["patient_id"]).groupBy("patient_key").agg(*map(most_voted, observed))
     return (
         patients.join(details, "patient_key", "left")
         .join(linked_records(patients), "patient_key", "left")
-        .withColumns(
-            {
-                "person_key": F.coalesce("person_key", "patient_key"),
-                "forename": name("forename", DUMMY_FORENAME),
-                "surname": name("surname", DUMMY_SURNAME),
-            }
+        .select(
+            "patient_key",
+            F.coalesce("person_key", "patient_key").alias("person_key"),
+            name("forename", DUMMY_FORENAME),
+            name("surname", DUMMY_SURNAME),
+            *observed,
         )
     )

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from clinicmart.defaults import AS_OF
 from clinicmart.functions.coding import first_match
-from clinicmart.functions.columns import differs, sums
+from clinicmart.functions.columns import differs, quoted, sums
 from clinicmart.functions.dates import Period, date_of, day_literal, parse_timestamp
-from clinicmart.operators.conform import quoted, temporal_columns
+from clinicmart.operators.conform import temporal_columns
 from clinicmart.plans.loading.loader import STAGED_TABLES
 from clinicmart.sources.warehouse import Source, Warehouse
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clinicmart.functions.dates import day_literal, on_or_after
 from clinicmart.operators.conform import conform_to_schema, has_unreadable, require_columns
 from clinicmart.operators.loads import parts_before
-from clinicmart.sources.store import Store, Version
+from clinicmart.sources.store import Store
 from clinicmart.sources.warehouse import Warehouse
 
 # The tables that are staged, and the date by which a table can be reloaded in part.
@@ -43,11 +43,11 @@ class TableLoader:
         batches = self._staged.select("batch_date").distinct().collect()
         return sorted(batch_date for (batch_date,) in batches if batch_date > last)
 
-    def load(self, batch_date: date) -> None:
+    def load(self, batch_date: date, *, window_only: bool = False) -> None:
         """Delete the rows that the batch replaces and add all of its readable rows, in one step.
 
-        Staged rows from before the window are added too, so they can double rows that were kept. Rows
-        with an unreadable date go to the quarantine unchanged.
+        Staged rows from outside the window are added too, so they can double rows that were kept, unless
+        ``window_only`` is set. Rows with an unreadable date go to the quarantine unchanged.
         """
         tag, schema, applied = batch_date.isoformat(), self._initial.schema, self.applied_batches()
         if batch_date in applied:
@@ -58,10 +58,12 @@ class TableLoader:
         batch = self._staged.where(F.col("batch_date") == day_literal(batch_date))
         unreadable = has_unreadable(schema)
         self.quarantine.append(batch.where(unreadable), tag)
-        cutoff = self._cutoff(batch_date)
-        kept = parts_before(self.table, self._initial, ROLLING_DATES[self.name], cutoff) if cutoff else []
-        loaded = self.table.write_part(conform_to_schema(batch.where(~unreadable), schema))
-        self.table.publish(Version(schema, [*kept, loaded]), tag)
+        rows, kept = conform_to_schema(batch.where(~unreadable), schema), []
+        if cutoff := self._cutoff(batch_date):
+            kept = parts_before(self.table, self._initial, ROLLING_DATES[self.name], cutoff)
+            if window_only:
+                rows = rows.where(on_or_after(ROLLING_DATES[self.name], cutoff))
+        self.table.publish(schema, [*kept, self.table.write_part(rows)], tag)
 
     def report(self, batch_date: date) -> DataFrame:
         """One row that reconciles a finished load, counted in the stored tables."""

@@ -23,13 +23,20 @@ _REPORT_SCHEMA = """
 """
 
 
-def load_staged_tables(spark: SparkSession, source: Source, *, as_of: date = AS_OF, output: Output = None) -> DataFrame:
-    """Load a day's batch into every table in list ``load_control``, and reconcile the row counts.
+def load_staged_tables(
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = AS_OF,
+    tables: tuple[str, ...] = STAGED_TABLES,
+    output: Output = None,
+) -> DataFrame:
+    """Load a day's batch into each of the tables that list ``load_control`` names, and reconcile the row counts.
 
     The list maps a table to a ``full`` or a ``rolling`` load. Nothing is written if staging lacks a
     column of any of the tables.
     """
-    loaders = run_staged_load(Warehouse(spark, source), Store(spark, output), as_of)
+    loaders = run_staged_load(Warehouse(spark, source), Store(spark, output), as_of, tables)
     reports = [loader.report(as_of) for loader in loaders]
     return reduce(DataFrame.unionByName, reports or [spark.createDataFrame([], _REPORT_SCHEMA)])
 
@@ -44,14 +51,21 @@ def employee_full_refresh(
 
 
 def pay_rolling_reload(
-    spark: SparkSession, source: Source, *, as_of: date = AS_OF, window_days: int = RELOAD_DAYS, output: Output = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = AS_OF,
+    window_days: int = RELOAD_DAYS,
+    window_only: bool = False,
+    output: Output = None,
 ) -> DataFrame:
     """Replace the recent days of the pay table with a day's extract, and return the new table.
 
-    This is how corrections and withdrawals reach a table that has no key.
+    This is how corrections and withdrawals reach a table that has no key. The whole extract is added,
+    even rows from before the window, unless ``window_only`` is set.
     """
     loader = TableLoader(Warehouse(spark, source), Store(spark, output), "pay_summary", window_days)
-    loader.load(as_of)
+    loader.load(as_of, window_only=window_only)
     return loader.table.read()
 
 
@@ -76,8 +90,8 @@ def workforce_nightly_run(
 ) -> DataFrame:
     """Load the HR tables and then announce the leavers found in them; return who is in the ledger.
 
-    The load is a run of its own, as it is when the feed waits for office hours. The second run finds
-    the load finished and goes on to the feed.
+    The first run stops after the load. The second learns from the store alone that the load is finished
+    and goes on to the feed, so a restart after a failure takes the same path as every other night.
     """
     warehouse, store = Warehouse(spark, source), Store(spark, output)
     run_nightly(warehouse, store, as_of, load_only=True)
@@ -85,7 +99,9 @@ def workforce_nightly_run(
     return store.table(LEDGER).read().select("employee_id", "first_name", "last_name", "leaver_date").distinct()
 
 
-def run_staged_load(warehouse: Warehouse, store: Store, as_of: date) -> list[TableLoader]:
+def run_staged_load(
+    warehouse: Warehouse, store: Store, as_of: date, tables: tuple[str, ...] = STAGED_TABLES
+) -> list[TableLoader]:
     """Load the controlled tables that do not have the day's batch yet, and return the loaders of all."""
     modes: dict[str, str] = {}
     for entry in warehouse.codes.settings("load_control"):
@@ -93,7 +109,7 @@ def run_staged_load(warehouse: Warehouse, store: Store, as_of: date) -> list[Tab
     loaders = [
         TableLoader(warehouse, store, name, RELOAD_DAYS if mode == "rolling" and name in ROLLING_DATES else None)
         for name, mode in modes.items()
-        if name in STAGED_TABLES
+        if name in tables
     ]
     for loader in loaders:
         loader.load(as_of)

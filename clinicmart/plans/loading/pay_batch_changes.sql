@@ -6,7 +6,8 @@ WITH sides AS (
     GROUP BY ALL
 )
 SELECT time_entry_id,
-    CASE WHEN o.batch_date IS NULL THEN 'added' WHEN n.batch_date IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
+    CASE WHEN o.batch_date IS NULL THEN 'added' WHEN n.batch_date IS NULL THEN 'removed' ELSE 'changed' END
+        AS change_type,
     o.hours AS old_hours, n.hours AS new_hours, o.amount AS old_amount, n.amount AS new_amount
 FROM (FROM sides WHERE batch_date = DATE '2025-09-30') o
 FULL JOIN (FROM sides WHERE batch_date = DATE '2025-10-01') n USING (time_entry_id)

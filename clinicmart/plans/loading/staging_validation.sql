@@ -5,7 +5,8 @@ WITH texts AS (
         unnest([original_hire_date, hire_date, termination_date, birth_date]) AS text
     FROM hr_staging WHERE destination = 'employees'
     UNION ALL
-    SELECT destination, batch_date, unnest(['pay_date', 'time_start', 'time_end']), unnest([pay_date, time_start, time_end])
+    SELECT destination, batch_date,
+        unnest(['pay_date', 'time_start', 'time_end']), unnest([pay_date, time_start, time_end])
     FROM hr_staging WHERE destination = 'pay_summary'
 )
 SELECT destination, batch_date, column_name, count(*) AS row_count, count(*) - count(text) AS null_count,

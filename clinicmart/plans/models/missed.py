@@ -24,7 +24,7 @@ FEATURES = ("activity", "hospital", "service", "online", "weekday", "start_hour"
 # Risk levels off for bookings made further ahead than this.
 _LONGEST_LEAD_DAYS = 49
 # The pull of each coefficient toward zero, in bookings' worth of evidence.
-_PRIOR_STRENGTH = 5.0
+_PRIOR_STRENGTH = 15.0
 
 
 def missed_appointment_risk(

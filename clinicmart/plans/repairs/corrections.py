@@ -8,7 +8,7 @@ from clinicmart.functions.text import folded
 from clinicmart.operators.ranking import keep_any
 from clinicmart.operators.updates import merge_rows, update_from
 from clinicmart.plans.activity.facts import newest_extracts
-from clinicmart.sources.store import Output, Store, Version
+from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 
 # The columns on which the source system overrules the warehouse.
@@ -47,7 +47,7 @@ def merge_source_extracts(spark: SparkSession, source: Source, *, output: Output
     # The action is written with the rows, so the merge runs once, but is no column of the table.
     table = Store(spark, output).table("patient_activity")
     parts = [table.write_part(merged)]
-    table.publish(Version(activity.schema, parts))
+    table.publish(activity.schema, parts)
     return table.read_parts(parts, merged.schema).select(*shown, "merge_action")
 
 
@@ -57,7 +57,8 @@ def age_dob_drift(spark: SparkSession, source: Source) -> DataFrame:
     ``would_erase`` warns of rows in which the repair would replace a value with null.
     """
     warehouse = Warehouse(spark, source)
-    extracts = newest_extracts(warehouse.table("source_activity")).select("unique_id", F.struct(*AGE_COLUMNS).alias("new"))
+    extracts = newest_extracts(warehouse.table("source_activity"))
+    extracts = extracts.select("unique_id", F.struct(*AGE_COLUMNS).alias("new"))
     erases = any_of(F.isnull(f"new.{name}") & F.isnotnull(name) for name in AGE_COLUMNS)
     return (
         keep_any(warehouse.table("patient_activity"), ["unique_id"])

@@ -22,11 +22,12 @@ def purge_void_bookings(spark: SparkSession, source: Source, *, output: Output =
 
     def purge(name: str) -> DataFrame:
         kept = skew_join(warehouse.as_stored(name), void, ["booking_id"], "left_anti")
-        return store.table(name).replace(kept).read().select("booking_id", F.lit(name == "bookings").alias("is_booking"))
+        return store.table(name).replace(kept).read().select("booking_id")
 
+    history = purge("booking_history").withColumn("is_booking", F.lit(False))
+    bookings = purge("bookings").withColumn("is_booking", F.lit(True))
     return (
-        purge("booking_history")
-        .unionByName(purge("bookings"))
+        history.unionByName(bookings)
         .groupBy("booking_id")
         .agg(F.max("is_booking").alias("has_booking"), F.count_if(~F.col("is_booking")).alias("history_rows"))
     )

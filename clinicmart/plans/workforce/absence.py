@@ -53,15 +53,6 @@ def worked_vs_absence(
     )
 
 
-def pay_during_absence(spark: SparkSession, source: Source, *, period: Period = PAY_YEAR) -> DataFrame:
-    """List each pay row beside every approved absence it falls in: the detail behind ``worked_vs_absence``."""
-    warehouse = Warehouse(spark, source)
-    paid = warehouse.table("pay_summary").where((F.col("rate") > 0) & period.holds("pay_date"))
-    paid = paid.select("employee_id", "time_entry_id", "pay_date", *_PAY_MEASURES)
-    absences = _covering_absences(warehouse).distinct()
-    return interval_join(paid, absences, ["employee_id"], "pay_date", START, _LAST_COVERED, period).drop(_LAST_COVERED)
-
-
 def sick_pay_check(spark: SparkSession, source: Source) -> DataFrame:
     """Total what was paid during each approved sickness absence, and flag pay during unpaid sickness."""
     warehouse = Warehouse(spark, source)
@@ -101,8 +92,18 @@ def sickness_spells(spark: SparkSession, source: Source) -> DataFrame:
     return spells.withColumn("spell_days", F.datediff(first_midnight("spell_end"), date_of("spell_start")))
 
 
+def shifts_during_sickness(spark: SparkSession, source: Source, *, period: Period = PAY_YEAR) -> DataFrame:
+    """List the paid shifts that started while the employee was on record as sick, with the spell.
+
+    Either the shift or the absence is wrong. Spells never overlap, so a pay row appears once at most.
+    """
+    shifts = Warehouse(spark, source).table("pay_summary")
+    shifts = shifts.select("employee_id", "time_entry_id", "time_start", "time_end", "net_hours", "pay_amount")
+    spells = sickness_spells(spark, source).select("employee_id", "spell_start", "spell_end")
+    during = interval_join(shifts, spells, ["employee_id"], "time_start", "spell_start", "spell_end", period)
+    return during.where(F.col("time_start") < F.col("spell_end"))
+
+
 def _covering_absences(warehouse: Warehouse) -> DataFrame:
     absences = approved_absences(warehouse.table("employee_records"))
-    return absences.select(
-        "record_id", "employee_id", "pay_code_name", START, END, shift_days(END, -1).alias(_LAST_COVERED)
-    )
+    return absences.select("record_id", "employee_id", "pay_code_name", START, shift_days(END, -1).alias(_LAST_COVERED))

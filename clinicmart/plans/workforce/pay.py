@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicmart.functions.columns import TOTAL_TYPE, all_filled
-from clinicmart.functions.dates import date_of, week_start
+from clinicmart.functions.columns import TOTAL_TYPE, all_filled, sums
+from clinicmart.functions.dates import date_of, first_midnight, month_start, week_start
 from clinicmart.operators.aggregates import exact_percentiles
-from clinicmart.operators.effective import version_in_force
+from clinicmart.operators.effective import END, START, join_in_force
 from clinicmart.operators.joins import measured, skew_join
 from clinicmart.operators.updates import delete_where
 from clinicmart.plans.workforce.records import of_type
@@ -28,10 +28,13 @@ def contracted_hours_check(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.zeroifnull(F.sum("net_hours")).alias("paid_hours"), F.bit_count(F.bit_or(weekday_bit)).alias("days"))
     )
 
-    mondays = paid.select(*keys).distinct().groupBy("employee_id").agg(F.collect_list("week_start").alias("mondays"))
-    statuses = skew_join(of_type(warehouse.table("employee_records"), "status"), mondays, ["employee_id"])
-    contracts = version_in_force(statuses, ["employee_id"], "record_id", F.col("mondays"), "week_start")
-    return weeks.join(contracts, keys, "left").select(
+    statuses = of_type(warehouse.table("employee_records"), "status")
+    mondays = paid.agg(F.struct(F.min("week_start").alias("first"), F.max("week_start").alias("last"))).scalar()
+    span = (
+        F.greatest(week_start(F.date_add(first_midnight(START), 6)), mondays["first"]),
+        F.least(week_start(END), mondays["last"]),
+    )
+    return join_in_force(weeks, statuses, ["employee_id"], "week_start", "record_id", span, ["weekly_hours"]).select(
         *keys,
         "paid_hours",
         F.col("days").cast("bigint").alias("paid_days"),
@@ -40,6 +43,22 @@ def contracted_hours_check(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def doubled_pay(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure, by month, how far rows that were loaded more than once overstate hours and pay.
+
+    A rolling reload appends staged rows from before its window again every night, and the pay table
+    has no key to stop that.
+    """
+    pay = Warehouse(spark, source).table("pay_summary")
+    repeated = pay.groupBy(*pay.columns).agg((F.count("*") - 1).alias("extra_rows")).where(F.col("extra_rows") > 0)
+    return repeated.groupBy(month_start("pay_date").alias("month_start")).agg(
+        F.count_distinct("employee_id").alias("employees"),
+        *sums("extra_rows"),
+        F.sum(F.col("net_hours") * F.col("extra_rows")).cast(TOTAL_TYPE).alias("extra_hours"),
+        F.sum(F.col("pay_amount") * F.col("extra_rows")).cast(TOTAL_TYPE).alias("extra_pay"),
+    )
+
+
 def pay_rate_outliers(spark: SparkSession, source: Source, *, spreads: int = 5) -> DataFrame:
     """Flag pay rows whose rate is more than some spreads away from the median for the job.
 

@@ -22,8 +22,9 @@ class CodeBook:
     """
 
     def __init__(self, codes: DataFrame):
-        self._codes = codes
         self._small = fits_broadcast(codes)
+        # In one partition a list is reduced to its holding entries without a shuffle.
+        self._codes = codes.coalesce(1) if self._small else codes
 
     def decode(self, df: DataFrame, **roles: str) -> DataFrame:
         """Add the label of a code column for each role, as in ``status="status_code"``.

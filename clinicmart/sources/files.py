@@ -10,32 +10,43 @@ class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._path_class(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-
-    def names(self) -> list[str]:
-        """The names of the folder's entries, sorted."""
-        if not self._files.exists(self._path):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
-
-    def move_into(self, name: str, target: "Folder") -> None:
-        """Move an entry to another folder on the same file system."""
-        self._files.mkdirs(target._path)
-        if not self._files.rename(self._path_class(self._path, name), self._path_class(target._path, name)):
-            raise OSError(f"Could not move {name} to {target._path.toString()}")
+        self.path = path
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._to_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the entries that fit a glob pattern."""
+        return [status.getPath().getName() for status in self._glob(pattern)]
+
+    def last_name(self, pattern: str = "*") -> str | None:
+        """The last of ``names``, without fetching the others."""
+        found = self._glob(pattern)
+        return found[-1].getPath().getName() if found else None
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
-        with closing(self._files.open(self._path_class(self._path, name))) as stream:
+        with closing(self._files.open(self._to_path(self.path, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._path_class(self._path, f".{uuid4().hex}.draft")
-        final = self._path_class(self._path, name)
-        with closing(self._files.create(draft, False)) as stream:
+        """Create a small file that appears whole or not at all."""
+        draft = f".{uuid4().hex}.draft"
+        with closing(self._files.create(self._to_path(self.path, draft), False)) as stream:
             stream.write(bytearray(text.encode()))
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(final.toString())
+        self.move(draft, f"{self.path}/{name}")
+
+    def move(self, name: str, destination: str) -> None:
+        """Move an entry to a new path on the same file system. Nothing is ever replaced."""
+        target = self._to_path(destination)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target):
+            raise FileExistsError(destination)
+        if not self._files.rename(self._to_path(self.path, name), target):
+            raise OSError(f"Could not move {name} to {destination}")
+
+    def remove_when_spark_exits(self) -> None:
+        """Have a folder that this application created removed when the application ends."""
+        self._files.deleteOnExit(self._to_path(self.path))
+
+    def _glob(self, pattern: str):
+        return self._files.globStatus(self._to_path(self.path, pattern)) or []

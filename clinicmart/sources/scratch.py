@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinicmart.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -35,7 +37,9 @@ def snapshot(df: DataFrame) -> DataFrame:
     """Write the rows to shared storage and read them back.
 
     This cuts the lineage, fixes the rows for all consumers, and survives the loss of any executor.
+    The files last as long as the Spark application.
     """
     folder = new_folder(df.sparkSession, "snapshot")
     df.write.parquet(folder)
+    Folder(df.sparkSession, folder).remove_when_spark_exits()
     return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -16,12 +16,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clinicmart.functions.columns import quoted
 from clinicmart.sources.files import Folder
 from clinicmart.sources.scratch import new_folder
 
 Output = str | PathLike | None
 """The folder in which a job keeps what it writes; None stands for a new one in the shared folder."""
 
+_NUMBER_WIDTH = 10
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -74,29 +77,43 @@ class PublishedTable:
         self._format = file_format
         self._versions = Folder(spark, f"{path}/_versions")
 
-    def tags(self) -> list[str]:
-        """The tags of all published changes, oldest first."""
-        return list(self._version_files())
-
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return bool(self.tags())
+        return self._version_file(None) is not None
 
     def has(self, tag: str | None) -> bool:
         """Whether the change with this tag has been published."""
-        return tag is not None and tag in self.tags()
+        return tag is not None and self._version_file(tag) is not None
+
+    def change_count(self) -> int:
+        """How many changes have been published."""
+        return int((self._version_file(None) or "0")[:_NUMBER_WIDTH])
+
+    def tags(self) -> list[str]:
+        """The tags of all published changes that have one, oldest first."""
+        tags = (name.removesuffix(".json").partition("-")[2] for name in self._versions.names("*.json"))
+        return [unquote(tag) for tag in tags if tag]
 
     def version(self, tag: str | None = None) -> Version:
         """The table as a tagged change left it, or as it is now."""
-        files = self._version_files()
-        if not files:
-            raise FileNotFoundError(f"Nothing has been published at {self.path}")
-        return Version.from_json(self._versions.read_text(files[tag or list(files)[-1]]))
+        name = self._version_file(tag)
+        if name is None:
+            raise FileNotFoundError(f"{self.path} has no published version {tag or 'at all'}")
+        return Version.from_json(self._versions.read_text(name))
 
     def parts(self) -> list[Part]:
-        """The folders that make up the table now."""
+        """The parts that make up the table now."""
         return list(self.version().parts) if self.exists() else []
 
+    def folders(self) -> list[str]:
+        """Where the table's files are now, for readers that do not use this class."""
+        return [self._folder_of(part) for part in self.parts()]
+
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded versions and failed writes, for whoever manages retention."""
+        used = {part.folder for part in self.parts()}
+        return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names("rows-*") if name not in used]
+
     def read(self, tag: str | None = None) -> DataFrame:
         """The rows as a tagged change left them, or as they are now. Later changes do not affect the result."""
         version = self.version(tag)
@@ -110,7 +127,7 @@ class PublishedTable:
     def replace(self, rows: DataFrame, tag: str | None = None) -> "PublishedTable":
         """Make the rows the whole content of the table. They may be computed from the table itself."""
         if not self.has(tag):
-            self.publish(Version(rows.schema, [self.write_part(rows)]), tag)
+            self.publish(rows.schema, [self.write_part(rows)], tag)
         return self
 
     def append(self, rows: DataFrame, tag: str | None = None) -> "PublishedTable":
@@ -119,33 +136,33 @@ class PublishedTable:
             return self.replace(rows, tag)
         if not self.has(tag):
             current = self.version()
-            aligned = rows.select(*current.schema.names).to(current.schema.toNullable())
-            self.publish(Version(current.schema, [*current.parts, self.write_part(aligned)]), tag)
+            aligned = rows.select(*map(quoted, current.schema.names)).to(current.schema.toNullable())
+            self.publish(current.schema, [*current.parts, self.write_part(aligned)], tag)
         return self
 
-    def write_part(self, rows: DataFrame, note: str | None = None) -> Part:
+    def write_part(self, rows: DataFrame, *, note: str | None = None, partition_by: str | None = None) -> Part:
         """Write rows to a new folder, which no reader sees until a version names it."""
         part = Part(f"rows-{uuid4().hex}", note)
-        rows.write.save(self.folder_of(part), format=self._format.name, **self._format.write_options)
+        writer = rows.write.options(**self._format.write_options)
+        writer.save(self._folder_of(part), self._format.name, partitionBy=partition_by)
         return part
 
     def read_parts(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
         """The rows of some folders, published or not."""
-        folders = [self.folder_of(part) for part in parts]
+        folders = [self._folder_of(part) for part in parts]
         return self.spark.read.load(folders, self._format.name, schema, **self._format.read_options)
 
-    def folder_of(self, part: Part) -> str:
-        """Where the files of a part are."""
-        return f"{self.path}/{part.folder}"
-
-    def publish(self, version: Version, tag: str | None = None) -> None:
+    def publish(self, schema: StructType, parts: Sequence[Part], tag: str | None = None) -> None:
         """Switch readers to a new version."""
-        name = f"{len(self.tags()) + 1:010d}-{quote(tag or uuid4().hex, safe='')}.json"
-        self._versions.create_text(name, version.to_json())
+        name = f"{self.change_count() + 1:0{_NUMBER_WIDTH}d}-{quote(tag or '', safe='')}.json"
+        self._versions.create_text(name, Version(schema, parts).to_json())
+
+    def _folder_of(self, part: Part) -> str:
+        return f"{self.path}/{part.folder}"
 
-    def _version_files(self) -> dict[str, str]:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        return {unquote(name.removesuffix(".json").partition("-")[2]): name for name in names}
+    def _version_file(self, tag: str | None) -> str | None:
+        wanted = "*" if tag is None else quote(tag, safe="")
+        return self._versions.last_name(f"{'?' * _NUMBER_WIDTH}-{wanted}.json")
 
 
 class Store:

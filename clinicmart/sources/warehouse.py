@@ -9,16 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from clinicmart.sources.codes import CodeBook
 from clinicmart.sources.schemas import SCHEMAS
 
+CATALOG_PREFIX = "catalog:"
+
 Source = str | PathLike | Mapping[str, DataFrame]
-"""A folder that holds ``<table>.parquet`` files or folders, or DataFrames by table name."""
+"""A folder of ``<table>.parquet`` files or folders, ``catalog:<database>``, or DataFrames by table name."""
 
 
 class Warehouse:
-    """Read-only access to the tables of a source."""
+    """Read-only access to the tables of a source.
+
+    A table's files are listed once, so all steps of a job see the same rows.
+    """
 
     def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
         self._source = source
+        self._opened: dict[tuple[str, str | None], DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """A table under its declared schema, which saves a job that reads file footers."""
@@ -36,4 +42,9 @@ class Warehouse:
     def _read(self, name: str, schema: str | None) -> DataFrame:
         if isinstance(self._source, Mapping):
             return self._source[name]
-        return self.spark.read.load(f"{self._source}/{name}.parquet", format="parquet", schema=schema)
+        location = str(self._source)
+        if location.startswith(CATALOG_PREFIX):
+            return self.spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{name}")
+        if (name, schema) not in self._opened:
+            self._opened[name, schema] = self.spark.read.load(f"{location}/{name}.parquet", "parquet", schema)
+        return self._opened[name, schema]

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicmart.functions.columns import all_filled, differs, sums
+from clinicmart.functions.columns import all_filled, all_of, differs, sums
 from clinicmart.functions.text import folded, is_yes, text_in
-from clinicmart.operators.joins import skew_join
+from clinicmart.operators.joins import measured, skew_join
 from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 from clinicmart.streaming.keyed_table import KeyedTable
-from clinicmart.streaming.runner import ready_to_join, run_stream
+from clinicmart.streaming.runner import Arrivals
 
 
 def stream_daily_site_activity(
@@ -42,15 +42,9 @@ def stream_daily_site_activity(
             )
         )
 
-    run_stream(
-        Warehouse(spark, source),
-        "patient_activity",
-        landing,
-        summary,
-        transform=daily_totals,
-        write_batch=summary.replace,
-        mode="complete",
-    )
+    columns = ["unique_id", "activity_date", "hospital", "attended_flag", "treatment_flag", "total_fee"]
+    arrivals = Arrivals(Warehouse(spark, source), "patient_activity", landing, columns)
+    arrivals.process(daily_totals, summary, summary.replace, mode="complete")
     return summary.read()
 
 
@@ -61,9 +55,8 @@ def stream_scan_treatment_pairs(
 
     A pair is written once, when the later of the two arrives.
     """
-    warehouse = Warehouse(spark, source)
     pairs = Store(spark, output).table("scan_treatment_pairs")
-    visit = ["referral_id", "activity_date"]
+    visit, flags = ["referral_id", "activity_date"], ["attended_flag", "treatment_flag", "chargeable_flag"]
 
     def matched(activity: DataFrame) -> DataFrame:
         def side(name: str, condition: Column) -> DataFrame:
@@ -71,14 +64,15 @@ def stream_scan_treatment_pairs(
             return rows.dropDuplicates(["unique_id"]).toDF(f"{name}_unique_id", *visit, f"{name}_fee")
 
         scans = side("scan", text_in("source_type", "Ultrasound"))
-        treatments = side("treatment", is_yes("attended_flag") & is_yes("treatment_flag") & is_yes("chargeable_flag"))
+        treatments = side("treatment", all_of(map(is_yes, flags)))
         return (
             scans.join(treatments, visit)
             .where(F.col("scan_unique_id") != F.col("treatment_unique_id"))
             .select("scan_unique_id", "treatment_unique_id", *visit, "scan_fee", "treatment_fee")
         )
 
-    run_stream(warehouse, "patient_activity", landing, pairs, transform=matched, write_batch=pairs.append)
+    columns = ["unique_id", *visit, "fee", "source_type", *flags]
+    Arrivals(Warehouse(spark, source), "patient_activity", landing, columns).process(matched, pairs, pairs.append)
     return pairs.read()
 
 
@@ -100,8 +94,7 @@ def stream_age_repairs(
         )
 
     def compare(extracts: DataFrame, tag: str) -> None:
-        stored = warehouse.table("patient_activity")
-        compared = skew_join(stored, ready_to_join(extracts, stored), ["unique_id"]).select(
+        compared = skew_join(warehouse.table("patient_activity"), measured(extracts), ["unique_id"]).select(
             "unique_id",
             "extract_id",
             F.col("age_at_activity").alias("old_age"),
@@ -112,7 +105,6 @@ def stream_age_repairs(
         agrees = ~differs("old_age", "new_age") & ~differs("old_dob", "new_dob")
         corrections.upsert(compared.distinct(), tag, delete=agrees)
 
-    run_stream(
-        warehouse, "source_activity", landing, corrections.table, transform=newest, write_batch=compare, mode="update"
-    )
+    arrivals = Arrivals(warehouse, "source_activity", landing, ["extract_id", "unique_id", "age_at_activity", "dob"])
+    arrivals.process(newest, corrections.table, compare, mode="update")
     return corrections.read()

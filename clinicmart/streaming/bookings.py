@@ -10,7 +10,7 @@ from clinicmart.plans.bookings.common import CANCELLED, CAPACITY, cancelled_by_p
 from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 from clinicmart.streaming.keyed_table import KeyedTable
-from clinicmart.streaming.runner import ready_to_join, run_stream
+from clinicmart.streaming.runner import Arrivals, ready_to_join
 
 
 def stream_booking_status(
@@ -36,15 +36,9 @@ def stream_booking_status(
             .select("booking_id", "history_id", "status", "changed_at", "appointment_at", "entries", "cancellations")
         )
 
-    run_stream(
-        warehouse,
-        "booking_history",
-        landing,
-        current.table,
-        transform=latest_entries,
-        write_batch=current.upsert,
-        mode="update",
-    )
+    columns = ["history_id", "booking_id", "appointment_at", "changed_at", "status_code"]
+    arrivals = Arrivals(warehouse, "booking_history", landing, columns)
+    arrivals.process(latest_entries, current.table, current.upsert, mode="update")
     return current.read()
 
 
@@ -76,5 +70,6 @@ def stream_cancellation_alerts(
             counts = counts.unionByName(windows.read())
         windows.replace(counts.groupBy("window_start", "hospital").agg(*sums("cancellations", "for_capacity")), tag)
 
-    run_stream(warehouse, "booking_history", landing, windows, transform=cancellations, write_batch=add_to_windows)
+    columns = ["booking_id", "changed_at", "status_code", "status_reason_code", "cancel_reason_code"]
+    Arrivals(warehouse, "booking_history", landing, columns).process(cancellations, windows, add_to_windows)
     return windows.read().where(F.col("cancellations") >= threshold)

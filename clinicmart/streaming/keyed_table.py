@@ -23,7 +23,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, tag: str, delete: Column | None = None) -> None:
         """Insert or replace the rows by key; those for which ``delete`` holds remove their key instead."""
         changes = rows.withColumns(
-            {"_change": F.lit(len(self.table.tags())), "_deleted": F.lit(False) if delete is None else delete}
+            {"_change": F.lit(self.table.change_count()), "_deleted": F.lit(False) if delete is None else delete}
         )
         if len(self.table.parts()) < self._max_folders:
             self.table.append(changes, tag)

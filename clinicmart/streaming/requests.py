@@ -6,7 +6,7 @@ from clinicmart.plans.patients import drop_test_records
 from clinicmart.plans.requests.queues import with_team
 from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
-from clinicmart.streaming.runner import ready_to_join, run_stream
+from clinicmart.streaming.runner import Arrivals, ready_to_join
 
 UNFINISHED_STATUSES = ("Open", "In Progress")
 
@@ -28,5 +28,6 @@ def stream_request_queue(
         patients = warehouse.table("patients")
         queue.append(drop_test_records(ready_to_join(requests, patients), patients).drop("patient_key"), tag)
 
-    run_stream(warehouse, "internal_requests", landing, queue, transform=unfinished, write_batch=enqueue)
+    columns = ["request_id", "patient_key", "team_code", "type_code", "reason_code", "status_code", "recorded_at"]
+    Arrivals(warehouse, "internal_requests", landing, columns).process(unfinished, queue, enqueue)
     return queue.read()

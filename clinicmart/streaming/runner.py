@@ -1,10 +1,13 @@
 """Reading landed files as a stream, and running a streaming query over them exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clinicmart.operators.joins import fits_broadcast, measured
 from clinicmart.sources.files import Folder
@@ -13,50 +16,99 @@ from clinicmart.sources.store import PublishedTable
 from clinicmart.sources.warehouse import Warehouse
 
 BACKFILL_DELIVERIES = 3
-MAX_BATCH_BYTES = 16 * 1024**3
 
-# State is never expired, so it belongs on disk, not on the heap. A session's own choice goes first.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+# State cannot be split by key, so the size of a batch is what bounds the work of a hot key's task.
+BATCH_SIZE_SETTING = "spark.clinicmart.maxBatchBytes"
+BATCH_SIZE = 4 * 1024**3
+
+# State is never expired, so it belongs on disk, not on the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_STARTING = Lock()
 
 
-def run_stream(
-    warehouse: Warehouse,
-    table: str,
-    landing: str | None,
-    target: PublishedTable,
-    *,
-    transform: Callable[[DataFrame], DataFrame],
-    write_batch: Callable[[DataFrame, str], object],
-    mode: str = "append",
-) -> None:
-    """Pass the newly landed rows of a table through ``transform`` to ``write_batch``, and stop.
-
-    ``write_batch`` must finish by publishing to ``target`` under the tag it is given. The tag is the
-    same when Spark repeats a batch after a failure, which makes the repeat harmless. The checkpoint is
-    kept inside the target's folder, so that one is never reset without the other.
-    """
-    spark, home = warehouse.spark, f"{target.path}/_stream"
+@dataclass(frozen=True)
+class Arrivals:
+    """New rows of a warehouse table: Parquet files in a landing folder, or without one the table itself.
 
-    def write_once(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if target.has(tag):
-            # Spark commits the state of a batch only while computing it.
-            batch.write.format("noop").mode("append").save()
-        else:
-            write_batch(batch, tag)
+    Only the given columns are read, or all if none are given.
+    """
 
-    for folder in [landing] if landing else _backfill(warehouse.table(table), home):
-        reader = spark.readStream.schema(SCHEMAS[table])
-        stream = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES).parquet(str(folder))
-        writer = transform(stream).writeStream.outputMode(mode).foreachBatch(write_once).trigger(availableNow=True)
-        with _default_settings(spark, _STATE_SETTINGS):
-            query = writer.start(checkpointLocation=f"{home}/checkpoint")
-        query.awaitTermination()
+    warehouse: Warehouse
+    table: str
+    landing: str | None
+    columns: Sequence[str] = ()
+
+    def process(
+        self,
+        transform: Callable[[DataFrame], DataFrame],
+        target: PublishedTable,
+        write_batch: Callable[[DataFrame, str], object],
+        mode: str = "append",
+    ) -> None:
+        """Pass what has arrived since the last call through ``transform`` to ``write_batch``, and stop.
+
+        ``write_batch`` must finish by publishing to ``target`` under the tag it is given. The tag is
+        the same when Spark repeats a batch after a failure, which makes the repeat harmless. The
+        checkpoint is kept inside the target's folder, so that one is never reset without the other.
+
+        Spark commits state only while it computes a batch, so after a stateful ``transform`` the whole
+        batch must be read. A join alone does not promise that.
+        """
+        spark, home = self.warehouse.spark, f"{target.path}/_stream"
+
+        def write_once(batch: DataFrame, batch_id: int) -> None:
+            tag = f"batch-{batch_id}"
+            if target.has(tag):
+                batch.write.format("noop").mode("append").save()
+            else:
+                write_batch(batch, tag)
+
+        for folder in [str(self.landing)] if self.landing else self._backfill(home):
+            writer = transform(self._read(folder)).writeStream.outputMode(mode).foreachBatch(write_once)
+            with _STARTING, _state_on_disk(spark):
+                query = writer.trigger(availableNow=True).start(checkpointLocation=f"{home}/checkpoint")
+            query.awaitTermination()
+
+    def _schema(self) -> StructType:
+        declared = StructType.fromDDL(SCHEMAS[self.table])
+        return StructType([declared[name] for name in self.columns or declared.names])
+
+    def _read(self, folder: str) -> DataFrame:
+        spark = self.warehouse.spark
+        options = {
+            "recursiveFileLookup": True,
+            "maxBytesPerTrigger": spark.conf.get(BATCH_SIZE_SETTING, str(BATCH_SIZE)),
+            # By default Spark ignores a file that is a week older than the newest it has seen.
+            "maxFileAge": "36500d",
+        }
+        return spark.readStream.load(folder, "parquet", self._schema(), **options)
+
+    def _backfill(self, home: str) -> Iterator[str]:
+        """Land all rows of the table in several deliveries, yielding the landing folder after each.
+
+        A backfill that was interrupted carries on with the deliveries that had not landed.
+        """
+        rows = self.warehouse.table(self.table).select(*self._schema().names)
+        waiting, landed = PublishedTable(rows.sparkSession, f"{home}/waiting"), f"{home}/landed"
+        if not waiting.exists():
+            delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(BACKFILL_DELIVERIES))
+            dealt = waiting.write_part(rows.withColumn("delivery", delivery), partition_by="delivery")
+            waiting.publish(rows.schema, [dealt])
+
+        folder = Folder(rows.sparkSession, *waiting.folders())
+        deliveries = folder.names("delivery=*")
+        for name in deliveries:
+            folder.move(name, f"{landed}/{name}")
+            yield landed
+        if not deliveries:
+            rows.limit(0).write.parquet(f"{landed}/empty", "ignore")
+            yield landed
 
 
 def ready_to_join(batch: DataFrame, table: DataFrame) -> DataFrame:
@@ -64,31 +116,15 @@ def ready_to_join(batch: DataFrame, table: DataFrame) -> DataFrame:
     return batch if fits_broadcast(table) else measured(batch)
 
 
-def _backfill(rows: DataFrame, folder: str) -> Iterator[str]:
-    """Land all rows of a table in several deliveries, yielding the landing folder after each.
-
-    A backfill that is interrupted carries on with the deliveries that had not landed.
-    """
-    waiting, landed = (Folder(rows.sparkSession, f"{folder}/{name}") for name in ("waiting", "landed"))
-    if "_SUCCESS" not in waiting.names():
-        delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(BACKFILL_DELIVERIES))
-        rows.withColumn("delivery", delivery).write.parquet(f"{folder}/waiting", "append", "delivery")
-    deliveries = [name for name in waiting.names() if name.startswith("delivery=")]
-    for name in deliveries:
-        waiting.move_into(name, landed)
-        yield f"{folder}/landed"
-    if not deliveries:
-        rows.limit(0).write.parquet(f"{folder}/landed/empty", "ignore")
-        yield f"{folder}/landed"
-
-
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start queries on RocksDB unless the session has chosen a state store, and leave its settings as they were."""
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    applied = unset if _STATE_STORE in unset else []
+    for key in applied:
+        spark.conf.set(key, _STATE_ON_DISK[key])
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)

@@ -15,7 +15,7 @@ from clinicmart.plans.loading.loader import STAGED_TABLES
 from clinicmart.plans.workforce.leavers import leaving_soon
 from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
-from clinicmart.streaming.runner import ready_to_join, run_stream
+from clinicmart.streaming.runner import Arrivals, ready_to_join
 
 ACCEPTED, UNREADABLE, UNKNOWN_DESTINATION = "accepted", "unreadable", "unknown_destination"
 
@@ -39,7 +39,8 @@ def stream_leaver_notices(
         due = due.select("employee_id", "display_name", F.col("login_name").alias("e_mail"))
         emit_once(due, notices, ["employee_id"], tag)
 
-    run_stream(warehouse, "employee_records", landing, notices, transform=leavers_due, write_batch=announce)
+    columns = ["employee_id", "record_type", "effective_start", "effective_end", "status_name", "group_name"]
+    Arrivals(warehouse, "employee_records", landing, columns).process(leavers_due, notices, announce)
     return notices.read()
 
 
@@ -70,7 +71,7 @@ def stream_staging_ingest(
             table.append(conform_to_schema(staged.where(accepted & (destination == name)), schema), tag)
         quarantine.append(staged.where(~accepted), tag)
 
-    run_stream(warehouse, "hr_staging", landing, quarantine, transform=with_route, write_batch=distribute)
+    Arrivals(warehouse, "hr_staging", landing).process(with_route, quarantine, distribute)
     keys = ["destination", "batch_date", "route"]
     stored = [
         table.read().withColumns({"destination": F.lit(name), "route": F.lit(ACCEPTED)})

@@ -92,8 +92,13 @@ LISTS = {
 }
 CODES = codes(**LISTS)
 
+RECORD_TYPES = ["status", "absence", "assignment", "manager", "address", "contact", "identification"]
+STAGED_DATES = [
+    *("original_hire_date", "hire_date", "termination_date", "birth_date"),
+    *("pay_date", "time_start", "time_end"),
+]
 READABLE_DATES = ["2025-06-22", "2025-06-23 00:00:00", "2025-06-21T23:59:59.9999999", "2025-09-30T08:00:00.5"]
-UNREADABLE_DATES = ["", " 2025-06-22", "2025-06-22\n", "2025-02-30", "2025-6-2", "2025-06-22 24:00:00", "2025-06-22T08:00"]
+UNREADABLE_DATES = ["", " 2025-06-22", "2025-06-22\n", "2025-02-30", "2025-6-2", "2025-06-22 24:00:00", "2025-06-22T08"]
 
 
 class _Maker(random.Random):
@@ -182,7 +187,8 @@ class _Maker(random.Random):
     def patient(self, number):
         def identifier():
             value = self.text(f"P{self.randrange(40)}", f"P{self.randrange(40)}", "", " ")
-            return {"id_type": self.one(-1905, -1905, -9), "id_value": value, "merged": self.one(None, None, True, False)}
+            kind, merged = self.one(-1905, -1905, -9), self.one(None, None, True, False)
+            return {"id_type": kind, "id_value": value, "merged": merged}
 
         return {
             "patient_key": number,
@@ -259,7 +265,7 @@ class _Maker(random.Random):
         }
 
     def record(self, number):
-        kind = self.choice([*["status", "absence", "assignment"] * 2, "manager", "address", "contact", "identification"])
+        kind = self.choice(RECORD_TYPES[:3] + RECORD_TYPES)
         around = ["2025-06-22"] if kind == "absence" else ["2023-12-31", "2025-06-23", "2025-10-01", "2025-10-07"]
         return {
             "record_id": number,
@@ -285,6 +291,7 @@ class _Maker(random.Random):
             "employee_id": self.key(40),
             "is_duplicate_time": self.one(False, False, True),
             "pay_date": self.moment("2025-01-01", "2025-06-22", "2025-06-22", "2025-06-22", "2025-12-31"),
+            "time_start": self.moment("2025-06-22", spread=5),
             **{name: self.money() for name in ("net_hours", "rate", "pay_amount")},
             "is_premium": self.one(False, True),
             "job_id": self.key(4),
@@ -292,13 +299,12 @@ class _Maker(random.Random):
         }
 
     def staged(self, number):
-        dates = ("original_hire_date", "hire_date", "termination_date", "birth_date", "pay_date", "time_start", "time_end")
         return {
             **self.employee(number),
             **self.pay(number),
             "destination": self.choice(["employees", "employees", "pay_summary", "pay_summary", "Employees", "other"]),
             "batch_date": day("2025-10-01") - timedelta(self.randrange(3)),
-            **{name: self.one(*READABLE_DATES * 15, *UNREADABLE_DATES) for name in dates},
+            **{name: self.one(*READABLE_DATES * 15, *UNREADABLE_DATES) for name in STAGED_DATES},
         }
 
 

@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from clinicmart.operators.joins import HOT_KEY_SETTING
 from clinicmart.session import build_session
 from tests.awkward_tables import write_awkward_tables
+from tests.helpers import strained_session, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,12 +27,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def strained_spark(spark):
-    """A session that treats small tables as huge ones, in a time zone with daylight saving."""
-    session = spark.newSession()
-    session.conf.set(HOT_KEY_SETTING, "5")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.session.timeZone", "America/Santiago")
-    return session
+    return strained_session(spark)
 
 
 @pytest.fixture(params=["spark", "strained_spark"])
@@ -54,3 +49,8 @@ def sample_tables(data_root):
 @pytest.fixture(scope="session")
 def awkward_tables(spark, tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))

@@ -1,23 +1,37 @@
 """Building small inputs and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clinicmart.operators.joins import HOT_KEY_SETTING
 from clinicmart.sources.schemas import SCHEMAS
+from clinicmart.sources.store import PublishedTable
 from clinicmart.specs import spec_sql
 
 day = date.fromisoformat
 at = datetime.fromisoformat
 
 
+def strained_session(spark):
+    """A session that treats small tables as huge ones, in a time zone where some midnights do not exist."""
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_SETTING, "5")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    return session
+
+
 @cache
 def _arrow_schema(schema):
     return to_arrow_schema(StructType.fromDDL(schema))
@@ -79,3 +93,23 @@ def assert_matches_spec(result, folder, name):
 def executed_plan(df):
     """The physical plan of a DataFrame, as far as it has run."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+class Crash(Exception):
+    """Stands in for a process that dies."""
+
+
+@contextmanager
+def crash_on_publish(table_name, *, afterwards=False):
+    """Expect the enclosed job to die just before, or just after, it publishes to a table."""
+    publish = PublishedTable.publish
+
+    def publish_or_crash(table, *arguments):
+        is_target = table.path.endswith(f"/{table_name}")
+        if afterwards or not is_target:
+            publish(table, *arguments)
+        if is_target:
+            raise Crash("planned crash")
+
+    with patch.object(PublishedTable, "publish", publish_or_crash), pytest.raises(Exception, match="planned crash"):
+        yield

@@ -1,29 +1,44 @@
-"""Every job with an exact result returns what its plain SQL statement does."""
+"""Every job with an exact result returns what its plain SQL statement does, from a plan that scales.
+
+The jobs run on the sample tables, on awkward tables with hot keys, and on empty tables.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from clinicmart import jobs
 from clinicmart.specs import has_spec, spec_sql
-from tests.helpers import assert_matches_spec, query, write_tables
+from tests.helpers import assert_matches_spec, executed_plan, query, strained_session
 
 EXACT_JOBS = [name for name in jobs.__all__ if has_spec(name)]
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_sample_tables(spark, sample_tables, name):
-    assert_matches_spec(getattr(jobs, name)(spark, sample_tables), sample_tables, name)
+def check_job(session, folder, name):
+    result = getattr(jobs, name)(session, folder)
+    assert not [step for step in UNSCALABLE_STEPS if step in executed_plan(result)]
+    assert_matches_spec(result, folder, name)
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected checks, running a few at a time, as one small job leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    pool, started = ThreadPoolExecutor(4), {}
+    for case in selected:
+        tables, name = case["tables"], case["name"]
+        session = strained_session(spark) if tables == "awkward_tables" else spark.newSession()
+        started[tables, name] = pool.submit(check_job, session, request.getfixturevalue(tables), name)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_tables_with_hot_keys(strained_spark, awkward_tables, name):
-    assert query(awkward_tables, spec_sql(name)).fetchall(), "the tables give the job nothing to do"
-    assert_matches_spec(getattr(jobs, name)(strained_spark, awkward_tables), awkward_tables, name)
-
-
-@pytest.mark.parametrize("name", jobs.__all__)
-def test_on_empty_tables(spark, tmp_path, name):
-    result = getattr(jobs, name)(spark, write_tables(tmp_path))
-    if has_spec(name):
-        assert_matches_spec(result, tmp_path, name)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
+def test_job_matches_its_statement(checks, tables, name):
+    checks[tables, name].result()
+
+
+def test_awkward_tables_give_every_job_something_to_do(awkward_tables):
+    assert [name for name in EXACT_JOBS if not query(awkward_tables, spec_sql(name)).fetchall()] == []
