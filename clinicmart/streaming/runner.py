@@ -1,6 +1,6 @@
 """Reading landed files as a stream, and running a streaming query over them exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clinicmart.operators.joins import fits_broadcast, measured
+from clinicmart.operators.joins import estimated_bytes, fits_broadcast, measured
 from clinicmart.sources.files import Folder
 from clinicmart.sources.schemas import SCHEMAS
 from clinicmart.sources.store import PublishedTable
@@ -29,6 +29,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_TABLE_BYTES_PER_PARTITION = 32 * 1024**2
 _STARTING = Lock()
 
 
@@ -71,10 +73,21 @@ class Arrivals:
 
         for folder in [str(self.landing)] if self.landing else self._backfill(home):
             writer = transform(self._read(folder)).writeStream.outputMode(mode).foreachBatch(write_once)
-            with _STARTING, _state_on_disk(spark):
+            with _STARTING, _settings_applied(spark, self._state_settings()):
                 query = writer.trigger(availableNow=True).start(checkpointLocation=f"{home}/checkpoint")
             query.awaitTermination()
 
+    def _state_settings(self) -> dict[str, str]:
+        """Where a new query keeps its state, and in how many partitions. Its checkpoint remembers both."""
+        spark = self.warehouse.spark
+        settings = {} if spark.conf.get(_STATE_STORE, None) else dict(_STATE_ON_DISK)
+        if not self.landing:
+            # Every partition writes files on every batch and none is ever merged, so a small table gets fewer.
+            needed = estimated_bytes(self.warehouse.table(self.table)) // _TABLE_BYTES_PER_PARTITION
+            partitions = min(max(needed, spark.sparkContext.defaultParallelism), int(spark.conf.get(_PARTITIONS)))
+            settings[_PARTITIONS] = str(partitions)
+        return settings
+
     def _schema(self) -> StructType:
         declared = StructType.fromDDL(SCHEMAS[self.table])
         return StructType([declared[name] for name in self.columns or declared.names])
@@ -117,14 +130,16 @@ def ready_to_join(batch: DataFrame, table: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries on RocksDB unless the session has chosen a state store, and leave its settings as they were."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    applied = unset if _STATE_STORE in unset else []
-    for key in applied:
-        spark.conf.set(key, _STATE_ON_DISK[key])
+def _settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they need only hold for that moment."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
