@@ -27,13 +27,17 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its size allows; otherwise joins to it shuffle."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
 def measured(df: DataFrame) -> DataFrame:
     """Write a join side out, so that its real size is known, and mark it for broadcast if that is small.
 
     Adaptive execution would notice a small side too, but only after shuffling the large one.
     """
-    stored = snapshot(df)
-    return F.broadcast(stored) if fits_broadcast(stored) else stored
+    return broadcast_if_small(snapshot(df))
 
 
 def hot_key_rows(df: DataFrame) -> int:

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.functions.dates import day_literal
-from clinicmart.operators.joins import skew_join
+from clinicmart.operators.joins import broadcast_if_small, fits_broadcast, skew_join
+from clinicmart.sources.scratch import snapshot
 from clinicmart.sources.store import Part, PublishedTable
 
 
@@ -26,12 +27,27 @@ def parts_before(table: PublishedTable, initial: DataFrame, day_column: str, cut
     return [*settled, table.write_part(survivors, note=cutoff.isoformat())]
 
 
-def emit_once(rows: DataFrame, ledger: PublishedTable, key: Sequence[str], tag: str) -> DataFrame:
+def emit_once(
+    rows: DataFrame, ledger: PublishedTable, key: Sequence[str], tag: str, among: Column | None = None
+) -> DataFrame:
     """Record the rows whose key the ledger lacks, and return them as recorded.
 
     The result is read from the ledger, so it cannot differ from what was stored. Calling again with
     the same tag records nothing and returns the same rows, which lets a failed delivery be retried.
+    ``among`` can narrow the ledger to the rows in which the keys could be.
     """
-    if ledger.exists():
-        rows = skew_join(rows, ledger.read().select(*key).distinct(), key, "left_anti")
+    if ledger.exists() and not ledger.has(tag):
+        recorded = (ledger.read() if among is None else ledger.read().where(among)).select(*key)
+        if not fits_broadcast(recorded):
+            # A few new rows then cost a scan of the ledger, not a shuffle.
+            rows = snapshot(rows)
+            recorded = skew_join(recorded, broadcast_if_small(rows.select(*key)), key, "left_semi").distinct()
+        rows = skew_join(rows, recorded, key, "left_anti")
     return ledger.append(rows, tag).appended_by(tag)
+
+
+def add_to_totals(totals: DataFrame, table: PublishedTable, keys: Sequence[str], tag: str) -> None:
+    """Add a batch's totals to those in a summary table. Every column that is no key is summed."""
+    both = totals.unionByName(table.read()) if table.exists() else totals
+    summed = [F.sum(name).cast(kind).alias(name) for name, kind in totals.dtypes if name not in keys]
+    table.replace(both.groupBy(*keys).agg(*summed), tag)

@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.columns import all_filled, all_of, differs, sums
 from clinicmart.functions.text import folded, is_yes, text_in
-from clinicmart.operators.joins import measured, skew_join
+from clinicmart.operators.joins import broadcast_if_small, measured, skew_join
+from clinicmart.operators.loads import add_to_totals, emit_once
 from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 from clinicmart.streaming.keyed_table import KeyedTable
-from clinicmart.streaming.runner import Arrivals
+from clinicmart.streaming.runner import Arrivals, first_copies
+
+_VISIT = ("referral_id", "activity_date")
+_TREATMENT_FLAGS = ("attended_flag", "treatment_flag", "chargeable_flag")
 
 
 def stream_daily_site_activity(
@@ -21,30 +25,19 @@ def stream_daily_site_activity(
     """
     summary = Store(spark, output).table("daily_site_activity")
 
-    def daily_totals(activity: DataFrame) -> DataFrame:
+    def add_to_summary(activity: DataFrame, tag: str) -> None:
         attended = is_yes("attended_flag")
-        rows = activity.select(
-            "unique_id",
-            "activity_date",
-            *folded("hospital"),
-            attended.alias("attended"),
-            (attended & is_yes("treatment_flag")).alias("treated"),
-            "total_fee",
-        )
-        return (
-            rows.dropDuplicates(["unique_id"])
-            .groupBy("activity_date", "hospital")
-            .agg(
-                F.count("*").alias("activities"),
-                F.count_if("attended").alias("attended"),
-                F.count_if("treated").alias("treatments"),
-                *sums("total_fee"),
-            )
+        totals = activity.groupBy("activity_date", *folded("hospital")).agg(
+            F.count("*").alias("activities"),
+            F.count_if(attended).alias("attended"),
+            F.count_if(attended & is_yes("treatment_flag")).alias("treatments"),
+            *sums("total_fee"),
         )
+        add_to_totals(totals, summary, ["activity_date", "hospital"], tag)
 
     columns = ["unique_id", "activity_date", "hospital", "attended_flag", "treatment_flag", "total_fee"]
     arrivals = Arrivals(Warehouse(spark, source), "patient_activity", landing, columns)
-    arrivals.process(daily_totals, summary, summary.replace, mode="complete")
+    arrivals.process(first_copies, summary, add_to_summary, mode="update")
     return summary.read()
 
 
@@ -53,29 +46,46 @@ def stream_scan_treatment_pairs(
 ) -> DataFrame:
     """Append each scan and chargeable treatment of one referral and day to table ``scan_treatment_pairs``.
 
-    A pair is written once, when the later of the two arrives.
+    A pair is written once, when the later of the two arrives. Earlier arrivals wait in table
+    ``scans_and_treatments`` rather than in a stream-stream join, whose state for one busy visit could
+    not be split between tasks.
     """
-    pairs = Store(spark, output).table("scan_treatment_pairs")
-    visit, flags = ["referral_id", "activity_date"], ["attended_flag", "treatment_flag", "chargeable_flag"]
-
-    def matched(activity: DataFrame) -> DataFrame:
-        def side(name: str, condition: Column) -> DataFrame:
-            rows = activity.where(condition & all_filled(*visit)).select("unique_id", *visit, "fee")
-            return rows.dropDuplicates(["unique_id"]).toDF(f"{name}_unique_id", *visit, f"{name}_fee")
-
-        scans = side("scan", text_in("source_type", "Ultrasound"))
-        treatments = side("treatment", all_of(map(is_yes, flags)))
-        return (
-            scans.join(treatments, visit)
-            .where(F.col("scan_unique_id") != F.col("treatment_unique_id"))
-            .select("scan_unique_id", "treatment_unique_id", *visit, "scan_fee", "treatment_fee")
-        )
+    store = Store(spark, output)
+    waiting, pairs = store.table("scans_and_treatments"), store.table("scan_treatment_pairs")
+
+    def match(batch: DataFrame, tag: str) -> None:
+        recent = F.col("activity_date") >= batch.agg(F.min("activity_date")).scalar()
+        new = emit_once(batch.distinct().withColumn("batch", F.lit(tag)), waiting, ["unique_id"], tag, among=recent)
+        pairs.append(_pair_up(new, waiting.read().where(recent)), tag)
 
-    columns = ["unique_id", *visit, "fee", "source_type", *flags]
-    Arrivals(Warehouse(spark, source), "patient_activity", landing, columns).process(matched, pairs, pairs.append)
+    columns = ["unique_id", *_VISIT, "fee", "source_type", *_TREATMENT_FLAGS]
+    Arrivals(Warehouse(spark, source), "patient_activity", landing, columns).process(_in_roles, pairs, match)
     return pairs.read()
 
 
+def _in_roles(activity: DataFrame) -> DataFrame:
+    """Scans and treatments, told apart by ``is_scan``. A row that is both appears twice."""
+    scan, treatment = text_in("source_type", "Ultrasound"), all_of(map(is_yes, _TREATMENT_FLAGS))
+    roles = F.array(F.when(scan, True), F.when(treatment, False))
+    rows = activity.select("unique_id", *_VISIT, "fee", F.explode(roles).alias("is_scan"))
+    return rows.where(all_filled(*_VISIT, "is_scan"))
+
+
+def _pair_up(new: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Pair new rows with all that have arrived. If both are new, only the scan reports the pair."""
+    is_scan, partner = F.col("is_scan"), F.struct("unique_id", "fee", "batch").alias("partner")
+    partners = arrived.select(*_VISIT, (~is_scan).alias("is_scan"), partner)
+    counts = differs("unique_id", "partner.unique_id") & (is_scan | differs("batch", "partner.batch"))
+    matched = skew_join(partners, broadcast_if_small(new), [*_VISIT, "is_scan"], where=counts)
+
+    def by_role(name: str) -> list[Column]:
+        own, other = F.col(name), F.col(f"partner.{name}")
+        scan, treatment = F.when(is_scan, own).otherwise(other), F.when(is_scan, other).otherwise(own)
+        return [scan.alias(f"scan_{name}"), treatment.alias(f"treatment_{name}")]
+
+    return matched.select(*by_role("unique_id"), *_VISIT, *by_role("fee"))
+
+
 def stream_age_repairs(
     spark: SparkSession, source: Source, *, landing: str | None = None, output: Output = None
 ) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicmart.functions.columns import sums
 from clinicmart.functions.dates import date_of
 from clinicmart.functions.text import text_in
+from clinicmart.operators.loads import add_to_totals
 from clinicmart.plans.bookings.common import CANCELLED, CAPACITY, cancelled_by_provider, with_live_hospital
 from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
@@ -66,9 +66,7 @@ def stream_cancellation_alerts(
             )
             .select(date_of("window.start").alias("window_start"), "hospital", "cancellations", "for_capacity")
         )
-        if windows.exists():
-            counts = counts.unionByName(windows.read())
-        windows.replace(counts.groupBy("window_start", "hospital").agg(*sums("cancellations", "for_capacity")), tag)
+        add_to_totals(counts, windows, ["window_start", "hospital"], tag)
 
     columns = ["booking_id", "changed_at", "status_code", "status_reason_code", "cancel_reason_code"]
     Arrivals(warehouse, "booking_history", landing, columns).process(cancellations, windows, add_to_windows)

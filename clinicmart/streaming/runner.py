@@ -17,7 +17,6 @@ from clinicmart.sources.warehouse import Warehouse
 
 BACKFILL_DELIVERIES = 3
 
-# State cannot be split by key, so the size of a batch is what bounds the work of a hot key's task.
 BATCH_SIZE_SETTING = "spark.clinicmart.maxBatchBytes"
 BATCH_SIZE = 4 * 1024**3
 
@@ -124,6 +123,17 @@ class Arrivals:
             yield landed
 
 
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first arrives. This needs update mode.
+
+    On a stream ``dropDuplicates`` shuffles every copy of a row to one task, whereas an aggregation
+    removes copies before the shuffle. A row is new as long as all its copies carry one batch's timestamp.
+    """
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch") == F.max("_batch")).alias("_new"))
+    return seen.where("_new").drop("_new")
+
+
 def ready_to_join(batch: DataFrame, table: DataFrame) -> DataFrame:
     """Prepare a batch for an inner join to a static table, so that a small batch never shuffles a large table."""
     return batch if fits_broadcast(table) else measured(batch)

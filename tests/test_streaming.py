@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinicmart import jobs
+from clinicmart.operators import loads
 from clinicmart.sources.store import Store
 from clinicmart.streaming import runner
 from clinicmart.streaming.keyed_table import KeyedTable
@@ -27,7 +28,8 @@ STREAMS = {
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_crashes_and_late_files_lose_and_repeat_nothing(spark, awkward_tables, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(runner, "fits_broadcast", lambda table: False)
+    for module in (runner, loads):
+        monkeypatch.setattr(module, "fits_broadcast", lambda table: False)
     table, target = STREAMS[name]
     rows = pq.read_table(awkward_tables / f"{table}.parquet").to_pylist()
     landing = tmp_path / "landing"
