@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.columns import all_filled, is_true, sums
 from clinicmart.functions.dates import Period, date_of, day_literal, week_start
+from clinicmart.operators.hot_keys import HotKeys
 from clinicmart.operators.joins import skew_join
 from clinicmart.operators.sequences import Sequences
 
@@ -71,7 +72,8 @@ def interval_totals(
         .withColumn("_kind", F.lit(_POINT))
     )
     timeline = _end_points(intervals, start, end).unionByName(steps, allowMissingColumns=True)
-    so_far = Sequences.of(timeline, on, ["_at", "_kind", row_id]).sum_before(**{name: name for name in measures})
+    in_order = Sequences.of(timeline, on, ["_at", "_kind", row_id], HotKeys.find(on, intervals, points))
+    so_far = in_order.sum_before(**{name: name for name in measures})
     sign = F.when(F.col(start) <= F.col(end), F.col("_kind") - _POINT).otherwise(0)
     return (
         so_far.to_frame()
@@ -82,7 +84,14 @@ def interval_totals(
 
 
 def count_covering(
-    points: DataFrame, intervals: DataFrame, on: Sequence[str], at: str, start: str, end: str, count: str
+    points: DataFrame,
+    intervals: DataFrame,
+    on: Sequence[str],
+    at: str,
+    start: str,
+    end: str,
+    count: str,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add to each point the number of its key's intervals with ``start <= at <= end``.
 
@@ -94,7 +103,7 @@ def count_covering(
         .agg(F.sum(_POINT - F.col("_kind")).alias(count))
     )
     timeline = points.withColumn("_kind", F.lit(_POINT)).unionByName(steps, allowMissingColumns=True)
-    counted = Sequences.of(timeline, on, [at, "_kind"]).sum_before(**{count: count})
+    counted = Sequences.of(timeline, on, [at, "_kind"], hot).sum_before(**{count: count})
     return counted.to_frame().where(F.col("_kind") == _POINT).drop("_kind")
 
 

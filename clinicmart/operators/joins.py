@@ -7,54 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.functions.columns import all_of
-from clinicmart.sources.scratch import snapshot
-
-MAX_BROADCAST_BYTES = 10 * 1024 * 1024
-
-HOT_KEY_SETTING = "spark.clinicmart.hotKeyRows"
-HOT_KEY_ROWS = 100_000
-
-_SMALL_ROW_BYTES = 16
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimiser's size estimate, which comes from file sizes and is huge when it has none."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether a stored table is known to be small enough to send to every executor."""
-    return estimated_bytes(df) <= MAX_BROADCAST_BYTES
-
-
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if its size allows; otherwise joins to it shuffle."""
-    return F.broadcast(stored) if fits_broadcast(stored) else stored
-
-
-def measured(df: DataFrame) -> DataFrame:
-    """Write a join side out, so that its real size is known, and mark it for broadcast if that is small.
-
-    Adaptive execution would notice a small side too, but only after shuffling the large one.
-    """
-    return broadcast_if_small(snapshot(df))
-
-
-def hot_key_rows(df: DataFrame) -> int:
-    """The number of rows above which a key is split, from ``spark.clinicmart.hotKeyRows``."""
-    return int(df.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-
-
-def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with too many rows for one task, with their count in ``_rows``; None if there are none.
-
-    This runs a job on the key columns, unless the whole input is too small to matter.
-    """
-    limit = hot_key_rows(df)
-    if estimated_bytes(df) <= limit * _SMALL_ROW_BYTES:
-        return None
-    hot_keys = measured(df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit))
-    return None if hot_keys.isEmpty() else hot_keys
+from clinicmart.operators.hot_keys import HotKeys
+from clinicmart.sources.sizing import measured
 
 
 def skew_join(
@@ -91,20 +45,21 @@ def skew_join(
     return left.join(renamed, all_of(conditions), how).drop(*right_keys)
 
 
-def expand_children(parents: DataFrame, children: DataFrame, on: Sequence[str]) -> DataFrame:
+def expand_children(
+    parents: DataFrame, children: DataFrame, on: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
     """A left join to many children that stays parallel when one parent has most of them.
 
-    A left join cannot be split on its right side. So each key's children are dealt into slices of
-    about ``hot_key_rows``, the parent is repeated once per slice, and the slice joins the key. Every
-    slice is known to hold a child, so only a childless parent comes out with nulls. Children that
-    are equal in all columns stay in one slice.
+    A left join cannot be split on its right side. So a hot key's children are dealt into slices, its
+    parent is repeated once per slice, and the slice joins the key. Every slice is known to hold a
+    child, so only a childless parent comes out with nulls. Children that are equal in all columns
+    stay in one slice. Pass ``hot`` if the children's hot keys are known already.
     """
-    hot_keys = find_hot_keys(children, on)
-    if hot_keys is None:
+    hot = hot or HotKeys.find(on, children)
+    if hot.table is None:
         return skew_join(parents, children, on, "left")
-    slice_count = F.ceil(F.col("_rows") / hot_key_rows(children))
-    sliced = skew_join(children, hot_keys, on, "left").select(
-        *children.columns, F.pmod(F.xxhash64(*children.columns), slice_count).alias("_slice")
+    sliced = skew_join(children, hot.table, hot.keys, "left").select(
+        *children.columns, F.pmod(F.xxhash64(*children.columns), "_slices").alias("_slice")
     )
     slices = measured(sliced.where(F.isnotnull("_slice")).select(*on, "_slice").distinct())
     repeated = skew_join(parents, slices, on, "left").fillna(0, ["_slice"])

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.functions.dates import day_literal
-from clinicmart.operators.joins import broadcast_if_small, fits_broadcast, skew_join
+from clinicmart.operators.joins import skew_join
 from clinicmart.sources.scratch import snapshot
+from clinicmart.sources.sizing import broadcast_if_small, fits_broadcast
 from clinicmart.sources.store import Part, PublishedTable
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clinicmart.functions.columns import ColumnOrName, as_column, differs
-from clinicmart.operators.joins import find_hot_keys, skew_join
+from clinicmart.operators.hot_keys import HotKeys
+from clinicmart.operators.joins import skew_join
 from clinicmart.sources.scratch import snapshot
 
 _MAX_BROADCAST_SUMMARIES = 100_000
@@ -42,20 +43,20 @@ class Sequences:
     block_count: int = 0
 
     @classmethod
-    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
-        """Find the hot keys and cut their rows into blocks.
+    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None) -> "Sequences":
+        """Cut the rows of hot keys into blocks; rows that tie in ``order`` stay together.
 
-        ``order`` must be unique within a key. The blocks are written out, because their boundaries
-        would differ if a lost task drew them again.
+        ``hot`` saves counting the keys of ``df``, and may be about only some of the key columns. The
+        blocks are written out, because their boundaries would differ if a lost task drew them again.
         """
-        hot_keys = find_hot_keys(df, keys)
-        if hot_keys is None:
+        hot = hot or HotKeys.find(keys, df)
+        if hot.table is None:
             return cls(df, keys, order)
         ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hot = skew_join(df, hot_keys, keys, "left_semi", null_safe=True)
-        blocks = hot.repartitionByRange(ranges, *keys, *order).withColumn(_BLOCK, F.spark_partition_id())
-        rest = skew_join(df, hot_keys, keys, "left_anti", null_safe=True).withColumn(_BLOCK, F.lit(_WHOLE_KEY))
-        return cls(rest.unionByName(snapshot(blocks)), keys, order, hot_keys.count() + ranges)
+        to_cut, rest = (skew_join(df, hot.table, hot.keys, how, null_safe=True) for how in ("left_semi", "left_anti"))
+        blocks = snapshot(to_cut.repartitionByRange(ranges, *keys, *order).withColumn(_BLOCK, F.spark_partition_id()))
+        rows = rest.withColumn(_BLOCK, F.lit(_WHOLE_KEY)).unionByName(blocks)
+        return cls(rows, keys, order, blocks.select(*keys, _BLOCK).distinct().count())
 
     def to_frame(self) -> DataFrame:
         """The rows with the columns added so far."""

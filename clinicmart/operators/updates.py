@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.coding import first_match
 from clinicmart.functions.columns import ColumnOrName, any_of, differs, is_true
-from clinicmart.operators.joins import measured, skew_join
+from clinicmart.operators.joins import skew_join
 from clinicmart.operators.ranking import keep_best
+from clinicmart.sources.sizing import measured_against
 
 
 def delete_where(df: DataFrame, condition: Column) -> DataFrame:
@@ -24,7 +25,7 @@ def update_from(
     Of several source rows with one key, the first in the order ``prefer`` holds. If the updates turn
     out to be few, the table is not shuffled at all.
     """
-    updates = measured(keep_best(source, on, prefer).select(*on, F.struct(*columns).alias("_new")))
+    updates = measured_against(keep_best(source, on, prefer).select(*on, F.struct(*columns).alias("_new")), df)
     new = F.col("_new")
     updated = {name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in columns}
     return skew_join(df, updates, on, "left").withColumns(updated).drop("_new")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clinicmart.functions.coding import first_match, yes_no
 from clinicmart.functions.dates import Period, date_of
 from clinicmart.functions.text import mentions, split_outcome, text_in
+from clinicmart.operators.hot_keys import HotKeys
 from clinicmart.operators.joins import expand_children, follow_pointer, skew_join
 from clinicmart.operators.sequences import Sequences
 from clinicmart.plans.bookings.common import (
@@ -58,7 +59,8 @@ def booking_activity(spark: SparkSession, source: Source) -> DataFrame:
         F.col("status_code").alias("history_code"),
         *ENTRY_REASONS.values(),
     )
-    entries = Sequences.of(entries, ["booking_id"], ["history_id"]).number_rows("row_number").to_frame()
+    hot = HotKeys.find(["booking_id"], entries)
+    entries = Sequences.of(entries, ["booking_id"], ["history_id"], hot).number_rows("row_number").to_frame()
 
     numbers = warehouse.table("patients").withColumn("numbers", patient_numbers(include_merged=False))
     bookings = with_current_status(live_bookings(warehouse), warehouse)
@@ -67,7 +69,7 @@ def booking_activity(spark: SparkSession, source: Source) -> DataFrame:
     bookings = follow_pointer(bookings, "referral_id", warehouse.table("referrals"), "referral_id", **referral)
 
     # Codes are decoded only now, so that no label is shuffled.
-    rows = _resolve_status(expand_children(bookings, entries, ["booking_id"]), warehouse.codes)
+    rows = _resolve_status(expand_children(bookings, entries, ["booking_id"], hot), warehouse.codes)
     rows = warehouse.codes.decode(
         with_activity(rows, warehouse.codes),
         hospital="hospital_code",

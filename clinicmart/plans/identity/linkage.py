@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.columns import differs
 from clinicmart.functions.text import blank_to_null, fold, join_text, normalise_key, plain_letters, text_in
-from clinicmart.operators.joins import measured, skew_join
+from clinicmart.operators.joins import skew_join
 from clinicmart.operators.ranking import keep_best
 from clinicmart.plans.identity.clusters import linked_records
 from clinicmart.plans.identity.duplicates import has_real_birth_date, has_real_number, has_real_postcode
 from clinicmart.plans.patients import DUMMY_FORENAME, DUMMY_SURNAME, patient_numbers
 from clinicmart.sources.scratch import snapshot
+from clinicmart.sources.sizing import measured
 from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 

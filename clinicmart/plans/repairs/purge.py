@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicmart.operators.joins import measured, skew_join
+from clinicmart.operators.joins import skew_join
 from clinicmart.plans.patients import is_dummy
+from clinicmart.sources.sizing import measured
 from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 

@@ -13,6 +13,7 @@ from clinicmart.functions.columns import TOTAL_TYPE, sums
 from clinicmart.functions.dates import Period, date_of, first_midnight, shift_days
 from clinicmart.functions.text import folded, mentions, text_in
 from clinicmart.operators.effective import END, START
+from clinicmart.operators.hot_keys import HotKeys
 from clinicmart.operators.intervals import count_covering, interval_join, interval_totals, merge_intervals
 from clinicmart.operators.joins import skew_join
 from clinicmart.plans.workforce.records import approved_absences
@@ -42,7 +43,8 @@ def worked_vs_absence(
     absences = _covering_absences(warehouse).select("employee_id", START, _LAST_COVERED, F.explode(kinds).alias("kind"))
     to_check = absences.select("employee_id", "kind").unionByName(names.select("employee_id"), allowMissingColumns=True)
     checks = skew_join(days, to_check.distinct().join(names, "employee_id"), ["employee_id"])
-    counted = count_covering(checks, absences, ["employee_id", "kind"], "pay_date", START, _LAST_COVERED, "absences")
+    keys, hot = ["employee_id", "kind"], HotKeys.find(["employee_id"], paid, absences)
+    counted = count_covering(checks, absences, keys, "pay_date", START, _LAST_COVERED, "absences", hot)
 
     times = F.when(F.isnotnull("kind"), F.col("absences")).when(F.col("absences") == 0, 1)
     return (

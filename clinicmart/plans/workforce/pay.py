@@ -7,10 +7,11 @@ from clinicmart.functions.columns import TOTAL_TYPE, all_filled, sums
 from clinicmart.functions.dates import date_of, first_midnight, month_start, week_start
 from clinicmart.operators.aggregates import exact_percentiles
 from clinicmart.operators.effective import END, START, join_in_force
-from clinicmart.operators.joins import measured, skew_join
+from clinicmart.operators.joins import skew_join
 from clinicmart.operators.updates import delete_where
 from clinicmart.plans.workforce.records import of_type
 from clinicmart.sources.scratch import snapshot
+from clinicmart.sources.sizing import measured
 from clinicmart.sources.warehouse import Source, Warehouse
 
 

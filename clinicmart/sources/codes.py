@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.columns import ColumnOrName, any_of, as_column, differs
 from clinicmart.functions.text import fold, text_in
-from clinicmart.operators.joins import fits_broadcast
+from clinicmart.sources.sizing import fits_broadcast
 
 MAX_SETTINGS = 10_000
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.columns import all_filled, all_of, differs, sums
 from clinicmart.functions.text import folded, is_yes, text_in
-from clinicmart.operators.joins import broadcast_if_small, measured, skew_join
+from clinicmart.operators.joins import skew_join
 from clinicmart.operators.loads import add_to_totals, emit_once
+from clinicmart.sources.sizing import broadcast_if_small, measured
 from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 from clinicmart.streaming.keyed_table import KeyedTable

@@ -7,10 +7,11 @@ from clinicmart.functions.dates import date_of
 from clinicmart.functions.text import text_in
 from clinicmart.operators.loads import add_to_totals
 from clinicmart.plans.bookings.common import CANCELLED, CAPACITY, cancelled_by_provider, with_live_hospital
+from clinicmart.sources.sizing import measured_against
 from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 from clinicmart.streaming.keyed_table import KeyedTable
-from clinicmart.streaming.runner import Arrivals, ready_to_join
+from clinicmart.streaming.runner import Arrivals
 
 
 def stream_booking_status(
@@ -58,7 +59,7 @@ def stream_cancellation_alerts(
 
     def add_to_windows(entries: DataFrame, tag: str) -> None:
         counts = (
-            with_live_hospital(ready_to_join(entries, warehouse.table("bookings")), warehouse)
+            with_live_hospital(measured_against(entries, warehouse.table("bookings")), warehouse)
             .groupBy(F.window("changed_at", "7 days", "1 day"), "hospital")
             .agg(
                 F.count("*").alias("cancellations"),

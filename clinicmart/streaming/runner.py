@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clinicmart.operators.joins import estimated_bytes, fits_broadcast, measured
 from clinicmart.sources.files import Folder
 from clinicmart.sources.schemas import SCHEMAS
+from clinicmart.sources.sizing import estimated_bytes
 from clinicmart.sources.store import PublishedTable
 from clinicmart.sources.warehouse import Warehouse
 
@@ -26,7 +26,6 @@ _STATE_ON_DISK = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _TABLE_BYTES_PER_PARTITION = 32 * 1024**2
@@ -134,11 +133,6 @@ def first_copies(stream: DataFrame) -> DataFrame:
     return seen.where("_new").drop("_new")
 
 
-def ready_to_join(batch: DataFrame, table: DataFrame) -> DataFrame:
-    """Prepare a batch for an inner join to a static table, so that a small batch never shuffles a large table."""
-    return batch if fits_broadcast(table) else measured(batch)
-
-
 @contextmanager
 def _settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need only hold for that moment."""

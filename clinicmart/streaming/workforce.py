@@ -13,9 +13,10 @@ from clinicmart.operators.conform import conform_to_schema, has_unreadable
 from clinicmart.operators.loads import emit_once
 from clinicmart.plans.loading.loader import STAGED_TABLES
 from clinicmart.plans.workforce.leavers import leaving_soon
+from clinicmart.sources.sizing import measured_against
 from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
-from clinicmart.streaming.runner import Arrivals, ready_to_join
+from clinicmart.streaming.runner import Arrivals
 
 ACCEPTED, UNREADABLE, UNKNOWN_DESTINATION = "accepted", "unreadable", "unknown_destination"
 
@@ -35,7 +36,7 @@ def stream_leaver_notices(
 
     def announce(leavers: DataFrame, tag: str) -> None:
         staff = warehouse.table("employees")
-        due = staff.join(ready_to_join(leavers.distinct(), staff), "employee_id")
+        due = staff.join(measured_against(leavers.distinct(), staff), "employee_id")
         due = due.select("employee_id", "display_name", F.col("login_name").alias("e_mail"))
         emit_once(due, notices, ["employee_id"], tag)
 

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clinicmart.operators.joins import HOT_KEY_SETTING
+from clinicmart.operators.hot_keys import HOT_KEY_SETTING
 from clinicmart.sources.schemas import SCHEMAS
 from clinicmart.sources.store import PublishedTable
 from clinicmart.specs import spec_sql

@@ -5,9 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from clinicmart.operators import joins
-from clinicmart.operators.joins import expand_children, follow_pointer, measured, skew_join
+from clinicmart.operators.joins import expand_children, follow_pointer, skew_join
 from clinicmart.operators.ranking import keep_best, preview_latest
+from clinicmart.sources import sizing
+from clinicmart.sources.sizing import measured
 from tests.helpers import bag, executed_plan, frame, strained_session
 
 
@@ -60,7 +61,7 @@ def test_a_pointer_can_lead_into_its_own_table(spark):
 def test_only_a_side_that_measures_small_is_broadcast(strained_spark, monkeypatch):
     rows = strained_spark.range(100)
     assert "BroadcastHashJoin" in executed_plan(rows.join(measured(rows), "id"))
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 10)
     assert "Broadcast" not in executed_plan(rows.join(measured(rows), "id"))
 
 

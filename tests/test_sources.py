@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from clinicmart import jobs
-from clinicmart.operators import joins
 from clinicmart.sources import codes as code_table
+from clinicmart.sources import sizing
 from clinicmart.sources.exports import CSV
 from clinicmart.sources.schemas import SCHEMAS
 from clinicmart.sources.scratch import SHARED_FOLDER_SETTING, new_folder
@@ -78,7 +78,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_large_code_table_is_shuffled_with_the_same_result(strained_spark, awkward_tables, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 10)
     result = jobs.return_contact_coding(strained_spark, awkward_tables)
     assert "Broadcast" not in executed_plan(result)
     assert_matches_spec(result, awkward_tables, "return_contact_coding")

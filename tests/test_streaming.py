@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinicmart import jobs
-from clinicmart.operators import loads
+from clinicmart.sources import sizing
 from clinicmart.sources.store import Store
-from clinicmart.streaming import runner
 from clinicmart.streaming.keyed_table import KeyedTable
 from tests.helpers import assert_matches_spec, bag, crash_on_publish, frame, write_rows, write_tables
 
@@ -28,8 +27,7 @@ STREAMS = {
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_crashes_and_late_files_lose_and_repeat_nothing(spark, awkward_tables, tmp_path, monkeypatch, name):
-    for module in (runner, loads):
-        monkeypatch.setattr(module, "fits_broadcast", lambda table: False)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 10)
     table, target = STREAMS[name]
     rows = pq.read_table(awkward_tables / f"{table}.parquet").to_pylist()
     landing = tmp_path / "landing"
