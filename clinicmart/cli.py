@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -10,6 +11,7 @@ from clinicmart.functions.dates import Period
 from clinicmart.session import build_session
 from clinicmart.sources.exports import CSV
 from clinicmart.sources.store import PARQUET
+from clinicmart.sources.warehouse import Overlay
 
 _FORMATS = {"parquet": PARQUET, "csv": CSV}
 
@@ -30,7 +32,8 @@ def build_parser() -> argparse.ArgumentParser:
         job = getattr(jobs, name)
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
-        command.add_argument("source", help="folder with the Parquet tables")
+        command.add_argument("source", help="folder with the Parquet tables, or catalog:DATABASE")
+        command.add_argument("--overlay", metavar="FOLDER", help="prefer the tables that jobs published in this folder")
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder instead of showing it")
         command.add_argument("--format", choices=_FORMATS, default="parquet", help="file format for --save")
         for parameter in inspect.signature(job).parameters.values():
@@ -51,8 +54,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
-    name, source, save, file_format = (options.pop(key) for key in ("job", "source", "save", "format"))
-    result = getattr(jobs, name)(build_session(f"clinicmart {name}"), source, **options)
+    name, source, overlay, save, file_format = map(options.pop, ("job", "source", "overlay", "save", "format"))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("clinicmart").setLevel(logging.INFO)
+
+    spark = build_session(f"clinicmart {name}")
+    result = getattr(jobs, name)(spark, Overlay(source, overlay) if overlay else source, **options)
     if save:
         result.write.save(save, file_format, **_FORMATS[file_format].write_options)
     else:

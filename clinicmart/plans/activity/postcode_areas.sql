@@ -1,3 +1,4 @@
+-- The areas of each postcode, with blanks as null.
 SELECT upper(replace(label, ' ', '')) AS postcode_key,
     CASE WHEN trim(lsoa) <> '' THEN lsoa END AS lsoa,
     CASE WHEN trim(local_authority) <> '' THEN local_authority END AS local_authority

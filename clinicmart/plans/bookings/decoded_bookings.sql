@@ -1,3 +1,4 @@
+-- Bookings with the labels of their codes and their start time.
 SELECT b.*, appointment_at::DATE AS appointment_date,
     CASE WHEN regexp_full_match(start_time, '([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?')
         THEN appointment_date + try_cast(start_time AS TIME)

@@ -1,3 +1,4 @@
+-- History entries with the labels of their codes.
 SELECT h.*, appointment_at::DATE AS original_date,
     s.label AS history_status, r.label AS status_reason, c.label AS cancel_reason
 FROM booking_history h

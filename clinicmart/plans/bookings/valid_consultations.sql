@@ -1,4 +1,5 @@
 -- uses: decoded_bookings, list_entries
+-- Consultations of the last six months or ahead that were neither cancelled nor missed.
 SELECT c.*
 FROM decoded_bookings c
 JOIN list_entries ON list_name = 'activity' AND folded = lower(rtrim(activity))

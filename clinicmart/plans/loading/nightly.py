@@ -79,7 +79,7 @@ def pay_reload_catch_up(
     warehouse, store = Warehouse(spark, source), Store(spark, output)
     while run_pay_catch_up(warehouse, store, batches_per_run):
         continue
-    pay = _latest(warehouse, store, "pay_summary")
+    pay = warehouse.overlaid(store).table("pay_summary")
     return pay.groupBy(date_of("pay_date").alias("pay_day")).agg(
         F.count("*").alias("row_count"), *sums("net_hours", "pay_amount")
     )
@@ -132,9 +132,4 @@ def run_nightly(warehouse: Warehouse, store: Store, as_of: date, *, load_only: b
     """Run the stages of a night that have not finished yet. The feed never starts after a failed load."""
     run_staged_load(warehouse, store, as_of)
     if not load_only:
-        run_leaver_feed(_latest(warehouse, store, "employees"), warehouse.table("employee_records"), store, as_of)
-
-
-def _latest(warehouse: Warehouse, store: Store, name: str) -> DataFrame:
-    loaded = store.table(name)
-    return loaded.read() if loaded.exists() else warehouse.table(name)
+        run_leaver_feed(warehouse.overlaid(store), store, as_of)

@@ -1,4 +1,5 @@
 -- uses: staged_dates
+-- Staged employees in the target's types, and whether all their dates were readable.
 SELECT batch_date, employee_id, first_name, last_name, display_name, login_name,
     o.moment::DATE AS original_hire_date, h.moment::DATE AS hire_date,
     t.moment::DATE AS termination_date, b.moment::DATE AS birth_date, gender,

@@ -1,4 +1,5 @@
 -- uses: staged_dates
+-- Staged pay in the target's types, and whether all its dates were readable.
 SELECT batch_date, employee_id, pay_adjust_id, is_duplicate_time,
     d.moment AS pay_date, a.moment AS time_start, z.moment AS time_end,
     net_hours, minute_duration, rate, pay_amount, is_premium, department_id, job_assignment_id, job_id,

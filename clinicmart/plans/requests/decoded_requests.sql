@@ -1,3 +1,4 @@
+-- Requests with their labels, and the team label split into location and team.
 SELECT q.*, y.label AS request_type, r.label AS request_reason, s.label AS request_status,
     if(contains(t.label, ' -'), trim(split_part(t.label, ' -', 1)), t.label) AS location,
     if(contains(t.label, ' -'), trim(replace(regexp_extract(t.label, '(?s) (-.*)', 1), '- ', '')), t.label) AS team

@@ -34,13 +34,11 @@ def leaver_feed(
     """Run the leaver feed at the start of each day of a period, and return the ledger."""
     warehouse, store = Warehouse(spark, source), Store(spark, output)
     for day in period.days():
-        run_leaver_feed(warehouse.table("employees"), warehouse.table("employee_records"), store, day)
+        run_leaver_feed(warehouse, store, day)
     return store.table(LEDGER).read()
 
 
-def run_leaver_feed(
-    employees: DataFrame, records: DataFrame, store: Store, as_of: date, run_time: datetime | None = None
-) -> DataFrame:
+def run_leaver_feed(warehouse: Warehouse, store: Store, as_of: date, run_time: datetime | None = None) -> DataFrame:
     """Record the staff who leave within a week and were never announced, deliver them, and return that delivery.
 
     Deliveries are copied from the ledger, so the two cannot differ, and each run first makes up for
@@ -48,7 +46,7 @@ def run_leaver_feed(
     """
     run_time = run_time or datetime.combine(as_of, time.min)
     ledger, feed, rebuilt = store.table(LEDGER), store.table(FEED), store.table(REBUILT_LEDGER)
-    due = _leavers_due(employees, records, as_of).withColumn("created_at", time_literal(run_time))
+    due = _leavers_due(warehouse, as_of).withColumn("created_at", time_literal(run_time))
     if rebuilt.exists():
         due = skew_join(due, rebuilt.read(), ["employee_id"], "left_anti")
 
@@ -106,7 +104,8 @@ def leaving_soon(records: DataFrame, as_of: date) -> DataFrame:
     return notifiable_terminations(records).where(Period.days_ahead(as_of, NOTICE_DAYS).holds(START))
 
 
-def _leavers_due(employees: DataFrame, records: DataFrame, as_of: date) -> DataFrame:
+def _leavers_due(warehouse: Warehouse, as_of: date) -> DataFrame:
+    employees, records = warehouse.table("employees"), warehouse.table("employee_records")
     key = ["employee_id"]
     exits = leaving_soon(records, as_of).select(*key, "group_name", date_of(START).alias("leaver_date")).distinct()
     leavers = effective_join(exits, of_type(records, "manager"), key, as_of, ["manager_id"])

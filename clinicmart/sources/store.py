@@ -7,6 +7,7 @@ at a time.
 """
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from os import PathLike
@@ -25,6 +26,8 @@ Output = str | PathLike | None
 
 _NUMBER_WIDTH = 10
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -156,6 +159,7 @@ class PublishedTable:
         """Switch readers to a new version."""
         name = f"{self.change_count() + 1:0{_NUMBER_WIDTH}d}-{quote(tag or '', safe='')}.json"
         self._versions.create_text(name, Version(schema, parts).to_json())
+        _log.info("Published %s as %s", self.path, name)
 
     def _folder_of(self, part: Part) -> str:
         return f"{self.path}/{part.folder}"

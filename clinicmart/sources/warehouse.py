@@ -1,6 +1,7 @@
 """The input tables of a job."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import cached_property
 from os import PathLike
 
@@ -8,10 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinicmart.sources.codes import CodeBook
 from clinicmart.sources.schemas import SCHEMAS
+from clinicmart.sources.store import Store
 
 CATALOG_PREFIX = "catalog:"
 
-Source = str | PathLike | Mapping[str, DataFrame]
+
+@dataclass(frozen=True)
+class Overlay:
+    """A source in which the tables published in an output folder take the place of the originals.
+
+    This is how reports see a loaded or repaired table, and how one repair builds on another.
+    """
+
+    base: "Source"
+    output: str | PathLike
+
+
+Source = str | PathLike | Mapping[str, DataFrame] | Overlay
 """A folder of ``<table>.parquet`` files or folders, ``catalog:<database>``, or DataFrames by table name."""
 
 
@@ -34,17 +48,26 @@ class Warehouse:
         """A table with exactly the columns that its files have, for jobs that load or rewrite it."""
         return self._read(name, None)
 
+    def overlaid(self, store: Store) -> "Warehouse":
+        """The warehouse with whatever has been published in a store by now."""
+        return Warehouse(self.spark, Overlay(self._source, store.root))
+
     @cached_property
     def codes(self) -> CodeBook:
         """The shared code table."""
         return CodeBook(self.table("lookup_codes"))
 
     def _read(self, name: str, schema: str | None) -> DataFrame:
-        if isinstance(self._source, Mapping):
-            return self._source[name]
-        location = str(self._source)
-        if location.startswith(CATALOG_PREFIX):
-            return self.spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{name}")
         if (name, schema) not in self._opened:
-            self._opened[name, schema] = self.spark.read.load(f"{location}/{name}.parquet", "parquet", schema)
+            self._opened[name, schema] = self._open(self._source, name, schema)
         return self._opened[name, schema]
+
+    def _open(self, source: Source, name: str, schema: str | None) -> DataFrame:
+        if isinstance(source, Overlay):
+            published = Store(self.spark, source.output).table(name)
+            return published.read() if published.exists() else self._open(source.base, name, schema)
+        if isinstance(source, Mapping):
+            return source[name]
+        if str(source).startswith(CATALOG_PREFIX):
+            return self.spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
+        return self.spark.read.load(f"{source}/{name}.parquet", "parquet", schema)

@@ -43,8 +43,7 @@ def store(spark, tmp_path):
 @pytest.fixture
 def run(spark, source, store):
     def run_on(date, time="06:00"):
-        tables = map(Warehouse(spark, source).table, ("employees", "employee_records"))
-        delivery = run_leaver_feed(*tables, store, day(date), at(f"{date} {time}"))
+        delivery = run_leaver_feed(Warehouse(spark, source), store, day(date), at(f"{date} {time}"))
         return sorted(row.first_name for row in delivery.collect())
 
     return run_on

@@ -3,10 +3,7 @@
 import pytest
 
 from clinicmart import jobs
-from clinicmart.sources.schemas import SCHEMAS
-from clinicmart.sources.store import Store
-from clinicmart.sources.warehouse import Warehouse
-from tests.helpers import bag
+from clinicmart.sources.warehouse import Overlay, Warehouse
 
 REWRITTEN = {
     "repair_activity": ["patient_activity"],
@@ -19,16 +16,24 @@ REWRITTEN = {
 @pytest.mark.parametrize("name", REWRITTEN)
 def test_a_second_pass_changes_nothing(spark, awkward_tables, tmp_path, name):
     files = {path: path.read_bytes() for path in awkward_tables.iterdir()}
-    original = {table: Warehouse(spark, awkward_tables).table(table) for table in SCHEMAS}
-
-    def repaired(tables):
-        getattr(jobs, name)(spark, tables, output=tmp_path)
-        return tables | {table: Store(spark, tmp_path).table(table).read() for table in REWRITTEN[name]}
-
-    once = repaired(original)
-    twice = repaired(once)
-    for table in REWRITTEN[name]:
-        assert once[table].dtypes == original[table].dtypes
-        assert bag(once[table].toJSON().collect()) != bag(original[table].toJSON().collect())
-        assert bag(once[table].toJSON().collect()) == bag(twice[table].toJSON().collect())
+    latest = Overlay(awkward_tables, tmp_path)
+
+    def contents():
+        tables = [Warehouse(spark, latest).table(table) for table in REWRITTEN[name]]
+        return [table.dtypes for table in tables], [sorted(map(repr, table.collect())) for table in tables]
+
+    columns, original = contents()
+    getattr(jobs, name)(spark, latest, output=tmp_path)
+    _, repaired = contents()
+    getattr(jobs, name)(spark, latest, output=tmp_path)
+    assert repaired != original
+    assert contents() == (columns, repaired)
     assert files == {path: path.read_bytes() for path in awkward_tables.iterdir()}
+
+
+def test_reports_see_a_repair_through_an_overlay(spark, awkward_tables, tmp_path):
+    latest = Overlay(awkward_tables, tmp_path)
+    jobs.standardise_site_codes(spark, latest, output=tmp_path)
+    jobs.merge_source_extracts(spark, latest, output=tmp_path)
+    assert jobs.minority_site_variants(spark, latest).isEmpty()
+    assert jobs.age_dob_drift(spark, latest).isEmpty()
