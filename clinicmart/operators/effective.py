@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.columns import ColumnOrName
 from clinicmart.functions.dates import day_literal
+from clinicmart.operators.hot_keys import HotKeys
 from clinicmart.operators.joins import expand_children, skew_join
 from clinicmart.operators.ranking import keep_best
 
@@ -34,8 +35,10 @@ def effective_join(
     Overlapping versions multiply rows unless they agree in all added columns. A row without a
     version is dropped, or kept with nulls if the record is ``optional``.
     """
-    current = versions.where(current_on(day)).select(*on, *columns).distinct()
-    return expand_children(df, current, on) if optional else skew_join(df, current, on)
+    current = versions.where(current_on(day)).select(*on, *columns)
+    if optional:
+        return expand_children(df, current.distinct(), on, HotKeys.find(on, current))
+    return skew_join(df, current.distinct(), on)
 
 
 def version_in_force(versions: DataFrame, keys: Sequence[str], row_id: str, days: Column, day: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicmart.functions.columns import ColumnOrName, is_true
+from clinicmart.functions.columns import ColumnOrName
 
 
 def keep_best(
@@ -46,8 +46,10 @@ def preview_latest(
     older than, and only the rows from there on are shuffled.
     """
     bucket = F.pmod(F.xxhash64(row_id), F.lit(count * 16 + 1))
-    newest = df.groupBy(bucket).agg(F.max(moment).alias(moment)).orderBy(F.desc(moment)).limit(count)
-    cutoff = newest.agg(F.when(F.count(moment) == count, F.min(moment))).scalar()
+    buckets = df.groupBy(bucket).agg(F.max(moment).alias("newest"), F.min(moment).alias("oldest"))
+    cutoff = F.when(F.count("newest") == count, F.min("newest")).otherwise(F.min("oldest"))
+    recent = F.col(moment) >= buckets.orderBy(F.desc("newest")).limit(count).agg(cutoff).scalar()
+
     order = [F.desc(moment), *then_by, row_id]
-    top = df.where(~is_true(F.col(moment) < cutoff)).distinct().orderBy(*order).limit(count)
+    top = df.where(recent | F.isnull(moment)).distinct().orderBy(*order).limit(count)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias(position), "*")

@@ -47,7 +47,7 @@ class Sequences:
         """Cut the rows of hot keys into blocks; rows that tie in ``order`` stay together.
 
         ``hot`` saves counting the keys of ``df``, and may be about only some of the key columns. The
-        blocks are written out, because their boundaries would differ if a lost task drew them again.
+        blocks are written out, because every step that reads them must see the same boundaries.
         """
         hot = hot or HotKeys.find(keys, df)
         if hot.table is None:

@@ -1,13 +1,11 @@
 """People who registered again without any identifier to show it.
 
-Comparing candidate pairs one by one is quadratic in every common name. This job works on *match keys*
-instead: every combination of two or more of forename, surname, birth date and postcode. Each key leaves
-some details out, and so survives a change to those. People who share the value of a key are linked if
-that is more likely to be a duplicate than a coincidence, in the manner of Fellegi and Sunter (1969):
-
-* Past merges show how often duplicates agree on each key. On long keys nobody agrees by chance, so those
-  also show how many unknown duplicates there are for each known one.
-* How common the shared details are gives the number of pairs that would agree on them by chance.
+Pairs of records are scored in the manner of Fellegi and Sunter (1969). Past merges show how often each
+detail survives a new registration, so a changed surname or address counts little against a pair and a
+changed birth date a lot. A shared detail counts for more the rarer it is.
+
+Candidates come from every combination of two or more identifying details. Records with the same values
+for one are alike in that evidence, so each is compared with the first of them instead of with all.
 """
 
 from itertools import combinations
@@ -15,20 +13,23 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicmart.functions.columns import differs
-from clinicmart.functions.text import blank_to_null, fold, join_text, normalise_key, plain_letters, text_in
+from clinicmart.functions.columns import all_filled, differs
+from clinicmart.operators.graphs import star_edges
 from clinicmart.operators.joins import skew_join
 from clinicmart.operators.ranking import keep_best
-from clinicmart.plans.identity.clusters import linked_records
-from clinicmart.plans.identity.duplicates import has_real_birth_date, has_real_number, has_real_postcode
-from clinicmart.plans.patients import DUMMY_FORENAME, DUMMY_SURNAME, patient_numbers
+from clinicmart.plans.identity.profiles import DETAILS, patient_profiles
 from clinicmart.sources.scratch import snapshot
-from clinicmart.sources.sizing import measured
+from clinicmart.sources.sizing import broadcast_if_small
 from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 
-DETAILS = ("forename", "surname", "dob", "postcode")
-MATCH_KEYS = {"+".join(key): key for size in range(2, len(DETAILS) + 1) for key in combinations(DETAILS, size)}
+IDENTIFYING = ("forename", "surname", "dob", "postcode")
+MATCH_KEYS = [key for size in range(2, len(IDENTIFYING) + 1) for key in combinations(IDENTIFYING, size)]
+
+# What is assumed of a detail before any merge has been seen, and how many merges that is worth.
+_ASSUMED_AGREEMENT, _ASSUMED_MERGES = 0.9, 2
+
+_PAIR = ("patient_key", "person_key", "matched_patient_key", "matched_person_key", "known")
 
 
 def fuzzy_patient_linkage(
@@ -36,109 +37,92 @@ def fuzzy_patient_linkage(
 ) -> DataFrame:
     """Propose merges between patient records that no identifier connects, with the evidence for each.
 
-    There is one row per proposed pair of people, showing a record of each. What was learned about
-    every match key is published as table ``match_keys``.
+    There is one row per proposed pair of people, showing a record of each and the details that they
+    share. What was learned from past merges is published as table ``agreement_rates``.
     """
-    profiles = snapshot(_profiles(Warehouse(spark, source)))
-    shared = snapshot(_shared_values(profiles))
-    learned = Store(spark, output).table("match_keys").replace(_learn_match_keys(shared)).read()
-    scored = _with_probability(shared.where("joins_unknown"), learned, profiles)
-
-    likely = measured(scored.where(F.col("probability") >= min_probability))
-    links = skew_join(_key_values(profiles), likely, ["matched_on", "value"])
-    links = links.where(differs("person_key", "first_person"))
-    best = [F.desc("probability"), "matched_on", "patient_key", "matched_patient_key"]
-    return keep_best(links, ["person_key", "first_person"], best).select(
-        "patient_key", "matched_patient_key", "matched_on", "probability"
+    profiles = snapshot(patient_profiles(Warehouse(spark, source)))
+    compared = snapshot(_compare_details(_pairs(profiles), profiles))
+    rates = Store(spark, output).table("agreement_rates").replace(_agreement_rates(compared)).read()
+    weighed = snapshot(_weigh(compared, rates, _shares(profiles)))
+
+    odds = F.col("likelihood_ratio") * _unknown_duplicates(weighed) / max(profiles.count() ** 2 / 2, 1.0)
+    scored = weighed.withColumn("probability", F.round(odds / (1 + odds), 9))
+    likely = scored.where(~F.col("known") & (F.col("probability") >= min_probability))
+    records = ["patient_key", "matched_patient_key"]
+    best = keep_best(likely, ["person_key", "matched_person_key"], [F.desc("probability"), *records])
+    return best.select(*records, "matched_on", "probability")
+
+
+def _pairs(profiles: DataFrame) -> DataFrame:
+    """Each record with the first that shares a match key, and with the first of its known person."""
+    # A collision of hashes only adds a candidate, which its details then rule out.
+    blocks = [F.when(all_filled(*key), F.xxhash64(F.lit(number), *key)) for number, key in enumerate(MATCH_KEYS)]
+    members = profiles.select("patient_key", F.explode(F.array(*blocks)).alias("block"))
+    candidates = star_edges(members, ["block"], "patient_key", "first").select("patient_key", "first")
+    merged = profiles.where(F.col("patient_key") != F.col("person_key")).select("patient_key", "person_key")
+    both = candidates.withColumn("known", F.lit(False)).union(merged.withColumn("known", F.lit(True)))
+    return both.distinct()
+
+
+def _compare_details(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row per pair and detail that both records have, saying whether they agree on it."""
+    record = F.struct("person_key", "patient_key", *DETAILS)
+    for key, side in (("patient_key", "one"), ("first", "other")):
+        pairs = skew_join(pairs, profiles.select(F.col("patient_key").alias(key), record.alias(side)), [key])
+    # The lower person is the matched one, so that two people meet in one order only.
+    pairs = pairs.select("known", F.greatest("one", "other").alias("own"), F.least("one", "other").alias("matched"))
+
+    def comparison(name: str) -> Column:
+        own, matched = F.col(f"own.{name}"), F.col(f"matched.{name}")
+        return F.struct(F.lit(name).alias("detail"), own.alias("value"), (own == matched).alias("agrees"))
+
+    compared = pairs.where(F.col("known") | differs("own.person_key", "matched.person_key")).select(
+        "own.patient_key",
+        "own.person_key",
+        F.col("matched.patient_key").alias("matched_patient_key"),
+        F.col("matched.person_key").alias("matched_person_key"),
+        "known",
+        F.inline(F.array(*map(comparison, DETAILS))),
     )
+    return compared.where(F.isnotnull("agrees"))
 
 
-def _shared_values(profiles: DataFrame) -> DataFrame:
-    """The key values that several records hold, and whether those are of one known person or of several."""
-    return (
-        _key_values(profiles)
-        .groupBy("matched_on", "value", "person_key")
-        .agg(F.count("*").alias("records"), F.min("patient_key").alias("patient_key"))
-        .groupBy("matched_on", "value")
-        .agg(
-            (F.max("records") > 1).alias("joins_known"),
-            (F.count("*") > 1).alias("joins_unknown"),
-            F.min("person_key").alias("first_person"),
-            F.min_by("patient_key", "person_key").alias("matched_patient_key"),
-        )
-        .where(F.col("joins_known") | F.col("joins_unknown"))
+def _agreement_rates(compared: DataFrame) -> DataFrame:
+    """How often merged records agree on each detail. A person counts once, however many records they have."""
+    agreement = F.avg(F.when(F.col("known"), F.col("agrees").cast("int")))
+    people = compared.groupBy("detail", "person_key").agg(agreement.alias("agreement"))
+    agreeing = F.zeroifnull(F.sum("agreement")) + _ASSUMED_AGREEMENT * _ASSUMED_MERGES
+    return people.groupBy("detail").agg(
+        F.count("agreement").alias("people"), (agreeing / (F.count("agreement") + _ASSUMED_MERGES)).alias("rate")
     )
 
 
-def _learn_match_keys(shared: DataFrame) -> DataFrame:
-    """The unknown duplicates expected to agree on each key. A value counts once, however many hold it."""
-    counts = shared.groupBy("matched_on").agg(
-        F.count_if("joins_known").alias("known_matches"), F.count_if("joins_unknown").alias("new_matches")
-    )
-    long_keys = counts.where(F.col("matched_on").isin([name for name, key in MATCH_KEYS.items() if len(key) > 2]))
-    # One imagined match keeps the estimate above zero where none has turned up yet.
-    unknown_per_known = long_keys.agg(F.try_divide(F.sum(F.col("new_matches") + 1), F.sum("known_matches"))).scalar()
-    return counts.withColumn("expected_duplicates", F.zeroifnull(F.col("known_matches") * unknown_per_known))
-
-
-def _with_probability(shared: DataFrame, learned: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Weigh the duplicates expected on each value's key against the pairs expected to share it by chance."""
-    frequencies = (
-        profiles.unpivot("person_key", list(DETAILS), "detail", "part")
-        .where(F.isnotnull("part"))
-        .groupBy("detail", "part")
-        .agg(F.count_distinct("person_key").alias("people"))
-    )
-    populations = frequencies.groupBy("detail").agg(F.sum("people").alias("population"))
-    parts = F.inline(F.arrays_zip(F.split("matched_on", r"\+"), F.split("value", " "))).alias("detail", "part")
-    weighed = skew_join(skew_join(shared.select("*", parts), frequencies, ["detail", "part"]), populations, ["detail"])
-    by_chance = F.pow(F.min("population"), 2) / 2 * F.product(F.col("people") / F.col("population"))
-    odds = skew_join(weighed.groupBy(*shared.columns).agg(by_chance.alias("by_chance")), learned, ["matched_on"])
-    expected = F.col("expected_duplicates")
-    return odds.withColumn("probability", F.round(expected / (expected + F.col("by_chance")), 9))
-
-
-def _key_values(profiles: DataFrame) -> DataFrame:
-    """The value of every match key that a record has all details for. No detail contains a space."""
-    values = profiles.withColumns({name: join_text(" ", *key) for name, key in MATCH_KEYS.items()})
-    return values.unpivot(["person_key", "patient_key"], list(MATCH_KEYS), "matched_on", "value").dropna()
-
-
-def _profiles(warehouse: Warehouse) -> DataFrame:
-    """Each record's known person, names, and the birth date and postcode that its activity shows most."""
-    patients = warehouse.table("patients")
-    observed = {
-        "dob": F.when(has_real_birth_date(), F.col("dob").cast("string")),
-        "postcode": F.when(has_real_postcode(), normalise_key("postcode")),
-    }
-    votes = (
-        warehouse.table("patient_activity")
-        .where(has_real_number())
-        .withColumns({"patient_id": fold("patient_id"), **observed})
-        .unpivot("patient_id", list(observed), "detail", "value")
-        .where(F.isnotnull("value"))
-        .groupBy("patient_id", "detail", "value")
-        .count()
-    )
-    usual = keep_best(votes, ["patient_id", "detail"], [F.desc("count"), "value"])
-    numbers = patients.select("patient_key", F.explode(patient_numbers(include_merged=False)).alias("patient_id"))
-    numbers = numbers.withColumn("patient_id", blank_to_null(fold("patient_id")))
-
-    def most_voted(detail: str) -> Column:
-        return F.max(F.when(F.col("detail") == detail, F.struct("count", "value")))["value"].alias(detail)
-
-    def name(column: str, dummy: str) -> Column:
-        return F.when(~text_in(column, dummy), blank_to_null(plain_letters(column))).alias(column)
-
-    details = skew_join(numbers, usual, ["patient_id"]).groupBy("patient_key").agg(*map(most_voted, observed))
-    return (
-        patients.join(details, "patient_key", "left")
-        .join(linked_records(patients), "patient_key", "left")
-        .select(
-            "patient_key",
-            F.coalesce("person_key", "patient_key").alias("person_key"),
-            name("forename", DUMMY_FORENAME),
-            name("surname", DUMMY_SURNAME),
-            *observed,
-        )
+def _shares(profiles: DataFrame) -> DataFrame:
+    """The share of people with each value, which is the chance that a stranger has it."""
+    held = profiles.unpivot("person_key", list(DETAILS), "detail", "value").where(F.isnotnull("value"))
+    holders = held.groupBy("detail", "value").agg(F.count_distinct("person_key").alias("holders"))
+    everyone = holders.groupBy("detail").agg(F.sum("holders").alias("everyone"))
+    by_detail = everyone.agg(F.map_from_entries(F.collect_list(F.struct("detail", "everyone")))).scalar()
+    return holders.select("detail", "value", (F.col("holders") / by_detail[F.col("detail")]).alias("share"))
+
+
+def _weigh(compared: DataFrame, rates: DataFrame, shares: DataFrame) -> DataFrame:
+    """How much likelier each pair's agreements and differences are for one person than for two."""
+    evidence = skew_join(skew_join(compared, broadcast_if_small(rates), ["detail"]), shares, ["detail", "value"])
+    agrees, rate, share = F.col("agrees"), F.col("rate"), F.col("share")
+    shared = [F.when(F.max(agrees & (F.col("detail") == name)), name) for name in DETAILS]
+    return evidence.groupBy(*_PAIR).agg(
+        F.product(F.when(agrees, rate / share).otherwise((1 - rate) / (1 - share))).alias("likelihood_ratio"),
+        F.concat_ws("+", *shared).alias("matched_on"),
+        (F.count_if(agrees & F.col("detail").isin(*IDENTIFYING)) >= 3).alias("obvious"),
     )
+
+
+def _unknown_duplicates(weighed: DataFrame) -> Column:
+    """Estimate how many duplicates are unmerged: the obvious ones, over the share of merges that are obvious."""
+    known, obvious = F.col("known"), F.col("obvious")
+
+    def people(condition: Column) -> Column:
+        return F.count_distinct(F.when(condition, F.col("matched_person_key"))) + 1
+
+    return weighed.agg(people(~known & obvious) / people(known & obvious) * people(known)).scalar()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.columns import ColumnOrName, any_of, as_column, differs
 from clinicmart.functions.text import fold, text_in
+from clinicmart.sources.scratch import snapshot
 from clinicmart.sources.sizing import fits_broadcast
 
 MAX_SETTINGS = 10_000
@@ -22,9 +23,11 @@ class CodeBook:
     """
 
     def __init__(self, codes: DataFrame):
-        self._small = fits_broadcast(codes)
+        # Writing it out gives a size to a table that has none, such as one read over JDBC.
+        stored = codes if fits_broadcast(codes) else snapshot(codes)
+        self._small = fits_broadcast(stored)
         # In one partition a list is reduced to its holding entries without a shuffle.
-        self._codes = codes.coalesce(1) if self._small else codes
+        self._codes = stored.coalesce(1) if self._small else stored
 
     def decode(self, df: DataFrame, **roles: str) -> DataFrame:
         """Add the label of a code column for each role, as in ``status="status_code"``.

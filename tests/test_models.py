@@ -111,11 +111,15 @@ def test_linkage_recovers_merges_whose_identifiers_were_hidden(spark, large_tabl
     hidden = altered(spark, large_tables, "patients", F.pmod(F.xxhash64("patient_key"), 3) == 0, identifiers=own_number)
     people_left = jobs.patient_identity_clusters(spark, hidden).select("person_key").distinct().count()
 
-    links = jobs.fuzzy_patient_linkage(spark, hidden, min_probability=0.8).collect()
-    confirmed = sum(person[link.patient_key] == person[link.matched_patient_key] for link in links)
-    # Some proposals are duplicates that nobody had merged, and a third of the records have only a name.
-    assert confirmed >= 0.7 * len(links)
-    assert confirmed >= 0.4 * (people_left - len(set(person.values())))
+    def proposed_people(source):
+        return [(person[link[0]], person[link[1]]) for link in jobs.fuzzy_patient_linkage(spark, source).collect()]
+
+    # Nobody knows the truth about the merges that are proposed even with all identifiers in place.
+    undecided = set(proposed_people(large_tables))
+    correct = [one == other for one, other in proposed_people(hidden) if (one, other) not in undecided]
+    assert sum(correct) >= 0.95 * len(correct)
+    # A third of the records have no activity, and so nothing but a name to go by.
+    assert sum(correct) >= 0.5 * (people_left - len(set(person.values())))
 
 
 def test_linkage_sees_through_a_changed_name_but_leaves_namesakes_and_placeholders(spark, tmp_path):
