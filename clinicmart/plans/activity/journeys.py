@@ -28,7 +28,7 @@ def referral_pathways(spark: SparkSession, source: Source) -> DataFrame:
     attended = activity.where(is_yes("attended_flag") & all_filled("referral_id", "activity_date"))
     steps = without_copies(attended, "referral_id", "activity_date", *folded("activity"))
     pathways = string_aggregate(steps, ["referral_id"], "activity", ["activity_date"], " > ", "step_count")
-    pathways = pathways.withColumnRenamed("activity", "pathway")
+    pathways = snapshot(pathways.withColumnRenamed("activity", "pathway"))
     popularity = pathways.groupBy("pathway").agg(F.count("*").alias("referrals_with_pathway"))
     return skew_join(pathways, popularity, ["pathway"], "left")
 

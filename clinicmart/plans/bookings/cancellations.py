@@ -39,7 +39,7 @@ def cancelled_and_rebooked(spark: SparkSession, source: Source, *, since: date =
     bookings = warehouse.codes.decode(with_activity(live_bookings(warehouse), warehouse.codes), service="service_code")
     # A booking that moved on from the cutoff, and anything later than it, lies after the cutoff too.
     bookings = bookings.where(text_in("service", "TOP") & on_or_after("appointment_at", since))
-    bookings = bookings.withColumn("booking_date", date_of("appointment_at"))
+    bookings = with_current_status(bookings, warehouse).withColumn("booking_date", date_of("appointment_at"))
 
     moved, consultations = _moved_for_capacity(warehouse, bookings, since), _consultations(warehouse, bookings)
     rows = later_events(moved, consultations, ["referral_id"], "booking_date", "later_date")
@@ -64,7 +64,7 @@ def _moved_for_capacity(warehouse: Warehouse, bookings: DataFrame, since: date)
         .select("booking_id", *ENTRY_REASONS, date_of("appointment_at").alias("original_date"))
     )
     moved = skew_join(entries, bookings, ["booking_id"], where=F.col("original_date") < F.col("booking_date"))
-    moved = per_patient_number(with_current_status(moved, warehouse), warehouse.table("patients"), include_merged=False)
+    moved = per_patient_number(moved, warehouse.table("patients"), include_merged=False)
     booking_columns = ("referral_id", "patient_id", "booking_date", "activity", "service", "current_status")
     return moved.select(*ENTRY_REASONS, "original_date", *booking_columns).distinct()
 
@@ -72,7 +72,7 @@ def _moved_for_capacity(warehouse: Warehouse, bookings: DataFrame, since: date)
 def _consultations(warehouse: Warehouse, bookings: DataFrame) -> DataFrame:
     referrals = warehouse.table("referrals").select("referral_id")
     consultations = skew_join(bookings.where(mentions("activity", "cons")), referrals, ["referral_id"])
-    return with_current_status(consultations, warehouse).select(
+    return consultations.select(
         "referral_id", F.col("booking_date").alias("later_date"), F.col("current_status").alias("later_status")
     )
 

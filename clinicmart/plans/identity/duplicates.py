@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from clinicmart.functions.dates import day_literal
 from clinicmart.functions.text import folded, normalise_key, text_in
 from clinicmart.operators.joins import skew_join
-from clinicmart.plans.activity.facts import without_copies
+from clinicmart.operators.ranking import keep_best
 from clinicmart.plans.patients import PLACEHOLDER_PATIENT_ID
+from clinicmart.sources.scratch import snapshot
+from clinicmart.sources.sizing import measured_against
 from clinicmart.sources.warehouse import Source, Warehouse
 
 PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)
@@ -22,19 +24,20 @@ def duplicate_patient_candidates(spark: SparkSession, source: Source) -> DataFra
     """
     group = ["dob", "postcode_key"]
     activity = Warehouse(spark, source).table("patient_activity")
-    rows = without_copies(
-        activity.where(has_real_number() & has_real_birth_date() & has_real_postcode()),
-        "dob",
-        normalise_key("postcode").alias("postcode_key"),
-        *folded("patient_id"),
-        "activity_date",
+    rows = activity.where(has_real_number() & has_real_birth_date() & has_real_postcode()).select(
+        "unique_id", "dob", normalise_key("postcode").alias("postcode_key"), *folded("patient_id"), "activity_date"
     )
-    members = rows.groupBy(*group, "patient_id").agg(F.count("*").alias("rows"), F.max("activity_date").alias("last"))
-    preference = F.struct(-F.col("rows"), F.isnull("last"), -F.unix_date("last"), "patient_id")
-    groups = members.groupBy(*group).agg(
-        F.count("*").alias("group_size"), F.min_by("patient_id", preference).alias("keep_patient_id")
+    # Few groups have a second patient, and only their rows need counting without copies.
+    sizes = rows.groupBy(*group).agg(F.count_distinct("patient_id").alias("group_size"))
+    shared = skew_join(rows, measured_against(sizes.where(F.col("group_size") > 1), activity), group).distinct()
+    members = snapshot(
+        shared.groupBy(*group, "patient_id", "group_size").agg(
+            F.count("*").alias("rows"), F.max("activity_date").alias("last_date")
+        )
     )
-    return skew_join(members.select(*group, "patient_id"), groups.where(F.col("group_size") > 1), group)
+    kept = keep_best(members, group, [F.desc("rows"), F.desc("last_date"), "patient_id"])
+    kept = kept.select(*group, F.col("patient_id").alias("keep_patient_id"))
+    return skew_join(members.drop("rows", "last_date"), kept, group)
 
 
 def has_real_number() -> Column:

@@ -1,5 +1,6 @@
 """Reading the warehouse, and publishing tables safely."""
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -77,6 +78,11 @@ def test_a_cluster_must_name_its_shared_folder():
     assert new_folder(cluster, "x").startswith("hdfs:///shared/clinicmart/x-")
 
 
+def test_a_local_session_may_do_without_a_shared_folder():
+    local = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None))
+    assert new_folder(local, "x").startswith(tempfile.gettempdir())
+
+
 def test_a_large_code_table_is_shuffled_with_the_same_result(strained_spark, awkward_tables, monkeypatch):
     monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 10)
     result = jobs.return_contact_coding(strained_spark, awkward_tables)
