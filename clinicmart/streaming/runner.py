@@ -91,19 +91,20 @@ class Arrivals:
         return StructType([declared[name] for name in self.columns or declared.names])
 
     def _read(self, folder: str) -> DataFrame:
-        spark = self.warehouse.spark
+        spark, schema = self.warehouse.spark, self._schema()
         options = {
-            "recursiveFileLookup": True,
+            # Any subfolder is searched, unless their names carry the values of partition columns.
+            "recursiveFileLookup": not Folder(spark, folder).last_name("*=*"),
             "maxBytesPerTrigger": spark.conf.get(BATCH_SIZE_SETTING, str(BATCH_SIZE)),
             # By default Spark ignores a file that is a week older than the newest it has seen.
             "maxFileAge": "36500d",
         }
-        return spark.readStream.load(folder, "parquet", self._schema(), **options)
+        return spark.readStream.load(folder, "parquet", schema, **options).select(*schema.names)
 
     def _backfill(self, home: str) -> Iterator[str]:
         """Land all rows of the table in several deliveries, yielding the landing folder after each.
 
-        A backfill that was interrupted carries on with the deliveries that had not landed.
+        A target is backfilled once. After an interruption the deliveries that had not landed follow.
         """
         rows = self.warehouse.table(self.table).select(*self._schema().names)
         waiting, landed = PublishedTable(rows.sparkSession, f"{home}/waiting"), f"{home}/landed"
@@ -118,7 +119,7 @@ class Arrivals:
             folder.move(name, f"{landed}/{name}")
             yield landed
         if not deliveries:
-            rows.limit(0).write.parquet(f"{landed}/empty", "ignore")
+            rows.limit(0).write.parquet(f"{landed}/delivery=0", "ignore")
             yield landed
 
 

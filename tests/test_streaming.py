@@ -10,6 +10,7 @@ from clinicmart import jobs
 from clinicmart.sources import sizing
 from clinicmart.sources.store import Store
 from clinicmart.streaming.keyed_table import KeyedTable
+from clinicmart.streaming.runner import BATCH_SIZE_SETTING
 from tests.helpers import assert_matches_spec, bag, crash_on_publish, frame, write_rows, write_tables
 
 # Each job's input table, and the table that it publishes last.
@@ -71,6 +72,15 @@ def test_a_newer_extract_withdraws_a_correction_that_a_backfill_made(spark, tmp_
     assert corrections(landing) == []
 
 
+def test_a_partitioned_table_can_be_streamed_in_place_in_bounded_batches(spark, awkward_tables, tmp_path):
+    session, landing = spark.newSession(), tmp_path / "landing"
+    session.read.parquet(f"{awkward_tables}/hr_staging.parquet").write.partitionBy("batch_date").parquet(str(landing))
+    session.conf.set(BATCH_SIZE_SETTING, "1")
+    routed = jobs.stream_staging_ingest(session, awkward_tables, landing=landing, output=tmp_path / "out")
+    assert_matches_spec(routed, awkward_tables, "stream_staging_ingest")
+    assert Store(session, tmp_path / "out").table("staging_quarantine").change_count() == 3
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, empty_tables):
     before = spark.conf.getAll
     jobs.stream_leaver_notices(spark, empty_tables)
