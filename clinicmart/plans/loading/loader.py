@@ -38,7 +38,7 @@ class TableLoader:
         return [date.fromisoformat(tag) for tag in self.table.tags()]
 
     def pending_batches(self) -> list[date]:
-        """The staged batches that are newer than the last one loaded, oldest first."""
+        """The staged batches that are newer than the last one loaded, oldest first: at most one per night."""
         last = max(self.applied_batches(), default=date.min)
         batches = self._staged.select("batch_date").distinct().collect()
         return sorted(batch_date for (batch_date,) in batches if batch_date > last)
