@@ -32,7 +32,7 @@ def skew_join(
     ``null_safe`` lets null keys match each other.
     """
     for key in on:
-        if left.schema[key].dataType != right.schema[key].dataType:
+        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
             raise TypeError(f"Join key {key} has different types on the two sides")
     right_keys = [f"_right_{key}" for key in on]
     seed = F.lit(zlib.crc32(",".join(left.columns + right.columns).encode()))

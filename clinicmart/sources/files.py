@@ -14,6 +14,10 @@ class Folder:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The path with its scheme and host, which means the same folder on every machine."""
+        return self._files.makeQualified(self._to_path(self.path)).toUri().toASCIIString()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that fit a glob pattern."""
         return [status.getPath().getName() for status in self._glob(pattern)]
@@ -29,10 +33,14 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, name: str, text: str) -> None:
+        """Create a small text file that appears whole or not at all."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = f".{uuid4().hex}.draft"
         with closing(self._files.create(self._to_path(self.path, draft), False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         self.move(draft, f"{self.path}/{name}")
 
     def move(self, name: str, destination: str) -> None:
