@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from clinicmart.llm.rows import boxed, document_key, unboxed, without
-from clinicmart.llm.tiling import greedy_tiles, window_hashes
+from clinicmart.llm.tiling import Tile, greedy_tiles, window_hashes
 from clinicmart.llm.workers import map_texts, text_bytes
 from clinicmart.operators.joins import skew_join
 from clinicmart.operators.ranking import keep_best
@@ -31,6 +31,7 @@ BLOCK_BYTES = 8 * 1024 * 1024
 _UNSPACED = r"぀-ヿ㐀-鿿"
 _WORD = re.compile(f"[^\\W{_UNSPACED}]+|[{_UNSPACED}]")
 _FILTER_SLOTS_PER_SEED = 16
+_NO_WORD = 0
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ class OverlapRule:
         if self.tile_words < 1 or not 0 < self.coverage <= 1:
             raise ValueError("A tile needs a word at least, and the coverage must be above 0 and at most 1")
 
-    def is_met(self, covered_words, item_words):
+    def is_met(self, covered_words: np.ndarray | int, item_words: np.ndarray | int) -> np.ndarray | bool:
         """Whether so many covered words are enough for an item of so many; both may be arrays."""
         return (covered_words / item_words >= self.coverage) & (covered_words >= np.minimum(self.min_words, item_words))
 
@@ -95,8 +96,26 @@ def word_tokens(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+class _Seeds:
+    """Some of the windows of a word sequence, sorted by hash so that they can be joined with others."""
+
+    def __init__(self, hashes: np.ndarray, places: np.ndarray, length: int):
+        self._places = places[np.argsort(hashes[places])]
+        self._length = length
+        self.hashes = hashes[self._places]
+
+    def covered_by(self, others: np.ndarray) -> np.ndarray:
+        """The positions, in order, of all words in the windows whose hash is among the others."""
+        firsts, ends = (np.searchsorted(self.hashes, others, side) for side in ("left", "right"))
+        shared = dict(zip(firsts[firsts < ends], ends[firsts < ends]))
+        if not shared:
+            return self._places[:0]
+        starts = np.concatenate([self._places[first:end] for first, end in shared.items()])
+        return np.unique(starts[:, None] + np.arange(self._length))
+
+
 class SeedIndex:
-    """Some items' words end to end, and their seeds sorted by hash."""
+    """Some items' words end to end, and their seeds."""
 
     def __init__(self, items: Sequence[tuple[object, bytes]], rule: OverlapRule):
         self._rule = rule
@@ -106,38 +125,43 @@ class SeedIndex:
         self._item_starts = np.cumsum(list(map(len, words)))
 
         hashes = window_hashes(self._words, rule.tile_words)
-        places = np.argsort(hashes)
-        self._seed_places = places[self._item_at(places) == self._item_at(places + rule.tile_words - 1)]
-        self._seeds = hashes[self._seed_places]
+        places = np.arange(len(hashes))
+        within_one_item = self._item_at(places) == self._item_at(places + rule.tile_words - 1)
+        self._seeds = _Seeds(hashes, places[within_one_item], rule.tile_words)
         # Nearly all of a document's seeds are in no item, and one look at this table says so.
-        self._filter_shift = 64 - (_FILTER_SLOTS_PER_SEED * len(self._seeds) + 1).bit_length()
+        self._filter_shift = 64 - (_FILTER_SLOTS_PER_SEED * len(hashes) + 1).bit_length()
         self._filter = np.zeros(1 << (64 - self._filter_shift), bool)
-        self._filter[self._seeds >> self._filter_shift] = True
+        self._filter[self._seeds.hashes >> self._filter_shift] = True
 
     def overlaps(self, text: bytes) -> list[tuple]:
         """The id, coverage and tiles of each item that a text contains."""
         words, found = word_tokens(text), []
-        for item in self._candidates(words):
+        hashes = window_hashes(words, self._rule.tile_words)
+        seeds = _Seeds(hashes, np.flatnonzero(self._filter[hashes >> self._filter_shift]), self._rule.tile_words)
+        for item in self._candidates(seeds):
             item_words = self._words[self._item_starts[item] : self._item_starts[item + 1]]
-            tiles = greedy_tiles(item_words, words, self._rule.tile_words)
+            tiles = self._tile(item_words, words, seeds)
             covered = sum(tile.length for tile in tiles)
             if self._rule.is_met(covered, len(item_words)):
                 found.append((self._item_ids[item], covered / len(item_words), tiles))
         return found
 
-    def _candidates(self, words: np.ndarray) -> Sequence[int]:
+    def _candidates(self, seeds: _Seeds) -> Sequence[int]:
         """The items that their shared seeds cover enough. Tiles consist of shared seeds, so none is missed."""
-        seeds = window_hashes(words, self._rule.tile_words)
-        seeds = np.unique(seeds[self._filter[seeds >> self._filter_shift]])
-        firsts, ends = (np.searchsorted(self._seeds, seeds, side) for side in ("left", "right"))
-        shared = np.flatnonzero(firsts < ends)
-        if not len(shared):
+        places = self._seeds.covered_by(seeds.hashes)
+        if not len(places):
             return []
-        places = np.concatenate([self._seed_places[firsts[seed] : ends[seed]] for seed in shared])
-        covered_places = np.unique(places[:, None] + np.arange(self._rule.tile_words))
-        items, covered = np.unique(self._item_at(covered_places), return_counts=True)
+        items, covered = np.unique(self._item_at(places), return_counts=True)
         return items[self._rule.is_met(covered, self._item_starts[items + 1] - self._item_starts[items])]
 
+    def _tile(self, item_words: np.ndarray, words: np.ndarray, seeds: _Seeds) -> list[Tile]:
+        """Tile an item against just the passages under its seeds, so a text that holds many is not searched whole."""
+        places = seeds.covered_by(window_hashes(item_words, self._rule.tile_words))
+        breaks = np.flatnonzero(np.diff(places) > 1) + 1
+        passages, origins = np.insert(words[places], breaks, _NO_WORD), np.insert(places, breaks, -1)
+        tiles = greedy_tiles(item_words, passages, self._rule.tile_words)
+        return [tile._replace(text_start=int(origins[tile.text_start])) for tile in tiles]
+
     def _item_at(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self._item_starts, places, "right") - 1
 

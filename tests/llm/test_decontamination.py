@@ -42,14 +42,21 @@ def test_tiles_equal_those_of_the_plain_search(pattern, text, min_length):
 @given(st.lists(FEW_WORDS, max_size=4), FEW_WORDS)
 def test_seeds_lose_no_item_that_tiling_would_find(items, text):
     index = SeedIndex(list(enumerate(map(spaced, items))), OverlapRule(tile_words=3, min_words=5))
-    covered = [sum(tile[2] for tile in plain_tiles(item, text, 3)) for item in items]
-    assert [found[:2] for found in index.overlaps(spaced(text))] == [
-        (number, words / len(item))
+    tiles = [plain_tiles(item, text, 3) for item in items]
+    covered = [sum(tile[2] for tile in own) for own in tiles]
+    assert index.overlaps(spaced(text)) == [
+        (number, words / len(item), tiles[number])
         for number, (item, words) in enumerate(zip(items, covered))
         if words and words >= max(len(item) / 2, min(5, len(item)))
     ]
 
 
+def test_a_text_that_holds_a_whole_benchmark_is_matched_with_every_item():
+    items = [prose(seed, 40).encode() for seed in range(1000)]
+    found = SeedIndex(list(enumerate(items)), OverlapRule()).overlaps(b" ".join(items))
+    assert found == [(number, 1.0, [(0, 40 * number, 40)]) for number in range(1000)]
+
+
 def test_repetitive_sequences_are_tiled_without_listing_pairs():
     assert greedy_tiles(np.ones(5_000, np.uint64), np.ones(300_000, np.uint64), 4) == [(0, 0, 5_000)]
 
