@@ -3,11 +3,11 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
 
-from clinicmart import jobs
 from clinicmart.functions.dates import Period
+from clinicmart.jobs import JOBS, Job
 from clinicmart.session import build_session
 from clinicmart.sources.exports import CSV
 from clinicmart.sources.store import PARQUET
@@ -17,19 +17,20 @@ _FORMATS = {"parquet": PARQUET, "csv": CSV}
 
 _READERS: dict[object, Callable[[str], object]] = {
     date: date.fromisoformat,
+    datetime | None: datetime.fromisoformat,
     Period: Period.parse,
+    Period | None: Period.parse,
     int: int,
     float: float,
     tuple[str, ...]: lambda text: tuple(text.split(",")),
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser whose subcommands, options and help come from the jobs' signatures and docstrings."""
-    parser = argparse.ArgumentParser(prog="clinicmart", description="Run a warehouse job on Spark.")
+    parser = argparse.ArgumentParser(prog="clinicmart", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name in jobs.__all__:
-        job = getattr(jobs, name)
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.add_argument("source", help="folder with the Parquet tables, or catalog:DATABASE")
@@ -44,22 +45,25 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
-    if parameter.annotation is bool:
+    if parameter.name == "output":
+        # A scratch folder would forget what was loaded or announced as soon as the command ends.
+        command.add_argument(flag, required=True, metavar="FOLDER", help="where the job keeps what it writes")
+    elif parameter.annotation is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     else:
         reader = _READERS.get(parameter.annotation, str)
         command.add_argument(flag, type=reader, default=parameter.default, help="default: %(default)s")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, source, overlay, save, file_format = map(options.pop, ("job", "source", "overlay", "save", "format"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("clinicmart").setLevel(logging.INFO)
 
     spark = build_session(f"clinicmart {name}")
-    result = getattr(jobs, name)(spark, Overlay(source, overlay) if overlay else source, **options)
+    result = jobs[name](spark, Overlay(source, overlay) if overlay else source, **options)
     if save:
         result.write.save(save, file_format, **_FORMATS[file_format].write_options)
     else:

@@ -1,166 +1,38 @@
-"""Every job under one import.
+"""Every job under one import, as in ``jobs.leaver_feed(spark, source, as_of=day)``.
 
-A job is called as ``job(spark, source, **parameters)`` and returns a DataFrame. The source is a folder
-of Parquet tables or a mapping of DataFrames by table name. Jobs that write take an ``output`` folder.
+A job is a public function of ``(spark, source, *, ...)`` in ``plans`` or ``streaming`` that returns a
+DataFrame; writing one there is all it takes to add it. Jobs that write take an ``output`` folder.
 """
 
-from clinicmart.plans.activity.gestation import approx_gestation_percentiles, average_gestation
-from clinicmart.plans.activity.income import contract_income_rollup, cost_centre_income, invoice_cost_centres
-from clinicmart.plans.activity.journeys import (
-    care_episodes,
-    initial_contacts,
-    referral_pathways,
-    referral_to_treatment_waits,
-)
-from clinicmart.plans.activity.profiling import approx_heavy_keys, latest_activity_preview, unlisted_activity_values
-from clinicmart.plans.activity.reach import activity_by_area, approx_distinct_patients
-from clinicmart.plans.activity.same_day import scan_same_day_activity
-from clinicmart.plans.bookings.audits import booking_fact_reconciliation, booking_integrity_audit
-from clinicmart.plans.bookings.cancellations import (
-    cancelled_and_rebooked,
-    rebooking_delay,
-    same_day_cancellations,
-    site_attendance_rates,
-)
-from clinicmart.plans.bookings.flattened import booking_activity, booking_outcomes, counselling_history
-from clinicmart.plans.bookings.online import (
-    consultation_forms,
-    treatment_consultations,
-    treatments_without_consultation,
-    upcoming_treatments,
-)
-from clinicmart.plans.bookings.timeline import booking_status_periods, daily_waiting_list
-from clinicmart.plans.health_return.audits import care_rule_coverage, return_exclusion_audit
-from clinicmart.plans.health_return.coding import return_care_coding, return_contact_coding
-from clinicmart.plans.health_return.medication import medication_episodes, medication_links
-from clinicmart.plans.health_return.procedures import procedure_episodes, procedure_pairs
-from clinicmart.plans.health_return.submission import health_activity_return, return_submission_export
-from clinicmart.plans.identity.clusters import patient_identity_clusters
-from clinicmart.plans.identity.duplicates import duplicate_patient_candidates
-from clinicmart.plans.identity.linkage import fuzzy_patient_linkage
-from clinicmart.plans.loading.checks import pay_batch_changes, staging_validation
-from clinicmart.plans.loading.nightly import (
-    employee_full_refresh,
-    load_staged_tables,
-    pay_reload_catch_up,
-    pay_rolling_reload,
-    workforce_nightly_run,
-)
-from clinicmart.plans.models.demand import weekly_demand_forecast
-from clinicmart.plans.models.missed import missed_appointment_risk
-from clinicmart.plans.models.routing import request_team_routing
-from clinicmart.plans.repairs.corrections import age_dob_drift, merge_source_extracts, repair_activity
-from clinicmart.plans.repairs.purge import purge_void_bookings
-from clinicmart.plans.repairs.sites import minority_site_variants, site_code_audit, standardise_site_codes
-from clinicmart.plans.requests.queues import internal_request_queue, previous_quarter_requests, request_comment_search
-from clinicmart.plans.workforce.absence import (
-    shifts_during_sickness,
-    sick_pay_check,
-    sickness_spells,
-    worked_vs_absence,
-)
-from clinicmart.plans.workforce.hierarchy import management_chain, manager_span
-from clinicmart.plans.workforce.history import effective_date_overlaps, monthly_headcount
-from clinicmart.plans.workforce.leavers import leaver_feed, leaver_ledger_backfill
-from clinicmart.plans.workforce.pay import contracted_hours_check, doubled_pay, pay_rate_outliers
-from clinicmart.plans.workforce.roster import (
-    length_of_service,
-    merge_employee_numbers,
-    staff_contact_details,
-    staff_roster_as_of,
-)
-from clinicmart.streaming.activity import stream_age_repairs, stream_daily_site_activity, stream_scan_treatment_pairs
-from clinicmart.streaming.bookings import stream_booking_status, stream_cancellation_alerts
-from clinicmart.streaming.requests import stream_request_queue
-from clinicmart.streaming.workforce import stream_leaver_notices, stream_staging_ingest
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+from types import ModuleType
 
-__all__ = [
-    "activity_by_area",
-    "age_dob_drift",
-    "approx_distinct_patients",
-    "approx_gestation_percentiles",
-    "approx_heavy_keys",
-    "average_gestation",
-    "booking_activity",
-    "booking_fact_reconciliation",
-    "booking_integrity_audit",
-    "booking_outcomes",
-    "booking_status_periods",
-    "cancelled_and_rebooked",
-    "care_episodes",
-    "care_rule_coverage",
-    "consultation_forms",
-    "contract_income_rollup",
-    "contracted_hours_check",
-    "cost_centre_income",
-    "counselling_history",
-    "daily_waiting_list",
-    "doubled_pay",
-    "duplicate_patient_candidates",
-    "effective_date_overlaps",
-    "employee_full_refresh",
-    "fuzzy_patient_linkage",
-    "health_activity_return",
-    "initial_contacts",
-    "internal_request_queue",
-    "invoice_cost_centres",
-    "latest_activity_preview",
-    "leaver_feed",
-    "leaver_ledger_backfill",
-    "length_of_service",
-    "load_staged_tables",
-    "management_chain",
-    "manager_span",
-    "medication_episodes",
-    "medication_links",
-    "merge_employee_numbers",
-    "merge_source_extracts",
-    "minority_site_variants",
-    "missed_appointment_risk",
-    "monthly_headcount",
-    "patient_identity_clusters",
-    "pay_batch_changes",
-    "pay_rate_outliers",
-    "pay_reload_catch_up",
-    "pay_rolling_reload",
-    "previous_quarter_requests",
-    "procedure_episodes",
-    "procedure_pairs",
-    "purge_void_bookings",
-    "rebooking_delay",
-    "referral_pathways",
-    "referral_to_treatment_waits",
-    "repair_activity",
-    "request_comment_search",
-    "request_team_routing",
-    "return_care_coding",
-    "return_contact_coding",
-    "return_exclusion_audit",
-    "return_submission_export",
-    "same_day_cancellations",
-    "scan_same_day_activity",
-    "shifts_during_sickness",
-    "sick_pay_check",
-    "sickness_spells",
-    "site_attendance_rates",
-    "site_code_audit",
-    "staff_contact_details",
-    "staff_roster_as_of",
-    "staging_validation",
-    "standardise_site_codes",
-    "stream_age_repairs",
-    "stream_booking_status",
-    "stream_cancellation_alerts",
-    "stream_daily_site_activity",
-    "stream_leaver_notices",
-    "stream_request_queue",
-    "stream_scan_treatment_pairs",
-    "stream_staging_ingest",
-    "treatment_consultations",
-    "treatments_without_consultation",
-    "unlisted_activity_values",
-    "upcoming_treatments",
-    "weekly_demand_forecast",
-    "worked_vs_absence",
-    "workforce_nightly_run",
-]
+from pyspark.sql import DataFrame
+
+from clinicmart import plans, streaming
+
+Job = Callable[..., DataFrame]
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The jobs that some modules hold, sorted by name."""
+    functions = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
+    public = {name: function for name, function in functions if not name.startswith("_") and _is_job(function)}
+    return dict(sorted(public.items()))
+
+
+def _is_job(function: Callable) -> bool:
+    return inspect.getfullargspec(function).args == ["spark", "source"]
+
+
+def _modules_of(package: ModuleType) -> list[ModuleType]:
+    return [import_module(found.name) for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")]
+
+
+JOBS = jobs_in(*_modules_of(plans), *_modules_of(streaming))
+
+globals().update(JOBS)
+__all__ = list(JOBS)

@@ -1,28 +1,33 @@
 """The command line, and that the job list and the README leave no job out."""
 
-import inspect
-import pkgutil
-from importlib import import_module
+import re
 from pathlib import Path
 
 import pytest
 
-import clinicmart
 from clinicmart import jobs
 from clinicmart.cli import build_parser, main
 from clinicmart.functions.dates import Period
-from tests.helpers import assert_matches_spec, day
+from tests.helpers import assert_matches_spec, at, day
 
 
 def test_options_are_read_by_the_type_of_their_parameter():
     parse = build_parser().parse_args
-    reload = parse(["pay_rolling_reload", "in", "--as-of", "2025-01-31", "--window-days", "7", "--window-only"])
-    assert (reload.as_of, reload.window_days, reload.window_only, reload.output) == (day("2025-01-31"), 7, True, None)
+    reload = parse("pay_rolling_reload in --as-of 2025-01-31 --window-days 7 --window-only --output out".split())
+    assert (reload.as_of, reload.window_days, reload.window_only, reload.output) == (day("2025-01-31"), 7, True, "out")
+    feed = parse("leaver_feed in --as-of 2025-01-31 --run-time 2025-01-31T06:30 --output out".split())
+    assert feed.run_time == at("2025-01-31 06:30")
     assert parse(["request_comment_search", "in", "--terms", "a,b"]).terms == ("a", "b")
     year = "2023-04-01..2024-03-31"
     assert parse(["medication_links", "in", "--period", year]).period == Period.parse(year)
 
 
+def test_a_job_that_keeps_state_is_refused_without_an_output_folder(capsys):
+    with pytest.raises(SystemExit):
+        main(["leaver_nightly_delivery", "in"])
+    assert "required: --output" in capsys.readouterr().err
+
+
 def test_help_lists_every_job():
     text = build_parser().format_help()
     assert all(name in text for name in jobs.__all__)
@@ -36,10 +41,7 @@ def test_a_result_is_saved_but_never_over_an_existing_folder(spark, awkward_tabl
         main(arguments)
 
 
-def test_every_job_is_listed_and_documented():
-    modules = (import_module(info.name) for info in pkgutil.walk_packages(clinicmart.__path__, "clinicmart."))
-    functions = [function for module in modules for _, function in inspect.getmembers(module, inspect.isfunction)]
-    defined = {f.__name__ for f in functions if list(inspect.signature(f).parameters)[:2] == ["spark", "source"]}
-    assert defined == set(jobs.__all__)
+def test_the_jobs_that_are_found_are_those_in_the_readme():
     readme = (Path(__file__).parent.parent / "README.md").read_text()
-    assert [name for name in jobs.__all__ if f"`{name}`" not in readme] == []
+    section = readme.partition("\n## Jobs\n")[2].partition("\n## ")[0]
+    assert set(re.findall(r"^\| `(\w+)`", section, re.MULTILINE)) == set(jobs.JOBS)
