@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicmart.functions.columns import all_filled, is_true, sums
-from clinicmart.functions.dates import Period, date_of, day_literal, week_start
+from clinicmart.functions.dates import date_of, week_start
 from clinicmart.operators.hot_keys import HotKeys
 from clinicmart.operators.joins import skew_join
 from clinicmart.operators.sequences import Sequences
@@ -29,24 +29,19 @@ def _end_points(intervals: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def interval_join(
-    points: DataFrame,
-    intervals: DataFrame,
-    on: Sequence[str],
-    at: str,
-    start: str,
-    end: str,
-    period: Period,
-    how: str = "inner",
+    points: DataFrame, intervals: DataFrame, on: Sequence[str], at: str, start: str, end: str, how: str = "inner"
 ) -> DataFrame:
-    """Pair each point in a period with every interval of its key where ``start <= at <= end``.
+    """Pair each point with every interval of its key where ``start <= at <= end``.
 
-    The week is an extra join key, so a point is only compared with intervals that touch its week.
+    The week is an extra join key, so a point is only compared with intervals that touch its week. An
+    interval is spread over no more weeks than lie between its key's first and last point.
     """
-    first = F.greatest(date_of(start), day_literal(period.start))
-    last = F.least(date_of(end), day_literal(period.end))
+    spans = points.groupBy(*on).agg(F.min(date_of(at)).alias("_first"), F.max(date_of(at)).alias("_last"))
+    bounded = skew_join(intervals.where(F.col(start) <= F.col(end)), spans.where(F.isnotnull("_first")), on)
+    first, last = F.greatest(date_of(start), "_first"), F.least(date_of(end), "_last")
     weeks = F.sequence(week_start(first), week_start(last), F.expr("INTERVAL 7 DAYS"))
-    by_week = intervals.where((F.col(start) <= F.col(end)) & (first <= last)).withColumn("_week", F.explode(weeks))
-    points = points.where(period.holds(date_of(at))).withColumn("_week", week_start(at))
+    by_week = bounded.where(first <= last).select(*intervals.columns, F.explode(weeks).alias("_week"))
+    points = points.withColumn("_week", week_start(at))
     holds = F.col(at).between(F.col(start), F.col(end))
     return skew_join(points, by_week, [*on, "_week"], how, where=holds).drop("_week")
 

@@ -16,7 +16,7 @@ from clinicmart.operators.effective import END, START
 from clinicmart.operators.hot_keys import HotKeys
 from clinicmart.operators.intervals import count_covering, interval_join, interval_totals, merge_intervals
 from clinicmart.operators.joins import skew_join
-from clinicmart.plans.workforce.records import approved_absences
+from clinicmart.plans.workforce.records import approved_absences, sickness_absences
 from clinicmart.sources.warehouse import Source, Warehouse
 
 PAY_YEAR = Period(date(2025, 1, 1), date(2025, 12, 31))
@@ -85,8 +85,7 @@ def sick_pay_check(spark: SparkSession, source: Source) -> DataFrame:
 def sickness_spells(spark: SparkSession, source: Source) -> DataFrame:
     """Merge each employee's overlapping and touching sickness absences into spells, so no time counts twice."""
     sickness = (
-        approved_absences(Warehouse(spark, source).table("employee_records"))
-        .where(mentions("pay_code_name", "sick") & (F.col(START) < F.col(END)))
+        sickness_absences(Warehouse(spark, source).table("employee_records"))
         .select("record_id", "employee_id", F.col(START).alias("spell_start"), F.col(END).alias("spell_end"))
         .distinct()
     )
@@ -94,15 +93,18 @@ def sickness_spells(spark: SparkSession, source: Source) -> DataFrame:
     return spells.withColumn("spell_days", F.datediff(first_midnight("spell_end"), date_of("spell_start")))
 
 
-def shifts_during_sickness(spark: SparkSession, source: Source, *, period: Period = PAY_YEAR) -> DataFrame:
+def shifts_during_sickness(spark: SparkSession, source: Source, *, period: Period | None = None) -> DataFrame:
     """List the paid shifts that started while the employee was on record as sick, with the spell.
 
-    Either the shift or the absence is wrong. Spells never overlap, so a pay row appears once at most.
+    Either the shift or the absence is wrong. Paid means an amount above 0, and all years are covered
+    unless a period is given. Spells never overlap, so a pay row appears once at most.
     """
-    shifts = Warehouse(spark, source).table("pay_summary")
+    shifts = Warehouse(spark, source).table("pay_summary").where(F.col("pay_amount") > 0)
+    if period:
+        shifts = shifts.where(period.holds(date_of("time_start")))
     shifts = shifts.select("employee_id", "time_entry_id", "time_start", "time_end", "net_hours", "pay_amount")
     spells = sickness_spells(spark, source).select("employee_id", "spell_start", "spell_end")
-    during = interval_join(shifts, spells, ["employee_id"], "time_start", "spell_start", "spell_end", period)
+    during = interval_join(shifts, spells, ["employee_id"], "time_start", "spell_start", "spell_end")
     return during.where(F.col("time_start") < F.col("spell_end"))
 
 

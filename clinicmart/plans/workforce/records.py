@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicmart.functions.text import text_in
-from clinicmart.operators.effective import END
+from clinicmart.functions.text import mentions, text_in
+from clinicmart.operators.effective import END, START
 
 TERMINATED = "Terminated"
 
@@ -27,3 +27,8 @@ def open_terminations(records: DataFrame) -> DataFrame:
 def approved_absences(records: DataFrame) -> DataFrame:
     """The approved absences. Unlike other records, an absence does not include its end."""
     return of_type(records, "absence").where(text_in("status_name", "Approved"))
+
+
+def sickness_absences(records: DataFrame) -> DataFrame:
+    """The approved absences for sickness that last any time at all."""
+    return approved_absences(records).where(mentions("pay_code_name", "sick") & (F.col(START) < F.col(END)))

@@ -6,7 +6,6 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from clinicmart.functions.dates import Period
 from clinicmart.operators.intervals import count_covering, daily_counts, interval_join, interval_totals, merge_intervals
 from tests.helpers import at, bag, day, frame
 
@@ -51,10 +50,8 @@ def test_count_covering(any_spark):
 
 def test_left_interval_join_keeps_unmatched_points_once(spark):
     intervals, points = inputs(spark)
-    period = Period.parse("2025-03-04..2025-03-18")
-    joined = interval_join(points, intervals, ["k"], "at", "start", "end", period, "left")
-    in_period = [p for p in POINTS if p[1] and period.start <= p[1].date() <= period.end]
-    expected = [(*p, match) for p in in_period for match in [i[0] for i in INTERVALS if holds(i, p)] or [None]]
+    joined = interval_join(points, intervals, ["k"], "at", "start", "end", "left")
+    expected = [(*p, match) for p in POINTS for match in [i[0] for i in INTERVALS if holds(i, p)] or [None]]
     assert bag(joined.select("k", "at", "v", "id")) == bag(expected)
 
 
