@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicmart.functions.columns import any_of, as_column, differs
+from clinicmart.functions.columns import any_of, differs
 from clinicmart.functions.text import folded
 from clinicmart.operators.ranking import keep_any
 from clinicmart.operators.updates import merge_rows, update_from
@@ -25,7 +25,7 @@ def repair_activity(spark: SparkSession, source: Source, *, output: Output = Non
     warehouse = Warehouse(spark, source)
     codes = warehouse.codes
     repaired = codes.patch(warehouse.as_stored("patient_activity"), "site_patch", "site_code", by="hospital")
-    repaired = codes.patch(repaired, "gp_patch", "gp_code", by="unique_id", key=as_column)
+    repaired = codes.patch(repaired, "gp_patch", "gp_code", by="unique_id")
     extracts = codes.keep_listed(warehouse.table("source_activity"), "age_patient", "patient_id")
     repaired = update_from(repaired, extracts, ["unique_id"], AGE_COLUMNS, prefer=[F.desc("extract_id")])
     written = Store(spark, output).table("patient_activity").replace(repaired).read()

@@ -4,6 +4,7 @@ import pytest
 
 from clinicmart import jobs
 from clinicmart.sources.warehouse import Overlay, Warehouse
+from tests.helpers import codes, write_tables
 
 REWRITTEN = {
     "repair_activity": ["patient_activity"],
@@ -37,3 +38,11 @@ def test_reports_see_a_repair_through_an_overlay(spark, awkward_tables, tmp_path
     jobs.merge_source_extracts(spark, latest, output=tmp_path)
     assert jobs.minority_site_variants(spark, latest).isEmpty()
     assert jobs.age_dob_drift(spark, latest).isEmpty()
+
+
+def test_a_gp_patch_ignores_case_and_trailing_spaces_and_the_first_entry_holds(spark, tmp_path):
+    patches = [{"label": "1op7 ", "mapped": "first"}, {"label": "1OP7", "mapped": "second"}, {"label": "1OP8"}]
+    rows = [{"unique_id": unique_id, "gp_code": "old"} for unique_id in ("1OP7", "1OP8", "1OP9")]
+    source = write_tables(tmp_path, patient_activity=rows, lookup_codes=codes(gp_patch=patches))
+    repaired = jobs.repair_activity(spark, source).select("unique_id", "gp_code")
+    assert dict(repaired.collect()) == {"1OP7": "first", "1OP8": None, "1OP9": "old"}
