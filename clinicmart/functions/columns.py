@@ -17,9 +17,14 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def backticked(name: str) -> str:
+    """A name as SQL must spell it if it may hold spaces, dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def quoted(name: str) -> Column:
-    """The column of a name taken from a schema, which may hold spaces, dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column of a name taken from a schema, whatever characters it holds."""
+    return F.col(backticked(name))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

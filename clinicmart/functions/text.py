@@ -52,31 +52,24 @@ def like_pattern(pattern: str) -> str:
     return re.sub(r"([\\_])", r"\\\1", pattern)
 
 
-def _any_literal(*literals: str) -> str:
-    return "(?iu)" + "|".join(re.escape(literal) for literal in literals)
-
-
-def _literal_replacement(text: str) -> str:
-    return re.sub(r"([\\$])", r"\\\1", text)
-
-
-def replace_text(text: ColumnOrName, old: str, new: str = "") -> Column:
+def replace_text(text: ColumnOrName, old: Column | str, new: Column | str = "") -> Column:
     """Replace every occurrence of a literal in any case, leaving the rest as it is spelled."""
-    return F.regexp_replace(text, _any_literal(old), _literal_replacement(new))
+    pattern, replacement = (F.regexp_replace(F.lit(part), r"\p{Punct}", r"\\$0") for part in (old, new))
+    return F.regexp_replace(text, F.concat(F.lit("(?iu)"), pattern), replacement)
 
 
-def replace_many(text: ColumnOrName, pairs: Sequence[tuple[str, str]]) -> Column:
-    """Apply ``replace_text`` for each (old, new) pair in turn, each to the result so far.
+def replace_many(text: ColumnOrName, pairs: Column | Sequence[tuple[str, str]]) -> Column:
+    """Apply ``replace_text`` for each (old, new) pair of a list or an array in turn, each to the result so far.
 
-    The pairs are data in one expression, so a long list does not deepen the plan, and only values
-    that contain one of the literals walk through it.
+    A long list does not deepen the plan, and a pattern is compiled only for the pairs that occur.
     """
-    text = as_column(text)
-    if not pairs:
-        return text
-    steps = F.lit([[_any_literal(old), _literal_replacement(new)] for old, new in pairs])
-    replaced = F.aggregate(steps, text, lambda so_far, step: F.regexp_replace(so_far, step[0], step[1]))
-    return F.when(text.rlike(_any_literal(*(old for old, _ in pairs))), replaced).otherwise(text)
+
+    def apply(so_far: Column, pair: Column) -> Column:
+        occurs = F.upper(so_far).contains(F.upper(pair[0]))
+        return F.when(occurs, replace_text(so_far, pair[0], pair[1])).otherwise(so_far)
+
+    steps = pairs if isinstance(pairs, Column) else F.lit(list(map(list, pairs))).cast("array<array<string>>")
+    return F.aggregate(steps, as_column(text), apply)
 
 
 def normalise_key(text: ColumnOrName) -> Column:

@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clinicmart.functions.columns import ColumnOrName, any_of, as_column, differs
-from clinicmart.functions.text import fold, text_in
+from clinicmart.functions.text import fold, replace_many, text_in
 from clinicmart.sources.scratch import snapshot
-from clinicmart.sources.sizing import fits_broadcast
-
-MAX_SETTINGS = 10_000
+from clinicmart.sources.sizing import fits_broadcast, measured
 
 _KEY = "_code_key"
 
@@ -79,33 +77,46 @@ class CodeBook:
         """Keep the rows whose value is in the list, however long that is."""
         return self._join(df, fold(value), self.entries(list_name).select(fold("label").alias(_KEY)), "left_semi")
 
-    def patch(
-        self,
-        df: DataFrame,
-        list_name: str,
-        column: str,
-        *,
-        by: str | None = None,
-        key: Callable[[ColumnOrName], Column] = fold,
-    ) -> DataFrame:
+    def patch(self, df: DataFrame, list_name: str, column: str, *, by: str | None = None) -> DataFrame:
         """Set a column to what the list maps ``by`` to, even if that is null.
 
         ``by`` defaults to the column itself. Rows whose ``by`` is unlisted stay as they are.
         """
-        found = self.look_up(df, list_name, by or column, key=key, _entry="code_id", _mapped="mapped")
+        found = self.look_up(df, list_name, by or column, _entry="code_id", _mapped="mapped")
         patched = F.when(F.isnotnull("_entry"), F.col("_mapped")).otherwise(F.col(column))
         return found.withColumn(column, patched).drop("_entry", "_mapped")
 
+    def replacements(self, df: DataFrame, list_name: str, column: str, result: str) -> DataFrame:
+        """Each distinct value of a column that contains a label of the list, and the ``result`` of replacing.
+
+        Every entry in ``code_id`` order replaces its label, in any case, with what it maps to. Entries
+        without a label or a mapped value are skipped. The values to change are found by a join on their
+        substrings, so only they walk through the list, and each of them once.
+        """
+        entries = self.entries(list_name).where((F.length("label") > 0) & F.isnotnull("mapped"))
+        labels = entries.select(F.upper("label").alias(_KEY))
+        lengths = labels.agg(F.collect_set(F.length(_KEY))).scalar()
+        substrings = (
+            df.select(column, lengths.alias("_lengths"))
+            .select(column, F.explode("_lengths").alias("_length"))
+            .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(F.upper(column)))))
+        )
+        affected = self._join(substrings, F.substr(F.upper(column), "_start", "_length"), labels, "left_semi")
+
+        in_order = F.sort_array(F.collect_list(F.struct("code_id", F.array("label", "mapped").alias("pair"))))
+        values = affected.select(column).distinct().withColumn("_pairs", entries.agg(in_order["pair"]).scalar())
+        return measured(values.select(column, replace_many(column, F.col("_pairs")).alias(result)))
+
     def entries(self, list_name: str) -> DataFrame:
         """All rows of a list."""
         return self._codes.where(F.col("list_name") == list_name)
 
     def settings(self, list_name: str) -> list[Row]:
-        """A short list that shapes a job's plan, such as its rules, in ``code_id`` order."""
-        rows = self.entries(list_name).orderBy("code_id").take(MAX_SETTINGS + 1)
-        if len(rows) > MAX_SETTINGS:
-            raise ValueError(f"List {list_name} has over {MAX_SETTINGS} entries, too many for a setting")
-        return rows
+        """A whole list that shapes a job's plan, such as its rules, in ``code_id`` order.
+
+        People maintain these lists, so they do not grow with the data.
+        """
+        return self.entries(list_name).orderBy("code_id").collect()
 
     def _join(self, df: DataFrame, key: ColumnOrName, entries: DataFrame, how: str) -> DataFrame:
         entries = F.broadcast(entries) if self._small else entries

@@ -18,6 +18,10 @@ class Folder:
         """The path with its scheme and host, which means the same folder on every machine."""
         return self._files.makeQualified(self._to_path(self.path)).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        return self._files.exists(self._to_path(self.path))
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that fit a glob pattern."""
         return [status.getPath().getName() for status in self._glob(pattern)]

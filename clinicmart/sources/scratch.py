@@ -33,13 +33,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/clinicmart/{purpose}-{uuid4().hex}"
 
 
-def snapshot(df: DataFrame) -> DataFrame:
+def snapshot(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write the rows to shared storage and read them back.
 
     This cuts the lineage, fixes the rows for all consumers, and survives the loss of any executor.
-    The files last as long as the Spark application.
+    The files last as long as the Spark application. A column to partition by comes back last.
     """
     folder = new_folder(df.sparkSession, "snapshot")
-    df.write.parquet(folder)
+    df.write.parquet(folder, partitionBy=partition_by)
     Folder(df.sparkSession, folder).remove_when_spark_exits()
     return df.sparkSession.read.schema(df.schema).parquet(folder)

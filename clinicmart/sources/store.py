@@ -24,6 +24,8 @@ from clinicmart.sources.scratch import new_folder
 Output = str | PathLike | None
 """The folder in which a job keeps what it writes; None stands for a new one in the shared folder."""
 
+PARTS_PER_MERGE = 16
+
 _NUMBER_WIDTH = 10
 
 _log = logging.getLogger(__name__)
@@ -43,10 +45,11 @@ PARQUET = FileFormat("parquet")
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of rows, with a note in which its writer can say what it holds."""
+    """A folder of rows, with a note in which its writer can say what it holds, and how often they were merged."""
 
     folder: str
     note: str | None = None
+    merges: int = 0
 
 
 @dataclass(frozen=True)
@@ -134,15 +137,29 @@ class PublishedTable:
         return self
 
     def append(self, rows: DataFrame, tag: str | None = None) -> "PublishedTable":
-        """Add rows, matched to the table's columns by name, without rewriting the earlier ones."""
+        """Add rows, matched to the table's columns by name, as a part of their own."""
         if not self.exists():
             return self.replace(rows, tag)
         if not self.has(tag):
             current = self.version()
             aligned = rows.select(*map(quoted, current.schema.names)).to(current.schema.toNullable())
-            self.publish(current.schema, [*current.parts, self.write_part(aligned)], tag)
+            self.publish(current.schema, [*self.compact(current.parts, current.schema), self.write_part(aligned)], tag)
         return self
 
+    def compact(self, parts: Sequence[Part], schema: StructType) -> list[Part]:
+        """The same rows in fewer parts, once enough parts of one age have gathered at the end.
+
+        Both the number of parts and the times that a row is rewritten grow only with the logarithm of the
+        number of appends. A merged part keeps the highest note.
+        """
+        parts = list(parts)
+        while len(parts) >= PARTS_PER_MERGE and parts[-PARTS_PER_MERGE].merges == parts[-1].merges:
+            newest = parts[-PARTS_PER_MERGE:]
+            folder = self.write_part(self.read_parts(newest, schema)).folder
+            note = max((part.note for part in newest if part.note), default=None)
+            parts[-PARTS_PER_MERGE:] = [Part(folder, note, newest[0].merges + 1)]
+        return parts
+
     def write_part(self, rows: DataFrame, *, note: str | None = None, partition_by: str | None = None) -> Part:
         """Write rows to a new folder, which no reader sees until a version names it."""
         part = Part(f"rows-{uuid4().hex}", note)

@@ -8,6 +8,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicmart.sources.codes import CodeBook
+from clinicmart.sources.files import Folder
 from clinicmart.sources.schemas import SCHEMAS
 from clinicmart.sources.store import Store
 
@@ -48,6 +49,21 @@ class Warehouse:
         """A table with exactly the columns that its files have, for jobs that load or rewrite it."""
         return self._read(name, None)
 
+    def has_table(self, name: str) -> bool:
+        """Whether the source has a table of that name."""
+        source = self._holder_of(name)
+        if isinstance(source, Mapping):
+            return name in source
+        if folder := self.folder_of(name):
+            return Folder(self.spark, folder).exists()
+        return self.spark.catalog.tableExists(_catalog_name(source, name))
+
+    def folder_of(self, name: str) -> str | None:
+        """The Parquet file or folder that a table is read from, or None if it comes from elsewhere."""
+        source = self._holder_of(name)
+        is_folder = not isinstance(source, Mapping) and not str(source).startswith(CATALOG_PREFIX)
+        return f"{source}/{name}.parquet" if is_folder else None
+
     def overlaid(self, store: Store) -> "Warehouse":
         """The warehouse with whatever has been published in a store by now."""
         return Warehouse(self.spark, Overlay(self._source, store.root))
@@ -59,15 +75,25 @@ class Warehouse:
 
     def _read(self, name: str, schema: str | None) -> DataFrame:
         if (name, schema) not in self._opened:
-            self._opened[name, schema] = self._open(self._source, name, schema)
+            self._opened[name, schema] = self._open(name, schema)
         return self._opened[name, schema]
 
-    def _open(self, source: Source, name: str, schema: str | None) -> DataFrame:
-        if isinstance(source, Overlay):
-            published = Store(self.spark, source.output).table(name)
-            return published.read() if published.exists() else self._open(source.base, name, schema)
+    def _open(self, name: str, schema: str | None) -> DataFrame:
+        source = self._holder_of(name)
         if isinstance(source, Mapping):
             return source[name]
-        if str(source).startswith(CATALOG_PREFIX):
-            return self.spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
-        return self.spark.read.load(f"{source}/{name}.parquet", "parquet", schema)
+        if folder := self.folder_of(name):
+            return self.spark.read.load(folder, "parquet", schema)
+        return self.spark.table(_catalog_name(source, name))
+
+    def _holder_of(self, name: str) -> Source:
+        """The source, no longer an overlay, from which a table comes."""
+        source = self._source
+        while isinstance(source, Overlay):
+            published = Store(self.spark, source.output).table(name)
+            source = {name: published.read()} if published.exists() else source.base
+        return source
+
+
+def _catalog_name(source: str, table: str) -> str:
+    return f"{source.removeprefix(CATALOG_PREFIX)}.{table}"

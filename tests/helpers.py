@@ -95,6 +95,20 @@ def executed_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(df):
+    """How many rows went through shuffles when a DataFrame was collected."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 class Crash(Exception):
     """Stands in for a process that dies."""
 

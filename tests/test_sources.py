@@ -7,14 +7,13 @@ from types import SimpleNamespace
 import pytest
 
 from clinicmart import jobs
-from clinicmart.sources import codes as code_table
-from clinicmart.sources import sizing
+from clinicmart.sources import sizing, store
 from clinicmart.sources.exports import CSV
 from clinicmart.sources.schemas import SCHEMAS
 from clinicmart.sources.scratch import SHARED_FOLDER_SETTING, new_folder
 from clinicmart.sources.store import Store
 from clinicmart.sources.warehouse import Warehouse
-from tests.helpers import assert_matches_spec, bag, day, executed_plan, frame
+from tests.helpers import assert_matches_spec, bag, day, executed_plan, frame, write_tables
 
 
 @pytest.fixture
@@ -90,10 +89,18 @@ def test_a_large_code_table_is_shuffled_with_the_same_result(strained_spark, awk
     assert_matches_spec(result, awkward_tables, "return_contact_coding")
 
 
-def test_an_oversized_setting_fails_rather_than_being_cut_short(spark, awkward_tables, monkeypatch):
-    monkeypatch.setattr(code_table, "MAX_SETTINGS", 10)
-    with pytest.raises(ValueError, match="care_rule"):
-        Warehouse(spark, awkward_tables).codes.settings("care_rule")
+def test_a_setting_is_read_whole_however_long(spark, tmp_path):
+    source = write_tables(tmp_path, lookup_codes=codes(care_rule=map(str, range(10_001)))[::-1])
+    assert [row.label for row in Warehouse(spark, source).codes.settings("care_rule")] == list(map(str, range(10_001)))
+
+
+def test_appended_parts_are_merged_without_losing_rows_or_history(spark, table, monkeypatch):
+    monkeypatch.setattr(store, "PARTS_PER_MERGE", 2)
+    for number in range(6):
+        table.append(spark.range(number, number + 1, numPartitions=1), str(number))
+    assert [part.merges for part in table.parts()] == [2, 0, 0]
+    assert bag(table.read()) == bag(spark.range(6))
+    assert bag(table.appended_by("2")) == bag([(2,)])
 
 
 def test_tables_can_come_from_dataframes_or_a_catalog(spark, awkward_tables):
@@ -101,6 +108,7 @@ def test_tables_can_come_from_dataframes_or_a_catalog(spark, awkward_tables):
     for name, rows in tables.items():
         rows.createOrReplaceGlobalTempView(name)
     for source in (tables, "catalog:global_temp"):
+        assert Warehouse(spark, source).has_table("employees") and not Warehouse(spark, source).has_table("other")
         assert_matches_spec(jobs.invoice_cost_centres(spark, source), awkward_tables, "invoice_cost_centres")
 
 
