@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.functions.columns import ColumnOrName
-from clinicmart.functions.dates import day_literal
-from clinicmart.operators.hot_keys import HotKeys
-from clinicmart.operators.joins import expand_children, skew_join
+from clinicmart.functions.dates import Period, date_of, day_literal, first_midnight
+from clinicmart.operators.joins import skew_join
+from clinicmart.operators.products import product_join
 from clinicmart.operators.ranking import keep_best
+from clinicmart.operators.timelines import FIRST_DAY, LAST_DAY, PRECEDENCE
 
 START, END = "effective_start", "effective_end"
 
@@ -23,22 +24,33 @@ def current_on(day: date | Column) -> Column:
 
 def effective_join(
     df: DataFrame,
-    versions: DataFrame,
+    kinds: Sequence[tuple[DataFrame, Sequence[ColumnOrName]]],
     on: Sequence[str],
     day: date,
-    columns: Sequence[ColumnOrName],
     *,
     optional: bool = False,
 ) -> DataFrame:
-    """Add columns of every version that is current on a day.
+    """Add columns of every version that is current on a day, for each (versions, columns) in ``kinds``.
 
     Overlapping versions multiply rows unless they agree in all added columns. A row without a
-    version is dropped, or kept with nulls if the record is ``optional``.
+    version of some kind is dropped, or kept with nulls if the records are ``optional``.
+    """
+    current = [versions.where(current_on(day)).select(*on, *columns) for versions, columns in kinds]
+    sides = [df, *(versions.distinct() for versions in current)]
+    return product_join(sides, on, "left" if optional else "inner", bounds=[df, *current])
+
+
+def day_spans(versions: DataFrame, row_id: str, period: Period, *columns: ColumnOrName) -> DataFrame:
+    """Versions as a layer for ``overlay_spans``: the days of a period on which each is current.
+
+    Of overlapping versions the latest start wins, then the highest ``row_id``.
     """
-    current = versions.where(current_on(day)).select(*on, *columns)
-    if optional:
-        return expand_children(df, current.distinct(), on, HotKeys.find(on, current))
-    return skew_join(df, current.distinct(), on)
+    return versions.where(F.isnotnull(START)).select(
+        F.greatest(first_midnight(START), day_literal(period.start)).alias(FIRST_DAY),
+        F.least(date_of(END), day_literal(period.end)).alias(LAST_DAY),
+        F.struct(START, row_id).alias(PRECEDENCE),
+        *columns,
+    )
 
 
 def version_in_force(versions: DataFrame, keys: Sequence[str], row_id: str, days: Column, day: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicmart.sources.sizing import estimated_bytes, measured
@@ -15,6 +15,11 @@ HOT_KEY_ROWS = 100_000
 _SMALL_ROW_BYTES = 8
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The most rows that one key may give to one task."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of some key columns, each with the number of tasks it needs in ``_slices``.
@@ -29,7 +34,7 @@ class HotKeys:
     def find(cls, keys: Sequence[str], *inputs: DataFrame) -> "HotKeys":
         """Count the keys over the inputs together. That runs a job, unless they are too small to matter."""
         rows = reduce(DataFrame.union, (df.select(*keys) for df in inputs))
-        limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+        limit = hot_key_rows(rows.sparkSession)
         if estimated_bytes(rows) <= limit * _SMALL_ROW_BYTES:
             return cls(keys, None)
         slices = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("_slices"))

@@ -1,17 +1,20 @@
-"""The HR records over time: headcount by month, and faults in their dating."""
+"""The HR records over time: one merged history, monthly headcount and sickness, and faults in their dating."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clinicmart.defaults import AS_OF
 from clinicmart.functions.coding import first_match
-from clinicmart.functions.columns import differs, is_true
-from clinicmart.functions.dates import Period, date_of, day_literal, month_start
+from clinicmart.functions.columns import differs, is_true, sums
+from clinicmart.functions.dates import Period, date_of, day_literal, first_midnight, month_number, month_start
 from clinicmart.functions.text import folded, text_in
-from clinicmart.operators.effective import END, START, version_in_force
+from clinicmart.operators.effective import END, START, day_spans, version_in_force
 from clinicmart.operators.sequences import Sequences
-from clinicmart.plans.workforce.records import TERMINATED, of_type, primary_assignments
+from clinicmart.operators.timelines import FIRST_DAY, LAST_DAY, overlay_spans
+from clinicmart.plans.workforce.records import TERMINATED, of_type, primary_assignments, sickness_absences
+from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 
 HEADCOUNT_PERIOD = Period(date(2024, 1, 1), date(2025, 9, 30))
@@ -20,6 +23,57 @@ HEADCOUNT_PERIOD = Period(date(2024, 1, 1), date(2025, 9, 30))
 SINGLE_VALUED_TYPES = ("status", "manager", "address")
 
 
+def employment_history(spark: SparkSession, source: Source, *, as_of: date = AS_OF, output: Output = None) -> DataFrame:
+    """Merge status, manager and main assignment into periods without overlaps, in table ``employment_history``.
+
+    A period lasts as long as none of its values changes, and has no ``valid_to`` if it reaches ``as_of``.
+    Of overlapping records the one that starts last holds. Days without a status are left out.
+    """
+    records, days = Warehouse(spark, source).table("employee_records"), Period(date.min, as_of)
+    kinds = [
+        (of_type(records, "status"), [*folded("status_name", "group_name"), "weekly_hours"]),
+        (of_type(records, "manager"), ["manager_id"]),
+        (primary_assignments(records), [*folded("job_name", "site"), "fte"]),
+    ]
+    layers = [day_spans(versions, "record_id", days, "employee_id", *columns) for versions, columns in kinds]
+    history = overlay_spans(layers, ["employee_id"]).withColumn(LAST_DAY, F.nullif(LAST_DAY, day_literal(as_of)))
+    history = history.withColumnsRenamed({FIRST_DAY: "valid_from", LAST_DAY: "valid_to"})
+    return Store(spark, output).table("employment_history").replace(history).read()
+
+
+def sickness_absence_rates(spark: SparkSession, source: Source, *, period: Period = HEADCOUNT_PERIOD) -> DataFrame:
+    """Report the share of employed days lost to sickness per site and month, as staff join, move and leave.
+
+    A day belongs to the site of the main assignment then, and is sick if an absence covers any part of it.
+    """
+    records = Warehouse(spark, source).table("employee_records")
+    whole_days = {START: date_of(START).cast("timestamp_ntz"), END: F.date_sub(first_midnight(END), 1)}
+    kinds = [
+        (of_type(records, "status"), (~text_in("status_name", TERMINATED)).alias("employed")),
+        (primary_assignments(records), *folded("site")),
+        (sickness_absences(records).withColumns(whole_days), F.lit(True).alias("sick")),
+    ]
+    layers = [day_spans(versions, "record_id", period, "employee_id", value) for versions, value in kinds]
+
+    later_months = F.sequence(F.lit(0), month_number(LAST_DAY) - month_number(FIRST_DAY))
+    months = F.transform(later_months, lambda later: F.add_months(month_start(FIRST_DAY), later))
+    days = F.datediff(F.least(LAST_DAY, F.last_day("month_start")), F.greatest(FIRST_DAY, "month_start")) + 1
+    return (
+        overlay_spans(layers, ["employee_id"])
+        .where("employed")
+        .withColumn("month_start", F.explode(months))
+        .groupBy("month_start", "site", "employee_id")
+        .agg(F.sum(days).alias("employed_days"), F.sum(F.when(F.col("sick"), days).otherwise(0)).alias("sick_days"))
+        .groupBy("month_start", "site")
+        .agg(
+            F.count("*").alias("staff"),
+            F.count_if(F.col("sick_days") > 0).alias("staff_sick"),
+            *sums("employed_days", "sick_days"),
+        )
+        .withColumn("sickness_rate", F.col("sick_days") / F.col("employed_days"))
+    )
+
+
 def monthly_headcount(spark: SparkSession, source: Source, *, period: Period = HEADCOUNT_PERIOD) -> DataFrame:
     """Report headcount, contracted hours, joiners and leavers per staff group at each month end in a period.
 

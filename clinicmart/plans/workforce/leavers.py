@@ -5,6 +5,8 @@ An employee is announced on one run only. Table ``leaver_ledger`` remembers who
 """
 
 from datetime import date, datetime, time, timedelta
+from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,45 +20,67 @@ from clinicmart.operators.loads import emit_once
 from clinicmart.operators.ranking import keep_best
 from clinicmart.operators.updates import delete_where
 from clinicmart.plans.workforce.records import of_type, open_terminations, primary_assignments
-from clinicmart.sources.store import Output, Store
+from clinicmart.sources.store import Output, PublishedTable, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 
 NOTICE_DAYS = 7
 LEDGER, FEED, REBUILT_LEDGER = "leaver_ledger", "leaver_feed", "rebuilt_leaver_ledger"
 
-LAST_TWO_DAYS = Period(AS_OF - timedelta(1), AS_OF)
 BACKFILL_PERIOD = Period(date(2024, 1, 1), AS_OF)
 
 
+def leaver_nightly_delivery(
+    spark: SparkSession, source: Source, *, as_of: date = AS_OF, run_time: datetime | None = None, output: Output = None
+) -> DataFrame:
+    """Run the leaver feed once on the ledger in ``output``, and return only what this run hands to IT."""
+    return run_leaver_feed(Warehouse(spark, source), Store(spark, output), as_of, run_time)
+
+
 def leaver_feed(
-    spark: SparkSession, source: Source, *, period: Period = LAST_TWO_DAYS, output: Output = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = AS_OF,
+    run_time: datetime | None = None,
+    nights: int = 2,
+    output: Output = None,
 ) -> DataFrame:
-    """Run the leaver feed at the start of each day of a period, and return the ledger."""
+    """Run the leaver feed for the last few nights up to a day, skipping the finished ones, and return the ledger.
+
+    New rows are stamped with ``run_time``, or else with the midnight that they were due at.
+    """
     warehouse, store = Warehouse(spark, source), Store(spark, output)
-    for day in period.days():
-        run_leaver_feed(warehouse, store, day)
+    for day in Period(as_of - timedelta(nights - 1), as_of).days():
+        run_leaver_feed(warehouse, store, day, run_time)
     return store.table(LEDGER).read()
 
 
 def run_leaver_feed(warehouse: Warehouse, store: Store, as_of: date, run_time: datetime | None = None) -> DataFrame:
     """Record the staff who leave within a week and were never announced, deliver them, and return that delivery.
 
-    Deliveries are copied from the ledger, so the two cannot differ, and each run first makes up for
-    any delivery that an earlier run recorded but did not finish. ``run_time`` defaults to midnight.
+    A day is recorded once: running it again at another time adds nothing, and repeating the very same run
+    returns its delivery again. ``run_time`` defaults to midnight.
     """
     run_time = run_time or datetime.combine(as_of, time.min)
-    ledger, feed, rebuilt = store.table(LEDGER), store.table(FEED), store.table(REBUILT_LEDGER)
-    due = _leavers_due(warehouse, as_of).withColumn("created_at", time_literal(run_time))
-    if rebuilt.exists():
-        due = skew_join(due, rebuilt.read(), ["employee_id"], "left_anti")
-
     this_run = f"{as_of}_{run_time:%Y%m%dT%H%M%S}"
-    emit_once(due, ledger, ["employee_id"], this_run)
-    delivered = set(feed.tags())
-    for run in ledger.tags():
-        if run not in delivered:
-            feed.append(ledger.appended_by(run).drop("employee_id", "created_at"), run)
-    return feed.appended_by(this_run)
+    ledger, rebuilt = store.table(LEDGER), store.table(REBUILT_LEDGER)
+    if any(run.startswith(str(as_of)) for run in ledger.tags()):
+        ledger.append(ledger.read().limit(0), this_run)
+    else:
+        due = _leavers_due(warehouse, as_of).withColumn("created_at", time_literal(run_time))
+        if rebuilt.exists():
+            due = skew_join(due, rebuilt.read(), ["employee_id"], "left_anti")
+        emit_once(due, ledger, ["employee_id"], this_run)
+    return _deliver(ledger, store.table(FEED), this_run)
+
+
+def _deliver(ledger: PublishedTable, feed: PublishedTable, this_run: str) -> DataFrame:
+    """Copy a run's rows from the ledger to the feed, with those of earlier runs that stopped before they could."""
+    runs, delivered = ledger.tags(), set(feed.tags())
+    cut_off = takewhile(lambda run: run not in delivered, reversed(runs[: runs.index(this_run)]))
+    rows = reduce(DataFrame.union, map(ledger.appended_by, [this_run, *cut_off])).drop("employee_id", "created_at")
+    made_up_later = delivered.intersection(runs[runs.index(this_run) + 1 :])
+    return feed.append(rows.limit(0) if made_up_later else rows, this_run).appended_by(this_run)
 
 
 def leaver_ledger_backfill(
@@ -65,7 +89,8 @@ def leaver_ledger_backfill(
     """Work out on which day of a period a daily feed would have announced each leaver.
 
     All days are handled in one pass: a termination can only be announced on the eight days up to it.
-    The result extends table ``rebuilt_leaver_ledger``, which the feed honours like its own ledger.
+    The result extends table ``rebuilt_leaver_ledger``, which the feed honours like its own ledger. An
+    employee's earliest day holds, so periods can be backfilled in any order.
     """
     warehouse = Warehouse(spark, source)
     records = warehouse.table("employee_records").where(F.isnotnull(START))
@@ -90,8 +115,9 @@ def leaver_ledger_backfill(
         chances = skew_join(chances, covers, ["employee_id"], "left_semi", where=is_covered)
 
     ledger = Store(spark, output).table(REBUILT_LEDGER)
-    emit_once(keep_best(chances, ["employee_id"], ["reported_on"]), ledger, ["employee_id"], str(period))
-    return ledger.read()
+    if ledger.exists():
+        chances = chances.unionByName(ledger.read())
+    return ledger.replace(keep_best(chances, ["employee_id"], ["reported_on", "leaver_date"]), str(period)).read()
 
 
 def notifiable_terminations(records: DataFrame) -> DataFrame:
@@ -107,9 +133,10 @@ def leaving_soon(records: DataFrame, as_of: date) -> DataFrame:
 def _leavers_due(warehouse: Warehouse, as_of: date) -> DataFrame:
     employees, records = warehouse.table("employees"), warehouse.table("employee_records")
     key = ["employee_id"]
-    exits = leaving_soon(records, as_of).select(*key, "group_name", date_of(START).alias("leaver_date")).distinct()
-    leavers = effective_join(exits, of_type(records, "manager"), key, as_of, ["manager_id"])
-    leavers = effective_join(leavers, primary_assignments(records), key, as_of, ["job_name", "site", "location_name"])
+    exits = leaving_soon(records, as_of).select(*key, "group_name", date_of(START).alias("leaver_date"))
+    managers, jobs = of_type(records, "manager"), primary_assignments(records)
+    kinds = [(managers, ["manager_id"]), (jobs, ["job_name", "site", "location_name"])]
+    leavers = effective_join(exits.distinct(), kinds, key, as_of)
     leavers = follow_pointer(leavers, "manager_id", employees, "employee_id", manager="display_name")
     notices = skew_join(leavers, employees, key).select(
         "employee_id",

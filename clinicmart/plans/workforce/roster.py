@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clinicmart.defaults import AS_OF
 from clinicmart.functions.dates import day_literal, service_years, service_ymd
-from clinicmart.functions.text import fold, mentions, replace_many
+from clinicmart.functions.text import fold, mentions
 from clinicmart.operators.effective import effective_join
 from clinicmart.operators.joins import follow_pointer, skew_join
 from clinicmart.plans.workforce.records import of_type, open_terminations, primary_assignments
@@ -26,10 +26,11 @@ def staff_roster_as_of(spark: SparkSession, source: Source, *, as_of: date = AS_
         "manager": (of_type(records, "manager"), ["manager_id"]),
         "assignment": (primary_assignments(records), ["job_name", "location_name", "site", "fte"]),
     }
-    roster = employees.select("employee_id", "display_name")
-    for kind, (versions, columns) in details.items():
-        record_id = F.col("record_id").alias(f"{kind}_record_id")
-        roster = effective_join(roster, versions, ["employee_id"], as_of, [record_id, *columns])
+    kinds = [
+        (versions, [F.col("record_id").alias(f"{kind}_record_id"), *columns])
+        for kind, (versions, columns) in details.items()
+    ]
+    roster = effective_join(employees.select("employee_id", "display_name"), kinds, ["employee_id"], as_of)
     return follow_pointer(roster, "manager_id", employees, "employee_id", manager_name="display_name").select(
         "employee_id",
         *(f"{kind}_record_id" for kind in details),
@@ -60,10 +61,9 @@ def staff_contact_details(
         "personal_email": of_type(records, "contact").where(is_personal),
         "identification": of_type(records, "identification").where(~mentions("detail", "legacy")),
     }
+    kinds = [(versions, [F.col("detail").alias(name)]) for name, versions in details.items()]
     staff = warehouse.table("employees").select("employee_id")
-    for name, versions in details.items():
-        staff = effective_join(staff, versions, ["employee_id"], as_of, [F.col("detail").alias(name)], optional=True)
-    return staff
+    return effective_join(staff, kinds, ["employee_id"], as_of, optional=True)
 
 
 def length_of_service(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
@@ -93,10 +93,10 @@ def merge_employee_numbers(spark: SparkSession, source: Source) -> DataFrame:
     ``numbers_held`` shows who still has more than one number afterwards.
     """
     warehouse = Warehouse(spark, source)
-    merges = warehouse.codes.settings("number_merge")
-    pairs = [(merge.label, merge.mapped) for merge in merges if merge.label and merge.mapped is not None]
-    statuses = of_type(warehouse.table("employee_records"), "status").select(
-        "record_id", "employee_id", "employee_number", replace_many("employee_number", pairs).alias("merged_number")
-    )
-    held = statuses.groupBy("employee_id").agg(F.count_distinct(fold("merged_number")).alias("numbers_held"))
-    return skew_join(statuses.distinct(), held, ["employee_id"])
+    number = "employee_number"
+    statuses = of_type(warehouse.table("employee_records"), "status").select("record_id", "employee_id", number)
+    merges = warehouse.codes.replacements(statuses, "number_merge", number, "merged_number")
+    merged = skew_join(statuses, merges, [number], "left")
+    merged = merged.withColumn("merged_number", F.coalesce("merged_number", number))
+    held = merged.groupBy("employee_id").agg(F.count_distinct(fold("merged_number")).alias("numbers_held"))
+    return skew_join(merged.distinct(), held, ["employee_id"])

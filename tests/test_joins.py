@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinicmart.operators.joins import expand_children, follow_pointer, skew_join
+from clinicmart.operators.products import product_join
 from clinicmart.operators.ranking import keep_best, preview_latest
 from clinicmart.sources import sizing
 from clinicmart.sources.sizing import measured
@@ -52,6 +53,14 @@ def test_expand_children_equals_a_left_join(any_spark):
     assert bag(expand_children(parents, children, ["k"])) == bag(parents.join(children, "k", "left"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_product_join_equals_plain_joins(strained_spark, how):
+    rows_per_side = {0: (4, 9, 7), 1: (1, 30, 0), 2: (1, 1, 1), 3: (2, 0, 0), 4: (0, 8, 8), None: (9, 9, 9)}
+    sides = [[(key, n % 6) for key, rows in rows_per_side.items() for n in range(rows[side])] for side in range(3)]
+    a, b, c = (frame(strained_spark, f"k int, {name} int", rows) for name, rows in zip("abc", sides))
+    assert bag(product_join([a, b, c], ["k"], how)) == bag(a.join(b, "k", how).join(c, "k", how))
+
+
 def test_a_pointer_can_lead_into_its_own_table(spark):
     staff = frame(spark, "id int, boss int, name string", [(1, None, "a"), (2, 1, "b"), (3, 9, "c")])
     named = follow_pointer(staff, "boss", staff, "id", boss_name="name")

@@ -4,9 +4,8 @@ import pytest
 
 from clinicmart import jobs
 from clinicmart.functions.dates import Period
-from clinicmart.plans.workforce.leavers import FEED, LEDGER, run_leaver_feed
+from clinicmart.plans.workforce.leavers import FEED, LEDGER
 from clinicmart.sources.store import Store
-from clinicmart.sources.warehouse import Warehouse
 from tests.helpers import assert_matches_spec, at, bag, crash_on_publish, day, write_tables
 
 EXITS = {
@@ -43,7 +42,8 @@ def store(spark, tmp_path):
 @pytest.fixture
 def run(spark, source, store):
     def run_on(date, time="06:00"):
-        delivery = run_leaver_feed(Warehouse(spark, source), store, day(date), at(f"{date} {time}"))
+        run_time = at(f"{date} {time}")
+        delivery = jobs.leaver_nightly_delivery(spark, source, as_of=day(date), run_time=run_time, output=store.root)
         return sorted(row.first_name for row in delivery.collect())
 
     return run_on
@@ -60,8 +60,8 @@ def test_each_leaver_is_delivered_on_one_run_only(run, store):
 def test_a_delivery_that_was_cut_off_is_made_up_by_the_next_run(run, store):
     with crash_on_publish(FEED):
         run("2025-10-01")
-    run("2025-10-02")
-    run("2025-10-02")
+    assert run("2025-10-02") == run("2025-10-02") == ["in a week", "just after", "today"]
+    assert run("2025-10-01") == run("2025-10-03") == []
     ledger = store.table(LEDGER).read()
     assert ledger.count() == 3
     assert bag(store.table(FEED).read()) == bag(ledger.drop("employee_id", "created_at"))
@@ -72,7 +72,14 @@ def test_the_feed_honours_a_rebuilt_ledger(spark, source, run, store):
     assert run("2025-10-01") == ["in a week"]
 
 
-def test_two_consecutive_backfills_equal_one(spark, awkward_tables, tmp_path):
-    for period in ("2024-01-01..2025-06-20", "2025-06-21..2025-10-01"):
+@pytest.mark.parametrize("direction", [1, -1])
+def test_two_consecutive_backfills_equal_one_in_either_order(spark, awkward_tables, tmp_path, direction):
+    for period in ("2024-01-01..2025-06-20", "2025-06-21..2025-10-01")[::direction]:
         ledger = jobs.leaver_ledger_backfill(spark, awkward_tables, period=Period.parse(period), output=tmp_path)
     assert_matches_spec(ledger, awkward_tables, "leaver_ledger_backfill")
+
+
+def test_an_earlier_backfill_moves_an_announcement_back(spark, source, store):
+    for period in ("2025-09-28..2025-10-01", "2025-09-01..2025-09-27"):
+        ledger = jobs.leaver_ledger_backfill(spark, source, period=Period.parse(period), output=store.root)
+    assert [str(row.reported_on) for row in sorted(ledger.collect())] == ["2025-09-23", "2025-09-24", "2025-10-01"]
