@@ -4,18 +4,21 @@ Pairs of records are scored in the manner of Fellegi and Sunter (1969). Past mer
 detail survives a new registration, so a changed surname or address counts little against a pair and a
 changed birth date a lot. A shared detail counts for more the rarer it is.
 
-Candidates come from every combination of two or more identifying details. Records with the same values
-for one are alike in that evidence, so each is compared with the first of them instead of with all.
+Differences only lower a score, so a pair can qualify only if the details that it shares would do on their
+own. Each record is filed under every smallest set of its details that would, and all records under one set
+are compared. That misses no qualifying pair, and never compares those that share only a common name.
 """
 
+import math
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicmart.functions.columns import all_filled, differs
-from clinicmart.operators.graphs import star_edges
+from clinicmart.functions.columns import all_filled, all_of
 from clinicmart.operators.joins import skew_join
+from clinicmart.operators.products import product_join
 from clinicmart.operators.ranking import keep_best
 from clinicmart.plans.identity.profiles import DETAILS, patient_profiles
 from clinicmart.sources.scratch import snapshot
@@ -23,106 +26,137 @@ from clinicmart.sources.sizing import broadcast_if_small
 from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 
+# Records that share three of these are obviously one person.
 IDENTIFYING = ("forename", "surname", "dob", "postcode")
-MATCH_KEYS = [key for size in range(2, len(IDENTIFYING) + 1) for key in combinations(IDENTIFYING, size)]
 
 # What is assumed of a detail before any merge has been seen, and how many merges that is worth.
 _ASSUMED_AGREEMENT, _ASSUMED_MERGES = 0.9, 2
 
-_PAIR = ("patient_key", "person_key", "matched_patient_key", "matched_person_key", "known")
-
 
 def fuzzy_patient_linkage(
     spark: SparkSession, source: Source, *, min_probability: float = 0.5, output: Output = None
 ) -> DataFrame:
     """Propose merges between patient records that no identifier connects, with the evidence for each.
 
-    There is one row per proposed pair of people, showing a record of each and the details that they
-    share. What was learned from past merges is published as table ``agreement_rates``.
+    There is one row per proposed pair of people, showing a record of each and the details that they share,
+    of which there is one at least. Records that are alike in every detail are linked to the first of them,
+    which stands for them in all other pairs. What was learned is published as table ``agreement_rates``.
     """
     profiles = snapshot(patient_profiles(Warehouse(spark, source)))
-    compared = snapshot(_compare_details(_pairs(profiles), profiles))
-    rates = Store(spark, output).table("agreement_rates").replace(_agreement_rates(compared)).read()
-    weighed = snapshot(_weigh(compared, rates, _shares(profiles)))
-
-    odds = F.col("likelihood_ratio") * _unknown_duplicates(weighed) / max(profiles.count() ** 2 / 2, 1.0)
-    scored = weighed.withColumn("probability", F.round(odds / (1 + odds), 9))
-    likely = scored.where(~F.col("known") & (F.col("probability") >= min_probability))
-    records = ["patient_key", "matched_patient_key"]
-    best = keep_best(likely, ["person_key", "matched_person_key"], [F.desc("probability"), *records])
-    return best.select(*records, "matched_on", "probability")
-
-
-def _pairs(profiles: DataFrame) -> DataFrame:
-    """Each record with the first that shares a match key, and with the first of its known person."""
-    # A collision of hashes only adds a candidate, which its details then rule out.
-    blocks = [F.when(all_filled(*key), F.xxhash64(F.lit(number), *key)) for number, key in enumerate(MATCH_KEYS)]
-    members = profiles.select("patient_key", F.explode(F.array(*blocks)).alias("block"))
-    candidates = star_edges(members, ["block"], "patient_key", "first").select("patient_key", "first")
-    merged = profiles.where(F.col("patient_key") != F.col("person_key")).select("patient_key", "person_key")
-    both = candidates.withColumn("known", F.lit(False)).union(merged.withColumn("known", F.lit(True)))
-    return both.distinct()
-
-
-def _compare_details(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per pair and detail that both records have, saying whether they agree on it."""
-    record = F.struct("person_key", "patient_key", *DETAILS)
-    for key, side in (("patient_key", "one"), ("first", "other")):
-        pairs = skew_join(pairs, profiles.select(F.col("patient_key").alias(key), record.alias(side)), [key])
-    # The lower person is the matched one, so that two people meet in one order only.
-    pairs = pairs.select("known", F.greatest("one", "other").alias("own"), F.least("one", "other").alias("matched"))
-
-    def comparison(name: str) -> Column:
-        own, matched = F.col(f"own.{name}"), F.col(f"matched.{name}")
-        return F.struct(F.lit(name).alias("detail"), own.alias("value"), (own == matched).alias("agrees"))
-
-    compared = pairs.where(F.col("known") | differs("own.person_key", "matched.person_key")).select(
-        "own.patient_key",
-        "own.person_key",
-        F.col("matched.patient_key").alias("matched_patient_key"),
-        F.col("matched.person_key").alias("matched_person_key"),
-        "known",
-        F.inline(F.array(*map(comparison, DETAILS))),
+    held = profiles.unpivot("person_key", list(DETAILS), "detail", "value").where(F.isnotnull("value"))
+    held = snapshot(held.groupBy("person_key", "detail", "value").count())
+    holders = held.groupBy("detail", "value").agg(F.count("*").alias("holders"))
+    rates = Store(spark, output).table("agreement_rates").replace(_agreement_rates(held, holders)).read()
+    prior_odds = _unknown_duplicates(profiles) / max(profiles.count() ** 2 / 2, 1.0)
+
+    def probability(likelihood_ratio: Column) -> Column:
+        return F.round(1 - 1 / (1 + likelihood_ratio * prior_odds), 9)
+
+    records = snapshot(_weighed_records(profiles, holders, rates))
+    pairs = _candidates(records, lambda ratio: probability(ratio) >= min_probability)
+    own, matched = F.greatest("one.record", "other.record"), F.least("one.record", "other.record")
+    agreement = {name: F.col(f"one.{name}.value") == F.col(f"other.{name}.value") for name in DETAILS}
+    likelihood_ratio = math.prod(
+        F.when(agrees, F.col(f"one.{name}.if_shared")).when(~agrees, F.col(f"one.{name}.if_not")).otherwise(1.0)
+        for name, agrees in agreement.items()
     )
-    return compared.where(F.isnotnull("agrees"))
+    scored = pairs.where(own["person_key"] != matched["person_key"]).select(
+        F.array(own["person_key"], matched["person_key"]).alias("people"),
+        own["patient_key"].alias("patient_key"),
+        matched["patient_key"].alias("matched_patient_key"),
+        F.concat_ws("+", *(F.when(agrees, name) for name, agrees in agreement.items())).alias("matched_on"),
+        probability(likelihood_ratio).alias("probability"),
+    )
+    likely = scored.where(F.col("probability") >= min_probability)
+    return keep_best(likely, ["people"], [F.desc("probability"), "patient_key", "matched_patient_key"]).drop("people")
+
 
+def _agreement_rates(held: DataFrame, holders: DataFrame) -> DataFrame:
+    """How often two records of one person agree on each detail (``rate``), and two of strangers (``chance``).
 
-def _agreement_rates(compared: DataFrame) -> DataFrame:
-    """How often merged records agree on each detail. A person counts once, however many records they have."""
-    agreement = F.avg(F.when(F.col("known"), F.col("agrees").cast("int")))
-    people = compared.groupBy("detail", "person_key").agg(agreement.alias("agreement"))
+    A person counts once, however many records they have.
+    """
+    records = F.col("count").cast("double")
+    agreement = F.try_divide(F.sum(records * (records - 1)), F.sum(records) * (F.sum(records) - 1))
+    people = held.groupBy("detail", "person_key").agg(agreement.alias("agreement"))
     agreeing = F.zeroifnull(F.sum("agreement")) + _ASSUMED_AGREEMENT * _ASSUMED_MERGES
-    return people.groupBy("detail").agg(
+    merged = people.groupBy("detail").agg(
         F.count("agreement").alias("people"), (agreeing / (F.count("agreement") + _ASSUMED_MERGES)).alias("rate")
     )
+    chance = F.sum(F.pow("holders", 2)) / F.pow(F.sum("holders"), 2)
+    strangers = holders.groupBy("detail").agg(F.sum("holders").alias("everyone"), chance.alias("chance"))
+    return merged.join(strangers, "detail")
 
 
-def _shares(profiles: DataFrame) -> DataFrame:
-    """The share of people with each value, which is the chance that a stranger has it."""
-    held = profiles.unpivot("person_key", list(DETAILS), "detail", "value").where(F.isnotnull("value"))
-    holders = held.groupBy("detail", "value").agg(F.count_distinct("person_key").alias("holders"))
-    everyone = holders.groupBy("detail").agg(F.sum("holders").alias("everyone"))
-    by_detail = everyone.agg(F.map_from_entries(F.collect_list(F.struct("detail", "everyone")))).scalar()
-    return holders.select("detail", "value", (F.col("holders") / by_detail[F.col("detail")]).alias("share"))
-
-
-def _weigh(compared: DataFrame, rates: DataFrame, shares: DataFrame) -> DataFrame:
-    """How much likelier each pair's agreements and differences are for one person than for two."""
-    evidence = skew_join(skew_join(compared, broadcast_if_small(rates), ["detail"]), shares, ["detail", "value"])
-    agrees, rate, share = F.col("agrees"), F.col("rate"), F.col("share")
-    shared = [F.when(F.max(agrees & (F.col("detail") == name)), name) for name in DETAILS]
-    return evidence.groupBy(*_PAIR).agg(
-        F.product(F.when(agrees, rate / share).otherwise((1 - rate) / (1 - share))).alias("likelihood_ratio"),
-        F.concat_ws("+", *shared).alias("matched_on"),
-        (F.count_if(agrees & F.col("detail").isin(*IDENTIFYING)) >= 3).alias("obvious"),
+def _unknown_duplicates(profiles: DataFrame) -> float:
+    """Estimate how many duplicates are unmerged: the obvious ones, over the share of merges that are obvious."""
+    triples = enumerate(combinations(IDENTIFYING, 3))
+    keys = F.array(*(F.when(all_filled(*triple), F.xxhash64(F.lit(number), *triple)) for number, triple in triples))
+    filed = profiles.select("person_key", F.explode(F.array_compact(keys)).alias("key"))
+    filed = filed.groupBy("key", "person_key").count()
+    shared_keys = filed.groupBy("key").count().where(F.col("count") > 1).select("key")
+    groups = {
+        "unmerged_obvious": skew_join(filed, shared_keys, ["key"], "left_semi"),
+        "merged_obvious": filed.where(F.col("count") > 1),
+        "merged": profiles.groupBy("person_key").count().where(F.col("count") > 1),
+    }
+    counts = (group.agg(F.count_distinct("person_key")).scalar().alias(name) for name, group in groups.items())
+    people = profiles.sparkSession.range(1).select(*counts).first()
+    return (people.unmerged_obvious / 2 + 1) / (people.merged_obvious + 1) * (people.merged + 1)
+
+
+def _weighed_records(profiles: DataFrame, holders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each ``record`` that has any detail. A detail has its ``value``, and its factors ``if_shared`` and ``if_not``.
+
+    A factor says how much likelier that is for one person than for two.
+    """
+    rate, neutral = F.col("rate"), F.lit(1.0)
+    factors = skew_join(holders, broadcast_if_small(rates), ["detail"]).select(
+        "detail",
+        "value",
+        F.greatest(rate * F.col("everyone") / F.col("holders"), neutral).alias("if_shared"),
+        F.least(F.try_divide(1 - rate, 1 - F.col("chance")), neutral).alias("if_not"),
+    )
+    values = profiles.unpivot(["person_key", "patient_key"], list(DETAILS), "detail", "value")
+    weighed = F.struct("value", "if_shared", "if_not")
+    return (
+        skew_join(values, factors, ["detail", "value"])
+        .groupBy(F.struct("person_key", "patient_key").alias("record"))
+        .agg(*(F.max(F.when(F.col("detail") == name, weighed)).alias(name) for name in DETAILS))
     )
 
 
-def _unknown_duplicates(weighed: DataFrame) -> Column:
-    """Estimate how many duplicates are unmerged: the obvious ones, over the share of merges that are obvious."""
-    known, obvious = F.col("known"), F.col("obvious")
+def _candidates(records: DataFrame, suffices: Callable[[Column], Column]) -> DataFrame:
+    """All pairs (``one``, ``other``) whose shared details give a likelihood ratio that ``suffices``."""
+    one, other = (F.struct("record", *DETAILS).alias(side) for side in ("one", "other"))
+    records = records.withColumn("values", F.array(*(F.col(name)["value"] for name in DETAILS)))
+    firsts = snapshot(keep_best(records, ["values"], ["record"]))
+    alike = skew_join(records.select("values", one), firsts.select("values", other), ["values"])
+
+    filed = snapshot(firsts.select(F.explode(_sufficient_sets(suffices)).alias("block"), one))
+    # A collision of hashes only adds a candidate, which its details then rule out.
+    in_block = product_join([filed, filed.toDF("block", "other")], ["block"])
+    return alike.drop("values").union(in_block.where(F.col("one.record") < F.col("other.record")).drop("block"))
+
+
+def _sufficient_sets(suffices: Callable[[Column], Column]) -> Column:
+    """A hash for each set of a record's details that would suffice if shared, but not with one detail less.
+
+    A set is a number with one bit per detail.
+    """
+
+    def would_suffice(chosen: Column) -> Column:
+        factors = (
+            F.when(chosen.bitwiseAND(1 << bit) > 0, F.col(name)["if_shared"]).otherwise(1.0)
+            for bit, name in enumerate(DETAILS)
+        )
+        return (chosen > 0) & suffices(math.prod(factors))
+
+    def is_smallest(chosen: Column) -> Column:
+        smaller = (chosen.bitwiseAND(~(1 << bit)) for bit in range(len(DETAILS)))
+        return would_suffice(chosen) & all_of((fewer == chosen) | ~would_suffice(fewer) for fewer in smaller)
 
-    def people(condition: Column) -> Column:
-        return F.count_distinct(F.when(condition, F.col("matched_person_key"))) + 1
+    def hashed(chosen: Column) -> Column:
+        return F.xxhash64(chosen, F.filter("values", lambda _, bit: F.getbit(chosen, bit) == 1))
 
-    return weighed.agg(people(~known & obvious) / people(known & obvious) * people(known)).scalar()
+    return F.transform(F.filter(F.sequence(F.lit(1), F.lit(2 ** len(DETAILS) - 1)), is_smallest), hashed)

@@ -122,23 +122,46 @@ def test_linkage_recovers_merges_whose_identifiers_were_hidden(spark, large_tabl
     assert sum(correct) >= 0.5 * (people_left - len(set(person.values())))
 
 
-def test_linkage_sees_through_a_changed_name_but_leaves_namesakes_and_placeholders(spark, tmp_path):
+def population():
+    """Made-up people, ten of whom were merged with a second record through their national number."""
+
     def name(number):
         return "".join(chr(ord("a") + int(digit)) for digit in str(number))
 
-    # Made-up people: a population, ten of whom were merged with a second record, and then the cases.
     people = [(name(n), name(n + 500), day("1990-01-01") + timedelta(n), f"Q{n}", n) for n in range(200)]
-    people += people[:10]
-    people += [
-        ("Zoë", "Vale", day("1985-05-05"), "QZ1 1AA", 900),
-        ("ZOE", "Marsh", day("1985-05-05"), "qz11aa", 901),
-        *(("Sam", "Smith", day("1970-01-01") + timedelta(n), f"QS{n}", 910 + n) for n in range(30)),
-        *(("DummyForename", "DummySurname", day("1900-01-01"), "no fixed address", 950 + n) for n in range(2)),
-    ]
+    return people + people[:10]
+
+
+def links_among(spark, folder, people, **parameters):
     patients, activity = [], []
     for key, (forename, surname, born, postcode, national) in enumerate(people):
         identifiers = [{"id_type": -1905, "id_value": f"P{key}"}, {"id_type": -9, "id_value": str(national)}]
         patients.append({"patient_key": key, "forename": forename, "surname": surname, "identifiers": identifiers})
         activity.append({"unique_id": str(key), "patient_id": f"P{key}", "dob": born, "postcode": postcode})
-    links = jobs.fuzzy_patient_linkage(spark, write_tables(tmp_path, patients=patients, patient_activity=activity))
+    source = write_tables(folder, patients=patients, patient_activity=activity)
+    return jobs.fuzzy_patient_linkage(spark, source, **parameters)
+
+
+def test_linkage_sees_through_a_changed_name_but_leaves_namesakes_and_placeholders(spark, tmp_path):
+    cases = [
+        ("Zoë", "Vale", day("1985-05-05"), "QZ1 1AA", 900),
+        ("ZOE", "Marsh", day("1985-05-05"), "qz11aa", 901),
+        *(("Sam", "Smith", day("1970-01-01") + timedelta(n), f"QS{n}", 910 + n) for n in range(30)),
+        *(("DummyForename", "DummySurname", day("1900-01-01"), "no fixed address", 950 + n) for n in range(2)),
+    ]
+    links = links_among(spark, tmp_path, population() + cases)
     assert bag(links.drop("probability")) == bag([(211, 210, "forename+dob+postcode")])
+
+
+@pytest.mark.parametrize("direction", [1, -1])
+def test_a_namesake_hides_no_link_wherever_its_key_lies(spark, tmp_path, direction):
+    cases = [
+        ("Ysolde", "Quill", day("1960-01-01"), "QY1", 900),
+        ("Ysolde", "Quill", day("1999-09-09"), "QY2", 901),
+        ("Ysolde", "Quill", None, None, 902),
+        *(("Xan", "Wray", day("1971-01-01"), "QX1", national) for national in (903, 904)),
+    ]
+    people = population() + cases[::direction]
+    # A name that three people share, and nothing else to go by, gives a probability of about 0.28 here.
+    links = links_among(spark, tmp_path, people, min_probability=0.25).collect()
+    assert sorted(sorted(people[key][-1] for key in link[:2]) for link in links) == [[900, 902], [901, 902], [903, 904]]
