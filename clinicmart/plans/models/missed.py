@@ -1,12 +1,14 @@
 """Which bookings are worth a reminder."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from statistics import median
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicmart.functions.dates import date_of, on_or_after
@@ -23,8 +25,9 @@ FEATURES = ("activity", "hospital", "service", "online", "weekday", "start_hour"
 
 # Risk levels off for bookings made further ahead than this.
 _LONGEST_LEAD_DAYS = 49
-# The pull of each coefficient toward zero, in bookings' worth of evidence.
-_PRIOR_STRENGTH = 15.0
+# Candidates for the pull of each coefficient toward zero, in bookings' worth of evidence.
+_PRIOR_STRENGTHS = (1.0, 10.0, 100.0)
+_VALIDATION_MONTHS = 3
 
 
 def missed_appointment_risk(
@@ -39,20 +42,49 @@ def missed_appointment_risk(
     bookings = _features(Warehouse(spark, source))
     is_scored = on_or_after("appointment_at", score_from)
     # Bookings that look alike train as one weighted row.
-    training = snapshot(bookings.where(~is_scored & F.isnotnull("missed")).groupBy(*FEATURES, "missed").count())
-    seen, missed = training.agg(F.sum("count"), F.sum(F.col("count") * F.col("missed"))).fillna(0).first()
+    past = bookings.where(~is_scored & F.isnotnull("missed"))
+    recent = on_or_after("appointment_at", score_from, _VALIDATION_MONTHS).alias("recent")
+    training = snapshot(past.groupBy(*FEATURES, "missed", recent).count())
+    seen, missed = _outcomes(training)
 
     scored = bookings.where(is_scored)
     if missed in (0, seen):
         return scored.select("booking_id", "missed", F.lit((missed + 1) / (seen + 2)).alias("risk"))
+    path = Store(spark, output).next_path("missed_appointment_model")
+    _fit(training, _choose_strength(training) / seen).save(path)
+    return PipelineModel.load(path).transform(scored).select("booking_id", "missed", _risk().alias("risk"))
+
+
+def _choose_strength(training: DataFrame) -> float:
+    """The prior strength with which the earlier training bookings best predict those of the last months."""
+    earlier, recent = training.where(~F.col("recent")), training.where("recent")
+    seen, missed = _outcomes(earlier)
+    if missed in (0, seen) or recent.isEmpty():
+        return median(_PRIOR_STRENGTHS)
+
+    def log_likelihood(strength: float) -> float:
+        chance = F.when(F.col("missed") == 1, _risk()).otherwise(1 - _risk())
+        return _fit(earlier, strength / seen).transform(recent).agg(F.sum(F.col("count") * F.log(chance))).first()[0]
+
+    with ThreadPoolExecutor(len(_PRIOR_STRENGTHS)) as pool:
+        return max(zip(pool.map(log_likelihood, _PRIOR_STRENGTHS), _PRIOR_STRENGTHS))[1]
+
+
+def _fit(training: DataFrame, penalty: float) -> PipelineModel:
+    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=1 << 14)
     regression = LogisticRegression(
-        labelCol="missed", weightCol="count", regParam=_PRIOR_STRENGTH / seen, standardization=False, tol=1e-4
+        labelCol="missed", weightCol="count", regParam=penalty, standardization=False, tol=1e-4
     )
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=1 << 14)
-    path = Store(spark, output).next_path("missed_appointment_model")
-    Pipeline(stages=[hasher, regression]).fit(training).save(path)
-    risks = PipelineModel.load(path).transform(scored)
-    return risks.select("booking_id", "missed", vector_to_array(F.col("probability"))[1].alias("risk"))
+    return Pipeline(stages=[hasher, regression]).fit(training)
+
+
+def _outcomes(training: DataFrame) -> tuple[int, int]:
+    """How many bookings there are, and how many of them were missed."""
+    return training.agg(F.sum("count"), F.sum(F.col("count") * F.col("missed"))).fillna(0).first()
+
+
+def _risk() -> Column:
+    return vector_to_array(F.col("probability"))[1]
 
 
 def _features(warehouse: Warehouse) -> DataFrame:
