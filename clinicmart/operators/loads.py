@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.functions.dates import day_literal
@@ -17,28 +17,28 @@ def parts_before(table: PublishedTable, initial: DataFrame, day_column: str, cut
     """Unpublished parts that hold the table's rows from before a cutoff, and those without a date.
 
     This is the delete of a rolling reload. ``initial`` stands in for a table that was never
-    published. The surviving rows are noted as settled before the cutoff, so later reloads keep their
-    folder unread and only ever rewrite the open window, however long the history grows.
+    published. The surviving rows are noted as settled before the cutoff, so later reloads leave them
+    alone, but for the rare merging of folders, and rewrite only the open window.
     """
     parts = table.parts()
     settled = [part for part in parts if part.note and date.fromisoformat(part.note) <= cutoff]
     unsettled = [part for part in parts if part not in settled]
     rows = table.read_parts(unsettled, table.version().schema) if parts else initial
     survivors = rows.where(F.isnull(day_column) | (F.col(day_column) < day_literal(cutoff)))
-    return [*settled, table.write_part(survivors, note=cutoff.isoformat())]
+    return table.compact([*settled, table.write_part(survivors, note=cutoff.isoformat())], survivors.schema)
 
 
 def emit_once(
-    rows: DataFrame, ledger: PublishedTable, key: Sequence[str], tag: str, among: Column | None = None
+    rows: DataFrame, ledger: PublishedTable, key: Sequence[str], tag: str, among: DataFrame | None = None
 ) -> DataFrame:
     """Record the rows whose key the ledger lacks, and return them as recorded.
 
     The result is read from the ledger, so it cannot differ from what was stored. Calling again with
     the same tag records nothing and returns the same rows, which lets a failed delivery be retried.
-    ``among`` can narrow the ledger to the rows in which the keys could be.
+    ``among`` can be the part of the ledger in which the keys would have to be.
     """
     if ledger.exists() and not ledger.has(tag):
-        recorded = (ledger.read() if among is None else ledger.read().where(among)).select(*key)
+        recorded = (ledger.read() if among is None else among).select(*key)
         if not fits_broadcast(recorded):
             # A few new rows then cost a scan of the ledger, not a shuffle.
             rows = snapshot(rows)

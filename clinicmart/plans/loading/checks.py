@@ -11,7 +11,7 @@ from clinicmart.functions.coding import first_match
 from clinicmart.functions.columns import differs, quoted, sums
 from clinicmart.functions.dates import Period, date_of, day_literal, parse_timestamp
 from clinicmart.operators.conform import temporal_columns
-from clinicmart.plans.loading.loader import STAGED_TABLES
+from clinicmart.plans.loading.control import staged_tables
 from clinicmart.sources.warehouse import Source, Warehouse
 
 
@@ -25,7 +25,7 @@ def staging_validation(spark: SparkSession, source: Source) -> DataFrame:
         return staged.unpivot(["destination", "batch_date"], columns, "column_name", "text")
 
     keys = ["destination", "batch_date", "column_name"]
-    values = reduce(DataFrame.unionByName, map(date_texts, STAGED_TABLES))
+    values = reduce(DataFrame.unionByName, map(date_texts, staged_tables(warehouse)))
     values = values.withColumn("day", date_of(parse_timestamp("text")))
     # With the bad text as a key, the pass over all rows is a hash aggregation; its minimum needs a sort.
     by_fault = values.groupBy(*keys, F.when(F.isnull("day"), F.col("text")).alias("unreadable")).agg(

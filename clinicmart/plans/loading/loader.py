@@ -6,14 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicmart.functions.columns import quoted
 from clinicmart.functions.dates import day_literal, on_or_after
 from clinicmart.operators.conform import conform_to_schema, has_unreadable, require_columns
 from clinicmart.operators.loads import parts_before
 from clinicmart.sources.store import Store
 from clinicmart.sources.warehouse import Warehouse
 
-# The tables that are staged, and the date by which a table can be reloaded in part.
-STAGED_TABLES = ("employees", "pay_summary")
+# The date by which a table can be reloaded in part.
 ROLLING_DATES = {"pay_summary": "pay_date"}
 
 
@@ -38,10 +38,12 @@ class TableLoader:
         return [date.fromisoformat(tag) for tag in self.table.tags()]
 
     def pending_batches(self) -> list[date]:
-        """The staged batches that are newer than the last one loaded, oldest first: at most one per night."""
-        last = max(self.applied_batches(), default=date.min)
-        batches = self._staged.select("batch_date").distinct().collect()
-        return sorted(batch_date for (batch_date,) in batches if batch_date > last)
+        """The staged batches that were not loaded, oldest first: at most one per night.
+
+        One that a newer batch has overtaken is among them, so that ``load`` refuses it and it is not overlooked.
+        """
+        staged = {batch_date for (batch_date,) in self._staged.select("batch_date").distinct().collect()}
+        return sorted(staged.difference(self.applied_batches()))
 
     def load(self, batch_date: date, *, window_only: bool = False) -> None:
         """Delete the rows that the batch replaces and add all of its readable rows, in one step.
@@ -84,5 +86,23 @@ class TableLoader:
             *(F.count_if(F.col("count") == name).alias(name) for name in counted),
         )
 
+    def profile(self, batch_date: date) -> DataFrame:
+        """One row per column of the table that a finished load wrote, with its type and its count of nulls."""
+        tag = batch_date.isoformat()
+        written, rejected = self.table.read(tag), self.quarantine.appended_by(tag)
+        columns = [
+            F.struct(
+                F.lit(self.name).alias("table_name"),
+                F.lit(name).alias("column_name"),
+                F.lit(position).alias("column_position"),
+                F.lit(kind).alias("column_type"),
+                F.count("*").alias("row_count"),
+                F.count_if(quoted(name).isNull()).alias("null_count"),
+            )
+            for position, (name, kind) in enumerate(written.dtypes, 1)
+        ]
+        counted = written.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        return counted.withColumn("rows_rejected", rejected.agg(F.count("*")).scalar())
+
     def _cutoff(self, batch_date: date) -> date | None:
         return None if self.window_days is None else batch_date - timedelta(self.window_days)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from clinicmart.defaults import AS_OF
 from clinicmart.functions.columns import sums
 from clinicmart.functions.dates import date_of
-from clinicmart.functions.text import fold_literal
-from clinicmart.plans.loading.loader import ROLLING_DATES, STAGED_TABLES, TableLoader
+from clinicmart.plans.loading.control import load_modes
+from clinicmart.plans.loading.loader import ROLLING_DATES, TableLoader
 from clinicmart.plans.workforce.leavers import LEDGER, run_leaver_feed
 from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
@@ -21,26 +21,35 @@ _REPORT_SCHEMA = """
     table_name string, load_mode string,
     rows_before bigint, rows_deleted bigint, rows_loaded bigint, rows_rejected bigint, rows_after bigint
 """
+_PROFILE_SCHEMA = """
+    table_name string, column_name string, column_position int, column_type string,
+    row_count bigint, null_count bigint, rows_rejected bigint
+"""
 
 
-def load_staged_tables(
-    spark: SparkSession,
-    source: Source,
-    *,
-    as_of: date = AS_OF,
-    tables: tuple[str, ...] = STAGED_TABLES,
-    output: Output = None,
-) -> DataFrame:
+def load_staged_tables(spark: SparkSession, source: Source, *, as_of: date = AS_OF, output: Output = None) -> DataFrame:
     """Load a day's batch into each of the tables that list ``load_control`` names, and reconcile the row counts.
 
     The list maps a table to a ``full`` or a ``rolling`` load. Nothing is written if staging lacks a
     column of any of the tables.
     """
-    loaders = run_staged_load(Warehouse(spark, source), Store(spark, output), as_of, tables)
+    loaders = run_staged_load(Warehouse(spark, source), Store(spark, output), as_of)
     reports = [loader.report(as_of) for loader in loaders]
     return reduce(DataFrame.unionByName, reports or [spark.createDataFrame([], _REPORT_SCHEMA)])
 
 
+def onboard_staged_table(
+    spark: SparkSession, source: Source, *, as_of: date = AS_OF, output: Output = None
+) -> DataFrame:
+    """Run the staged load and profile every column written, to check a table that was newly listed.
+
+    A table joins the load as soon as it exists in the source, even empty, and list ``load_control`` names it.
+    """
+    loaders = run_staged_load(Warehouse(spark, source), Store(spark, output), as_of)
+    profiles = [loader.profile(as_of) for loader in loaders]
+    return reduce(DataFrame.unionByName, profiles or [spark.createDataFrame([], _PROFILE_SCHEMA)])
+
+
 def employee_full_refresh(
     spark: SparkSession, source: Source, *, as_of: date = AS_OF, output: Output = None
 ) -> DataFrame:
@@ -75,6 +84,7 @@ def pay_reload_catch_up(
     """Apply all missed pay batches in date order, and total the resulting table by day.
 
     The work is done in short runs, each of which learns from the stored table where the last one stopped.
+    The job fails if a staged batch was passed over by a later load, as applying it now would undo that one.
     """
     warehouse, store = Warehouse(spark, source), Store(spark, output)
     while run_pay_catch_up(warehouse, store, batches_per_run):
@@ -99,17 +109,11 @@ def workforce_nightly_run(
     return store.table(LEDGER).read().select("employee_id", "first_name", "last_name", "leaver_date").distinct()
 
 
-def run_staged_load(
-    warehouse: Warehouse, store: Store, as_of: date, tables: tuple[str, ...] = STAGED_TABLES
-) -> list[TableLoader]:
+def run_staged_load(warehouse: Warehouse, store: Store, as_of: date) -> list[TableLoader]:
     """Load the controlled tables that do not have the day's batch yet, and return the loaders of all."""
-    modes: dict[str, str] = {}
-    for entry in warehouse.codes.settings("load_control"):
-        modes.setdefault(fold_literal(entry.label or ""), fold_literal(entry.mapped or ""))
     loaders = [
         TableLoader(warehouse, store, name, RELOAD_DAYS if mode == "rolling" and name in ROLLING_DATES else None)
-        for name, mode in modes.items()
-        if name in tables
+        for name, mode in load_modes(warehouse).items()
     ]
     for loader in loaders:
         loader.load(as_of)

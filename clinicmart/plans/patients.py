@@ -19,9 +19,14 @@ def is_dummy() -> Column:
     return text_in("forename", DUMMY_FORENAME) | text_in("surname", DUMMY_SURNAME)
 
 
+def real_patients(patients: DataFrame) -> DataFrame:
+    """The ``patient_key`` of everyone with two real names."""
+    return patients.where(~is_dummy()).select("patient_key")
+
+
 def drop_test_records(df: DataFrame, patients: DataFrame) -> DataFrame:
-    """Keep the rows whose patient is known and has two real names."""
-    return skew_join(df, patients.where(~is_dummy()).select("patient_key"), ["patient_key"])
+    """Keep the rows whose patient is known and real."""
+    return skew_join(df, real_patients(patients), ["patient_key"])
 
 
 def patient_numbers(*, include_merged: bool) -> Column:

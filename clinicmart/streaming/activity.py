@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.columns import all_filled, all_of, differs, sums
 from clinicmart.functions.text import folded, is_yes, text_in
-from clinicmart.operators.joins import skew_join
 from clinicmart.operators.loads import add_to_totals, emit_once
-from clinicmart.sources.sizing import broadcast_if_small, measured
+from clinicmart.operators.products import product_join
+from clinicmart.plans.activity.facts import without_copies
+from clinicmart.sources.scratch import snapshot
 from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
+from clinicmart.streaming.dated_table import DatedTable
 from clinicmart.streaming.keyed_table import KeyedTable
-from clinicmart.streaming.runner import Arrivals, first_copies
+from clinicmart.streaming.runner import Arrivals
+from clinicmart.streaming.static_side import StaticSide
 
 _VISIT = ("referral_id", "activity_date")
 _TREATMENT_FLAGS = ("attended_flag", "treatment_flag", "chargeable_flag")
@@ -37,8 +40,8 @@ def stream_daily_site_activity(
         add_to_totals(totals, summary, ["activity_date", "hospital"], tag)
 
     columns = ["unique_id", "activity_date", "hospital", "attended_flag", "treatment_flag", "total_fee"]
-    arrivals = Arrivals(Warehouse(spark, source), "patient_activity", landing, columns)
-    arrivals.process(first_copies, summary, add_to_summary, mode="update")
+    arrivals = Arrivals(Warehouse(spark, source), "patient_activity", landing, columns, ignores_repeats=True)
+    arrivals.process(lambda activity: activity.dropDuplicates(["unique_id"]), summary, add_to_summary)
     return summary.read()
 
 
@@ -49,18 +52,21 @@ def stream_scan_treatment_pairs(
 
     A pair is written once, when the later of the two arrives. Earlier arrivals wait in table
     ``scans_and_treatments`` rather than in a stream-stream join, whose state for one busy visit could
-    not be split between tasks.
+    not be split between tasks. A batch reads only those of its own days.
     """
     store = Store(spark, output)
-    waiting, pairs = store.table("scans_and_treatments"), store.table("scan_treatment_pairs")
+    waiting = DatedTable(spark, store.path("scans_and_treatments"), "activity_date")
+    pairs = store.table("scan_treatment_pairs")
 
     def match(batch: DataFrame, tag: str) -> None:
-        recent = F.col("activity_date") >= batch.agg(F.min("activity_date")).scalar()
-        new = emit_once(batch.distinct().withColumn("batch", F.lit(tag)), waiting, ["unique_id"], tag, among=recent)
-        pairs.append(_pair_up(new, waiting.read().where(recent)), tag)
+        batch = snapshot(batch.distinct().withColumn("batch", F.lit(tag)))
+        days = batch.agg(F.collect_set("activity_date")).first()[0]
+        new = emit_once(batch, waiting, ["unique_id"], tag, among=waiting.read_days(days) if waiting.exists() else None)
+        pairs.append(_pair_up(new, waiting.read_days(days)), tag)
 
     columns = ["unique_id", *_VISIT, "fee", "source_type", *_TREATMENT_FLAGS]
-    Arrivals(Warehouse(spark, source), "patient_activity", landing, columns).process(_in_roles, pairs, match)
+    arrivals = Arrivals(Warehouse(spark, source), "patient_activity", landing, columns, ignores_repeats=True)
+    arrivals.process(_in_roles, pairs, match)
     return pairs.read()
 
 
@@ -77,7 +83,7 @@ def _pair_up(new: DataFrame, arrived: DataFrame) -> DataFrame:
     is_scan, partner = F.col("is_scan"), F.struct("unique_id", "fee", "batch").alias("partner")
     partners = arrived.select(*_VISIT, (~is_scan).alias("is_scan"), partner)
     counts = differs("unique_id", "partner.unique_id") & (is_scan | differs("batch", "partner.batch"))
-    matched = skew_join(partners, broadcast_if_small(new), [*_VISIT, "is_scan"], where=counts)
+    matched = product_join([new, partners], [*_VISIT, "is_scan"]).where(counts)
 
     def by_role(name: str) -> list[Column]:
         own, other = F.col(name), F.col(f"partner.{name}")
@@ -105,17 +111,13 @@ def stream_age_repairs(
         )
 
     def compare(extracts: DataFrame, tag: str) -> None:
-        compared = skew_join(warehouse.table("patient_activity"), measured(extracts), ["unique_id"]).select(
-            "unique_id",
-            "extract_id",
-            F.col("age_at_activity").alias("old_age"),
-            "new_age",
-            F.col("dob").alias("old_dob"),
-            "new_dob",
-        )
+        compared = stored.join(extracts).select("unique_id", "extract_id", "old_age", "new_age", "old_dob", "new_dob")
         agrees = ~differs("old_age", "new_age") & ~differs("old_dob", "new_dob")
-        corrections.upsert(compared.distinct(), tag, delete=agrees)
+        corrections.upsert(compared, tag, delete=agrees)
 
-    arrivals = Arrivals(warehouse, "source_activity", landing, ["extract_id", "unique_id", "age_at_activity", "dob"])
-    arrivals.process(newest, corrections.table, compare, mode="update")
+    old_values = [F.col("age_at_activity").alias("old_age"), F.col("dob").alias("old_dob")]
+    columns = ["extract_id", "unique_id", "age_at_activity", "dob"]
+    arrivals = Arrivals(warehouse, "source_activity", landing, columns, ignores_repeats=True)
+    with StaticSide(without_copies(warehouse.table("patient_activity"), *old_values), "unique_id") as stored:
+        arrivals.process(newest, corrections.table, compare, mode="update")
     return corrections.read()

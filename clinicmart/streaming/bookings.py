@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from clinicmart.functions.dates import date_of
 from clinicmart.functions.text import text_in
 from clinicmart.operators.loads import add_to_totals
-from clinicmart.plans.bookings.common import CANCELLED, CAPACITY, cancelled_by_provider, with_live_hospital
-from clinicmart.sources.sizing import measured_against
+from clinicmart.plans.bookings.common import CANCELLED, CAPACITY, cancelled_by_provider, live_bookings, with_hospital
 from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 from clinicmart.streaming.keyed_table import KeyedTable
 from clinicmart.streaming.runner import Arrivals
+from clinicmart.streaming.static_side import StaticSide
 
 
 def stream_booking_status(
@@ -59,7 +59,7 @@ def stream_cancellation_alerts(
 
     def add_to_windows(entries: DataFrame, tag: str) -> None:
         counts = (
-            with_live_hospital(measured_against(entries, warehouse.table("bookings")), warehouse)
+            with_hospital(hospitals.join(entries), warehouse.codes)
             .groupBy(F.window("changed_at", "7 days", "1 day"), "hospital")
             .agg(
                 F.count("*").alias("cancellations"),
@@ -69,6 +69,7 @@ def stream_cancellation_alerts(
         )
         add_to_totals(counts, windows, ["window_start", "hospital"], tag)
 
-    columns = ["booking_id", "changed_at", "status_code", "status_reason_code", "cancel_reason_code"]
-    Arrivals(warehouse, "booking_history", landing, columns).process(cancellations, windows, add_to_windows)
+    columns = ["history_id", "booking_id", "changed_at", "status_code", "status_reason_code", "cancel_reason_code"]
+    with StaticSide(live_bookings(warehouse).select("booking_id", "hospital_code"), "booking_id") as hospitals:
+        Arrivals(warehouse, "booking_history", landing, columns).process(cancellations, windows, add_to_windows)
     return windows.read().where(F.col("cancellations") >= threshold)

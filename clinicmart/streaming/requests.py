@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicmart.plans.patients import drop_test_records
+from clinicmart.plans.patients import real_patients
 from clinicmart.plans.requests.queues import with_team
-from clinicmart.sources.sizing import measured_against
 from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 from clinicmart.streaming.runner import Arrivals
+from clinicmart.streaming.static_side import StaticSide
 
 UNFINISHED_STATUSES = ("Open", "In Progress")
 
@@ -26,9 +26,9 @@ def stream_request_queue(
         )
 
     def enqueue(requests: DataFrame, tag: str) -> None:
-        patients = warehouse.table("patients")
-        queue.append(drop_test_records(measured_against(requests, patients), patients).drop("patient_key"), tag)
+        queue.append(patients.join(requests).drop("patient_key"), tag)
 
     columns = ["request_id", "patient_key", "team_code", "type_code", "reason_code", "status_code", "recorded_at"]
-    Arrivals(warehouse, "internal_requests", landing, columns).process(unfinished, queue, enqueue)
+    with StaticSide(real_patients(warehouse.table("patients")), "patient_key") as patients:
+        Arrivals(warehouse, "internal_requests", landing, columns).process(unfinished, queue, enqueue)
     return queue.read()

@@ -6,16 +6,13 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clinicmart.sources.files import Folder
-from clinicmart.sources.schemas import SCHEMAS
 from clinicmart.sources.sizing import estimated_bytes
 from clinicmart.sources.store import PublishedTable
 from clinicmart.sources.warehouse import Warehouse
-
-BACKFILL_DELIVERIES = 3
+from clinicmart.streaming.intake import DELIVERIES, Intake, folder_options
 
 BATCH_SIZE_SETTING = "spark.clinicmart.maxBatchBytes"
 BATCH_SIZE = 4 * 1024**3
@@ -36,13 +33,15 @@ _STARTING = Lock()
 class Arrivals:
     """New rows of a warehouse table: Parquet files in a landing folder, or without one the table itself.
 
-    Only the given columns are read, or all if none are given.
+    Only the given columns are read, or all if none are given. ``ignores_repeats`` says that a row which
+    arrives twice does no harm, so that the table and a landing folder may overlap.
     """
 
     warehouse: Warehouse
     table: str
     landing: str | None
     columns: Sequence[str] = ()
+    ignores_repeats: bool = False
 
     def process(
         self,
@@ -69,8 +68,8 @@ class Arrivals:
             else:
                 write_batch(batch, tag)
 
-        for folder in [str(self.landing)] if self.landing else self._backfill(home):
-            writer = transform(self._read(folder)).writeStream.outputMode(mode).foreachBatch(write_once)
+        for stream in self._streams(home):
+            writer = transform(stream).writeStream.outputMode(mode).foreachBatch(write_once)
             with _STARTING, _settings_applied(spark, self._state_settings()):
                 query = writer.trigger(availableNow=True).start(checkpointLocation=f"{home}/checkpoint")
             query.awaitTermination()
@@ -86,52 +85,28 @@ class Arrivals:
             settings[_PARTITIONS] = str(partitions)
         return settings
 
-    def _schema(self) -> StructType:
-        declared = StructType.fromDDL(SCHEMAS[self.table])
-        return StructType([declared[name] for name in self.columns or declared.names])
-
-    def _read(self, folder: str) -> DataFrame:
-        spark, schema = self.warehouse.spark, self._schema()
-        options = {
-            # Any subfolder is searched, unless their names carry the values of partition columns.
-            "recursiveFileLookup": not Folder(spark, folder).last_name("*=*"),
-            "maxBytesPerTrigger": spark.conf.get(BATCH_SIZE_SETTING, str(BATCH_SIZE)),
-            # By default Spark ignores a file that is a week older than the newest it has seen.
-            "maxFileAge": "36500d",
-        }
-        return spark.readStream.load(folder, "parquet", schema, **options).select(*schema.names)
-
-    def _backfill(self, home: str) -> Iterator[str]:
-        """Land all rows of the table in several deliveries, yielding the landing folder after each.
-
-        A target is backfilled once. After an interruption the deliveries that had not landed follow.
-        """
-        rows = self.warehouse.table(self.table).select(*self._schema().names)
-        waiting, landed = PublishedTable(rows.sparkSession, f"{home}/waiting"), f"{home}/landed"
-        if not waiting.exists():
-            delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(BACKFILL_DELIVERIES))
-            dealt = waiting.write_part(rows.withColumn("delivery", delivery), partition_by="delivery")
-            waiting.publish(rows.schema, [dealt])
-
-        folder = Folder(rows.sparkSession, *waiting.folders())
-        deliveries = folder.names("delivery=*")
-        for name in deliveries:
-            folder.move(name, f"{landed}/{name}")
-            yield landed
-        if not deliveries:
-            rows.limit(0).write.parquet(f"{landed}/delivery=0", "ignore")
-            yield landed
-
-
-def first_copies(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch in which it first arrives. This needs update mode.
-
-    On a stream ``dropDuplicates`` shuffles every copy of a row to one task, whereas an aggregation
-    removes copies before the shuffle. A row is new as long as all its copies carry one batch's timestamp.
-    """
-    stamped = stream.withColumn("_batch", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch") == F.max("_batch")).alias("_new"))
-    return seen.where("_new").drop("_new")
+    def _streams(self, home: str) -> Iterator[DataFrame]:
+        """The stream to run to its end, as often as there is more to take in."""
+        spark, own_folder = self.warehouse.spark, self.warehouse.folder_of(self.table)
+        table = self.warehouse.table(self.table) if self.columns else self.warehouse.as_stored(self.table)
+        rows = table.select(*self.columns or table.columns)
+        landing = str(self.landing) if self.landing else None
+        if landing and own_folder and Folder(spark, landing).uri() == Folder(spark, own_folder).uri():
+            landing = None
+
+        intake = Intake(rows, own_folder, home)
+        if not self.ignores_repeats:
+            intake.refuse_overlap(landing)
+        for folder in [landing] if landing else intake.folders():
+            # Even a small table comes in several batches, so that a stop costs only a part of the work.
+            usual = min(estimated_bytes(table) // DELIVERIES + 1, BATCH_SIZE) if folder == own_folder else BATCH_SIZE
+            yield _read_stream(spark, folder, rows.schema, spark.conf.get(BATCH_SIZE_SETTING, str(usual)))
+
+
+def _read_stream(spark: SparkSession, folder: str, schema: StructType, batch_bytes: str) -> DataFrame:
+    # By default Spark ignores a file that is a week older than the newest it has seen.
+    options = {"maxFileAge": "36500d", "maxBytesPerTrigger": batch_bytes, **folder_options(spark, folder)}
+    return spark.readStream.load(folder, "parquet", schema, **options).select(*schema.names)
 
 
 @contextmanager

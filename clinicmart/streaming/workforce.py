@@ -11,12 +11,12 @@ from clinicmart.defaults import AS_OF
 from clinicmart.functions.coding import first_match
 from clinicmart.operators.conform import conform_to_schema, has_unreadable
 from clinicmart.operators.loads import emit_once
-from clinicmart.plans.loading.loader import STAGED_TABLES
+from clinicmart.plans.loading.control import staged_tables
 from clinicmart.plans.workforce.leavers import leaving_soon
-from clinicmart.sources.sizing import measured_against
 from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 from clinicmart.streaming.runner import Arrivals
+from clinicmart.streaming.static_side import StaticSide
 
 ACCEPTED, UNREADABLE, UNKNOWN_DESTINATION = "accepted", "unreadable", "unknown_destination"
 
@@ -35,13 +35,13 @@ def stream_leaver_notices(
         return leaving_soon(records, as_of).select("employee_id")
 
     def announce(leavers: DataFrame, tag: str) -> None:
-        staff = warehouse.table("employees")
-        due = staff.join(measured_against(leavers.distinct(), staff), "employee_id")
-        due = due.select("employee_id", "display_name", F.col("login_name").alias("e_mail"))
-        emit_once(due, notices, ["employee_id"], tag)
+        emit_once(staff.join(leavers.distinct()), notices, ["employee_id"], tag)
 
+    names = warehouse.table("employees").select("employee_id", "display_name", F.col("login_name").alias("e_mail"))
     columns = ["employee_id", "record_type", "effective_start", "effective_end", "status_name", "group_name"]
-    Arrivals(warehouse, "employee_records", landing, columns).process(leavers_due, notices, announce)
+    arrivals = Arrivals(warehouse, "employee_records", landing, columns, ignores_repeats=True)
+    with StaticSide(names, "employee_id") as staff:
+        arrivals.process(leavers_due, notices, announce)
     return notices.read()
 
 
@@ -53,8 +53,8 @@ def stream_staging_ingest(
     The result counts the stored rows of each batch by the route they took.
     """
     warehouse, store = Warehouse(spark, source), Store(spark, output)
-    schemas = {name: warehouse.as_stored(name).schema for name in STAGED_TABLES}
-    landing_tables = {name: store.table(f"{name}_landing") for name in STAGED_TABLES}
+    schemas = {name: warehouse.as_stored(name).schema for name in staged_tables(warehouse)}
+    landing_tables = {name: store.table(f"{name}_landing") for name in schemas}
     quarantine = store.table("staging_quarantine")
 
     destination, accepted = F.col("destination"), F.col("route") == ACCEPTED

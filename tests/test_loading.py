@@ -7,7 +7,7 @@ from clinicmart.plans.loading.nightly import run_pay_catch_up
 from clinicmart.sources.schemas import SCHEMAS
 from clinicmart.sources.store import Store
 from clinicmart.sources.warehouse import Warehouse
-from tests.helpers import assert_matches_spec, at, crash_on_publish, day, write_tables
+from tests.helpers import assert_matches_spec, at, bag, codes, crash_on_publish, day, frame, write_tables
 
 STORED_PAY = [
     {"time_entry_id": 1, "pay_date": at("2025-06-22 23:59:59")},
@@ -103,3 +103,35 @@ def test_the_feed_waits_for_a_successful_load(spark, awkward_tables, tmp_path):
     assert not Store(spark, tmp_path).table("leaver_ledger").exists()
     ledger = jobs.workforce_nightly_run(spark, awkward_tables, output=tmp_path)
     assert_matches_spec(ledger, awkward_tables, "workforce_nightly_run")
+
+
+def test_catch_up_fails_rather_than_skip_a_batch_that_was_overtaken(spark, tmp_path):
+    staging = [staged_pay(1, "2025-06-22", batch="2025-09-30"), staged_pay(2, "2025-09-30")]
+    source, output = write_tables(tmp_path, hr_staging=staging), tmp_path / "out"
+    jobs.pay_rolling_reload(spark, source, output=output)
+    with pytest.raises(ValueError, match="2025-09-30 would undo"):
+        jobs.pay_reload_catch_up(spark, source, output=output)
+
+
+def test_a_further_table_needs_only_its_target_and_a_control_entry(spark, tmp_path, caplog):
+    staged = [
+        {"employee_id": 1, "hire_date": "2025-01-02 03:04:05", "birth_date": "not one of its columns"},
+        {"employee_id": 2},
+        {"employee_id": 3, "hire_date": "soon"},
+    ]
+    source = write_tables(
+        tmp_path,
+        hr_staging=[{"destination": "applicants", "batch_date": day("2025-10-01"), **row} for row in staged],
+        lookup_codes=codes(load_control=["visitors", "../applicants", "Applicants ", "APPLICANTS"]),
+    )
+    frame(spark, "hire_date timestamp_ntz, employee_id int", []).write.parquet(f"{source}/applicants.parquet")
+
+    assert bag(jobs.onboard_staged_table(spark, source)) == bag(
+        [("applicants", "hire_date", 1, "timestamp_ntz", 2, 1, 1), ("applicants", "employee_id", 2, "int", 2, 0, 1)]
+    )
+    assert "'visitors'" in caplog.text and "'../applicants'" in caplog.text
+    assert bag(jobs.staging_validation(spark, source)) == bag(
+        [("applicants", day("2025-10-01"), "hire_date", 3, 1, 1, "soon", day("2025-01-02"), day("2025-01-02"))]
+    )
+    routes = jobs.stream_staging_ingest(spark, source).select("route", "row_count")
+    assert dict(routes.collect()) == {"accepted": 2, "unreadable": 1}

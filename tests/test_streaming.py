@@ -7,11 +7,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinicmart import jobs
-from clinicmart.sources import sizing
+from clinicmart.sources import sizing, store
 from clinicmart.sources.store import Store
+from clinicmart.streaming.dated_table import DatedTable
 from clinicmart.streaming.keyed_table import KeyedTable
 from clinicmart.streaming.runner import BATCH_SIZE_SETTING
-from tests.helpers import assert_matches_spec, bag, crash_on_publish, frame, write_rows, write_tables
+from clinicmart.streaming.static_side import StaticSide
+from tests.helpers import (
+    assert_matches_spec,
+    bag,
+    crash_on_publish,
+    day,
+    executed_plan,
+    frame,
+    rows_shuffled,
+    write_rows,
+    write_tables,
+)
 
 # Each job's input table, and the table that it publishes last.
 STREAMS = {
@@ -99,3 +111,72 @@ def test_a_keyed_table_keeps_its_content_when_its_changes_are_folded(spark, tmp_
 def test_state_is_committed_even_when_a_join_has_nothing_to_match(spark, tmp_path):
     extracts = [{"extract_id": number, "unique_id": str(number)} for number in range(50)]
     assert jobs.stream_age_repairs(spark, write_tables(tmp_path, source_activity=extracts)).collect() == []
+
+
+def entries_of_one_booking(*history_ids):
+    return [{"history_id": history_id, "booking_id": 1} for history_id in history_ids]
+
+
+@pytest.fixture
+def count_entries(spark, tmp_path):
+    def run(landing=None):
+        return jobs.stream_booking_status(spark, tmp_path, landing=landing, output=tmp_path / "out").first().entries
+
+    write_rows(tmp_path / "lookup_codes.parquet", "lookup_codes", [])
+    return run
+
+
+def test_a_rerun_takes_in_what_a_single_file_has_gained_and_refuses_what_it_has_lost(count_entries, tmp_path):
+    table = tmp_path / "booking_history.parquet"
+    write_rows(table, "booking_history", entries_of_one_booking(1))
+    assert count_entries() == 1
+    write_rows(table, "booking_history", entries_of_one_booking(2, 1))
+    assert count_entries() == 2
+    write_rows(table, "booking_history", entries_of_one_booking(2, 3))
+    with pytest.raises(ValueError, match="changed or removed"):
+        count_entries()
+    write_rows(tmp_path / "landing" / "copy.parquet", "booking_history", entries_of_one_booking(2, 3))
+    with pytest.raises(ValueError, match="already taken"):
+        count_entries(tmp_path / "landing")
+
+
+def test_a_table_of_several_files_is_followed_in_place(spark, count_entries, tmp_path):
+    table = tmp_path / "booking_history.parquet"
+    for number in range(3):
+        write_rows(table / f"{number}.parquet", "booking_history", entries_of_one_booking(number))
+    assert count_entries() == 3
+    assert Store(spark, tmp_path / "out").table("booking_status").change_count() > 1
+    assert not list(tmp_path.glob("out/*/_stream/landed"))
+    write_rows(table / "3.parquet", "booking_history", entries_of_one_booking(3))
+    assert count_entries(landing=table) == 4
+
+    write_rows(tmp_path / "copy" / "0.parquet", "booking_history", entries_of_one_booking(0))
+    with pytest.raises(ValueError, match="already taken"):
+        count_entries(tmp_path / "copy")
+    write_rows(table / "3.parquet", "booking_history", entries_of_one_booking(3, 4))
+    with pytest.raises(ValueError, match="changed or removed"):
+        count_entries()
+    write_rows(tmp_path / "new" / "0.parquet", "booking_history", entries_of_one_booking(9))
+    assert count_entries(tmp_path / "new") == 5
+    with pytest.raises(ValueError, match="moved on"):
+        count_entries()
+
+
+def test_a_batch_does_not_shuffle_a_large_static_table(strained_spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 10)
+    with StaticSide(strained_spark.range(50_000).withColumn("twice", F.col("id") * 2), "id") as static:
+        joined = static.join(frame(strained_spark, "id bigint", [(1,), (1,), (7,), (-1,), (None,)]))
+        assert bag(joined) == bag([(1, 2), (1, 2), (7, 14)])
+        assert 0 < rows_shuffled(joined) < 20
+
+
+def test_a_dated_table_opens_only_the_months_of_the_wanted_days(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "PARTS_PER_MERGE", 2)
+    table = DatedTable(spark, str(tmp_path), "d")
+    for batch in (["2025-01-05", "2025-03-01"], ["2025-01-06", "2025-02-01"], ["2025-03-01", "2025-02-02"], []):
+        table.append(frame(spark, "d date", [(day(text),) for text in batch]))
+    wanted = table.read_days([day("2025-01-05"), day("2025-03-01")])
+    assert sorted(str(row.d) for row in wanted.collect()) == ["2025-01-05", "2025-03-01", "2025-03-01"]
+    assert not [path for path in wanted.inputFiles() if "2025-02" in path]
+    assert "PushedFilters: [In(d" in executed_plan(wanted)
+    assert table.read().count() == 6 and table.read_days([]).isEmpty()
