@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from clinicmart.defaults import RETURN_YEAR
 from clinicmart.functions.coding import recode
+from clinicmart.functions.columns import is_true
 from clinicmart.functions.dates import Period, impute_age
 from clinicmart.functions.text import mentions
 from clinicmart.operators.ranking import keep_any, keep_best
 from clinicmart.operators.rules import Rule, apply_rules
 from clinicmart.plans.activity.facts import with_residence
 from clinicmart.plans.health_return.medication import link_prescriptions
-from clinicmart.plans.health_return.procedures import code_procedures
+from clinicmart.plans.health_return.procedures import code_procedures, is_device_appointment
 from clinicmart.plans.health_return.scope import activity_in_scope, is_appointment, is_medication
 from clinicmart.sources.codes import CodeBook
 from clinicmart.sources.scratch import snapshot
@@ -114,13 +115,13 @@ def with_care_codes(contacts: DataFrame, warehouse: Warehouse, period: Period) -
     What a prescription says goes before what a procedure says. Of several readings of a contact, the
     one with the highest status is kept, then the lowest method, then the highest care code.
     """
-    # Methods are worked out in six passes, which read this extract instead of the activity table.
+    # Methods are worked out in several passes over this extract; those about devices read only their own files.
     scoped = activity_in_scope(warehouse, period).where(is_medication() | is_appointment())
-    scoped = snapshot(scoped.select(*_METHOD_INPUTS))
+    scoped = snapshot(scoped.select(*_METHOD_INPUTS, is_true(is_device_appointment()).alias("is_device")), "is_device")
     prescriptions = link_prescriptions(scoped, warehouse.codes).select(
         F.col("appointment_unique_id").alias("unique_id"), "method_status", "current_method", "previous_method"
     )
-    procedures = code_procedures(scoped).select(
+    procedures = code_procedures(scoped.where("is_device")).select(
         "unique_id", F.struct("method_status", "current_method", "care_code").alias("device")
     )
     # All three sides hold a few rows per id at most, so the contacts are shuffled only once.

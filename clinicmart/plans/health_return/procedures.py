@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from clinicmart.defaults import RETURN_YEAR
 from clinicmart.functions.coding import NEW, classify_transition, first_match
-from clinicmart.functions.columns import all_filled
 from clinicmart.functions.dates import Period
 from clinicmart.functions.text import fold, mentions, text_in
 from clinicmart.operators.joins import skew_join
@@ -64,10 +63,15 @@ def code_procedures(scoped: DataFrame) -> DataFrame:
     )
 
 
-def _pair_procedures(scoped: DataFrame) -> DataFrame:
-    patient_day = ["patient", "activity_date"]
+def is_device_appointment() -> Column:
+    """Whether a row is a finished appointment at which a device may have been fitted or removed."""
     finished = ~text_in("appointment_outcome", *UNFINISHED_OUTCOMES)
-    candidates = scoped.where(text_in("activity", *DEVICE_ACTIVITIES) & is_appointment() & finished).select(
+    return text_in("activity", *DEVICE_ACTIVITIES) & is_appointment() & finished
+
+
+def _pair_procedures(scoped: DataFrame) -> DataFrame:
+    patient_day, kinds = ["patient", "activity_date"], ("insertion", "removal")
+    candidates = scoped.where(is_device_appointment()).select(
         "unique_id",
         "activity_id",
         "activity_date",
@@ -75,27 +79,35 @@ def _pair_procedures(scoped: DataFrame) -> DataFrame:
         fold("procedure_performed").alias("procedure"),
         fold("pricing_activity").alias("pricing"),
     )
-    pairs = keep_best(candidates, ["activity_id"], ["activity_date", F.desc("procedure"), "unique_id"])
-
-    devices = []
-    for kind in ("insertion", "removal"):
-        # A day's rows collapse to their distinct texts, so a busy patient adds no more pairs.
-        of_kind = candidates.where(mentions("procedure", kind) & all_filled("patient"))
-        texts = of_kind.select(*patient_day, F.struct("procedure", "pricing").alias(kind)).distinct()
-        pairs = skew_join(pairs, texts, patient_day, "left")
-        own_procedure = F.when(mentions("procedure", kind), F.col("procedure"))
-        devices.append(_without(F.coalesce(f"{kind}.procedure", own_procedure), f" {kind}").alias(kind))
-
-    on_insertion, on_removal = F.col("insertion.pricing"), F.col("removal.pricing")
+    anchors = keep_best(candidates, ["activity_id"], ["activity_date", F.desc("procedure"), "unique_id"])
+    # A day's rows collapse to their distinct texts, which come from price lists, so a busy patient adds no more.
+    texts = F.struct("procedure", "pricing")
+    days = candidates.groupBy(*patient_day).agg(
+        *(F.collect_set(F.when(mentions("procedure", kind), texts)).alias(kind) for kind in kinds)
+    )
+
+    def of_day_or_own(kind: str) -> Column:
+        own_procedure = F.when(mentions("procedure", kind), F.col("procedure")).alias("procedure")
+        unpriced = F.struct(own_procedure, F.lit(None).cast("string").alias("pricing"))
+        return F.when(F.size(kind) > 0, F.col(kind)).otherwise(F.array(unpriced))
+
+    insertions, removals = map(of_day_or_own, kinds)
+    pairs = F.transform(insertions, lambda fitted: F.transform(removals, lambda removed: _devices(fitted, removed)))
+    paired = skew_join(anchors, days, patient_day, "left")
+    return paired.select("unique_id", F.inline(F.array_distinct(F.flatten(pairs))))
+
+
+def _devices(insertion: Column, removal: Column) -> Column:
+    on_insertion, on_removal = insertion["pricing"], removal["pricing"]
     names_device = F.when(on_insertion != "fitting only", on_insertion)
     fitted = F.when(mentions(on_removal, "fitting"), on_removal).otherwise(names_device)
     removed = F.when(mentions(on_insertion, "removal"), on_insertion).otherwise(on_removal)
-    return pairs.select(
-        "unique_id",
-        *devices,
+    return F.struct(
+        _without(insertion["procedure"], " insertion").alias("insertion"),
+        _without(removal["procedure"], " removal").alias("removal"),
         _without(fitted, "fitting only - ").alias("current_method"),
         _without(removed, " removal").alias("previous_method"),
-    ).distinct()
+    )
 
 
 def _without(text: Column, affix: str) -> Column:

@@ -1,10 +1,13 @@
 """The finished return, as a view and as files."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicmart.defaults import RETURN_YEAR
 from clinicmart.functions.coding import first_match, yes_no
+from clinicmart.functions.columns import all_of
 from clinicmart.functions.dates import Period
 from clinicmart.functions.text import fold, text_in
 from clinicmart.operators.ranking import flag_first
@@ -16,12 +19,14 @@ from clinicmart.plans.health_return.coding import (
     with_contact_codes,
 )
 from clinicmart.plans.health_return.procedures import NOT_REPORTABLE
+from clinicmart.plans.repairs.corrections import repair_activity
 from clinicmart.sources.codes import CodeBook
-from clinicmart.sources.exports import CSV, publish_view
+from clinicmart.sources.exports import CSV, catalog_name, publish_lasting_view, publish_view
 from clinicmart.sources.store import Output, Store
-from clinicmart.sources.warehouse import Source, Warehouse
+from clinicmart.sources.warehouse import Overlay, Source, Warehouse
 
 ORGANISATION = "ZZ9"
+SUBMISSIONS = "health_submissions"
 
 # Columns that the return's layout requires and the source systems have no data for.
 _OTHER_METHODS = ("other_method_1", "other_method_2", "post_coital_1", "post_coital_2")
@@ -63,12 +68,45 @@ def health_activity_return(
     period: Period = RETURN_YEAR,
     organisation: str = ORGANISATION,
     view: str = "health_activity_return",
+    output: Output = None,
 ) -> DataFrame:
     """Build the 25-column coded yearly health return and publish it as a view.
 
+    With ``output`` the return is saved as the next numbered version of table ``health_submissions``, and the
+    view goes into the catalog, where other sessions find it. Without, the view ends with this session.
     The return carries no row id, so a patient's identically coded contacts on one day are one row.
     """
-    return publish_view(_build_return(Warehouse(spark, source), period, organisation), view)
+    rows = _build_return(Warehouse(spark, source), period, organisation)
+    if output is None:
+        return publish_view(rows, view)
+    submissions = Store(spark, output).table(SUBMISSIONS)
+    return publish_lasting_view(submissions.replace(rows, str(submissions.change_count() + 1)), view)
+
+
+def return_resubmission(
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = RETURN_YEAR,
+    organisation: str = ORGANISATION,
+    view: str = "submitted_health_return",
+    output: Output = None,
+) -> DataFrame:
+    """Publish the return, repair the activity table, publish it again, and list the rows to withdraw and add.
+
+    Both submissions stay saved. The second is read as any other user would read it: by name, in a new session.
+    """
+    root = Store(spark, output).root
+    submit = partial(health_activity_return, spark, period=period, organisation=organisation, view=view, output=root)
+    first = submit(source)
+    repair_activity(spark, source, output=root)
+    submit(Overlay(source, root))
+    second = spark.newSession().table(catalog_name(spark, view))
+
+    both = first.withColumn("change", F.lit(-1)).union(second.withColumn("change", F.lit(1)))
+    changes = both.groupBy(*RETURN_COLUMNS).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+    change_type = F.when(F.col("change") < 0, "withdrawn").otherwise("added")
+    return changes.select(change_type.alias("change_type"), *RETURN_COLUMNS)
 
 
 def return_submission_export(
@@ -119,10 +157,12 @@ def exclusion_reason() -> Column:
 
 def _build_return(warehouse: Warehouse, period: Period, organisation: str) -> DataFrame:
     codes, history = warehouse.codes, warehouse.table("patient_activity")
-    rows = with_exclusion_flags(with_contact_codes(contacts_in_scope(warehouse, period), codes), codes)
-    rows = codes.patch(rows, "clinic_move", "clinic_id")
-    rows = with_care_codes(rows, warehouse, period).where(exclusion_reason().isNull())
+    # What needs no care code to be excluded goes before the first shuffle, and only what is left is coded.
+    contacts = with_exclusion_flags(contacts_in_scope(warehouse, period), codes)
+    contacts = contacts.where(all_of(~F.col(listed) for listed in _EXCLUSION_LISTS))
+    rows = with_care_codes(contacts, warehouse, period).where(~text_in("care_code", NOT_REPORTABLE))
     rows = flag_first(rows, history, "unique_id", [fold("patient_id")], ["activity_date"], "is_first")
+    rows = codes.patch(with_contact_codes(rows, codes), "clinic_move", "clinic_id")
     rows = codes.flag_listed(rows, "conflict_code", "care_code", "care_rules_out_male")
 
     has_method = F.isnotnull("main_method")

@@ -7,9 +7,9 @@ import pytest
 
 from clinicmart import jobs
 from clinicmart.functions.dates import Period
-from clinicmart.plans.health_return.submission import RETURN_COLUMNS
+from clinicmart.plans.health_return.submission import RETURN_COLUMNS, SUBMISSIONS
 from clinicmart.sources.store import Store
-from tests.helpers import bag, codes, day, write_tables
+from tests.helpers import bag, codes, crash_on_publish, day, executed_plan, rows_shuffled, write_tables
 
 YEAR = Period.parse("2023-04-01..2024-03-31")
 
@@ -97,3 +97,120 @@ def test_a_new_export_replaces_the_last_and_is_ordinary_csv(spark, small_year, t
     assert {(line["organisation_id"], line["attendance_date"], line["consultation_medium"]) for line in lines} == {
         ("NEW", "2023-06-01", "01")
     }
+
+
+def test_a_saved_return_outlives_its_session_and_a_failed_rebuild(spark, small_year, tmp_path):
+    def publish(organisation):
+        parameters = {"period": YEAR, "organisation": organisation, "view": "lasting", "output": tmp_path / "a b"}
+        jobs.health_activity_return(spark.newSession(), small_year, **parameters)
+
+    publish("OLD")
+    with crash_on_publish(SUBMISSIONS):
+        publish("NEW")
+    seen = spark.newSession().table("lasting")
+    assert tuple(seen.columns) == RETURN_COLUMNS
+    assert [row.organisation_id for row in seen.collect()] == ["OLD", "OLD"]
+
+
+def test_a_resubmission_lists_only_what_the_repair_changed(spark, tmp_path):
+    lists = codes(
+        attended_status=["Seen"],
+        hospital=[{"label": name, "mapped": "Open"} for name in ("Hub", "Moved", "Shut")],
+        care_rule=[{"mapped": "34"}],
+        site_patch=[{"label": "Moved", "mapped": "S02"}, {"label": "Shut", "mapped": "S99"}],
+        gp_patch=[{"label": "same", "mapped": "G1"}],
+        closed_clinic=["S99"],
+    )
+    rows = [
+        row("same", 1, "06-01", "Swab"),
+        row("recoded", 2, "06-01", "Swab", hospital="Moved"),
+        row("brought in", 3, "06-01", "Swab", hospital="Moved", site_code=None),
+        row("taken out", 4, "06-01", "Swab", hospital="Shut"),
+    ]
+    source, output = write_tables(tmp_path, patient_activity=rows, lookup_codes=lists), tmp_path / "out"
+    changes = jobs.return_resubmission(spark, source, period=YEAR, view="resubmitted", output=output)
+    assert changes.columns == ["change_type", *RETURN_COLUMNS]
+    assert bag(changes.select("change_type", "patient_id", "clinic_id")) == bag(
+        [("withdrawn", "2", "S01"), ("added", "2", "S02"), ("added", "3", "S02"), ("withdrawn", "4", "S01")]
+    )
+    first, second = Store(spark, output).table(SUBMISSIONS).read("1"), spark.newSession().table("resubmitted")
+    assert [sorted(row.patient_id for row in rows.collect()) for rows in (first, second)] == [[*"124"], [*"123"]]
+
+
+def device(unique_id, patient, activity_id, procedure, pricing=None, **details):
+    done = {"procedure_performed": procedure, "pricing_activity": pricing, "appointment_outcome": "Done"}
+    return row(unique_id, patient, "06-01", "LARC", activity_id=activity_id, **(done | details))
+
+
+@pytest.fixture(scope="module")
+def device_day(spark, tmp_path_factory):
+    rows = [
+        device("crossed a", 1, 1, "IUD/IUS Insertion", "IUD Removal"),
+        *[device("crossed b", 1, 1, "IUD/IUS REMOVAL ", "Fitting Only - IUS")] * 2,
+        device("removal", 2, 2, "IUD/IUS Removal", "IUS Removal"),
+        device("unpriced", 3, 3, "IUD/IUS Removal"),
+        device("unfinished", 3, 4, "Implant Insertion", appointment_outcome="Rebook Required"),
+        device("no outcome", 3, 5, "Implant Insertion", appointment_outcome=None),
+        device("nobody a", 4, 6, "Implant Insertion", "Fitting Only - Implant", patient_id=None),
+        device("nobody b", 4, 7, "Implant Removal", "IUD Removal", patient_id=None),
+        device("tangled", 5, 8, "Implant Insertion", "Implant Removal"),
+        device("twice a", 6, None, "Implant Insertion", "Fitting Only"),
+        device("twice b", 6, None, "Implant Insertion", "Fitting Only - Implant"),
+        device("twice c", 6, None, "Implant Insertion"),
+    ]
+    lists = codes(
+        attended_status=["Seen"],
+        hospital=[{"label": "Hub", "mapped": "Open"}],
+        method_code=[{"label": "IUS", "mapped": "04"}],
+        care_rule=[
+            {"rule_procedure": "implant r%"},
+            {"rule_procedure": "Implant%", "rule_current": "<null>", "mapped": "77"},
+        ],
+        excluded_patient=["2"],
+    )
+    return write_tables(tmp_path_factory.mktemp("devices"), patient_activity=rows, lookup_codes=lists)
+
+
+def test_devices_are_read_from_crossed_missing_and_repeated_pricing(spark, device_day):
+    episodes = [
+        ("crossed b", "iud/ius", "iud/ius", "ius", "iud", "2", "01"),
+        ("removal", None, "iud/ius", None, "ius", None, "20"),
+        ("unpriced", None, "iud/ius", None, None, None, "00"),
+        ("nobody a", "implant", None, None, None, "1", "01"),
+        ("nobody b", None, "implant", None, None, None, "19"),
+        ("twice a", "implant", None, None, None, "1", "01"),
+        ("twice a", "implant", None, "implant", None, "1", "01"),
+    ]
+    tangled = ("tangled", "implant", None, "implant removal", "implant")
+    assert bag(jobs.procedure_episodes(spark, device_day, period=YEAR)) == bag(episodes)
+    assert bag(jobs.procedure_pairs(spark, device_day, period=YEAR)) == bag([tangled, *(row[:5] for row in episodes)])
+
+
+def test_the_first_rule_wins_even_without_a_code_and_the_procedure_steps_in(spark, device_day):
+    assert bag(jobs.return_care_coding(spark, device_day, period=YEAR)) == bag(
+        [
+            ("crossed a", None, None, None),
+            ("crossed b", "2", "04", "01"),
+            ("removal", None, None, "20"),
+            ("unpriced", None, None, "00"),
+            ("nobody b", None, None, "19"),
+            *((name, "1", None, "77") for name in ("nobody a", "twice a")),
+            *((name, None, None, "77") for name in ("unfinished", "no outcome", "tangled", "twice b", "twice c")),
+        ]
+    )
+    coverage = jobs.care_rule_coverage(spark, device_day)
+    assert bag(coverage) == bag([(4, None, 1, 1), (5, "77", 8, 7), (None, None, 4, 4)])
+
+
+def test_every_row_has_one_reason_for_being_in_or_out(spark, device_day):
+    audit = jobs.return_exclusion_audit(spark, device_day, period=YEAR).select("reason", "activities")
+    assert dict(audit.collect()) == {"uncoded": 1, "not_reportable": 1, "patient": 3, "included": 7}
+
+
+def test_excluded_contacts_are_not_shuffled_and_shuffles_are_few(strained_spark, tmp_path):
+    rows = [row(str(n), 1, "06-01", "Swab", monitoring_contract=None if n else "East") for n in range(500)]
+    source = write_tables(tmp_path, patient_activity=rows, lookup_codes=CODES)
+    result = jobs.health_activity_return(strained_spark, source, period=YEAR)
+    assert executed_plan(result).count("Exchange hashpartitioning") <= 20
+    assert len(result.collect()) == 1
+    assert rows_shuffled(result) < 20
