@@ -4,10 +4,13 @@ The jobs run on the sample tables, on awkward tables with hot keys, and on empty
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clinicmart import jobs
+from clinicmart.operators.hot_keys import HOT_KEY_SETTING
 from clinicmart.specs import has_spec, spec_sql
 from tests.helpers import assert_matches_spec, executed_plan, query, strained_session
 
@@ -15,14 +18,33 @@ EXACT_JOBS = [name for name in jobs.__all__ if has_spec(name)]
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
 
 
+def assert_scales(df):
+    plan = executed_plan(df)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
 def check_job(session, folder, name):
     result = getattr(jobs, name)(session, folder)
-    assert not [step for step in UNSCALABLE_STEPS if step in executed_plan(result)]
+    assert_scales(result)
     assert_matches_spec(result, folder, name)
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark):
+def checked_writes():
+    """Holds what jobs write on their way, in the strained sessions, to the same standard as what they return."""
+    begin_writing = DataFrameWriter.__init__
+
+    def check_and_begin(writer, df):
+        if df.sparkSession.conf.get(HOT_KEY_SETTING, None):
+            assert_scales(df)
+        begin_writing(writer, df)
+
+    with patch.object(DataFrameWriter, "__init__", check_and_begin):
+        yield
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, checked_writes):
     """The selected checks, running a few at a time, as one small job leaves most cores idle."""
     selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
     pool, started = ThreadPoolExecutor(4), {}
