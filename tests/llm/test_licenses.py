@@ -82,7 +82,8 @@ def test_only_marked_regions_may_differ(text, labels):
 
 
 def test_names_are_counted_everywhere_and_other_labels_are_added(spark):
-    docs = numbered(spark, ["MIT-License; one two, Apache\nLicense, mit_license. All rights reserved", ISC_IN_A_COMMENT])
+    names = "MIT-License; one two, Apache\nLicense, mit_license. All rights reserved"
+    docs = numbered(spark, [names, ISC_IN_A_COMMENT])
     assert license_findings(spark, {"documents": docs}).collect() == [
         (0, 11, 3, 0, 6, "apache,mit", "all-rights-reserved,apache,mit", 9 / 11),
         (1, 39, 0, None, None, "", "isc", 1.0),
