@@ -107,4 +107,4 @@ class Intake:
         return rows.select(*self._rows.columns)
 
     def _changed(self, what: str) -> ValueError:
-        return ValueError(f"{what} that {self._home.path} has taken in were changed or removed; rebuild in a new output")
+        return ValueError(f"{what} that {self._home.path} has taken in were changed or removed; use a new output")

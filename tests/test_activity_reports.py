@@ -41,7 +41,10 @@ def test_a_gap_of_twenty_days_continues_an_episode_and_a_longer_one_ends_it(run)
         row("nobody", "02-11"),
     ]
     assert bag(run(jobs.care_episodes, rows)) == bag(
-        [("p", 1, day("2025-01-01"), day("2025-01-21"), 2, 2, 7), ("p", 2, day("2025-02-11"), day("2025-02-11"), 1, 0, None)]
+        [
+            ("p", 1, day("2025-01-01"), day("2025-01-21"), 2, 2, 7),
+            ("p", 2, day("2025-02-11"), day("2025-02-11"), 1, 0, None),
+        ]
     )
 
 

@@ -13,7 +13,7 @@ from clinicmart.sources.schemas import SCHEMAS
 from clinicmart.sources.scratch import SHARED_FOLDER_SETTING, new_folder
 from clinicmart.sources.store import Store
 from clinicmart.sources.warehouse import Warehouse
-from tests.helpers import assert_matches_spec, bag, day, executed_plan, frame, write_tables
+from tests.helpers import assert_matches_spec, bag, codes, day, executed_plan, frame, write_tables
 
 
 @pytest.fixture

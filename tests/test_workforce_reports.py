@@ -102,12 +102,11 @@ def test_reporting_lines_end_at_the_top_or_are_flagged_as_loops(spark, source):
 
 
 def test_a_record_is_compared_with_the_latest_end_before_it(spark, source):
-    spans = [("01", "10"), ("03", "04"), ("10", "11"), ("12", "13"), ("16", None), ("20", "21"), ("02", "01"), (None, "09")]
-    records = [record("status", *(date and f"2025-01-{date}" for date in span)) for span in spans]
+    spans = [(1, 10), (3, 4), (10, 11), (12, 13), (16, None), (20, 21), (2, 1), (None, 9)]
+    records = [record("status", *(date and f"2025-01-{date:02}" for date in span)) for span in spans]
     issues = jobs.effective_date_overlaps(spark, source(records)).select("record_id", "issue", "gap_days")
-    assert bag(issues) == bag(
-        [*((number, "overlap", None) for number in (1, 2, 5)), (4, "gap", 2), (6, "invalid", None), (7, "invalid", None)]
-    )
+    overlaps = [(number, "overlap", None) for number in (1, 2, 5)]
+    assert bag(issues) == bag([*overlaps, (4, "gap", 2), (6, "invalid", None), (7, "invalid", None)])
 
 
 def test_history_returns_to_an_older_record_when_a_newer_one_ends(spark, source):
@@ -123,8 +122,8 @@ def test_history_returns_to_an_older_record_when_a_newer_one_ends(spark, source)
         record("assignment", is_primary=False, site="second job"),
         record("manager", employee=2, manager_id=7),
     ]
-    history = jobs.employment_history(spark, source(records), as_of=day("2024-03-01"))
-    assert bag((str(row[1]), str(row[2]), row.status_name, row.manager_id, row.site) for row in history.collect()) == bag(
+    history = jobs.employment_history(spark, source(records), as_of=day("2024-03-01")).collect()
+    assert bag((str(row[1]), str(row[2]), row.status_name, row.manager_id, row.site) for row in history) == bag(
         [
             ("2020-01-01", "2020-01-31", "active", 7, None),
             ("2020-02-01", "2021-05-31", "active", None, None),
@@ -196,11 +195,15 @@ def test_a_rate_is_an_outlier_only_beyond_five_spreads(spark, source):
     rates = {1: [9, 10, 10, 11, 15, 16, 0], None: [7, 7, 8]}
     paid = [pay(None, job_id=job, rate=rate) for job, own in rates.items() for rate in own]
     outliers = jobs.pay_rate_outliers(spark, source(pay_summary=paid))
-    assert bag(outliers.select("job_id", "rate", "median_rate", "rate_spread")) == bag([(1, 16, 10, 1), (None, 8, 7, 0)])
+    shown = outliers.select("job_id", "rate", "median_rate", "rate_spread")
+    assert bag(shown) == bag([(1, 16, 10, 1), (None, 8, 7, 0)])
 
 
 def test_changes_between_two_pay_batches(spark, source):
-    batches = {"2025-09-30": [(1, 8), (2, 8), (3, None), (4, 8)], "2025-10-01": [(1, 8), (1, 8), (2, 7), (3, None), (5, None)]}
+    batches = {
+        "2025-09-30": [(1, 8), (2, 8), (3, None), (4, 8)],
+        "2025-10-01": [(1, 8), (1, 8), (2, 7), (3, None), (5, None)],
+    }
     staged = [
         {"destination": "pay_summary", "batch_date": day(batch), "time_entry_id": entry, "net_hours": hours}
         for batch, entries in batches.items()
