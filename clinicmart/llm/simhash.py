@@ -68,8 +68,9 @@ def drop_near_duplicates(
     """
     members = _members(docs, shingle_words, max_distance)
     keepers = keep_best(members, ["group"], [F.asc_nulls_last("key.doc_id"), "key.digest"]).select("key")
-    unrepeated = keep_any(boxed(docs, key=document_key()), ["key"])
-    return unboxed(unrepeated.join(keepers, "key", "left_semi"))
+    # One shuffle of the texts serves both steps only if the join is inner and its keys have the very same type.
+    unrepeated = keep_any(boxed(docs, key=document_key().cast(keepers.schema["key"].dataType)), ["key"])
+    return unboxed(unrepeated.join(keepers, "key"))
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
