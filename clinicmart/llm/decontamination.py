@@ -182,8 +182,11 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, block_by
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
     """The distinct items in at least one block, each of at most ``block_bytes`` or of a single item."""
+    items = benchmark.select("item_id", text_bytes().alias("text"))
+    total_bytes = items.agg(F.sum(F.length("text"))).first()[0] or 0
     block, size = [], 0
-    for item in benchmark.select("item_id", text_bytes().alias("text")).distinct().toLocalIterator():
+    # Partitions are fetched whole, by one job each, so they are made about as large as a block.
+    for item in items.distinct().repartition(total_bytes // max(block_bytes, BLOCK_BYTES) + 1).toLocalIterator():
         if block and size + len(item.text) > block_bytes:
             yield block
             block, size = [], 0
