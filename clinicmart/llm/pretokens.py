@@ -3,7 +3,8 @@
 A byte-level BPE tokenizer first splits a text into pre-tokens (words with their leading space, numbers,
 runs of punctuation or blanks) and never merges across them. Texts are cut here only where two neighbouring
 bytes prove such a boundary. Where they cannot, a piece holds several pre-tokens. Every piece is encoded by
-the ``tokenizers`` library itself, so the ids are exactly those of the whole text.
+the ``tokenizers`` library itself, so the ids are exactly those of the whole text. A piece that is plainly one
+word needs no further splitting and goes straight to the library's model, at a third of the cost.
 """
 
 import json
@@ -11,6 +12,7 @@ import os
 import re
 import string
 from array import array
+from codecs import charmap_decode
 from functools import lru_cache
 from os import PathLike
 from pathlib import Path
@@ -38,6 +40,9 @@ _BLANK_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 _CUT_BETWEEN, _CUT_BEFORE = 1, 2
 
+# Latin, Greek and Cyrillic letters, on which all versions of Unicode in use agree.
+_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+
 
 def _cuts_by_byte_pair() -> np.ndarray:
     """The boundaries that a pair of bytes proves, indexed by the pair as a big-endian number."""
@@ -60,7 +65,15 @@ def _cuts_by_byte_pair() -> np.ndarray:
     return cuts.ravel()
 
 
+def _symbols_by_byte() -> str:
+    """How a byte-level vocabulary spells each byte: as in Latin-1 if that is visible, or else from U+0100 on."""
+    stand_ins = map(chr, range(256, 512))
+    latin = map(chr, range(256))
+    return "".join(symbol if symbol.isprintable() and symbol != " " else next(stand_ins) for symbol in latin)
+
+
 _CUTS = _cuts_by_byte_pair()
+_SYMBOLS = _symbols_by_byte()
 
 
 def broadcast_tokenizer(spark: SparkSession, path: TokenizerPath) -> Broadcast:
@@ -83,6 +96,8 @@ class PieceEncoder:
         settings = json.loads(definition)
         self._may_cut = _is_plain_byte_level(settings)
         self._special_strings = [token["content"].encode() for token in settings["added_tokens"]]
+        special_in_words = any(_ONE_WORD.fullmatch(token["content"] + "a") for token in settings["added_tokens"])
+        self._words_are_pre_tokens = self._may_cut and not special_in_words
         self._generation = cache_generation
         self._recent: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
@@ -132,6 +147,16 @@ class PieceEncoder:
         return found
 
     def _encode(self, pieces: list[bytes]) -> dict[bytes, bytes]:
+        encoded, others, merge = {}, [], self._tokenizer.model.tokenize
+        for piece in pieces:
+            if self._words_are_pre_tokens and _ONE_WORD.fullmatch(piece.decode(errors="replace")):
+                tokens = merge(charmap_decode(piece, "strict", _SYMBOLS)[0])
+                encoded[piece] = array("I", [token.id for token in tokens]).tobytes()
+            else:
+                others.append(piece)
+        return encoded | self._split_and_encode(others)
+
+    def _split_and_encode(self, pieces: list[bytes]) -> dict[bytes, bytes]:
         encoded = {}
         for first in range(0, len(pieces), _PIECES_PER_CALL):
             some = pieces[first : first + _PIECES_PER_CALL]

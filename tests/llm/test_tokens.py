@@ -42,6 +42,20 @@ def test_plain_text_is_cut_into_single_pre_tokens(forgetful_encoder):
     assert pieces.to_pylist() == [b"It", b"'s", b" 42", b"km", b",", b" ", b" away", b".", b"\n", b"Next"]
 
 
+def test_words_of_every_alphabet_get_the_librarys_ids(forgetful_encoder, library_ids):
+    texts = [f"{letter}'s th{letter}e {letter * 3}" for letter in map(chr, range(0x600))]
+    ids, starts = forgetful_encoder.encode_texts(binary(texts))
+    assert [part.tolist() for part in np.split(ids, starts)[1:-1]] == list(map(library_ids, texts))
+
+
+@pytest.mark.parametrize("special", ["MASK", " "])
+def test_a_special_string_is_found_inside_a_word(tokenizer, special):
+    extended = Tokenizer.from_str(tokenizer.to_str())
+    extended.add_special_tokens([special])
+    ids, _ = PieceEncoder(extended.to_str()).encode_texts(binary(["an unMASKed word"]))
+    assert ids.tolist() == extended.encode("an unMASKed word", add_special_tokens=False).ids
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts():
     definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
     ids, _ = PieceEncoder(definition).encode_texts(binary(["Two-part WORDS, 12 of them"]))
