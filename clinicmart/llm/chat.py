@@ -23,13 +23,14 @@ from clinicmart.operators.sequences import Sequences
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 LINE_FEED_IN_ROLE = "<|line_feed|>"
+SEGMENT_TURNS = 1024
 
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, length: int>>"
 
 
 def format_conversations(
-    turns: DataFrame, *, loss_roles: Sequence[str] = ("assistant",), segment_turns: int = 1024
+    turns: DataFrame, *, loss_roles: Sequence[str] = ("assistant",), segment_turns: int = SEGMENT_TURNS
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicmart.llm.chat import format_conversations, read_turns, text_under_loss
+from clinicmart.llm.chat import SEGMENT_TURNS, format_conversations, read_turns, text_under_loss
 from clinicmart.llm.decontamination import OverlapRule, flag_contaminated
+from clinicmart.llm.digests import digest_parts
 from clinicmart.llm.license_templates import NAME
 from clinicmart.llm.licenses import scan_licenses
 from clinicmart.llm.mixing import mix_sources
@@ -23,6 +24,8 @@ from clinicmart.llm.token_counts import count_tokens
 from clinicmart.llm.token_files import read_token_files, write_token_files
 from clinicmart.llm.url_filter import UrlRule, judge_urls, train_url_model
 from clinicmart.llm.workers import text_bytes
+from clinicmart.operators.joins import skew_join
+from clinicmart.sources.sizing import measured
 from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 
@@ -125,30 +128,35 @@ def url_verdicts(pages: DataFrame, labelled: DataFrame, rules: Sequence[UrlRule]
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and read them back, as digests by which a copy of the training text can be audited.
 
-    A digest covers a whole conversation, so this report, unlike the formatting, brings its segments together.
+    A conversation of one segment is hashed where it was formatted. The segments of a longer one are read back
+    in parallel and then hashed one after another, so no task holds all of it. Odd rows are treated as in
+    ``format_conversations``.
     """
+    turns, hashed = turns.select("conv_id", "turn", "role", "text"), ["turns_sha256", "loss_sha256"]
+    long = measured(turns.groupBy("conv_id").count().where(F.col("count") > SEGMENT_TURNS).select("conv_id"))
 
-    def spelled_out(segment: Column) -> Column:
-        lines = F.transform(read_turns(segment["text"]), lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
-        return F.struct(lines.alias("turns"), text_under_loss(segment["text"], segment["loss_spans"]).alias("loss"))
+    def segments(how: str) -> DataFrame:
+        return _read_back(format_conversations(skew_join(turns, long, ["conv_id"], how, null_safe=True)), *hashed)
 
-    conversations = format_conversations(turns).groupBy("conv_id")
-    whole = conversations.agg(
-        F.sort_array(F.collect_list(F.struct("segment", "text", "loss_spans"))).alias("segments"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.sum("n_messages").alias("n_messages"),
-    )
-    read_back = whole.withColumn("read", F.transform("segments", spelled_out)).withColumns(
-        {"turns": F.flatten("read.turns"), "loss": F.array_join("read.loss", "")}
-    )
-    return read_back.select(
+    whole = segments("left_anti").drop("segment").withColumns({name: F.sha2(name, 256) for name in hashed})
+    if long.isEmpty():
+        return whole
+    return whole.unionByName(digest_parts(segments("left_semi"), "conv_id", "segment", hashed))
+
+
+def _read_back(formatted: DataFrame, turns_text: str, loss_text: str) -> DataFrame:
+    """Each segment's counts, its turns spelled out in ``turns_text``, and what the mask covers in ``loss_text``."""
+    read = formatted.withColumns({"turns": read_turns("text"), loss_text: text_under_loss("text", "loss_spans")})
+    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    return read.select(
         "conv_id",
+        "segment",
         F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("bigint").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_messages",
+        F.array_join(lines, "").alias(turns_text),
+        F.length(loss_text).cast("bigint").alias("loss_chars"),
+        loss_text,
+        F.length("text").cast("bigint").alias("formatted_chars"),
+        F.col("n_messages").cast("bigint"),
     )
 
 

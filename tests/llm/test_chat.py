@@ -4,7 +4,8 @@ import random
 from collections import defaultdict
 from hashlib import sha256
 
-from clinicmart.llm.chat import format_conversations, read_turns, text_under_loss
+from clinicmart.llm.chat import SEGMENT_TURNS, format_conversations, read_turns, text_under_loss
+from clinicmart.llm.digests import digest_parts
 from clinicmart.llm.jobs import conversation_digests
 from tests.helpers import bag, executed_plan, frame
 
@@ -54,6 +55,8 @@ def test_long_conversations_go_on_in_segments_that_read_back_exactly(strained_sp
 
 def test_digests_cover_whole_conversations(spark):
     rows = hostile_turns() + [(10, turn, ("user", "assistant")[turn % 2], str(turn)) for turn in range(2500)]
+    for conv_id, length in ((11, SEGMENT_TURNS), (12, SEGMENT_TURNS + 1)):
+        rows += [(conv_id, turn, "assistant", f"é{turn}") for turn in range(length)]
 
     def digest(text):
         return sha256(text.encode()).hexdigest()
@@ -66,5 +69,14 @@ def test_digests_cover_whole_conversations(spark):
     assert bag(result) == bag((conv_id, *expected(turns)) for conv_id, turns in conversations(rows).items())
 
 
+def test_parts_are_hashed_in_order_across_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    rows = [(None, 3, "c", 1), (None, 0, "é", 1), (None, 1, None, None), (None, 2, "b", 1), (5, 0, "", 0)]
+    parts = frame(session, "k bigint, place int, text string, n bigint", rows)
+    expected = [(None, sha256("ébc".encode()).hexdigest(), 3), (5, sha256().hexdigest(), 0)]
+    assert bag(digest_parts(parts, "k", "place", ["text"])) == bag(expected)
+
+
 def test_no_turns_give_no_rows(spark):
     assert conversation_digests(frame(spark, TURNS, [])).isEmpty()
