@@ -9,14 +9,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicmart.functions.columns import TOTAL_TYPE, sums
-from clinicmart.functions.dates import Period, date_of, first_midnight, shift_days
+from clinicmart.functions.columns import TOTAL_TYPE, is_true, sums
+from clinicmart.functions.dates import Period, date_of, day_literal, first_midnight, shift_days
 from clinicmart.functions.text import folded, mentions, text_in
 from clinicmart.operators.effective import END, START
 from clinicmart.operators.hot_keys import HotKeys
 from clinicmart.operators.intervals import count_covering, interval_join, interval_totals, merge_intervals
 from clinicmart.operators.joins import skew_join
 from clinicmart.plans.workforce.records import approved_absences, sickness_absences
+from clinicmart.sources.scratch import snapshot
 from clinicmart.sources.warehouse import Source, Warehouse
 
 PAY_YEAR = Period(date(2025, 1, 1), date(2025, 12, 31))
@@ -40,11 +41,10 @@ def worked_vs_absence(
 
     # Absences are counted per pay code, and once more under a null kind that stands for any code.
     kinds = F.array(F.struct(*folded("pay_code_name")), F.lit(None))
-    absences = _covering_absences(warehouse).select("employee_id", START, _LAST_COVERED, F.explode(kinds).alias("kind"))
-    to_check = absences.select("employee_id", "kind").unionByName(names.select("employee_id"), allowMissingColumns=True)
-    checks = skew_join(days, to_check.distinct().join(names, "employee_id"), ["employee_id"])
-    keys, hot = ["employee_id", "kind"], HotKeys.find(["employee_id"], paid, absences)
-    counted = count_covering(checks, absences, keys, "pay_date", START, _LAST_COVERED, "absences", hot)
+    touches_period = (F.col(START) <= day_literal(period.end)) & (F.col(_LAST_COVERED) >= day_literal(period.start))
+    relevant = _covering_absences(warehouse).where(touches_period & (F.col(START) <= F.col(_LAST_COVERED)))
+    absences = relevant.select("employee_id", START, _LAST_COVERED, F.explode(kinds).alias("kind"))
+    counted = _count_absences(days, names, absences)
 
     times = F.when(F.isnotnull("kind"), F.col("absences")).when(F.col("absences") == 0, 1)
     return (
@@ -55,6 +55,23 @@ def worked_vs_absence(
     )
 
 
+def _count_absences(days: DataFrame, names: DataFrame, absences: DataFrame) -> DataFrame:
+    """Each named pay day with its number of ``absences`` of any kind, and again for each kind that it may have.
+
+    A day before the employee's first absence or after the last has none, and is neither repeated nor sorted.
+    """
+    keys = ["employee_id", "kind"]
+    spans = absences.groupBy(*keys).agg(F.min(START).alias("earliest"), F.max(_LAST_COVERED).alias("latest"))
+    in_span = is_true(F.col("pay_date").between(F.col("earliest"), F.col("latest")))
+    staff = names.join(spans, "employee_id", "left")
+    checks = skew_join(days, staff, ["employee_id"], where=F.isnull("kind") | in_span)
+    checks = snapshot(checks.withColumn("in_span", in_span).drop("earliest", "latest"))
+    doubtful, present = checks.where(F.col("in_span")), checks.where(~F.col("in_span"))
+    hot = HotKeys.find(["employee_id"], doubtful, absences)
+    counted = count_covering(doubtful, absences, keys, "pay_date", START, _LAST_COVERED, "absences", hot)
+    return counted.unionByName(present.withColumn("absences", F.lit(0)))
+
+
 def sick_pay_check(spark: SparkSession, source: Source) -> DataFrame:
     """Total what was paid during each approved sickness absence, and flag pay during unpaid sickness."""
     warehouse = Warehouse(spark, source)
