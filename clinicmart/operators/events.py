@@ -2,6 +2,7 @@
 
 The obvious self-join compares every pair of an entity's events. These operators first reduce the
 candidates to one row per entity and day, so a window holds no more rows than the calendar has days.
+Only a day that is known not to be crowded goes through a window as it is.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,8 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicmart.functions.coding import first_match
-from clinicmart.functions.columns import all_filled, is_true
+from clinicmart.functions.columns import all_filled
+from clinicmart.operators.hot_keys import HotKeys
 from clinicmart.operators.joins import skew_join
+from clinicmart.operators.products import product_join
 
 
 def same_day_companions(
@@ -28,30 +31,64 @@ def same_day_companions(
     ``anchor_columns`` must include the keys and the id. Every role adds a struct of the id and the
     ``companion_columns``, null without a companion. An event plays the first role whose condition it
     meets. Copies of a row count once, and null keys never match.
+
+    The events are read and shuffled once. Only those of hot keys take the longer way of a summary and a join.
     """
-    role = first_match((condition, name) for name, condition in roles.items()).alias("_role")
-    event = F.struct(row_id, *companion_columns).alias("_event")
-    anchors = events.where(is_anchor).select(*anchor_columns, role, event).distinct()
-    others = events.where(~is_true(is_anchor)).select(*keys, role, event, F.lit(0).alias("_rank"))
+    role = F.when(all_filled(*keys), first_match((condition, name) for name, condition in roles.items()))
+    rows = events.select(
+        *keys,
+        F.when(is_anchor, F.struct(*anchor_columns)).alias("_anchor"),
+        role.alias("_role"),
+        F.struct(row_id, *companion_columns).alias("_event"),
+    ).where(F.isnotnull("_anchor") | F.isnotnull("_role"))
+
+    hot = HotKeys.find(keys, events).table
+    if hot is None:
+        return _companions_by_window(rows, keys, row_id, list(roles))
+    crowded, rest = (skew_join(rows, hot, keys, how, null_safe=True) for how in ("left_semi", "left_anti"))
+    ordinary = _companions_by_window(rest, keys, row_id, list(roles))
+    return ordinary.unionByName(_companions_by_summary(crowded, keys, row_id, list(roles)))
+
+
+def _companions_by_window(rows: DataFrame, keys: Sequence[str], row_id: str, roles: Sequence[str]) -> DataFrame:
+    def lowest(eligible: Column) -> Column:
+        return F.min(F.when(eligible, F.col("_event"))).over(Window.partitionBy(*keys))
+
+    plays = {name: F.col("_role") == name for name in roles}
+    beaten = {name: F.col("_event")[row_id] != F.col(name)[row_id] for name in roles}
+    best = rows.withColumns({name: lowest(plays[name]) for name in roles})
+    choices = best.withColumns({name: F.array(name, lowest(plays[name] & beaten[name])) for name in roles})
+    anchors = choices.where(F.isnotnull("_anchor")).select(*keys, "_anchor", *roles).distinct()
+    return _choose_another(anchors, row_id, roles)
+
+
+def _companions_by_summary(rows: DataFrame, keys: Sequence[str], row_id: str, roles: Sequence[str]) -> DataFrame:
+    anchors = rows.where(F.isnotnull("_anchor")).distinct()
+    others = rows.where(F.isnull("_anchor")).withColumn("_rank", F.lit(0))
 
     # Only the best anchor of a role can be its own best companion, and then the second best steps in.
-    anchor_rank = F.row_number().over(Window.partitionBy(*keys, "_role").orderBy(row_id))
-    ranked = anchors.select(*keys, "_role", "_event", anchor_rank.alias("_rank")).where(F.col("_rank") <= 2)
+    anchor_rank = F.row_number().over(Window.partitionBy(*keys, "_role").orderBy("_event"))
+    ranked = anchors.withColumn("_rank", anchor_rank).where(F.col("_rank") <= 2)
 
     def lowest(name: str, except_rank: int) -> Column:
         return F.min(F.when((F.col("_role") == name) & (F.col("_rank") != except_rank), F.col("_event")))
 
     choices = (
         ranked.unionByName(others)
-        .where(all_filled(*keys, "_role"))
+        .where(F.isnotnull("_role"))
         .groupBy(*keys)
         .agg(*(F.array(lowest(name, 2), lowest(name, 1)).alias(name) for name in roles))
     )
-    companions = {
-        name: F.when(F.col(name)[0][row_id] == F.col(row_id), F.col(name)[1]).otherwise(F.col(name)[0])
-        for name in roles
-    }
-    return skew_join(anchors.select(*anchor_columns), choices, keys, "left").withColumns(companions)
+    return _choose_another(skew_join(anchors, choices, keys, "left"), row_id, roles)
+
+
+def _choose_another(anchors: DataFrame, row_id: str, roles: Sequence[str]) -> DataFrame:
+    """Of each role's array of two candidates take the first, unless that is the anchor itself."""
+
+    def another(candidates: Column) -> Column:
+        return F.when(candidates[0][row_id] == F.col("_anchor")[row_id], candidates[1]).otherwise(candidates[0])
+
+    return anchors.select("_anchor.*", *(another(F.col(name)).alias(name) for name in roles))
 
 
 def events_by_day(events: DataFrame, keys: Sequence[str], day: str, **choices: Column) -> DataFrame:
@@ -95,8 +132,21 @@ def nearest_event(choice: str, keys: Sequence[str], day: str, max_days_back: int
 
 
 def later_events(df: DataFrame, events: DataFrame, on: Sequence[str], day: str, event_day: str) -> DataFrame:
-    """Pair each row with every distinct event of its entity on a later day, or with nulls if none."""
-    return skew_join(df, events.distinct(), on, "left", where=F.col(event_day) > F.col(day))
+    """Pair each row with every distinct event of its entity on a later day, or with nulls if none.
+
+    The pairs of a busy entity are spread over tasks. Both sides are read more than once, so pass stored tables.
+    """
+    details = [name for name in events.columns if name not in on]
+    dated = events.where(all_filled(*on, event_day))
+    is_last = F.row_number().over(Window.partitionBy(*on).orderBy(F.desc(event_day), *details)) == 1
+    sides = [df.where(all_filled(*on)), dated.distinct().withColumn("_last", is_last)]
+    pairs = product_join(sides, on, "left", bounds=[df, dated])
+
+    # A row that not even its entity's last event follows keeps that one pair, with the event blanked out.
+    follows = F.col(event_day) > F.col(day)
+    kept = pairs.where(follows | F.coalesce("_last", F.lit(True)))
+    paired = kept.select(*df.columns, *(F.when(follows, F.col(name)).alias(name) for name in details))
+    return paired.unionByName(df.where(~all_filled(*on)), allowMissingColumns=True)
 
 
 def number_episodes(events: DataFrame, keys: Sequence[str], day: str, max_gap_days: int, number: str) -> DataFrame:

@@ -26,8 +26,11 @@ from clinicmart.plans.bookings.common import (
     with_live_hospital,
 )
 from clinicmart.plans.patients import per_patient_number
+from clinicmart.sources.scratch import snapshot
 from clinicmart.sources.warehouse import Source, Warehouse
 
+_MOVED_BOOKING = ("referral_id", "booking_date", "activity", "service", "current_status")
+
 
 def cancelled_and_rebooked(spark: SparkSession, source: Source, *, since: date = date(2025, 6, 3)) -> DataFrame:
     """Report TOP appointments that the provider moved for capacity, with the referral's later consultations.
@@ -40,9 +43,10 @@ def cancelled_and_rebooked(spark: SparkSession, source: Source, *, since: date =
     # A booking that moved on from the cutoff, and anything later than it, lies after the cutoff too.
     bookings = bookings.where(text_in("service", "TOP") & on_or_after("appointment_at", since))
     bookings = with_current_status(bookings, warehouse).withColumn("booking_date", date_of("appointment_at"))
+    bookings = snapshot(bookings.select("booking_id", "patient_key", *_MOVED_BOOKING))
 
-    moved, consultations = _moved_for_capacity(warehouse, bookings, since), _consultations(warehouse, bookings)
-    rows = later_events(moved, consultations, ["referral_id"], "booking_date", "later_date")
+    moved = snapshot(_moved_for_capacity(warehouse, bookings, since))
+    rows = later_events(moved, _consultations(warehouse, bookings), ["referral_id"], "booking_date", "later_date")
     report = rows.select(
         "patient_id",
         "status_reason",
@@ -65,8 +69,7 @@ def _moved_for_capacity(warehouse: Warehouse, bookings: DataFrame, since: date)
     )
     moved = skew_join(entries, bookings, ["booking_id"], where=F.col("original_date") < F.col("booking_date"))
     moved = per_patient_number(moved, warehouse.table("patients"), include_merged=False)
-    booking_columns = ("referral_id", "patient_id", "booking_date", "activity", "service", "current_status")
-    return moved.select(*ENTRY_REASONS, "original_date", *booking_columns).distinct()
+    return moved.select(*ENTRY_REASONS, "original_date", "patient_id", *_MOVED_BOOKING).distinct()
 
 
 def _consultations(warehouse: Warehouse, bookings: DataFrame) -> DataFrame:

@@ -5,15 +5,23 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from clinicmart.operators.events import events_by_day, nearest_event, next_event, previous_event, same_day_companions
-from tests.helpers import bag, day, frame
+from clinicmart.operators.events import (
+    events_by_day,
+    later_events,
+    nearest_event,
+    next_event,
+    previous_event,
+    same_day_companions,
+)
+from clinicmart.plans.activity.same_day import scan_same_day_activity
+from tests.helpers import bag, day, executed_plan, frame
 
 
-def test_a_companion_is_the_lowest_other_event_in_its_role(spark):
+def test_a_companion_is_the_lowest_other_event_in_its_role(any_spark):
     pick = random.Random(5)
     keys = [None] * 20 + [0] * 40 + list(range(40))
     rows = [(n, pick.choice(keys), pick.random() < 0.6, pick.choice("abx")) for n in range(200)]
-    events = frame(spark, "id int, k int, anchor boolean, kind string", rows + rows[:60])
+    events = frame(any_spark, "id int, k int, anchor boolean, kind string", rows + rows[:60])
     roles = {role: F.col("kind") == role for role in "ab"}
     result = same_day_companions(events, F.col("anchor"), ["k"], "id", roles, ["id", "k"], [])
 
@@ -25,6 +33,29 @@ def test_a_companion_is_the_lowest_other_event_in_its_role(spark):
     assert bag(result.select("id", "a.id", "b.id")) == bag(expected)
 
 
+def test_scans_meet_their_companions_in_one_pass(spark, sample_tables):
+    plan = executed_plan(scan_same_day_activity(spark, sample_tables))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
+def test_later_events_equal_a_left_join_on_the_day(any_spark):
+    pick = random.Random(7)
+    keys, days = [None, 0, 0, 0, 0, *range(12)], [None, *range(8)]
+    rows = frame(any_spark, "k int, d int", [(pick.choice([99, *keys]), pick.choice(days)) for _ in range(70)])
+    events = [(pick.choice(keys), pick.choice(days), pick.choice([None, "a"])) for _ in range(60)]
+    events = frame(any_spark, "k int, later int, status string", events)
+    expected = rows.join(events.distinct(), (rows.k == events.k) & (events.later > rows.d), "left").drop(events.k)
+    assert bag(later_events(rows, events, ["k"], "d", "later")) == bag(expected)
+
+
+def test_the_later_events_of_one_busy_entity_are_spread_over_tasks(spark):
+    rows, events = (spark.range(3000).select(F.lit(1).alias("k"), F.col("id").alias(name)) for name in ("d", "later"))
+    pairs = later_events(rows, events, ["k"], "d", "later")
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3000 * 2999 // 2 + 1
+    assert max(per_task) < 0.5 * sum(per_task)
+
+
 def test_previous_next_and_nearest_event(spark):
     pick = random.Random(6)
     dates = [None, *(day("2025-01-01") + timedelta(offset) for offset in range(25))]
