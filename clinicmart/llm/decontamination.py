@@ -7,8 +7,6 @@ greedy string tiling, and the share of the item under tiles decides.
 The index is built in blocks of bounded size, and the corpus is read once per block. No text is shuffled.
 """
 
-import re
-import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -16,10 +14,10 @@ from functools import reduce
 import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from clinicmart.llm.rows import boxed, document_key, unboxed, without
 from clinicmart.llm.tiling import Tile, greedy_tiles, window_hashes
+from clinicmart.llm.words import word_tokens
 from clinicmart.llm.workers import map_texts, text_bytes
 from clinicmart.operators.joins import skew_join
 from clinicmart.operators.ranking import keep_best
@@ -27,9 +25,6 @@ from clinicmart.sources.sizing import measured
 
 BLOCK_BYTES = 8 * 1024 * 1024
 
-# Kana and Han are written without spaces, so each character is a word.
-_UNSPACED = r"぀-ヿ㐀-鿿"
-_WORD = re.compile(f"[^\\W{_UNSPACED}]+|[{_UNSPACED}]")
 _FILTER_SLOTS_PER_SEED = 16
 _NO_WORD = 0
 
@@ -90,12 +85,6 @@ def drop_contaminated(
     return without(docs, document_key(), _overlaps(docs, benchmark, rule, block_bytes))
 
 
-def word_tokens(text: bytes) -> np.ndarray:
-    """A hash of each normalised word of a UTF-8 text."""
-    words = _WORD.findall(unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold())
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-
-
 class _Seeds:
     """Some of the windows of a word sequence, sorted by hash so that they can be joined with others."""
 

@@ -11,8 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE_BASE = pow(_BASE, -1, 2**64)
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE_BASE = np.uint64(pow(int(_BASE), -1, 2**64))
 
 
 class Tile(NamedTuple):
@@ -23,6 +23,19 @@ class Tile(NamedTuple):
     length: int
 
 
+class RunningHash:
+    """Running sums over a sequence of unsigned numbers, from which the Karp-Rabin hash of any run follows."""
+
+    def __init__(self, values: np.ndarray):
+        powers, self._inverse_powers = (np.full(len(values), base).cumprod() for base in (_BASE, _INVERSE_BASE))
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        (values * powers).cumsum(out=self._sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hashes of the runs from each start up to its end. Equal runs hash alike wherever they stand."""
+        return (self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts]
+
+
 def window_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
     """The Karp-Rabin hash of every window of a short length."""
     count = max(len(tokens) - length + 1, 0)
@@ -52,19 +65,18 @@ def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_length: int) -> list
 
 
 class _Sequence:
-    """Tokens, which of them lie in a tile, and running sums from which the hash of any window follows."""
+    """Tokens, and which of them lie in a tile."""
 
     def __init__(self, tokens: np.ndarray):
         self.tokens = tokens
         self.marked = np.zeros(len(tokens), bool)
-        powers, self._inverse_powers = (np.cumprod(np.full_like(tokens, base)) for base in (_BASE, _INVERSE_BASE))
-        self._sums = np.append(np.uint64(0), np.cumsum(tokens * powers))
+        self._hashes = RunningHash(tokens)
 
     def free_windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The starts and hashes of the windows that hold no marked token."""
         marked_before = np.append(0, np.cumsum(self.marked))
         starts = np.flatnonzero(marked_before[length:] == marked_before[:-length])
-        return starts, (self._sums[starts + length] - self._sums[starts]) * self._inverse_powers[starts]
+        return starts, self._hashes.of(starts, starts + length)
 
 
 def _lay_tiles(pattern: _Sequence, text: _Sequence, length: int) -> Iterator[Tile]:

@@ -1,13 +1,18 @@
 """The benchmark items here are made up for the tests."""
 
+import re
+import unicodedata
+from itertools import product
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clinicmart.llm.decontamination import OverlapRule, SeedIndex, drop_contaminated, find_overlaps, word_tokens
+from clinicmart.llm.decontamination import OverlapRule, SeedIndex, drop_contaminated, find_overlaps
 from clinicmart.llm.jobs import benchmark_contamination
-from clinicmart.llm.tiling import greedy_tiles
+from clinicmart.llm.tiling import greedy_tiles, window_hashes
+from clinicmart.llm.words import word_tokens
 from tests.helpers import bag, executed_plan, frame
 from tests.llm.corpus import CLASHING, numbered, odd_rows, prose, stored_rows
 
@@ -31,6 +36,27 @@ def spaced(words):
     return " ".join(words).encode()
 
 
+@settings(deadline=None, database=None)
+@given(st.text(st.sampled_from("aAb ß_1,\n\x00ﬁ漢の・😀") | st.characters(codec="utf-8"), max_size=30))
+def test_words_are_those_of_a_plain_pattern_and_hash_alike_only_if_equal(text):
+    folded = unicodedata.normalize("NFKC", text).casefold()
+    words = re.findall(r"[^\W\u3040-\u30ff\u3400-\u9fff]+|[\u3040-\u30ff\u3400-\u9fff]", folded)
+    hashes = word_tokens(text.encode()).tolist()
+    assert list(map(hashes.index, hashes)) == list(map(words.index, words))
+
+
+def test_a_long_text_is_never_cut_inside_a_word():
+    words = ["seventeen", "x" * 70_000, *["eleven"] * 30_000, "漢"]
+    alone = {word: word_tokens(word.encode()).item() for word in set(words)}
+    assert word_tokens(spaced(words)).tolist() == [alone[word] for word in words]
+
+
+def test_moving_letters_between_words_changes_a_seed():
+    words = ["".join(letters) for length in (1, 2, 3) for letters in product("abc", repeat=length)]
+    seeds = {window_hashes(word_tokens(spaced(pair)), 2).item() for pair in product(words, repeat=2)}
+    assert len(seeds) == len(words) ** 2
+
+
 @settings(deadline=None, database=None)
 @given(FEW_WORDS, FEW_WORDS, st.integers(1, 4))
 def test_tiles_equal_those_of_the_plain_search(pattern, text, min_length):
