@@ -1,11 +1,13 @@
-"""Exact token counts from a two-tier lookup on the map side; no pre-token is ever shuffled.
+"""Exact token counts from a two-tier lookup on the map side; nothing is ever grouped or joined by pre-token.
 
 The first tier is a broadcast hash table of fixed size with the token counts of frequent pre-tokens,
 which answers a whole slice of texts with a few array operations. What it lacks goes to the second tier,
 the worker's own cache, and from there to the tokenizer.
+
+Which pre-tokens are frequent is found over all documents. Each task keeps one tally of fixed size, and only
+these tallies move between executors, to be merged in a tree.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,30 +15,24 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from clinicmart.llm.piece_tables import FrequentPieces, LengthTable
 from clinicmart.llm.pretokens import PieceEncoder, TokenizerPath, broadcast_tokenizer, worker_encoder
-from clinicmart.llm.workers import as_list, bytes_and_offsets, map_slices, ship_library, slices, text_bytes
+from clinicmart.llm.workers import map_slices, ship_library, slices, text_bytes
+
+_TALLIES_PER_MERGE = 16
 
-_KEY_BYTES = 15
-_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_Batches = Iterator[pa.RecordBatch]
 
 
-def count_tokens(
-    docs: DataFrame, *, tokenizer: TokenizerPath = None, table_bits: int = 18, table_documents: int = 5_000
-) -> DataFrame:
+def count_tokens(docs: DataFrame, *, tokenizer: TokenizerPath = None, table_bits: int = 18) -> DataFrame:
     """Add ``n_tokens``, the length of each whole ``text`` under the tokenizer, without added special tokens.
 
-    The broadcast table has ``2 ** table_bits`` slots of 17 bytes, filled with what is frequent in about
-    ``table_documents`` random documents. Both settings change only the speed, never a count.
+    The broadcast table has ``2 ** table_bits`` slots of 17 bytes. Its size changes only the speed, never a count.
     A null or empty text has 0 tokens, repeated rows are each counted, and an empty table stays empty.
     """
     spark = docs.sparkSession
     definition = broadcast_tokenizer(spark, tokenizer)
-    sample = docs.select(text_bytes().alias("text")).sample(min(table_documents / max(docs.count(), 1), 1.0), seed=0)
-    frequent = _frequent_pieces(sample, definition, 2**table_bits)
-    table = spark.sparkContext.broadcast(
-        LengthTable(frequent["piece"].combine_chunks(), frequent["n_tokens"].to_numpy(), table_bits)
-    )
+    table = spark.sparkContext.broadcast(_length_table(docs, definition, table_bits))
 
     def count(texts: pa.Array) -> np.ndarray:
         return _count(texts, table.value, worker_encoder(definition.value))
@@ -44,39 +40,6 @@ def count_tokens(
     return docs.withColumn("n_tokens", map_slices(spark, count, "bigint"))
 
 
-class LengthTable:
-    """Token counts of short pieces, in arrays. A piece has one possible slot, and the earliest claim wins.
-
-    Slots hold the pieces themselves and not hashes of them, so a hit is never wrong.
-    """
-
-    def __init__(self, pieces: pa.Array, lengths: np.ndarray, bits: int):
-        self._bits = bits
-        self._heads, self._tails = np.zeros((2, 2**bits), np.uint64)
-        self._lengths = np.zeros(2**bits, np.uint8)
-        heads, tails, slots = self._locate(pieces)
-        fitting = np.flatnonzero((tails >> 56 <= _KEY_BYTES) & (lengths <= np.iinfo(np.uint8).max))
-        filled, earliest = np.unique(slots[fitting], return_index=True)
-        for column, values in ((self._heads, heads), (self._tails, tails), (self._lengths, lengths)):
-            column[filled] = values[fitting[earliest]]
-
-    def look_up(self, pieces: pa.Array) -> np.ndarray:
-        """The token count of each piece, or 0 if the table lacks it."""
-        heads, tails, slots = self._locate(pieces)
-        return self._lengths[slots] * ((self._heads[slots] == heads) & (self._tails[slots] == tails))
-
-    def _locate(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each piece's first eight bytes, its next seven under a byte for its size, and its slot."""
-        content, offsets = bytes_and_offsets(pieces)
-        starts, sizes = offsets[:-1], np.minimum(np.diff(offsets), _KEY_BYTES + 1)
-        padded = np.append(content, np.zeros(16, np.uint8))
-        eight_bytes_at = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
-        heads = eight_bytes_at[starts] & _FIRST_BYTES[np.minimum(sizes, 8)]
-        tails = eight_bytes_at[starts + 8] & _FIRST_BYTES[np.clip(sizes - 8, 0, 7)] | sizes.astype(np.uint64) << 56
-        slots = (heads * _GOLDEN_RATIO ^ tails) * _GOLDEN_RATIO >> (64 - self._bits)
-        return heads, tails, slots.view(np.int64)
-
-
 def _count(texts: pa.Array, table: LengthTable, encoder: PieceEncoder) -> np.ndarray:
     pieces, first_pieces = encoder.split(texts)
     lengths = table.look_up(pieces).astype(np.int64)
@@ -85,19 +48,34 @@ def _count(texts: pa.Array, table: LengthTable, encoder: PieceEncoder) -> np.nda
     return np.diff(np.append(0, np.cumsum(lengths))[first_pieces])
 
 
-def _frequent_pieces(sample: DataFrame, definition: Broadcast, limit: int) -> pa.Table:
-    """Up to ``limit`` short pieces that recur in a sample, commonest first, with their token counts."""
+def _length_table(docs: DataFrame, definition: Broadcast, bits: int) -> LengthTable:
+    """The token counts of the pieces that are frequent in the documents, one for each slot at most."""
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = worker_encoder(definition.value), Counter()
+    def tally(batches: _Batches) -> _Batches:
+        encoder, frequent = worker_encoder(definition.value), FrequentPieces(bits)
         for texts in (part for batch in batches for part in slices(batch["text"])):
-            pieces, counts = encoder.split(texts)[0].value_counts().flatten()
-            counted = zip(as_list(pieces), counts.to_numpy().tolist())
-            seen.update({piece: count for piece, count in counted if len(piece) <= _KEY_BYTES})
-            if len(seen) > 2 * limit:
-                seen = Counter(dict(seen.most_common(limit)))
-        pieces = pa.array([piece for piece, count in seen.most_common(limit) if count > 1], pa.binary())
-        yield pa.record_batch({"piece": pieces, "n_tokens": np.diff(encoder.encode_pieces(pieces)[1])})
-
-    ship_library(sample.sparkSession)
-    return sample.repartition(1).mapInArrow(tally, "piece binary, n_tokens bigint").toArrow()
+            frequent.add(encoder.split(texts)[0])
+        yield pa.record_batch({"tally": [frequent.tally()]})
+
+    def merge(batches: _Batches) -> _Batches:
+        yield pa.record_batch({"tally": [_merged(batches, bits).tally()]})
+
+    def merge_and_encode(batches: _Batches) -> _Batches:
+        pieces = _merged(batches, bits).leaders()
+        _, first_ids = worker_encoder(definition.value).encode_pieces(pieces)
+        yield pa.record_batch({"piece": pieces.cast(pa.binary()), "n_tokens": np.diff(first_ids)})
+
+    ship_library(docs.sparkSession)
+    tallies = docs.select(text_bytes().alias("text")).mapInArrow(tally, "tally binary")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while (tasks := tasks // _TALLIES_PER_MERGE) > 1:
+        tallies = tallies.repartition(tasks).mapInArrow(merge, "tally binary")
+    frequent = tallies.repartition(1).mapInArrow(merge_and_encode, "piece binary, n_tokens bigint").toArrow()
+    return LengthTable(frequent["piece"].combine_chunks(), frequent["n_tokens"].to_numpy(), bits)
+
+
+def _merged(batches: _Batches, bits: int) -> FrequentPieces:
+    frequent = FrequentPieces(bits)
+    for tally in (tally for batch in batches for tally in batch["tally"]):
+        frequent.merge(tally.as_py())
+    return frequent

@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from clinicmart.llm.jobs import token_counts, token_id_export
+from clinicmart.llm.piece_tables import FrequentPieces, LengthTable
 from clinicmart.llm.pretokens import PieceEncoder
-from clinicmart.llm.token_counts import LengthTable, count_tokens
+from clinicmart.llm.token_counts import count_tokens
 from clinicmart.llm.token_files import read_token_files, write_token_files
 from tests.helpers import bag, executed_plan
 from tests.llm.corpus import numbered, odd_rows, prose, stored_rows
@@ -69,7 +70,34 @@ def test_the_table_answers_only_for_the_very_same_bytes():
     assert table.look_up(binary(asked)).tolist() == [1, 0, 0, 7, 0, 0]
 
 
-@pytest.mark.parametrize("table", [{}, {"table_bits": 3}, {"table_documents": 0}])
+@settings(deadline=None, database=None)
+@given(st.lists(st.sampled_from(["a", "b", " the\x00"]), max_size=12), st.integers(1, 9), st.randoms())
+def test_a_piece_twice_as_common_as_its_rivals_holds_their_slot(rivals, at_once, random):
+    pieces, frequent = rivals + [" the"] * (2 * len(rivals) + 2), FrequentPieces(bits=0)
+    random.shuffle(pieces)
+    for first in range(0, len(pieces), at_once):
+        frequent.add(binary(pieces[first : first + at_once]))
+    assert frequent.leaders().to_pylist() == [b" the"]
+
+
+def test_merged_tallies_keep_the_short_pieces_that_recur():
+    merged = FrequentPieces(bits=10)
+    for pieces in ([], ["once", "é\x00", "é\x00"], ["123456789abcdef", "123456789abcdefg"] * 3):
+        frequent = FrequentPieces(bits=10)
+        frequent.add(binary(pieces))
+        merged.merge(frequent.tally())
+    assert sorted(merged.leaders().to_pylist()) == [b"123456789abcdef", "é\x00".encode()]
+
+
+def test_tallies_of_many_tasks_are_merged_in_steps(spark, library_ids):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "40")
+    texts = [prose(seed) for seed in range(12)]
+    counted = count_tokens(numbered(wide, texts).repartition(6)).select("doc_id", "n_tokens")
+    assert bag(counted) == bag((doc_id, len(library_ids(text))) for doc_id, text in enumerate(texts))
+
+
+@pytest.mark.parametrize("table", [{}, {"table_bits": 3}, {"table_bits": 0}])
 def test_counts_are_exact_whatever_the_table_holds(odd_documents, library_ids, table):
     counted = count_tokens(odd_documents, **table)
     assert counted.columns == [*odd_documents.columns, "n_tokens"]
