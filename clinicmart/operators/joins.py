@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.columns import all_of
 from clinicmart.operators.hot_keys import HotKeys
-from clinicmart.sources.sizing import measured
+from clinicmart.sources.scratch import snapshot
+from clinicmart.sources.sizing import fits_broadcast, measured
 
 
 def skew_join(
@@ -66,6 +67,19 @@ def expand_children(
     return skew_join(repeated, sliced.fillna(0, ["_slice"]), [*on, "_slice"], "left").drop("_slice")
 
 
+def narrow_to(keys: DataFrame, *tables: DataFrame) -> Sequence[DataFrame]:
+    """Cut large tables down to the rows with one of a few keys, as they are read, ahead of joins on those keys.
+
+    The tables come back whole if they are too small to matter or the keys are too many to broadcast.
+    """
+    if all(map(fits_broadcast, tables)):
+        return tables
+    wanted = snapshot(keys.distinct())
+    if not fits_broadcast(wanted):
+        return tables
+    return [table.join(F.broadcast(wanted), keys.columns, "left_semi").select(*table.columns) for table in tables]
+
+
 def follow_pointer(df: DataFrame, pointer: str, target: DataFrame, key: str, **outputs: str) -> DataFrame:
     """Add columns of the target row whose key the pointer names, as in ``manager="display_name"``.
 

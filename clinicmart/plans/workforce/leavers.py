@@ -15,7 +15,7 @@ from clinicmart.defaults import AS_OF
 from clinicmart.functions.dates import Period, date_of, day_literal, first_midnight, time_literal
 from clinicmart.functions.text import mentions, replace_text
 from clinicmart.operators.effective import END, START, effective_join
-from clinicmart.operators.joins import follow_pointer, skew_join
+from clinicmart.operators.joins import follow_pointer, narrow_to, skew_join
 from clinicmart.operators.loads import emit_once
 from clinicmart.operators.ranking import keep_best
 from clinicmart.operators.updates import delete_where
@@ -134,11 +134,12 @@ def _leavers_due(warehouse: Warehouse, as_of: date) -> DataFrame:
     employees, records = warehouse.table("employees"), warehouse.table("employee_records")
     key = ["employee_id"]
     exits = leaving_soon(records, as_of).select(*key, "group_name", date_of(START).alias("leaver_date"))
-    managers, jobs = of_type(records, "manager"), primary_assignments(records)
+    own_records, own_details = narrow_to(exits.select(*key), records, employees)
+    managers, jobs = of_type(own_records, "manager"), primary_assignments(own_records)
     kinds = [(managers, ["manager_id"]), (jobs, ["job_name", "site", "location_name"])]
     leavers = effective_join(exits.distinct(), kinds, key, as_of)
     leavers = follow_pointer(leavers, "manager_id", employees, "employee_id", manager="display_name")
-    notices = skew_join(leavers, employees, key).select(
+    notices = skew_join(leavers, own_details, key).select(
         "employee_id",
         "first_name",
         "last_name",

@@ -5,6 +5,7 @@ import pytest
 from clinicmart import jobs
 from clinicmart.functions.dates import Period
 from clinicmart.plans.workforce.leavers import FEED, LEDGER
+from clinicmart.sources import sizing
 from clinicmart.sources.store import Store
 from tests.helpers import assert_matches_spec, at, bag, crash_on_publish, day, write_tables
 
@@ -83,3 +84,8 @@ def test_an_earlier_backfill_moves_an_announcement_back(spark, source, store):
     for period in ("2025-09-28..2025-10-01", "2025-09-01..2025-09-27"):
         ledger = jobs.leaver_ledger_backfill(spark, source, period=Period.parse(period), output=store.root)
     assert [str(row.reported_on) for row in sorted(ledger.collect())] == ["2025-09-23", "2025-09-24", "2025-10-01"]
+
+
+def test_large_tables_give_the_same_ledger_when_cut_down_to_the_leavers(spark, sample_tables, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 4_000)
+    assert_matches_spec(jobs.leaver_feed(spark, sample_tables), sample_tables, "leaver_feed")
