@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clinicmart.defaults import RETURN_YEAR
 from clinicmart.functions.coding import first_match, yes_no
 from clinicmart.functions.columns import all_of
-from clinicmart.functions.dates import Period
+from clinicmart.functions.dates import Period, day_literal
 from clinicmart.functions.text import fold, text_in
 from clinicmart.operators.ranking import flag_first
 from clinicmart.plans.health_return.coding import (
@@ -157,6 +157,8 @@ def exclusion_reason() -> Column:
 
 def _build_return(warehouse: Warehouse, period: Period, organisation: str) -> DataFrame:
     codes, history = warehouse.codes, warehouse.table("patient_activity")
+    # Nothing after the period can precede one of its contacts.
+    history = history.where(F.isnull("activity_date") | (F.col("activity_date") <= day_literal(period.end)))
     # What needs no care code to be excluded goes before the first shuffle, and only what is left is coded.
     contacts = with_exclusion_flags(contacts_in_scope(warehouse, period), codes)
     contacts = contacts.where(all_of(~F.col(listed) for listed in _EXCLUSION_LISTS))
