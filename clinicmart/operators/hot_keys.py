@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicmart.sources.sizing import estimated_bytes, measured
+from clinicmart.sources.sizing import broadcast_if_small, estimated_bytes, sized
 
 HOT_KEY_SETTING = "spark.clinicmart.hotKeyRows"
 HOT_KEY_ROWS = 100_000
@@ -38,5 +38,8 @@ class HotKeys:
         if estimated_bytes(rows) <= limit * _SMALL_ROW_BYTES:
             return cls(keys, None)
         slices = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("_slices"))
-        hot = measured(slices.where(F.col("_slices") > 1))
-        return cls(keys, None if hot.isEmpty() else hot)
+        hot = sized(slices.where(F.col("_slices") > 1))
+        if hot.totals["rows"]:
+            return cls(keys, broadcast_if_small(hot))
+        hot.release()
+        return cls(keys, None)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.columns import ColumnOrName
 
+_ENTRANTS_PER_PLACE = 8
+
 
 def keep_best(
     df: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], count: int = 1
@@ -20,6 +22,21 @@ def keep_best(
     return df.withColumn("_position", position).where(F.col("_position") <= count).drop("_position")
 
 
+def rank_best(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str, most_rows: int
+) -> DataFrame:
+    """The first ``count`` rows of each key with their ``rank`` from 1, of a table of at most ``most_rows``.
+
+    Above a count of 1,000 Spark no longer reduces a key before the shuffle. So the rows first meet in heats, of
+    which only the best go on, and no task sorts more than a few times ``count`` rows of one key.
+    """
+    heats = most_rows // count
+    while (heats := heats // _ENTRANTS_PER_PLACE) > 1:
+        df = keep_best(df, [*keys, F.pmod(F.xxhash64(F.lit(heats), *df.columns), F.lit(heats))], order, count)
+    ranked = df.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col(rank) <= count)
+
+
 def keep_any(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row of each key, for tables in which rows with the same key are copies.
 

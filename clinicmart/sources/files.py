@@ -60,5 +60,10 @@ class Folder:
         """Have a folder that this application created removed when the application ends."""
         self._files.deleteOnExit(self._to_path(self.path))
 
+    def remove_now(self) -> None:
+        """Bring ``remove_when_spark_exits`` forward. A folder that was not marked by it is left alone."""
+        if self._files.cancelDeleteOnExit(self._to_path(self.path)):
+            self._files.delete(self._to_path(self.path), True)
+
     def _glob(self, pattern: str):
         return self._files.globStatus(self._to_path(self.path, pattern)) or []

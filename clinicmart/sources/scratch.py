@@ -1,15 +1,26 @@
-"""Working space in the folder that the cluster shares between its machines."""
+"""Working space in the folder that the cluster shares between its machines.
+
+Intermediate results are written there as snapshots. A snapshot ends with the innermost ``snapshot_scope`` around
+it, or with the Spark application if there is none. Nothing else is ever removed.
+"""
 
 import tempfile
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass
 from functools import cache
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from clinicmart.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_in_scope: ContextVar[list["Snapshot"] | None] = ContextVar("snapshots in scope", default=None)
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -33,13 +44,65 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/clinicmart/{purpose}-{uuid4().hex}"
 
 
+@dataclass(frozen=True, eq=False)
+class Snapshot:
+    """Rows in shared storage, and the ``totals`` that were taken over them while they were written."""
+
+    rows: DataFrame
+    totals: Mapping[str, Any]
+    _folder: Folder
+
+    @classmethod
+    def take(cls, df: DataFrame, partition_by: str | None = None, **totals: Column) -> "Snapshot":
+        """Write the rows and read them back. ``totals`` are aggregates over all rows, and cost no job of their own.
+
+        This cuts the lineage, fixes the rows for all consumers, and survives the loss of any executor.
+        A column to partition by comes back last.
+        """
+        spark, observation = df.sparkSession, Observation()
+        folder = Folder(spark, new_folder(spark, "snapshot"))
+        observed = df.observe(observation, *(total.alias(name) for name, total in totals.items())) if totals else df
+        observed.write.parquet(folder.path, partitionBy=partition_by)
+        folder.remove_when_spark_exits()
+        rows = spark.read.schema(df.schema).parquet(folder.path)
+        return cls(rows, observation.get if totals else {}, folder)._join_scope()
+
+    @classmethod
+    def of_steps(cls, steps: Callable[[], DataFrame]) -> "Snapshot":
+        """A snapshot of what some steps return. Those that the steps took on their way are released."""
+        with snapshot_scope():
+            result = cls.take(steps()).lasting()
+        return result._join_scope()
+
+    def lasting(self) -> "Snapshot":
+        """Let a snapshot that was just taken outlive every scope."""
+        if (scope := _in_scope.get()) is not None:
+            scope.remove(self)
+        return self
+
+    def release(self) -> None:
+        """Remove the files now. Nothing that was built on ``rows`` can be computed afterwards."""
+        self._folder.remove_now()
+
+    def _join_scope(self) -> "Snapshot":
+        if (scope := _in_scope.get()) is not None:
+            scope.append(self)
+        return self
+
+
 def snapshot(df: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Write the rows to shared storage and read them back.
+    """The rows of a new ``Snapshot``."""
+    return Snapshot.take(df, partition_by).rows
 
-    This cuts the lineage, fixes the rows for all consumers, and survives the loss of any executor.
-    The files last as long as the Spark application. A column to partition by comes back last.
-    """
-    folder = new_folder(df.sparkSession, "snapshot")
-    df.write.parquet(folder, partitionBy=partition_by)
-    Folder(df.sparkSession, folder).remove_when_spark_exits()
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+@contextmanager
+def snapshot_scope() -> Iterator[None]:
+    """Release the snapshots that this thread takes inside the block when it ends. Save results before that."""
+    taken: list[Snapshot] = []
+    token = _in_scope.set(taken)
+    try:
+        yield
+    finally:
+        _in_scope.reset(token)
+        for finished in taken:
+            finished.release()

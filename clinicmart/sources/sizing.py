@@ -1,26 +1,56 @@
-"""Knowing how large a table is before deciding to broadcast it."""
+"""Knowing how large a table is before deciding to broadcast it.
 
-from pyspark.sql import DataFrame
+File sizes cannot decide that, as Parquet may store gigabytes of repetitive rows in a few megabytes. So the rows
+are counted and their decoded widths are summed.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from clinicmart.sources.scratch import snapshot
+from clinicmart.functions.columns import quoted
+from clinicmart.sources.scratch import Snapshot
 
 MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 
+_SLOT_BYTES = 8
+_REMEMBERED_SIZES = 256
+
+_decoded_sizes: dict[tuple[int, int], int] = {}
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimiser's size estimate, which comes from file sizes and is huge when it has none."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether a stored table is known to be small enough to send to every executor."""
+def is_small(stored: DataFrame) -> bool:
+    """Whether a table's files are so small that saving a shuffle of it would cost more than the shuffle."""
     return estimated_bytes(stored) <= MAX_BROADCAST_BYTES
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if its size allows; otherwise joins to it shuffle."""
-    return F.broadcast(stored) if fits_broadcast(stored) else stored
+def fits_broadcast(stored: DataFrame | Snapshot) -> bool:
+    """Whether a stored table, or a snapshot from ``sized``, is small enough to send to every executor.
+
+    A table whose files are small is read once to find out.
+    """
+    if isinstance(stored, Snapshot):
+        return stored.totals["bytes"] <= MAX_BROADCAST_BYTES
+    return is_small(stored) and _decoded_size(stored) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(stored: DataFrame | Snapshot) -> DataFrame:
+    """The rows, marked for broadcast if ``fits_broadcast`` allows; otherwise joins to them shuffle."""
+    rows = stored.rows if isinstance(stored, Snapshot) else stored
+    if fits_broadcast(stored):
+        return F.broadcast(rows)
+    # Left to itself, Spark would go by the size of the files.
+    return rows.hint("merge") if is_small(rows) else rows
+
+
+def sized(df: DataFrame, **totals: Column) -> Snapshot:
+    """A snapshot whose totals include its number of ``rows`` and their decoded ``bytes``."""
+    return Snapshot.take(df, rows=F.count("*"), bytes=_total_bytes(df.schema), **totals)
 
 
 def measured(df: DataFrame) -> DataFrame:
@@ -28,9 +58,47 @@ def measured(df: DataFrame) -> DataFrame:
 
     Adaptive execution would notice a small side too, but only after shuffling the large one.
     """
-    return broadcast_if_small(snapshot(df))
+    return broadcast_if_small(sized(df))
 
 
 def measured_against(df: DataFrame, table: DataFrame) -> DataFrame:
     """``measured``, unless the table that it will be joined to is too small for a shuffle to matter."""
-    return df if fits_broadcast(table) else measured(df)
+    return df if is_small(table) else measured(df)
+
+
+def _decoded_size(stored: DataFrame) -> int:
+    table = stored.semanticHash(), estimated_bytes(stored)
+    if (size := _decoded_sizes.get(table)) is None:
+        if len(_decoded_sizes) >= _REMEMBERED_SIZES:
+            _decoded_sizes.clear()
+        size = _decoded_sizes[table] = stored.coalesce(1).agg(_total_bytes(stored.schema)).first()[0]
+    return size
+
+
+def _total_bytes(schema: StructType) -> Column:
+    contents = (_content_bytes(quoted(field.name), field.dataType) for field in schema if _varies(field.dataType))
+    return F.coalesce(F.sum(sum(contents, _slots(len(schema) + 1))), F.lit(0))
+
+
+def _varies(kind: DataType) -> bool:
+    return isinstance(kind, StringType | BinaryType | ArrayType | MapType | StructType)
+
+
+def _slots(count: Column | int) -> Column:
+    return F.lit(count).cast("bigint") * _SLOT_BYTES
+
+
+def _content_bytes(value: Column, kind: DataType) -> Column:
+    """What a value of varying size takes beyond its slot in a row."""
+    if isinstance(kind, StructType):
+        fields = (_content_bytes(value[field.name], field.dataType) for field in kind if _varies(field.dataType))
+        return sum(fields, _slots(len(kind) + 1))
+    if isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        return _content_bytes(F.map_keys(value), keys) + _content_bytes(F.map_values(value), values)
+    if not isinstance(kind, ArrayType):
+        return F.coalesce(F.octet_length(value), F.lit(0))
+    size = _slots(F.array_size(value) + 1)
+    if _varies(kind.elementType):
+        size = F.aggregate(value, size, lambda total, element: total + _content_bytes(element, kind.elementType))
+    return F.coalesce(size, F.lit(0))

@@ -79,8 +79,8 @@ def bag(rows):
 def query(folder, sql):
     """Run SQL on a warehouse folder in DuckDB."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+    for table in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return connection.sql(sql)
 
 
