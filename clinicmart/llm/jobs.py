@@ -1,8 +1,8 @@
 """The operators applied to the whole tables of a corpus, each called as ``job(spark, source, **parameters)``.
 
 A corpus has the tables ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality), ``benchmark``
-(item_id, text), ``pages`` (page_id, url) and ``conversations`` (conv_id, turn, role, text). The reports at the
-end take DataFrames, for inputs that come from elsewhere.
+(item_id, text), ``pages`` (page_id, url), ``conversations`` (conv_id, turn, role, text) and ``embeddings``
+(vec_id, embedding). The reports at the end take DataFrames, for inputs that come from elsewhere.
 """
 
 from collections.abc import Sequence
@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicmart.llm.chat import SEGMENT_TURNS, format_conversations, read_turns, text_under_loss
+from clinicmart.llm.clustering import cluster_vectors
+from clinicmart.llm.collocations import mine_collocations
 from clinicmart.llm.decontamination import OverlapRule, flag_contaminated
 from clinicmart.llm.digests import digest_parts
 from clinicmart.llm.license_templates import NAME
 from clinicmart.llm.licenses import scan_licenses
+from clinicmart.llm.line_quality import score_lines, train_line_model
 from clinicmart.llm.mixing import mix_sources
 from clinicmart.llm.pretokens import TokenizerPath
 from clinicmart.llm.quality import assess_quality
@@ -119,6 +122,45 @@ def license_findings(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, source: Source, *, folds: int = 5, threshold: float = 0.3) -> DataFrame:
+    """Score every document's quality line by line, and predict label 1 from a score of ``threshold`` on.
+
+    One in ``folds`` documents, by the checksum of its id, is ``held_out``: its label is not learned from, so
+    the model can be measured on it.
+    """
+    docs, held_out = corpus_table(spark, source), F.crc32(F.col("doc_id").cast("string")) % folds == 0
+    model = train_line_model(docs, corpus_table(spark, source, "labels").where(~held_out))
+    return score_lines(docs.select("doc_id", "text"), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+        "n_lines",
+        F.size("bad_lines").cast("bigint").alias("n_bad_lines"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, source: Source, *, min_count: int = 100, top: int = 2000) -> DataFrame:
+    """Rank each language's frequent phrases of two to five words by how strongly their parts attract each other."""
+    return mine_collocations(corpus_table(spark, source), min_count=min_count, top=top)
+
+
+def embedding_clusters(
+    spark: SparkSession, source: Source, *, dimensions: int = 64, clusters: int = 16, rounds: int = 3, seed: int = 1
+) -> DataFrame:
+    """Give every vector its k-means cluster and distance, with the inertias and a digest of the centroid."""
+    vectors = corpus_table(spark, source, "embeddings").select("vec_id", "embedding")
+    result = cluster_vectors(vectors, dimensions, clusters=clusters, rounds=rounds, seed=seed)
+    summary = result.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        result.clusters.agg(F.sum("inertia")).scalar().alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    members = result.members.join(F.broadcast(summary), "cluster")
+    return members.select("vec_id", "cluster", "distance", *summary.columns[1:])
+
+
 def url_verdicts(pages: DataFrame, labelled: DataFrame, rules: Sequence[UrlRule] = ()) -> DataFrame:
     """Allow or block every page, by the rules or else by a model trained on ``url`` and ``blocked``."""
     judged = judge_urls(pages.select("page_id", "url"), train_url_model(labelled), rules)

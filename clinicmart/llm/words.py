@@ -27,6 +27,13 @@ def word_tokens(text: bytes) -> np.ndarray:
     return np.concatenate([_hash_words(stretch) for stretch in _STRETCH.findall(folded) or [""]])
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers scrambled one to one, so that every bit depends on all (SplitMix64's last step)."""
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31
+
+
 def _hash_words(stretch: str) -> np.ndarray:
     points = np.frombuffer(f" {stretch} ".encode("utf-32-le"), "<u4")
     kinds = _character_kinds().take(points)
