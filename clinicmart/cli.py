@@ -23,6 +23,7 @@ _READERS: dict[object, Callable[[str], object]] = {
     int: int,
     float: float,
     tuple[str, ...]: lambda text: tuple(text.split(",")),
+    tuple[date, ...]: lambda text: tuple(map(date.fromisoformat, filter(None, text.split(",")))),
 }
 
 

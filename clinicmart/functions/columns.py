@@ -1,7 +1,7 @@
 """Small conveniences shared by the other column functions."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -52,6 +52,11 @@ def differs(left: ColumnOrName, right: ColumnOrName) -> Column:
     return ~as_column(left).eqNullSafe(as_column(right))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once per row, however often lambdas inside the body use it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def sums(*names: str) -> list[Column]:
     """Sum aggregates that keep the names of their columns."""
     return [F.sum(name).alias(name) for name in names]

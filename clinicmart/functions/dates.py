@@ -1,7 +1,7 @@
 """Calendar arithmetic and strict date parsing.
 
-All timestamps are wall-clock times without a zone, and nothing here depends on the session's zone.
-A date compared with a timestamp stands for its midnight.
+Timestamps are wall-clock times without a zone unless they are called instants, and nothing here depends on the
+session's zone. A date compared with a timestamp stands for its midnight.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,10 @@ from clinicmart.functions.columns import ColumnOrName, as_column
 
 _HOUR_MINUTE = r"([01]\d|2[0-3]):[0-5]\d"
 _TIME_OF_DAY = rf"\A{_HOUR_MINUTE}(:[0-5]\d)?\z"
-_ISO_TIMESTAMP = rf"\A(?!0000)\d{{4}}-\d\d-\d\d([ T]{_HOUR_MINUTE}:[0-5]\d(\.\d{{1,7}})?)?\z"
+_ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_ISO_TIME = rf"[ T]{_HOUR_MINUTE}:[0-5]\d(\.\d{{1,7}})?"
+_ISO_TIMESTAMP = rf"\A{_ISO_DATE}({_ISO_TIME})?\z"
+_ISO_WITH_OFFSET = rf"\A{_ISO_DATE}{_ISO_TIME}(Z| ?[+-]((0\d|1[0-3]):[0-5]\d|14:00))\z"
 
 
 @dataclass(frozen=True)
@@ -113,6 +116,21 @@ def parse_timestamp(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_ISO_TIMESTAMP), text.try_cast("timestamp_ntz"))
 
 
+def parse_instant(text: ColumnOrName) -> Column:
+    """Read text as ``parse_timestamp`` does, as UTC, or with ``Z`` or an offset up to 14:00 after its time of day.
+
+    One space may stand before the offset's sign.
+    """
+    text = as_column(text)
+    in_utc = F.concat(parse_timestamp(text).cast("string"), F.lit("Z"))
+    return F.when(text.rlike(_ISO_WITH_OFFSET), text).otherwise(in_utc).try_cast("timestamp_ltz")
+
+
+def utc_clock(instant: ColumnOrName) -> Column:
+    """The wall-clock time in UTC. Going through the session's zone would be ambiguous when its clocks go back."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(datetime(1970, 1, 1)))
+
+
 def combine_date_time(moment: ColumnOrName, time_text: ColumnOrName) -> Column:
     """The date of one column at the ``HH:mm[:ss]`` of another; null if that is no such time."""
     time_text = as_column(time_text)

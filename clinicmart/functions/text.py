@@ -4,14 +4,13 @@ The source systems ignore case and trailing spaces when they compare text, so st
 both. Every test here works on *folded* text, and is unknown for null, so null also fails its negation.
 """
 
-import re
 import unicodedata
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clinicmart.functions.columns import ColumnOrName, any_of, as_column
+from clinicmart.functions.columns import ColumnOrName, any_of, as_column, let
 
 _ACCENTED_LATIN = "".join(map(chr, range(ord("à"), ord("ž") + 1)))
 
@@ -47,9 +46,19 @@ def mentions(text: ColumnOrName, *parts: str) -> Column:
     return any_of(lowered.contains(part.lower()) for part in parts)
 
 
-def like_pattern(pattern: str) -> str:
-    """Escape a pattern for ``like`` so that only ``%`` (any text) is special."""
-    return re.sub(r"([\\_])", r"\\\1", pattern)
+def byte_runs(text: Column, length: Column) -> Column:
+    """Every run of so many bytes of a text, or all its bytes if it has fewer. Bytes are found without a search."""
+
+    def runs(content: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(content) - length + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.substr(content, start, length))
+
+    return let(text.cast("binary"), runs)
+
+
+def text_like(text: ColumnOrName, pattern: Column | str) -> Column:
+    """Whether the whole text fits a pattern in which only ``%`` (any text) is special."""
+    return F.like(fold(text), F.regexp_replace(fold(F.lit(pattern)), r"[\\_]", r"\\$0"))
 
 
 def replace_text(text: ColumnOrName, old: Column | str, new: Column | str = "") -> Column:
@@ -61,7 +70,7 @@ def replace_text(text: ColumnOrName, old: Column | str, new: Column | str = "")
 def replace_many(text: ColumnOrName, pairs: Column | Sequence[tuple[str, str]]) -> Column:
     """Apply ``replace_text`` for each (old, new) pair of a list or an array in turn, each to the result so far.
 
-    A long list does not deepen the plan, and a pattern is compiled only for the pairs that occur.
+    Every value walks through all pairs, so for long lists use ``operators.replacements`` instead.
     """
 
     def apply(so_far: Column, pair: Column) -> Column:

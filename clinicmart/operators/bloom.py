@@ -51,8 +51,8 @@ class BloomFilter:
 
     def may_hold(self, hashed: Column) -> Column:
         """False only for a hash that is certainly not in the set."""
-        mask = _mask_of(hashed)
-        return F.get(self.table.scalar(), _word_of(hashed, self.word_count)).bitwiseAND(mask) == mask
+        word = F.get(self.table.scalar(), _word_of(hashed, self.word_count))
+        return F.bitwise_not(word).bitwiseAND(_mask_of(hashed)) == 0
 
 
 def _word_of(hashed: Column, word_count: int) -> Column:

@@ -1,10 +1,11 @@
 """Fitting staged rows, whose dates and times are text, to the schema of their target table."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType, TimestampType
 
 from clinicmart.functions.columns import any_of, quoted
-from clinicmart.functions.dates import parse_timestamp
+from clinicmart.functions.dates import parse_instant, parse_timestamp
 
 
 def temporal_columns(schema: StructType) -> list[str]:
@@ -20,26 +21,32 @@ def require_columns(staged: DataFrame, schema: StructType) -> None:
         raise ValueError(f"Staging lacks the target's columns {', '.join(missing)}")
 
 
-def read_moment(name: str) -> Column:
-    """A staged date or timestamp column as a timestamp; null if it is null or unreadable."""
-    return parse_timestamp(quoted(name).cast("string"))
+def read_moment(field: StructField) -> Column:
+    """A staged column as a timestamp, or as an instant if its target keeps one; null if it is null or unreadable."""
+    staged = quoted(field.name)
+    if not isinstance(field.dataType, TimestampType):
+        return parse_timestamp(staged.cast("string"))
+    # A value that is an instant already would lose its zone as text.
+    is_instant = F.typeof(staged) == "timestamp"
+    return F.when(is_instant, staged.try_cast(field.dataType)).otherwise(parse_instant(staged.cast("string")))
 
 
 def has_unreadable(schema: StructType) -> Column:
     """Whether a staged row holds text that is no date in one of the schema's temporal columns."""
-    return any_of(quoted(name).isNotNull() & read_moment(name).isNull() for name in temporal_columns(schema))
+    return any_of(quoted(name).isNotNull() & read_moment(schema[name]).isNull() for name in temporal_columns(schema))
 
 
 def conform_to_schema(staged: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns by name, in its order and types; other staged columns are dropped.
 
+    Text may carry a zone offset only for a column of timestamps with zone, which then keeps the instant.
     Unreadable dates would become null, so set those rows aside with ``has_unreadable`` first.
     """
     require_columns(staged, schema)
     temporal = temporal_columns(schema)
 
     def conformed(field: StructField) -> Column:
-        value = read_moment(field.name) if field.name in temporal else quoted(field.name)
+        value = read_moment(field) if field.name in temporal else quoted(field.name)
         return value.cast(field.dataType).alias(field.name)
 
     return staged.select(*map(conformed, schema))

@@ -5,16 +5,17 @@ candidates to one row per entity and day, so a window holds no more rows than th
 Only a day that is known not to be crowded goes through a window as it is.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clinicmart.functions.coding import first_match
 from clinicmart.functions.columns import all_filled
-from clinicmart.operators.hot_keys import HotKeys
-from clinicmart.operators.joins import skew_join
-from clinicmart.operators.products import product_join
+from clinicmart.operators.hot_keys import HotKeys, hot_key_rows
+from clinicmart.operators.joins import skew_join, split_hot
+from clinicmart.operators.sequences import Sequences
 
 
 def same_day_companions(
@@ -42,10 +43,10 @@ def same_day_companions(
         F.struct(row_id, *companion_columns).alias("_event"),
     ).where(F.isnotnull("_anchor") | F.isnotnull("_role"))
 
-    hot = HotKeys.find(keys, events).table
-    if hot is None:
+    hot = HotKeys.find(keys, events)
+    if hot.table is None:
         return _companions_by_window(rows, keys, row_id, list(roles))
-    crowded, rest = (skew_join(rows, hot, keys, how, null_safe=True) for how in ("left_semi", "left_anti"))
+    crowded, rest = split_hot(rows, hot)
     ordinary = _companions_by_window(rest, keys, row_id, list(roles))
     return ordinary.unionByName(_companions_by_summary(crowded, keys, row_id, list(roles)))
 
@@ -101,20 +102,50 @@ def events_by_day(events: DataFrame, keys: Sequence[str], day: str, **choices: C
     return dated.groupBy(*keys, day).agg(*(F.min(value).alias(name) for name, value in choices.items()))
 
 
-def _last_filled(choice: str, keys: Sequence[str], day: str, direction: Column) -> Column:
-    earlier_rows = Window.partitionBy(*keys).orderBy(direction).rowsBetween(Window.unboundedPreceding, -1)
+def with_day_context(
+    events: DataFrame,
+    wanted: Column,
+    hot: HotKeys,
+    day: str,
+    choices: Mapping[str, Column],
+    context: Mapping[str, Column],
+) -> DataFrame:
+    """Give the wanted events their day's ``choices``, as in ``events_by_day``, and ``context`` from other days.
+
+    ``hot`` names the entity's keys. The context is made of ``previous_event``, ``next_event`` and ``nearest_event``.
+    An event with a null key or day gets nulls. Events are shuffled once, and only those of hot keys take the longer
+    way of a summary and a join, for which they are read three times.
+    """
+    keys = list(hot.keys)
+    crowded, rest = (None, events) if hot.table is None else split_hot(events, hot)
+    competing = {name: F.when(all_filled(*keys, day), value) for name, value in choices.items()}
+    chosen = {name: F.min(name).over(_days_in_order(keys, day, 1).rangeBetween(0, 0)) for name in choices}
+    ordinary = rest.withColumns({"_wanted": wanted, **competing}).withColumns(chosen).withColumns(context)
+    ordinary = ordinary.where("_wanted").drop("_wanted")
+    if crowded is None:
+        return ordinary
+    days = events_by_day(crowded, keys, day, **choices).withColumns(context)
+    return ordinary.unionByName(skew_join(crowded.where(wanted), days, [*keys, day], "left"))
+
+
+def _days_in_order(keys: Sequence[str], day: str, direction: int) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(F.unix_date(day) * direction)
+
+
+def _last_filled(choice: str, keys: Sequence[str], day: str, direction: int) -> Column:
+    earlier_rows = _days_in_order(keys, day, direction).rangeBetween(Window.unboundedPreceding, -1)
     dated = F.when(F.isnotnull(choice), F.struct(F.col(day).alias("day"), F.col(choice).alias("event")))
     return F.last(dated, ignorenulls=True).over(earlier_rows)
 
 
 def previous_event(choice: str, keys: Sequence[str], day: str) -> Column:
     """A struct of ``day`` and ``event`` for the latest strictly earlier day on which the choice is filled."""
-    return _last_filled(choice, keys, day, F.asc(day))
+    return _last_filled(choice, keys, day, 1)
 
 
 def next_event(choice: str, keys: Sequence[str], day: str) -> Column:
     """A struct of ``day`` and ``event`` for the earliest strictly later day on which the choice is filled."""
-    return _last_filled(choice, keys, day, F.desc(day))
+    return _last_filled(choice, keys, day, -1)
 
 
 def nearest_event(choice: str, keys: Sequence[str], day: str, max_days_back: int) -> Column:
@@ -134,19 +165,34 @@ def nearest_event(choice: str, keys: Sequence[str], day: str, max_days_back: int
 def later_events(df: DataFrame, events: DataFrame, on: Sequence[str], day: str, event_day: str) -> DataFrame:
     """Pair each row with every distinct event of its entity on a later day, or with nulls if none.
 
-    The pairs of a busy entity are spread over tasks. Both sides are read more than once, so pass stored tables.
+    Rows and events are sorted together. An entity's rows are cut into blocks from the earliest on, and its events
+    from the latest back, so each knows by counting which blocks of the other side hold a partner for it, and is
+    sent to no others. The work follows the number of pairs, and that of a busy entity is spread over tasks.
+    Both sides are read more than once, so pass stored tables.
     """
-    details = [name for name in events.columns if name not in on]
+    own, details = ([name for name in side.columns if name not in on] for side in (df, events))
+    rows = df.where(all_filled(*on, day)).select(*on, F.col(day).alias("_at"), F.struct(*own).alias("_row"))
     dated = events.where(all_filled(*on, event_day))
-    is_last = F.row_number().over(Window.partitionBy(*on).orderBy(F.desc(event_day), *details)) == 1
-    sides = [df.where(all_filled(*on)), dated.distinct().withColumn("_last", is_last)]
-    pairs = product_join(sides, on, "left", bounds=[df, dated])
-
-    # A row that not even its entity's last event follows keeps that one pair, with the event blanked out.
-    follows = F.col(event_day) > F.col(day)
-    kept = pairs.where(follows | F.coalesce("_last", F.lit(True)))
-    paired = kept.select(*df.columns, *(F.when(follows, F.col(name)).alias(name) for name in details))
-    return paired.unionByName(df.where(~all_filled(*on)), allowMissingColumns=True)
+    distinct = dated.distinct().select(*on, F.col(event_day).alias("_at"), F.struct(*details).alias("_event"))
+    timeline = rows.unionByName(distinct, allowMissingColumns=True)
+
+    # On one day the events sort first, as their ``_row`` is null, so exactly the later events follow a row.
+    in_order = Sequences.of(timeline, on, ["_at", "_row", "_event"], HotKeys.find(on, df, dated))
+    is_row = F.isnotnull("_row")
+    counted = in_order.sum_before(_rows=is_row.cast("int")).sum_after(_events=(~is_row).cast("int")).to_frame()
+    cell, size = [*on, "_rows", "_events"], math.isqrt(hot_key_rows(df.sparkSession))
+
+    def in_blocks(side: DataFrame, own_count: str, partners: str) -> DataFrame:
+        blocks = F.when(F.col(partners) > 0, F.sequence(F.lit(0), F.floor((F.col(partners) - 1) / size)))
+        placed = side.withColumns({own_count: F.floor(F.col(own_count) / size), partners: F.explode_outer(blocks)})
+        # A stated number of partitions keeps Spark from merging these small inputs again.
+        return placed.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cell)
+
+    left = in_blocks(counted.where(is_row).drop("_event"), "_rows", "_events").alias("l")
+    right = in_blocks(counted.where(~is_row & (F.col("_rows") > 0)).drop("_row"), "_events", "_rows").alias("r")
+    meets = [*(F.col(f"l.{name}") == F.col(f"r.{name}") for name in cell), F.col("l._at") < F.col("r._at")]
+    pairs = left.join(right.hint("merge"), meets, "left").select(*(f"l.{key}" for key in on), "_row.*", "_event.*")
+    return pairs.select(*df.columns, *details).unionByName(df.where(~all_filled(*on, day)), allowMissingColumns=True)
 
 
 def number_episodes(events: DataFrame, keys: Sequence[str], day: str, max_gap_days: int, number: str) -> DataFrame:

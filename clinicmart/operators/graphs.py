@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.columns import sums
 from clinicmart.operators.joins import follow_pointer, skew_join
-from clinicmart.sources.scratch import snapshot
+from clinicmart.sources.scratch import Snapshot, snapshot
 
 # Pointers followed per pass. Three make the span grow fourfold, for half the writes of doubling.
 _HOPS = 3
@@ -48,10 +48,10 @@ def find_roots(nodes: DataFrame) -> DataFrame:
         }
         for _ in range(_HOPS):
             state = skew_join(state, ahead, ["root"]).withColumns(moved).select(*state.columns)
-        state = snapshot(state)
-        rows, arrivals = state.agg(F.count("*"), F.count_if("arrived")).first()
+        stored = Snapshot.take(state, rows=F.count("*"), arrivals=F.count_if("arrived"))
+        state = stored.rows
         # Depths have no gaps: after a pass in which nobody arrives, only loops are left.
-        if arrivals in (0, rows):
+        if stored.totals["arrivals"] in (0, stored.totals["rows"]):
             break
     known_only = {name: F.when(F.col("arrived"), F.col(name)) for name in ("root", "depth")}
     return _union([*finished, state]).withColumns(known_only).drop("arrived")

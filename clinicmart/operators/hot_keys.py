@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from clinicmart.sources.sizing import broadcast_if_small, estimated_bytes, sized
 
@@ -24,22 +25,34 @@ def hot_key_rows(spark: SparkSession) -> int:
 class HotKeys:
     """The hot values of some key columns, each with the number of tasks it needs in ``_slices``.
 
-    ``table`` is None if there are none. Only the spread of work depends on it, never a result.
+    ``table`` is None if there are none. ``hottest`` is the commonest value if the key is one integer.
+    Only the spread of work depends on them, never a result.
     """
 
     keys: Sequence[str]
     table: DataFrame | None
+    hottest: int | None = None
 
     @classmethod
     def find(cls, keys: Sequence[str], *inputs: DataFrame) -> "HotKeys":
         """Count the keys over the inputs together. That runs a job, unless they are too small to matter."""
-        rows = reduce(DataFrame.union, (df.select(*keys) for df in inputs))
-        limit = hot_key_rows(rows.sparkSession)
-        if estimated_bytes(rows) <= limit * _SMALL_ROW_BYTES:
+        return cls.find_in_any(keys, reduce(DataFrame.union, (df.select(*keys) for df in inputs)))
+
+    @classmethod
+    def find_in_any(cls, keys: Sequence[str], *inputs: DataFrame) -> "HotKeys":
+        """Count the keys in each input on its own, which for one that is bucketed by them takes no shuffle."""
+        limit, narrow = hot_key_rows(inputs[0].sparkSession), [df.select(*keys) for df in inputs]
+        slices = [
+            rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("_slices")).where(F.col("_slices") > 1)
+            for rows in narrow
+            if estimated_bytes(rows) > limit * _SMALL_ROW_BYTES
+        ]
+        if not slices:
             return cls(keys, None)
-        slices = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("_slices"))
-        hot = sized(slices.where(F.col("_slices") > 1))
+        merged = reduce(DataFrame.union, slices).groupBy(*keys).agg(F.max("_slices").alias("_slices"))
+        is_number = len(keys) == 1 and isinstance(merged.schema[0].dataType, IntegralType)
+        hot = sized(merged, **({"hottest": F.max_by(keys[0], "_slices")} if is_number else {}))
         if hot.totals["rows"]:
-            return cls(keys, broadcast_if_small(hot))
+            return cls(keys, broadcast_if_small(hot), hot.totals.get("hottest"))
         hot.release()
         return cls(keys, None)

@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicmart.functions.columns import all_filled, is_true, sums
-from clinicmart.functions.dates import date_of, week_start
+from clinicmart.functions.dates import date_of
 from clinicmart.operators.hot_keys import HotKeys
-from clinicmart.operators.joins import skew_join
+from clinicmart.operators.joins import anti_join, narrow_to
+from clinicmart.operators.products import product_join
 from clinicmart.operators.sequences import Sequences
+from clinicmart.sources.scratch import Snapshot, snapshot
+from clinicmart.sources.sizing import is_small
 
 # At one instant intervals open first and close last, because both of their ends are included.
 _OPENS, _POINT, _CLOSES = 0, 1, 2
@@ -33,17 +36,49 @@ def interval_join(
 ) -> DataFrame:
     """Pair each point with every interval of its key where ``start <= at <= end``.
 
-    The week is an extra join key, so a point is only compared with intervals that touch its week. An
-    interval is spread over no more weeks than lie between its key's first and last point.
+    An interval's days are cut into aligned bins of 1, 2, 4 and more days, at most two of each width, so a century
+    takes fewer than thirty rows. A point lies in one bin of each width. Only bins that some interval fills are
+    joined, and one with many points and many intervals is spread over tasks. ``how`` is inner or left.
+    Both sides of a left join are read more than once, so pass stored tables.
     """
-    spans = points.groupBy(*on).agg(F.min(date_of(at)).alias("_first"), F.max(date_of(at)).alias("_last"))
-    bounded = skew_join(intervals.where(F.col(start) <= F.col(end)), spans.where(F.isnotnull("_first")), on)
-    first, last = F.greatest(date_of(start), "_first"), F.least(date_of(end), "_last")
-    weeks = F.sequence(week_start(first), week_start(last), F.expr("INTERVAL 7 DAYS"))
-    by_week = bounded.where(first <= last).select(*intervals.columns, F.explode(weeks).alias("_week"))
-    points = points.withColumn("_week", week_start(at))
-    holds = F.col(at).between(F.col(start), F.col(end))
-    return skew_join(points, by_week, [*on, "_week"], how, where=holds).drop("_week")
+    if how not in ("inner", "left"):
+        raise ValueError(f"An interval join is inner or left, not {how}")
+    valid = intervals.where(all_filled(*on) & (F.col(start) <= F.col(end)))
+    bins = Snapshot.take(valid.select("*", F.inline(_covering_bins(start, end))), levels=F.collect_set("_level"))
+
+    keys, day = [*on, "_level", "_bin"], F.unix_date(date_of(at))
+    own_bins = (_bin(F.lit(level), F.shiftright(day, level)) for level in sorted(bins.totals["levels"]) or [0])
+    probes = points.where(all_filled(*on, at)).select("*", F.inline(F.array(*own_bins)))
+    if not is_small(points):
+        probes = snapshot(*narrow_to(bins.rows.select(*keys), probes))
+    pairs = product_join([probes, bins.rows], keys).where(F.col(at).between(F.col(start), F.col(end)))
+    pairs = pairs.select(*points.columns, *valid.drop(*on).columns)
+    if how == "inner":
+        return pairs
+
+    moments, hot = probes.select(*on, at).distinct(), HotKeys.find(on, probes, valid)
+    covered = count_covering(moments, valid, on, at, start, end, "_count", hot).where(F.col("_count") > 0)
+    covered = covered.withColumn(at, F.col(at).cast(points.schema[at].dataType))
+    return pairs.unionByName(anti_join(points, covered, [*on, at]), allowMissingColumns=True)
+
+
+def _bin(level: Column, number: Column) -> Column:
+    """The days from ``number * 2 ** level`` up to the next such bin."""
+    return F.struct(level.alias("_level"), number.alias("_bin"))
+
+
+def _covering_bins(start: str, end: str) -> Column:
+    """The fewest bins that together have exactly an interval's days: those inside it whose twins are not."""
+    first, after = F.unix_date(date_of(start)), F.unix_date(date_of(end)) + 1
+
+    def outermost(level: Column) -> Column:
+        low = -F.call_function("shiftright", -first, level)
+        high = F.call_function("shiftright", after, level) - 1
+        lone = [(low, low % 2 != 0), (high, high % 2 == 0)]
+        return F.array(*(F.when((low <= high) & is_lone, _bin(level, number)) for number, is_lone in lone))
+
+    levels = F.sequence(F.lit(0), F.ceil(F.log2(after - first)).cast("int"))
+    return F.array_compact(F.flatten(F.transform(levels, outermost)))
 
 
 def interval_totals(

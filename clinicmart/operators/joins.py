@@ -1,15 +1,17 @@
 """Equi-joins between large tables whose keys may be very uneven."""
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicmart.functions.columns import all_of
+from clinicmart.functions.columns import all_filled, all_of, differs
+from clinicmart.operators.bloom import BloomFilter
 from clinicmart.operators.hot_keys import HotKeys
-from clinicmart.sources.scratch import snapshot
-from clinicmart.sources.sizing import fits_broadcast, measured
+from clinicmart.sources.scratch import Snapshot
+from clinicmart.sources.sizing import broadcast_if_small, fits_broadcast, is_small, measured, sized
 
 
 def skew_join(
@@ -21,7 +23,7 @@ def skew_join(
     where: Column | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
-    """An inner or left (outer, semi, anti) join that adaptive execution is always free to split.
+    """An inner or left (outer, semi, anti) join in which no hot key is left to one task.
 
     Spark splits the partition of a hot key only when both sides come straight from a shuffle and no
     later step counts on the join's partitioning. That rules out the usual case, in which rows meet
@@ -29,21 +31,29 @@ def skew_join(
     partitioning of its own. Of a left join only the left side can be split, so reduce the right
     side to a few rows per key first.
 
+    Sides that lie in the same buckets are joined where they are. Their keys are counted first, and
+    only the rows of hot keys are shuffled.
+
     The result has the left side's key columns. ``where`` is a further condition on the pair, and
     ``null_safe`` lets null keys match each other.
     """
-    for key in on:
-        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
-            raise TypeError(f"Join key {key} has different types on the two sides")
-    right_keys = [f"_right_{key}" for key in on]
-    seed = F.lit(zlib.crc32(",".join(left.columns + right.columns).encode()))
-    conditions = [F.xxhash64(seed, *on) == F.xxhash64(seed, *right_keys)]
-    for key, right_key in zip(on, right_keys):
-        conditions.append(F.equal_null(key, right_key) if null_safe else F.col(key) == F.col(right_key))
-    if where is not None:
-        conditions.append(where)
-    renamed = right.withColumnsRenamed(dict(zip(on, right_keys)))
-    return left.join(renamed, all_of(conditions), how).drop(*right_keys)
+    _require_same_types(left, right, on)
+    join = partial(_join, on=on, how=how, where=where, null_safe=null_safe)
+    if not _share_buckets(left, right, join):
+        return join(left, right)
+    hot = HotKeys.find_in_any(on, left, right) if how == "inner" else HotKeys.find(on, left)
+    if hot.table is None:
+        return join(left, right, splittable=False)
+    (hot_left, left), (hot_right, right) = split_hot(left, hot), split_hot(right, hot)
+    return join(left, right, splittable=False).union(join(hot_left, hot_right))
+
+
+def split_hot(df: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """The rows of the hot keys, of which there must be some, and all other rows."""
+    # As a plain filter the hottest key reaches the scan, which skips its stretch of files that are sorted by key.
+    others = df if hot.hottest is None else df.where(differs(hot.keys[0], F.lit(hot.hottest)))
+    join = partial(_join, right=hot.table, on=hot.keys, null_safe=True)
+    return join(df, how="left_semi"), join(others, how="left_anti")
 
 
 def expand_children(
@@ -59,25 +69,46 @@ def expand_children(
     hot = hot or HotKeys.find(on, children)
     if hot.table is None:
         return skew_join(parents, children, on, "left")
-    sliced = skew_join(children, hot.table, hot.keys, "left").select(
-        *children.columns, F.pmod(F.xxhash64(*children.columns), "_slices").alias("_slice")
-    )
-    slices = measured(sliced.where(F.isnotnull("_slice")).select(*on, "_slice").distinct())
-    repeated = skew_join(parents, slices, on, "left").fillna(0, ["_slice"])
-    return skew_join(repeated, sliced.fillna(0, ["_slice"]), [*on, "_slice"], "left").drop("_slice")
+    if not _share_buckets(parents, children, partial(_join, on=on, how="left")):
+        return _join_by_slices(parents, children, on, hot)
+    (hot_parents, parents), (hot_children, children) = split_hot(parents, hot), split_hot(children, hot)
+    return skew_join(parents, children, on, "left").union(_join_by_slices(hot_parents, hot_children, on, hot))
+
+
+def anti_join(df: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key is null or in no row of ``unwanted``, without shuffling the rows that are kept.
+
+    Keys that are too many to broadcast become a Bloom filter. The rows that it turns away are kept where they
+    are, and only the others go through the exact join. ``df`` is then read twice, so pass a stored table.
+    """
+    _require_same_types(df, unwanted, on)
+    keys = unwanted.select(*on).distinct()
+    if is_small(df):
+        return skew_join(df, keys, on, "left_anti")
+    stored = sized(keys)
+    if fits_broadcast(stored) or not BloomFilter.suits(stored.totals["rows"]):
+        return skew_join(df, broadcast_if_small(stored), on, "left_anti")
+    may_match = _may_be_among(stored)
+    return df.where(~may_match).union(skew_join(df.where(may_match), broadcast_if_small(stored), on, "left_anti"))
 
 
 def narrow_to(keys: DataFrame, *tables: DataFrame) -> Sequence[DataFrame]:
-    """Cut large tables down to the rows with one of a few keys, as they are read, ahead of joins on those keys.
+    """Cut large tables down to about the rows with one of some keys, as they are read, ahead of joins on those keys.
 
-    The tables come back whole if they are too small to matter or the keys are too many to broadcast.
+    Keys that are too many to broadcast become a Bloom filter, which lets a few other rows through. The tables
+    come back whole if they are too small to matter, or the keys are too many even for that.
     """
-    if all(map(fits_broadcast, tables)):
+    if all(map(is_small, tables)):
         return tables
-    wanted = snapshot(keys.distinct())
-    if not fits_broadcast(wanted):
+    wanted = sized(keys.distinct())
+    if fits_broadcast(wanted):
+        return [skew_join(table, F.broadcast(wanted.rows), keys.columns, "left_semi") for table in tables]
+    if not BloomFilter.suits(wanted.totals["rows"]):
         return tables
-    return [table.join(F.broadcast(wanted), keys.columns, "left_semi").select(*table.columns) for table in tables]
+    for table in tables:
+        _require_same_types(table, keys, keys.columns)
+    may_match = _may_be_among(wanted)
+    return [table.where(may_match) for table in tables]
 
 
 def follow_pointer(df: DataFrame, pointer: str, target: DataFrame, key: str, **outputs: str) -> DataFrame:
@@ -87,3 +118,57 @@ def follow_pointer(df: DataFrame, pointer: str, target: DataFrame, key: str, **o
     """
     wanted = target.select(key, *outputs.values()).toDF(pointer, *outputs)
     return skew_join(df, wanted, [pointer], "left")
+
+
+def _require_same_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:
+    """Equal numbers of different types hash differently."""
+    for key in on:
+        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
+            raise TypeError(f"Join key {key} has different types on the two sides")
+
+
+def _join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str,
+    where: Column | None = None,
+    null_safe: bool = False,
+    splittable: bool = True,
+) -> DataFrame:
+    right_keys = [f"_right_{key}" for key in on]
+    seed = F.lit(zlib.crc32(",".join(left.columns + right.columns).encode()))
+    conditions = [F.xxhash64(seed, *on) == F.xxhash64(seed, *right_keys)] if splittable else []
+    for key, right_key in zip(on, right_keys):
+        conditions.append(F.equal_null(key, right_key) if null_safe else F.col(key) == F.col(right_key))
+    if where is not None:
+        conditions.append(where)
+    renamed = right.withColumnsRenamed(dict(zip(on, right_keys)))
+    return left.join(renamed, all_of(conditions), how).drop(*right_keys)
+
+
+def _share_buckets(left: DataFrame, right: DataFrame, join: Callable[..., DataFrame]) -> bool:
+    """Whether buckets save Spark the shuffle of both sides. Only catalog tables can have any."""
+    leaves = (side._jdf.queryExecution().analyzed().collectLeaves().mkString() for side in (right, left))
+    if not all("spark_catalog." in described for described in leaves):
+        return False
+    plain, splittable = (
+        join(left, right, splittable=choice)._jdf.queryExecution().executedPlan().toString() for choice in (False, True)
+    )
+    shuffle = "Exchange hashpartitioning"
+    return "Bucketed: true" in plain and splittable.count(shuffle) - plain.count(shuffle) >= 2
+
+
+def _join_by_slices(parents: DataFrame, children: DataFrame, on: Sequence[str], hot: HotKeys) -> DataFrame:
+    sliced = _join(children, hot.table, hot.keys, "left").select(
+        *children.columns, F.pmod(F.xxhash64(*children.columns), "_slices").alias("_slice")
+    )
+    slices = measured(sliced.where(F.isnotnull("_slice")).select(*on, "_slice").distinct())
+    repeated = skew_join(parents, slices, on, "left").fillna(0, ["_slice"])
+    return _join(repeated, sliced.fillna(0, ["_slice"]), [*on, "_slice"], "left").drop("_slice")
+
+
+def _may_be_among(keys: Snapshot) -> Column:
+    """Whether a row's key passes the Bloom filter of some stored keys. It is never null."""
+    hashed = F.xxhash64(*keys.rows.columns)
+    return all_filled(*keys.rows.columns) & BloomFilter.of(keys.rows, hashed, keys.totals["rows"]).may_hold(hashed)

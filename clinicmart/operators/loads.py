@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.functions.dates import day_literal
-from clinicmart.operators.joins import skew_join
+from clinicmart.operators.joins import anti_join, narrow_to, skew_join
 from clinicmart.sources.scratch import snapshot
-from clinicmart.sources.sizing import broadcast_if_small, fits_broadcast
+from clinicmart.sources.sizing import is_small
 from clinicmart.sources.store import Part, PublishedTable
 
 
@@ -38,15 +38,19 @@ def emit_once(
     ``among`` can be the part of the ledger in which the keys would have to be.
     """
     if ledger.exists() and not ledger.has(tag):
-        recorded = (ledger.read() if among is None else among).select(*key)
-        if not fits_broadcast(recorded):
-            # A few new rows then cost a scan of the ledger, not a shuffle.
-            rows = snapshot(rows)
-            recorded = skew_join(recorded, broadcast_if_small(rows.select(*key)), key, "left_semi").distinct()
-        rows = skew_join(rows, recorded, key, "left_anti")
+        rows = unrecorded(rows, ledger.read() if among is None else among, key)
     return ledger.append(rows, tag).appended_by(tag)
 
 
+def unrecorded(rows: DataFrame, recorded: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The new rows whose key a stored table lacks. However large both are, only about their common keys are shuffled."""
+    recorded = recorded.select(*key)
+    if is_small(recorded):
+        return skew_join(rows, recorded, key, "left_anti")
+    rows = snapshot(rows)
+    return anti_join(rows, *narrow_to(rows.select(*key), recorded), key)
+
+
 def add_to_totals(totals: DataFrame, table: PublishedTable, keys: Sequence[str], tag: str) -> None:
     """Add a batch's totals to those in a summary table. Every column that is no key is summed."""
     both = totals.unionByName(table.read()) if table.exists() else totals

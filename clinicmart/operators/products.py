@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clinicmart.functions.columns import ColumnOrName, all_filled, all_of
 from clinicmart.operators.hot_keys import hot_key_rows
 from clinicmart.operators.joins import skew_join
-from clinicmart.sources.sizing import measured
+from clinicmart.sources.sizing import broadcast_if_small, sized
 
 
 def product_join(
@@ -27,10 +27,11 @@ def product_join(
     to read and have at least as many rows of each key.
     """
     on = list(on)
-    if _large_products(bounds or sides, on).isEmpty():
+    large = None if bounds and _large_products(bounds, on).isEmpty() else sized(_large_products(sides, on))
+    if large is None or not large.totals["rows"]:
         return reduce(lambda left, right: left.join(right, on, how), sides)
 
-    grid = measured(_large_products(sides, on))
+    grid = broadcast_if_small(large)
     joined, *others = (_in_cells(side, number, grid, on) for number, side in enumerate(sides))
     markers = [f"_matched_{number}" for number in range(1, len(sides))]
     for other, marker in zip(others, markers):

@@ -1,110 +1,109 @@
 """Ordered decision tables in which the first matching rule wins.
 
-A chain of CASE branches repeats every test for every rule and soon outgrows what the JVM compiles.
-Here each tested column is looked up once, giving one bit for every rule that it satisfies. The rules
-that match a row are the bits that all columns agree on, and the lowest of them wins.
+Rules are rows: a ``rule_id`` that gives the order, ``tests`` with one text for each tested column, and an
+``outcome``. A null test always passes, and ``<null>`` needs a null. Any other must fit the whole value, ignoring
+case and trailing spaces, with ``%`` standing for any text.
+
+Every rule is filed under one thing that a row cannot match it without: a whole value, or a few bytes that a value
+must contain, whichever the fewest other rules share. Each distinct combination of tested values is joined to the
+rules filed under what it has, and only those are tried. So neither the plan nor the work per row grows with the
+number of rules.
 """
 
-import operator
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicmart.functions.coding import first_match
-from clinicmart.functions.columns import ColumnOrName
-from clinicmart.functions.text import fold, fold_literal, like_pattern
+from clinicmart.functions.columns import ColumnOrName, is_true, sums
+from clinicmart.functions.text import byte_runs, fold, text_like
+from clinicmart.operators.joins import skew_join
+from clinicmart.operators.ranking import keep_best
+from clinicmart.sources.scratch import snapshot
+from clinicmart.sources.sizing import broadcast_if_small, measured_against, sized
 
 NEEDS_NULL = "<null>"
 
-_RULES_PER_WORD = 63
+_ANCHOR_BYTES = 6
+_IS, _CONTAINS = 0, 1
+_EVERY_ROW = 0
 
 
-@dataclass(frozen=True)
-class Rule:
-    """One test per column, and the outcome if all of them pass.
+def apply_rules(df: DataFrame, rules: DataFrame, tested: Sequence[ColumnOrName], outcome: str) -> DataFrame:
+    """Add the outcome of the first rule that each row matches, or null if it matches none.
 
-    A test of None always passes, and ``<null>`` needs a null. Any other must fit the whole value,
-    ignoring case and trailing spaces, with ``%`` standing for any text.
+    The rows are read twice, so pass a stored table. They are not shuffled if their combinations are few.
     """
+    rows = df.withColumn("_values", F.array(*map(fold, tested)))
+    matches = _matches(rows.select("_values").distinct(), rules)
+    decisions = matches.groupBy("_values").agg(F.min_by("outcome", "rule_id").alias(outcome))
+    return skew_join(rows, measured_against(decisions, df), ["_values"], "left").drop("_values")
 
-    rule_id: int
-    tests: Sequence[str | None]
-    outcome: str | None
 
-
-def apply_rules(df: DataFrame, rules: Sequence[Rule], tested: Sequence[ColumnOrName], outcome: str) -> DataFrame:
-    """Add the outcome of the first rule that each row matches, or null if it matches none."""
-    matched, words = _with_match_bits(df, rules, tested)
-    winner = first_match(
-        (word != 0, index * _RULES_PER_WORD + F.bit_count(word.bitwiseXOR(word - 1)) - 1)
-        for index, word in enumerate(words)
-    )
-    return matched.select(*df.columns, _outcome_at(rules, winner).alias(outcome))
-
-
-def rule_coverage(df: DataFrame, rules: Sequence[Rule], tested: Sequence[ColumnOrName]) -> DataFrame:
+def rule_coverage(df: DataFrame, rules: DataFrame, tested: Sequence[ColumnOrName]) -> DataFrame:
     """The ``rule_id``, ``outcome``, ``rows_matched`` and ``rows_won`` of every rule.
 
     One more row, with a null id, counts the rows that match no rule, in both columns.
     """
-    matched, words = _with_match_bits(df, rules, tested)
-    patterns = matched.groupBy(F.array(*words).alias("words")).agg(F.count("*").alias("rows"))
-
-    def is_set(position: Column) -> Column:
-        word = F.get("words", F.floor(position / _RULES_PER_WORD).cast("int"))
-        return F.getbit(word, position % _RULES_PER_WORD) == 1
-
-    no_rule = len(rules)
-    positions = F.filter(F.sequence(F.lit(0), F.lit(no_rule)), is_set)
-    hits = patterns.select("rows", F.posexplode_outer(positions).alias("place", "position"))
-    every_position = df.sparkSession.range(no_rule + 1, numPartitions=1).selectExpr("int(id) AS position")
-    counts = (
-        hits.fillna({"place": 0, "position": no_rule})
-        .unionByName(every_position, allowMissingColumns=True)
-        .groupBy("position")
-        .agg(F.sum("rows").alias("rows_matched"), F.sum(F.when(F.col("place") == 0, F.col("rows"))).alias("rows_won"))
+    combinations = snapshot(df.groupBy(F.array(*map(fold, tested)).alias("_values")).agg(F.count("*").alias("rows")))
+    place = F.row_number().over(Window.partitionBy("_values").orderBy(F.asc_nulls_last("rule_id")))
+    counted = (
+        _matches(combinations, rules)
+        .unionByName(combinations, allowMissingColumns=True)
+        .withColumn("rows_won", F.when(place == 1, F.col("rows")))
+        .withColumn("rows_matched", F.when(F.isnotnull("rule_id"), F.col("rows")).otherwise(F.col("rows_won")))
     )
-    return counts.fillna(0).select(
-        F.get(F.lit([rule.rule_id for rule in rules]).cast("array<bigint>"), "position").alias("rule_id"),
-        _outcome_at(rules, F.col("position")).alias("outcome"),
-        "rows_matched",
-        "rows_won",
+    for unused in (rules.select("rule_id", "outcome"), df.sparkSession.range(1).select()):
+        counted = counted.unionByName(unused, allowMissingColumns=True)
+    counts = ["rows_matched", "rows_won"]
+    return counted.groupBy("rule_id", "outcome").agg(*sums(*counts)).fillna(0, counts)
+
+
+def _matches(combinations: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each combination with the ``rule_id`` and ``outcome`` of every rule that it matches."""
+    index = sized(_index(rules), lengths=F.collect_set("length"))
+    lengths = F.lit(sorted(index.totals["lengths"])).cast("array<int>")
+
+    def keys_of(value: Column, column: Column) -> Column:
+        anchors = F.flatten(F.transform(lengths, lambda length: byte_runs(F.coalesce(value, F.lit("")), length)))
+        whole = _key(column, _IS, F.coalesce(value, F.lit(NEEDS_NULL)))
+        return F.array_append(F.transform(anchors, lambda anchor: _key(column, _CONTAINS, anchor)), whole)
+
+    keys = F.array_union(F.flatten(F.transform("_values", keys_of)), F.array(F.lit(_EVERY_ROW).cast("bigint")))
+    tried = combinations.withColumn("key", F.explode(keys)).join(broadcast_if_small(index), "key")
+    matched = tried.where(~F.array_contains(F.zip_with("tests", "_values", _passes), False))
+    return matched.select(*combinations.columns, "rule_id", "outcome")
+
+
+def _index(rules: DataFrame) -> DataFrame:
+    """Each rule once, with its ``key``, and the ``length`` of the bytes if the key stands for a part of a value."""
+
+    def filing(key: Column, length: Column | None = None) -> Column:
+        return F.struct(key.alias("key"), F.lit(length).cast("int").alias("length"))
+
+    def filings_of(test: Column, column: Column) -> Column:
+        literals = F.array_remove(F.split(test, "%"), "")
+        anchors = F.flatten(F.transform(literals, lambda literal: byte_runs(literal, F.lit(_ANCHOR_BYTES))))
+        by_part = F.transform(anchors, lambda anchor: filing(_key(column, _CONTAINS, anchor), F.length(anchor)))
+        whole = F.array(filing(_key(column, _IS, test)))
+        return first_match([(test.isNull(), F.array()), (test.contains("%"), by_part)], whole)
+
+    choices = (
+        rules.select("rule_id", F.transform("tests", fold).alias("tests"), "outcome")
+        .select("*", F.inline_outer(F.flatten(F.transform("tests", filings_of))))
+        .fillna(_EVERY_ROW, ["key"])
+        .withColumn("shared_by", F.count("*").over(Window.partitionBy("key")))
     )
+    return keep_best(choices, ["rule_id"], ["shared_by", F.desc_nulls_first("length"), "key"]).drop("shared_by")
 
 
-def _outcome_at(rules: Sequence[Rule], position: Column) -> Column:
-    return F.get(F.lit([rule.outcome for rule in rules]).cast("array<string>"), position)
-
-
-def _with_match_bits(
-    df: DataFrame, rules: Sequence[Rule], tested: Sequence[ColumnOrName]
-) -> tuple[DataFrame, list[Column]]:
-    """Add one word per 63 rules, in which a bit is set for every rule that the row matches."""
-    values = {f"_tested_{index}": fold(column) for index, column in enumerate(tested)}
-    words = {}
-    for first in range(0, max(len(rules), 1), _RULES_PER_WORD):
-        chunk = rules[first : first + _RULES_PER_WORD]
-        passed = [_passed_bits([rule.tests[i] for rule in chunk], F.col(name)) for i, name in enumerate(values)]
-        words[f"_rules_from_{first}"] = reduce(Column.bitwiseAND, passed)
-    return df.withColumns(values).withColumns(words), [F.col(name) for name in words]
-
-
-def _passed_bits(tests: Sequence[str | None], value: Column) -> Column:
-    bits: dict[str | None, int] = defaultdict(int)
-    for position, test in enumerate(tests):
-        bits[None if test is None else fold_literal(test)] |= 1 << position
+def _key(column: Column, relation: int, text: Column) -> Column:
+    """Keys that collide only cause a rule to be tried in vain."""
+    return F.xxhash64(column, F.lit(relation), text)
 
-    def word(test: str | None) -> Column:
-        return F.expr(f"{bits.pop(test, 0)}L")
 
-    passed = [word(None), F.when(value.isNull(), word(NEEDS_NULL))]
-    passed += [F.when(value.like(like_pattern(test)), word(test)) for test in list(bits) if "%" in test]
-    if bits:
-        exact = F.create_map(*(part for test in list(bits) for part in (F.lit(test), word(test))))
-        passed.append(F.try_element_at(exact, value))
-    # Each rule has one test on the column, so the words share no bit and adding them unites them.
-    return reduce(operator.add, map(F.zeroifnull, passed))
+def _passes(test: Column, value: Column) -> Column:
+    fits = text_like(value, test)
+    cases = [(test.isNull(), F.lit(True)), (test == NEEDS_NULL, value.isNull()), (test.contains("%"), fits)]
+    return is_true(first_match(cases, test == value))

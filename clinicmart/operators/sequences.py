@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.columns import ColumnOrName, as_column, differs
 from clinicmart.operators.hot_keys import HotKeys
-from clinicmart.operators.joins import skew_join
+from clinicmart.operators.joins import skew_join, split_hot
 from clinicmart.sources.scratch import snapshot
 
 _MAX_BROADCAST_SUMMARIES = 100_000
@@ -53,7 +53,7 @@ class Sequences:
         if hot.table is None:
             return cls(df, keys, order)
         ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        to_cut, rest = (skew_join(df, hot.table, hot.keys, how, null_safe=True) for how in ("left_semi", "left_anti"))
+        to_cut, rest = split_hot(df, hot)
         blocks = snapshot(to_cut.repartitionByRange(ranges, *keys, *order).withColumn(_BLOCK, F.spark_partition_id()))
         rows = rest.withColumn(_BLOCK, F.lit(_WHOLE_KEY)).unionByName(blocks)
         return cls(rows, keys, order, blocks.select(*keys, _BLOCK).distinct().count())
@@ -71,6 +71,17 @@ class Sequences:
             combine=_add,
         )
 
+    def sum_after(self, **values: ColumnOrName) -> "Sequences":
+        """Add the sum of each value over the later rows, which is 0 if they have none."""
+
+        # Spark would sum a frame that starts after the current row anew for every row.
+        def rest(value: ColumnOrName, window: WindowSpec) -> Column:
+            ends = (Window.unboundedFollowing, Window.currentRow)
+            total, so_far = (F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, end)) for end in ends)
+            return F.coalesce(total, F.lit(0)) - F.coalesce(so_far, F.lit(0))
+
+        return self._scan(values, rest, summarise=F.sum, combine=_add)
+
     def max_before(self, **values: ColumnOrName) -> "Sequences":
         """Add the greatest of each value among the earlier rows."""
         return self._scan(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.functions.coding import first_match
-from clinicmart.functions.columns import ColumnOrName, any_of, differs, is_true
+from clinicmart.functions.columns import ColumnOrName, any_of, differs, is_true, quoted
 from clinicmart.operators.joins import skew_join
 from clinicmart.operators.ranking import keep_best
 from clinicmart.sources.sizing import measured_against
@@ -51,3 +51,20 @@ def merge_rows(
     }
     outcome = first_match([(inserted, "inserted"), (changed, "updated")], "unchanged")
     return both.withColumns({**values, action: outcome}).select(*target.columns, action)
+
+
+def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row with a table's new ``row_count`` and its ``rows_added`` and ``rows_removed``, repeats included.
+
+    Rows are compared in all columns, null equal to null, by 128-bit fingerprints, so only those are shuffled.
+    """
+
+    def fingerprints(df: DataFrame, is_new: int) -> DataFrame:
+        values = [value for name in df.columns for value in (quoted(name).isNull(), quoted(name))]
+        return df.select(F.xxhash64(F.lit(0), *values), F.xxhash64(F.lit(1), *values), F.lit(is_new))
+
+    both = fingerprints(before, 0).union(fingerprints(after, 1)).toDF("high", "low", "is_new")
+    copies = both.groupBy("high", "low").agg(F.sum("is_new").alias("new"), F.sum(1 - F.col("is_new")).alias("old"))
+    new, old = F.col("new"), F.col("old")
+    counts = {"row_count": new, "rows_added": new - F.least(new, old), "rows_removed": old - F.least(new, old)}
+    return copies.agg(*(F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items()))

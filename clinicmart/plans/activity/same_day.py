@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicmart.functions.coding import label_presence
-from clinicmart.functions.dates import on_or_after
 from clinicmart.functions.text import is_yes, text_in
 from clinicmart.operators.events import same_day_companions
 from clinicmart.sources.warehouse import Source, Warehouse
@@ -53,7 +52,7 @@ def scan_same_day_activity(spark: SparkSession, source: Source, *, since: date =
     with the lowest id. It is never its own companion, but a second chargeable scan counts as a
     consultation.
     """
-    activity = Warehouse(spark, source).table("patient_activity").where(on_or_after("activity_date", since))
+    activity = Warehouse(spark, source).between("patient_activity", since)
     attended, no_treatment = is_yes("attended_flag"), text_in("treatment_flag", "N")
     counts_as_activity = (
         ~text_in("appointment_status", *IGNORED_STATUSES)

@@ -39,11 +39,11 @@ def cancelled_and_rebooked(spark: SparkSession, source: Source, *, since: date =
     date and status of the moved booking itself.
     """
     warehouse = Warehouse(spark, source)
-    bookings = warehouse.codes.decode(with_activity(live_bookings(warehouse), warehouse.codes), service="service_code")
     # A booking that moved on from the cutoff, and anything later than it, lies after the cutoff too.
-    bookings = bookings.where(text_in("service", "TOP") & on_or_after("appointment_at", since))
+    bookings = live_bookings(warehouse).where(on_or_after("appointment_at", since))
+    bookings = warehouse.codes.decode(bookings, service="service_code").where(text_in("service", "TOP"))
     bookings = with_current_status(bookings, warehouse).withColumn("booking_date", date_of("appointment_at"))
-    bookings = snapshot(bookings.select("booking_id", "patient_key", *_MOVED_BOOKING))
+    bookings = snapshot(with_activity(bookings, warehouse.codes).select("booking_id", "patient_key", *_MOVED_BOOKING))
 
     moved = snapshot(_moved_for_capacity(warehouse, bookings, since))
     rows = later_events(moved, _consultations(warehouse, bookings), ["referral_id"], "booking_date", "later_date")
@@ -74,7 +74,7 @@ def _moved_for_capacity(warehouse: Warehouse, bookings: DataFrame, since: date)
 
 def _consultations(warehouse: Warehouse, bookings: DataFrame) -> DataFrame:
     referrals = warehouse.table("referrals").select("referral_id")
-    consultations = skew_join(bookings.where(mentions("activity", "cons")), referrals, ["referral_id"])
+    consultations = skew_join(bookings.where(mentions("activity", "cons")), referrals, ["referral_id"], "left_semi")
     return consultations.select(
         "referral_id", F.col("booking_date").alias("later_date"), F.col("current_status").alias("later_status")
     )

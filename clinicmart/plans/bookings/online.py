@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clinicmart.defaults import AS_OF
 from clinicmart.functions.dates import combine_date_time, date_of, on_or_after
 from clinicmart.functions.text import text_in
-from clinicmart.operators.joins import skew_join
+from clinicmart.operators.joins import anti_join, skew_join
 from clinicmart.operators.ranking import keep_best
 from clinicmart.operators.updates import delete_where
 from clinicmart.plans.bookings.common import BOOKED, CANCELLED, MISSED, with_activity
@@ -43,8 +43,8 @@ def treatments_without_consultation(
     nor missed.
     """
     warehouse = Warehouse(spark, source)
-    consulted = _valid_consultations(warehouse, as_of).select("referral_id").distinct()
-    unconsulted = skew_join(_upcoming(warehouse, as_of, channel), consulted, ["referral_id"], "left_anti")
+    treatments, consultations = _booked_treatments(warehouse, as_of), _valid_consultations(warehouse, as_of)
+    unconsulted = _of_channel(anti_join(treatments, consultations, ["referral_id"]), warehouse, channel)
     return unconsulted.select(*_TREATMENT_COLUMNS).orderBy(*_SOONEST_FIRST)
 
 
@@ -106,11 +106,18 @@ def _valid_consultations(warehouse: Warehouse, as_of: date) -> DataFrame:
 
 
 def _upcoming(warehouse: Warehouse, as_of: date, channel: str) -> DataFrame:
-    treatments = _bookings_of_group(warehouse, "Treatment").where(
+    return _of_channel(_booked_treatments(warehouse, as_of), warehouse, channel)
+
+
+def _booked_treatments(warehouse: Warehouse, as_of: date) -> DataFrame:
+    return _bookings_of_group(warehouse, "Treatment").where(
         on_or_after("appointment_at", as_of)
         & text_in("status", BOOKED)
         & ~text_in("activity", VASECTOMY, REPEAT_VASECTOMY)
     )
+
+
+def _of_channel(treatments: DataFrame, warehouse: Warehouse, channel: str) -> DataFrame:
     referrals = warehouse.table("referrals").where(text_in("created_by", channel))
     treatments = skew_join(
         treatments, referrals.select("referral_id", F.col("created_by").alias("referral_created_by")), ["referral_id"]

@@ -8,11 +8,12 @@ from clinicmart.functions.coding import first_match
 from clinicmart.functions.columns import is_true, sums
 from clinicmart.functions.dates import Period
 from clinicmart.functions.text import folded
+from clinicmart.operators.ranking import keep_any
 from clinicmart.operators.rules import rule_coverage
 from clinicmart.plans.activity.facts import without_copies
 from clinicmart.plans.health_return.coding import RULE_TESTS, care_rules, contacts_in_scope, with_care_codes
 from clinicmart.plans.health_return.scope import is_medication, with_own_site
-from clinicmart.plans.health_return.submission import exclusion_reason, with_exclusion_flags
+from clinicmart.plans.health_return.submission import EXCLUSION_LISTS, exclusion_reason, with_exclusion_flags
 from clinicmart.sources.warehouse import Source, Warehouse
 
 
@@ -32,9 +33,10 @@ def return_exclusion_audit(spark: SparkSession, source: Source, *, period: Perio
     unmet = first_match((~is_true(required), reason) for reason, required in requirements.items())
     out_of_scope = without_copies(activity, unmet.alias("reason"), *columns).where(F.isnotnull("reason"))
 
-    contacts = with_exclusion_flags(contacts_in_scope(warehouse, period), warehouse.codes)
+    contacts = keep_any(contacts_in_scope(warehouse, period), ["unique_id"])
+    coded = with_care_codes(contacts, warehouse, period, ["service_name", "total_fee", *EXCLUSION_LISTS.values()])
     verdict = F.coalesce(exclusion_reason(), F.lit("included"))
-    in_scope = with_care_codes(contacts, warehouse, period).select("unique_id", verdict.alias("reason"), *columns)
+    in_scope = with_exclusion_flags(coded, warehouse.codes).select("unique_id", verdict.alias("reason"), *columns)
     return (
         out_of_scope.unionByName(in_scope)
         .groupBy("reason", "service_name")

@@ -1,5 +1,7 @@
 """The national codes for each contact: who the patient is, how they were seen, and what care they got."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from clinicmart.functions.columns import is_true
 from clinicmart.functions.dates import Period, impute_age
 from clinicmart.functions.text import mentions
 from clinicmart.operators.ranking import keep_any, keep_best
-from clinicmart.operators.rules import Rule, apply_rules
+from clinicmart.operators.rules import apply_rules
 from clinicmart.plans.activity.facts import with_residence
 from clinicmart.plans.health_return.medication import link_prescriptions
 from clinicmart.plans.health_return.procedures import code_procedures, is_device_appointment
@@ -78,8 +80,7 @@ def return_care_coding(spark: SparkSession, source: Source, *, period: Period =
     The code comes from the first matching rule of list ``care_rule``, or else from the procedure.
     """
     warehouse = Warehouse(spark, source)
-    coded = with_care_codes(contacts_in_scope(warehouse, period), warehouse, period)
-    return coded.select("unique_id", "method_status", "main_method", "care_code")
+    return with_care_codes(keep_any(contacts_in_scope(warehouse, period), ["unique_id"]), warehouse, period)
 
 
 def contacts_in_scope(warehouse: Warehouse, period: Period) -> DataFrame:
@@ -87,9 +88,10 @@ def contacts_in_scope(warehouse: Warehouse, period: Period) -> DataFrame:
     return activity_in_scope(warehouse, period).where(~is_medication())
 
 
-def care_rules(codes: CodeBook) -> list[Rule]:
-    """The decision table for care activity codes, in order of precedence."""
-    return [Rule(row.code_id, [row[field] for field in RULE_TESTS], row.mapped) for row in codes.settings("care_rule")]
+def care_rules(codes: CodeBook) -> DataFrame:
+    """The decision table for care activity codes."""
+    rules = codes.entries("care_rule").select("code_id", F.array(*RULE_TESTS), "mapped")
+    return rules.toDF("rule_id", "tests", "outcome")
 
 
 def with_contact_codes(contacts: DataFrame, codes: CodeBook) -> DataFrame:
@@ -109,34 +111,47 @@ def with_contact_codes(contacts: DataFrame, codes: CodeBook) -> DataFrame:
     ).drop("invalid_practice")
 
 
-def with_care_codes(contacts: DataFrame, warehouse: Warehouse, period: Period) -> DataFrame:
-    """Each contact once, with its ``method_status``, ``main_method`` and ``care_code``.
+def with_care_codes(contacts: DataFrame, warehouse: Warehouse, period: Period, kept: Sequence[str] = ()) -> DataFrame:
+    """The id and ``kept`` columns of distinct contacts, with their ``method_status``, ``main_method`` and ``care_code``.
 
     What a prescription says goes before what a procedure says. Of several readings of a contact, the
     one with the highest status is kept, then the lowest method, then the highest care code.
     """
+    # The methods are one row per id, so contacts that come partitioned by it are not shuffled again.
+    readings = (
+        contacts.join(_methods_by_contact(warehouse, period), "unique_id", "left")
+        .withColumn("ambiguous", is_true(F.greatest(F.array_size("prescribed"), F.array_size("device")) > 1))
+        .withColumn("prescribed", F.explode_outer("prescribed"))
+        .withColumn("device", F.explode_outer("device"))
+        .select("*", "prescribed.*")
+    )
+    tested = list(RULE_TESTS.values())
+    needed = dict.fromkeys(["unique_id", *kept, *tested, "method_status", "device", "ambiguous"])
+    coded = apply_rules(snapshot(readings.select(*needed)), care_rules(warehouse.codes), tested, "care_code").select(
+        "unique_id",
+        *kept,
+        F.coalesce("method_status", "device.method_status").alias("method_status"),
+        F.coalesce("current_method", "device.current_method").alias("main_method"),
+        F.coalesce("care_code", "device.care_code").alias("care_code"),
+        "ambiguous",
+    )
+    coded = warehouse.codes.patch(coded, "method_code", "main_method")
+    preference = [F.desc("method_status"), "main_method", F.desc("care_code")]
+    best = keep_best(coded.where("ambiguous"), ["unique_id"], preference)
+    return coded.where(~F.col("ambiguous")).union(best).drop("ambiguous")
+
+
+def _methods_by_contact(warehouse: Warehouse, period: Period) -> DataFrame:
+    """The distinct things that each contact's prescriptions and devices say. Code and price lists bound their number."""
     # Methods are worked out in several passes over this extract; those about devices read only their own files.
     scoped = activity_in_scope(warehouse, period).where(is_medication() | is_appointment())
     scoped = snapshot(scoped.select(*_METHOD_INPUTS, is_true(is_device_appointment()).alias("is_device")), "is_device")
-    prescriptions = link_prescriptions(scoped, warehouse.codes).select(
-        F.col("appointment_unique_id").alias("unique_id"), "method_status", "current_method", "previous_method"
+    prescriptions = link_prescriptions(scoped, warehouse, period).select(
+        F.col("appointment_unique_id").alias("unique_id"),
+        F.struct("method_status", "current_method", "previous_method").alias("prescribed"),
     )
     procedures = code_procedures(scoped.where("is_device")).select(
         "unique_id", F.struct("method_status", "current_method", "care_code").alias("device")
     )
-    # All three sides hold a few rows per id at most, so the contacts are shuffled only once.
-    readings = (
-        keep_any(contacts, ["unique_id"])
-        .join(prescriptions.distinct(), "unique_id", "left")
-        .join(procedures, "unique_id", "left")
-    )
-    readings = apply_rules(readings, care_rules(warehouse.codes), list(RULE_TESTS.values()), "care_code").withColumns(
-        {
-            "method_status": F.coalesce("method_status", "device.method_status"),
-            "main_method": F.coalesce("current_method", "device.current_method"),
-            "care_code": F.coalesce("care_code", "device.care_code"),
-        }
-    )
-    readings = warehouse.codes.patch(readings, "method_code", "main_method")
-    best = keep_best(readings, ["unique_id"], [F.desc("method_status"), "main_method", F.desc("care_code")])
-    return best.drop("device", "current_method", "previous_method")
+    both = prescriptions.unionByName(procedures, allowMissingColumns=True)
+    return both.groupBy("unique_id").agg(*(F.collect_set(name).alias(name) for name in ("prescribed", "device")))

@@ -1,8 +1,7 @@
 """Prescriptions: the appointment that each belongs to, and what it means for the patient's method.
 
 A prescription does not name its appointment, so one is chosen from the patient's day or from nearby
-days of the referral. The choice depends only on the patient, the referral and the date. It is
-therefore made once per patient-day and referral-day, and the prescriptions look it up.
+days of the referral. So the rows are sorted once by patient, and those that still matter once by referral.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +12,10 @@ from clinicmart.functions.coding import NEW, classify_transition, first_match, r
 from clinicmart.functions.columns import is_true
 from clinicmart.functions.dates import Period
 from clinicmart.functions.text import fold, mentions, text_in
-from clinicmart.operators.events import events_by_day, nearest_event, previous_event
-from clinicmart.operators.joins import skew_join
-from clinicmart.plans.activity.facts import without_copies
+from clinicmart.operators.events import nearest_event, previous_event, with_day_context
+from clinicmart.operators.hot_keys import HotKeys
 from clinicmart.plans.health_return.scope import activity_in_scope, is_appointment, is_medication
-from clinicmart.sources.codes import CodeBook
+from clinicmart.sources.scratch import snapshot
 from clinicmart.sources.warehouse import Source, Warehouse
 
 # A collected prescription belongs to the remote treatment that issued it.
@@ -54,18 +52,19 @@ def medication_episodes(spark: SparkSession, source: Source, *, period: Period =
     device removed on the same day.
     """
     warehouse = Warehouse(spark, source)
-    return link_prescriptions(activity_in_scope(warehouse, period), warehouse.codes)
+    linked = link_prescriptions(activity_in_scope(warehouse, period), warehouse, period)
+    return linked.distinct().drop("referral_id")
 
 
-def link_prescriptions(scoped: DataFrame, codes: CodeBook) -> DataFrame:
-    """The linked prescriptions among the activity in scope, with their current and previous methods."""
-    scoped = codes.look_up(scoped, "activity", "activity", method="larc_type", priority="match_priority")
-    scoped = scoped.withColumn("patient", fold("patient_id"))
+def link_prescriptions(scoped: DataFrame, warehouse: Warehouse, period: Period) -> DataFrame:
+    """The linked prescriptions among a period's activity in scope, copies included, with their methods."""
+    # Hot keys are counted in the stored rows, of which that takes a single column.
+    stored = warehouse.between("patient_activity", period.start, period.end).withColumn("patient", fold("patient_id"))
+    hot_patients, hot_referrals = (HotKeys.find([key], stored) for key in ("patient", "referral_id"))
 
-    rows = without_copies(scoped.where(is_medication()), "patient_id", "referral_id", "activity_date", "method")
-    rows = rows.withColumn("patient", fold("patient_id"))
-    rows = skew_join(rows, _patient_days(scoped), ["patient", "activity_date"], "left")
-    rows = skew_join(rows, _referral_days(scoped), ["referral_id", "activity_date"], "left")
+    described = warehouse.codes.look_up(scoped, "activity", "activity", method="larc_type", priority="match_priority")
+    rows = _with_patient_day(described.withColumn("patient", fold("patient_id")), hot_patients)
+    rows = _with_referral_treatments(rows if hot_referrals.table is None else snapshot(rows), scoped, hot_referrals)
 
     on_referral = first_match(
         [(F.isnull("other"), F.col("if_unattached")), (F.col("other.is_collection"), F.col("if_collected"))]
@@ -81,45 +80,46 @@ def link_prescriptions(scoped: DataFrame, codes: CodeBook) -> DataFrame:
     return (
         rows.withColumns({"appointment_unique_id": appointment, **details})
         .where(F.isnotnull("appointment_unique_id"))
-        .select(*_LINK_COLUMNS, *details)
+        .select(*_LINK_COLUMNS, *details, "referral_id")
     )
 
 
-def _patient_days(scoped: DataFrame) -> DataFrame:
-    """The chosen insertion, removal and other appointment of each day, and the earlier prescription."""
+def _with_patient_day(scoped: DataFrame, hot: HotKeys) -> DataFrame:
+    """The prescriptions with the chosen insertion, removal and other appointment of their day, and the earlier one."""
     appointment = is_appointment() & ~text_in("activity", "Pre Assessment")
     inserts, removes = mentions("procedure_performed", "insert"), mentions("procedure_performed", "removal")
     device = recode("procedure_performed", REMOVED_DEVICES).alias("device")
     priority = F.coalesce("priority", F.lit(LOWEST_PRIORITY))
     is_collection = text_in("activity", COLLECTION).alias("is_collection")
-    days = events_by_day(
+    appointments = {
+        "insertion": F.when(appointment & inserts, F.struct("activity_id", "unique_id")),
+        "removal": F.when(appointment & removes, F.struct("unique_id", device)),
+        "other": F.when(appointment & ~is_true(inserts | removes), F.struct(priority, "unique_id", is_collection)),
+    }
+    rows = with_day_context(
         scoped.where(appointment | is_medication()),
-        ["patient"],
+        is_medication(),
+        hot,
         "activity_date",
-        insertion=F.when(appointment & inserts, F.struct("activity_id", "unique_id")),
-        removal=F.when(appointment & removes, F.struct("unique_id", device)),
-        other=F.when(appointment & ~is_true(inserts | removes), F.struct(priority, "unique_id", is_collection)),
-        prescription=F.when(is_medication(), F.struct("unique_id", "method")),
-    )
-    days = days.withColumn("earlier", previous_event("prescription", ["patient"], "activity_date"))
-    return days.where(F.isnotnull("prescription")).drop("prescription")
-
-
-def _referral_days(scoped: DataFrame) -> DataFrame:
-    """The treatment that a collected or an unattached prescription of each day would belong to."""
-    keys, day = ["referral_id"], "activity_date"
-    issues_collection = is_appointment() & text_in("activity", *COLLECTION_TARGETS)
-    takes_unattached = is_appointment() & text_in("activity", *UNATTACHED_TARGETS)
-    days = events_by_day(
-        scoped.where(is_medication() | issues_collection | takes_unattached),
-        keys,
-        day,
-        issuer=F.when(issues_collection, F.col("unique_id")),
-        treatment=F.when(takes_unattached, F.col("unique_id")),
+        choices={**appointments, "prescription": F.when(is_medication(), F.struct("unique_id", "method"))},
+        context={"earlier": previous_event("prescription", hot.keys, "activity_date")},
     )
-    return days.select(
-        *keys,
+    return rows.select("unique_id", "patient_id", "referral_id", "activity_date", "method", *appointments, "earlier")
+
+
+def _with_referral_treatments(prescriptions: DataFrame, scoped: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add the treatment that each prescription would belong to if it was collected, and if it is unattached."""
+    day, targets = "activity_date", {"issuer": COLLECTION_TARGETS, "treatment": UNATTACHED_TARGETS}
+    treatments = scoped.where(is_appointment() & text_in("activity", *COLLECTION_TARGETS, *UNATTACHED_TARGETS))
+    treatments = treatments.select("unique_id", "referral_id", day, "activity")
+    return with_day_context(
+        prescriptions.unionByName(treatments, allowMissingColumns=True),
+        F.isnull("activity"),
+        hot,
         day,
-        nearest_event("issuer", keys, day, COLLECTION_DAYS_BACK).alias("if_collected"),
-        nearest_event("treatment", keys, day, UNATTACHED_DAYS_BACK).alias("if_unattached"),
+        choices={name: F.when(text_in("activity", *kinds), F.col("unique_id")) for name, kinds in targets.items()},
+        context={
+            "if_collected": nearest_event("issuer", hot.keys, day, COLLECTION_DAYS_BACK),
+            "if_unattached": nearest_event("treatment", hot.keys, day, UNATTACHED_DAYS_BACK),
+        },
     )

@@ -12,7 +12,7 @@ NOT_APPOINTMENTS = ("Medication", "Pathology", "HIV & Syphilis")
 
 def activity_in_scope(warehouse: Warehouse, period: Period) -> DataFrame:
     """Attended activity of the period at the group's own sites. Copies of rows are still in it."""
-    dated = warehouse.table("patient_activity").where(period.holds("activity_date"))
+    dated = warehouse.between("patient_activity", period.start, period.end)
     attended = warehouse.codes.keep_listed(dated, "attended_status", "appointment_status")
     return with_own_site(warehouse, attended).where("own_site").drop("own_site")
 

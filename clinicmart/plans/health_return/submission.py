@@ -10,8 +10,9 @@ from clinicmart.functions.coding import first_match, yes_no
 from clinicmart.functions.columns import all_of
 from clinicmart.functions.dates import Period, day_literal
 from clinicmart.functions.text import fold, text_in
-from clinicmart.operators.ranking import flag_first
+from clinicmart.operators.ranking import flag_first, keep_any
 from clinicmart.plans.health_return.coding import (
+    CONTACT_COLUMNS,
     MALE,
     UNKNOWN_GENDER,
     contacts_in_scope,
@@ -21,8 +22,9 @@ from clinicmart.plans.health_return.coding import (
 from clinicmart.plans.health_return.procedures import NOT_REPORTABLE
 from clinicmart.plans.repairs.corrections import repair_activity
 from clinicmart.sources.codes import CodeBook
-from clinicmart.sources.exports import CSV, catalog_name, publish_lasting_view, publish_view
+from clinicmart.sources.exports import CSV, publish_lasting_view, publish_view
 from clinicmart.sources.store import Output, Store
+from clinicmart.sources.views import catalog_name
 from clinicmart.sources.warehouse import Overlay, Source, Warehouse
 
 ORGANISATION = "ZZ9"
@@ -54,7 +56,7 @@ RETURN_COLUMNS = (
 )
 
 # Code lists that keep a contact out of the return, and the column that each is about.
-_EXCLUSION_LISTS = {
+EXCLUSION_LISTS = {
     "excluded_contract": "monitoring_contract",
     "excluded_patient": "patient_id",
     "closed_clinic": "site_code",
@@ -133,7 +135,7 @@ def return_submission_export(
 
 def with_exclusion_flags(contacts: DataFrame, codes: CodeBook) -> DataFrame:
     """Add the list lookups that ``exclusion_reason`` reads."""
-    for list_name, column in _EXCLUSION_LISTS.items():
+    for list_name, column in EXCLUSION_LISTS.items():
         contacts = codes.flag_listed(contacts, list_name, column, flag=list_name)
     return contacts
 
@@ -161,10 +163,12 @@ def _build_return(warehouse: Warehouse, period: Period, organisation: str) -> Da
     history = history.where(F.isnull("activity_date") | (F.col("activity_date") <= day_literal(period.end)))
     # What needs no care code to be excluded goes before the first shuffle, and only what is left is coded.
     contacts = with_exclusion_flags(contacts_in_scope(warehouse, period), codes)
-    contacts = contacts.where(all_of(~F.col(listed) for listed in _EXCLUSION_LISTS))
-    rows = with_care_codes(contacts, warehouse, period).where(~text_in("care_code", NOT_REPORTABLE))
-    rows = flag_first(rows, history, "unique_id", [fold("patient_id")], ["activity_date"], "is_first")
-    rows = codes.patch(with_contact_codes(rows, codes), "clinic_move", "clinic_id")
+    contacts = contacts.where(all_of(~F.col(listed) for listed in EXCLUSION_LISTS))
+    contacts = keep_any(contacts, ["unique_id"])
+    contacts = flag_first(contacts, history, "unique_id", [fold("patient_id")], ["activity_date"], "is_first")
+    contacts = codes.patch(with_contact_codes(contacts, codes), "clinic_move", "clinic_id")
+    rows = with_care_codes(contacts, warehouse, period, [*CONTACT_COLUMNS, "is_first"])
+    rows = rows.where(~text_in("care_code", NOT_REPORTABLE))
     rows = codes.flag_listed(rows, "conflict_code", "care_code", "care_rules_out_male")
 
     has_method = F.isnotnull("main_method")

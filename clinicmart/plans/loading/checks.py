@@ -15,8 +15,11 @@ from clinicmart.plans.loading.control import staged_tables
 from clinicmart.sources.warehouse import Source, Warehouse
 
 
-def staging_validation(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the missing and unreadable values in each date column of each staged batch, and show their range."""
+def staging_validation(spark: SparkSession, source: Source, *, all_listed: bool = False) -> DataFrame:
+    """Count the missing and unreadable values in each date column of each staged batch, and show their range.
+
+    Employees and pay are checked, and with ``all_listed`` the other tables in list ``load_control`` too.
+    """
     warehouse = Warehouse(spark, source)
 
     def date_texts(name: str) -> DataFrame:
@@ -25,7 +28,7 @@ def staging_validation(spark: SparkSession, source: Source) -> DataFrame:
         return staged.unpivot(["destination", "batch_date"], columns, "column_name", "text")
 
     keys = ["destination", "batch_date", "column_name"]
-    values = reduce(DataFrame.unionByName, map(date_texts, staged_tables(warehouse)))
+    values = reduce(DataFrame.unionByName, map(date_texts, staged_tables(warehouse, all_listed)))
     values = values.withColumn("day", date_of(parse_timestamp("text")))
     # With the bad text as a key, the pass over all rows is a hash aggregation; its minimum needs a sort.
     by_fault = values.groupBy(*keys, F.when(F.isnull("day"), F.col("text")).alias("unreadable")).agg(

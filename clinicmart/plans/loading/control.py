@@ -2,6 +2,8 @@
 
 import logging
 
+from pyspark.sql import DataFrame
+
 from clinicmart.functions.text import fold_literal
 from clinicmart.sources.warehouse import Warehouse
 
@@ -24,6 +26,13 @@ def load_modes(warehouse: Warehouse) -> dict[str, str]:
     return modes
 
 
-def staged_tables(warehouse: Warehouse) -> list[str]:
-    """The tables whose staged rows are expected, and checked against their schemas."""
-    return list(dict.fromkeys([*ALWAYS_STAGED, *load_modes(warehouse)]))
+def staged_tables(warehouse: Warehouse, all_listed: bool) -> list[str]:
+    """The tables whose rows are expected in the shared staging table, with or without the further listed ones."""
+    listed = [name for name in load_modes(warehouse) if own_staging(warehouse, name) is None] if all_listed else []
+    return list(dict.fromkeys([*ALWAYS_STAGED, *listed]))
+
+
+def own_staging(warehouse: Warehouse, name: str) -> DataFrame | None:
+    """The table ``stage_<name>``, which holds one batch for that target alone, if there is one."""
+    table = f"stage_{name}"
+    return warehouse.as_stored(table) if warehouse.has_table(table) else None

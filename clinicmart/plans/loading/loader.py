@@ -10,6 +10,7 @@ from clinicmart.functions.columns import quoted
 from clinicmart.functions.dates import day_literal, on_or_after
 from clinicmart.operators.conform import conform_to_schema, has_unreadable, require_columns
 from clinicmart.operators.loads import parts_before
+from clinicmart.plans.loading.control import own_staging
 from clinicmart.sources.store import Store
 from clinicmart.sources.warehouse import Warehouse
 
@@ -20,6 +21,9 @@ ROLLING_DATES = {"pay_summary": "pay_date"}
 class TableLoader:
     """Loads a table into a store. The warehouse's own copy is the starting point and is never changed.
 
+    A batch is the whole of table ``stage_<name>`` if there is one, and otherwise the rows for this table
+    and date in the shared ``hr_staging``.
+
     With ``window_days`` a load replaces that many days before the batch date and everything later;
     without, it replaces the table. Each load is tagged with its batch date, so none happens twice.
     """
@@ -27,12 +31,19 @@ class TableLoader:
     def __init__(self, warehouse: Warehouse, store: Store, name: str, window_days: int | None = None):
         self.name = name
         self.window_days = window_days
-        self.table = store.table(name)
+        self.table = warehouse.target_in(store, name)
         self.quarantine = store.table(f"{name}_quarantine")
         self._initial = warehouse.as_stored(name)
-        self._staged = warehouse.as_stored("hr_staging").where(F.col("destination") == name)
+        own = own_staging(warehouse, name)
+        self._shares_staging = own is None
+        self._staged = warehouse.as_stored("hr_staging").where(F.col("destination") == name) if own is None else own
         require_columns(self._staged, self._initial.schema)
 
+    @property
+    def mode(self) -> str:
+        """How much of the table a load replaces."""
+        return "full" if self.window_days is None else "rolling"
+
     def applied_batches(self) -> list[date]:
         """The batches that were loaded, oldest first."""
         return [date.fromisoformat(tag) for tag in self.table.tags()]
@@ -42,6 +53,8 @@ class TableLoader:
 
         One that a newer batch has overtaken is among them, so that ``load`` refuses it and it is not overlooked.
         """
+        if not self._shares_staging:
+            raise ValueError(f"The staging table of {self.name} keeps no earlier batches to catch up on")
         staged = {batch_date for (batch_date,) in self._staged.select("batch_date").distinct().collect()}
         return sorted(staged.difference(self.applied_batches()))
 
@@ -57,9 +70,11 @@ class TableLoader:
         if applied and batch_date < applied[-1]:
             raise ValueError(f"Batch {batch_date} would undo batch {applied[-1]} of {self.name}")
 
-        batch = self._staged.where(F.col("batch_date") == day_literal(batch_date))
+        batch = self._staged
+        if self._shares_staging:
+            batch = batch.where(F.col("batch_date") == day_literal(batch_date))
         unreadable = has_unreadable(schema)
-        self.quarantine.append(batch.where(unreadable), tag)
+        self._reject(batch.where(unreadable), tag)
         rows, kept = conform_to_schema(batch.where(~unreadable), schema), []
         if cutoff := self._cutoff(batch_date):
             kept = parts_before(self.table, self._initial, ROLLING_DATES[self.name], cutoff)
@@ -82,27 +97,38 @@ class TableLoader:
         marked = reduce(DataFrame.union, (rows.select(F.lit(name).alias("count")) for name, rows in counted.items()))
         return marked.agg(
             F.lit(self.name).alias("table_name"),
-            F.lit("rolling" if cutoff else "full").alias("load_mode"),
+            F.lit(self.mode).alias("load_mode"),
             *(F.count_if(F.col("count") == name).alias(name) for name in counted),
         )
 
     def profile(self, batch_date: date) -> DataFrame:
         """One row per column of the table that a finished load wrote, with its type and its count of nulls."""
         tag = batch_date.isoformat()
-        written, rejected = self.table.read(tag), self.quarantine.appended_by(tag)
-        columns = [
-            F.struct(
-                F.lit(self.name).alias("table_name"),
-                F.lit(name).alias("column_name"),
-                F.lit(position).alias("column_position"),
-                F.lit(kind).alias("column_type"),
-                F.count("*").alias("row_count"),
-                F.count_if(quoted(name).isNull()).alias("null_count"),
-            )
-            for position, (name, kind) in enumerate(written.dtypes, 1)
-        ]
-        counted = written.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
-        return counted.withColumn("rows_rejected", rejected.agg(F.count("*")).scalar())
+        rejected = self.quarantine.appended_by(tag).agg(F.count("*")).scalar()
+        return column_profile(self.name, self.table.read(tag)).withColumn("rows_rejected", rejected)
+
+    def _reject(self, rows: DataFrame, tag: str) -> None:
+        """Quarantine rows. If staging has other columns than before, the quarantine keeps the old and the new."""
+        if self.quarantine.exists() and set(rows.columns) != set(self.quarantine.version().schema.names):
+            rows = self.quarantine.read().limit(0).unionByName(rows, allowMissingColumns=True)
+            self.quarantine.publish(rows.schema, self.quarantine.parts())
+        self.quarantine.append(rows, tag)
 
     def _cutoff(self, batch_date: date) -> date | None:
         return None if self.window_days is None else batch_date - timedelta(self.window_days)
+
+
+def column_profile(table_name: str, rows: DataFrame) -> DataFrame:
+    """One row per column of a table, with its position, its type, and its counts of rows and of nulls."""
+    columns = [
+        F.struct(
+            F.lit(table_name).alias("table_name"),
+            F.lit(name).alias("column_name"),
+            F.lit(position).alias("column_position"),
+            F.lit(kind).alias("column_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(quoted(name).isNull()).alias("null_count"),
+        )
+        for position, (name, kind) in enumerate(rows.dtypes, 1)
+    ]
+    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))

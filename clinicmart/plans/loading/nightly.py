@@ -1,5 +1,7 @@
 """The load jobs. All of them can be stopped at any point and started again on the same output folder."""
 
+import logging
+from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
@@ -9,8 +11,8 @@ from pyspark.sql import functions as F
 from clinicmart.defaults import AS_OF
 from clinicmart.functions.columns import sums
 from clinicmart.functions.dates import date_of
-from clinicmart.plans.loading.control import load_modes
-from clinicmart.plans.loading.loader import ROLLING_DATES, TableLoader
+from clinicmart.plans.loading.control import load_modes, own_staging
+from clinicmart.plans.loading.loader import ROLLING_DATES, TableLoader, column_profile
 from clinicmart.plans.workforce.leavers import LEDGER, run_leaver_feed
 from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
@@ -26,6 +28,8 @@ _PROFILE_SCHEMA = """
     row_count bigint, null_count bigint, rows_rejected bigint
 """
 
+_log = logging.getLogger(__name__)
+
 
 def load_staged_tables(spark: SparkSession, source: Source, *, as_of: date = AS_OF, output: Output = None) -> DataFrame:
     """Load a day's batch into each of the tables that list ``load_control`` names, and reconcile the row counts.
@@ -50,6 +54,29 @@ def onboard_staged_table(
     return reduce(DataFrame.unionByName, profiles or [spark.createDataFrame([], _PROFILE_SCHEMA)])
 
 
+def load_own_staging_tables(
+    spark: SparkSession, source: Source, *, as_of: date = AS_OF, output: Output = None
+) -> DataFrame:
+    """Load each table in list ``load_control`` from its own ``stage_<name>``, and profile every column stored.
+
+    A target without a staging table is reported as ``skipped`` and left as it is, whereas an empty staging table
+    still deletes. Columns are matched by name, so the targets can differ and change without affecting each other.
+    """
+    warehouse, store = Warehouse(spark, source), Store(spark, output)
+    modes = load_modes(warehouse)
+    staged = {name: mode for name, mode in modes.items() if own_staging(warehouse, name) is not None}
+    loaders = run_staged_load(warehouse, store, as_of, staged)
+    profiles = [loader.profile(as_of).withColumn("load_mode", F.lit(loader.mode)) for loader in loaders]
+    for name in sorted(modes.keys() - staged.keys()):
+        _log.warning("There is no table stage_%s, so %s is left as it is", name, name)
+        unchanged = column_profile(name, warehouse.overlaid(store).as_stored(name))
+        profiles.append(unchanged.withColumns({"rows_rejected": F.lit(0), "load_mode": F.lit("skipped")}))
+    nothing = spark.createDataFrame([], f"{_PROFILE_SCHEMA}, load_mode string").limit(0)
+    return reduce(DataFrame.unionByName, profiles, nothing).select(
+        "table_name", "column_name", "column_type", "load_mode", "row_count", "null_count", "rows_rejected"
+    )
+
+
 def employee_full_refresh(
     spark: SparkSession, source: Source, *, as_of: date = AS_OF, output: Output = None
 ) -> DataFrame:
@@ -109,11 +136,13 @@ def workforce_nightly_run(
     return store.table(LEDGER).read().select("employee_id", "first_name", "last_name", "leaver_date").distinct()
 
 
-def run_staged_load(warehouse: Warehouse, store: Store, as_of: date) -> list[TableLoader]:
-    """Load the controlled tables that do not have the day's batch yet, and return the loaders of all."""
+def run_staged_load(
+    warehouse: Warehouse, store: Store, as_of: date, modes: Mapping[str, str] | None = None
+) -> list[TableLoader]:
+    """Load the tables, by default all controlled ones, that lack the day's batch, and return the loaders of all."""
     loaders = [
         TableLoader(warehouse, store, name, RELOAD_DAYS if mode == "rolling" and name in ROLLING_DATES else None)
-        for name, mode in load_modes(warehouse).items()
+        for name, mode in (load_modes(warehouse) if modes is None else modes).items()
     ]
     for loader in loaders:
         loader.load(as_of)

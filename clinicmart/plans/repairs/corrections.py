@@ -1,5 +1,7 @@
 """Correcting the activity table from patch lists and from the source system's own extracts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,11 +10,14 @@ from clinicmart.functions.text import folded
 from clinicmart.operators.ranking import keep_any
 from clinicmart.operators.updates import merge_rows, update_from
 from clinicmart.plans.activity.facts import newest_extracts
-from clinicmart.sources.store import Output, Store
+from clinicmart.sources.monthly import MonthlyTable
+from clinicmart.sources.scratch import snapshot_scope
+from clinicmart.sources.store import Output, PublishedTable, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 
 # The columns on which the source system overrules the warehouse.
 AGE_COLUMNS = ("age_at_activity", "dob")
+CORRECTED_COLUMNS = ("site_code", *AGE_COLUMNS, "gp_code")
 
 
 def repair_activity(spark: SparkSession, source: Source, *, output: Output = None) -> DataFrame:
@@ -20,16 +25,35 @@ def repair_activity(spark: SparkSession, source: Source, *, output: Output = Non
 
     Lists ``site_patch`` and ``gp_patch`` give new codes. For the patients in list ``age_patient`` the
     newest extract of each row gives age and birth date. The whole table is published as
-    ``patient_activity``; the correctable columns of it are returned.
+    ``patient_activity``, by month if it was; the correctable columns of it are returned.
     """
-    warehouse = Warehouse(spark, source)
+    written = run_repair(Warehouse(spark, source), Store(spark, output)).read()
+    return written.select("unique_id", "hospital", *CORRECTED_COLUMNS)
+
+
+def run_repair(warehouse: Warehouse, store: Store, tag: str | None = None) -> PublishedTable:
+    """Publish the corrected activity. If it comes by month from the same store, unchanged months keep their files."""
+    table, origin = warehouse.target_in(store, "patient_activity"), warehouse.published("patient_activity")
+    if origin and origin.path == table.path and isinstance(table, MonthlyTable):
+        repair_months(warehouse, table, tag)
+    elif not table.has(tag):
+        with snapshot_scope():
+            table.replace(_corrected(warehouse, warehouse.as_stored("patient_activity")), tag)
+    return table
+
+
+def repair_months(warehouse: Warehouse, table: MonthlyTable, tag: str | None = None) -> None:
+    """Apply the warehouse's corrections to the months of a stored activity table in which they alter anything."""
+    with snapshot_scope():
+        table.update(partial(_corrected, warehouse), CORRECTED_COLUMNS, tag)
+
+
+def _corrected(warehouse: Warehouse, activity: DataFrame) -> DataFrame:
     codes = warehouse.codes
-    repaired = codes.patch(warehouse.as_stored("patient_activity"), "site_patch", "site_code", by="hospital")
-    repaired = codes.patch(repaired, "gp_patch", "gp_code", by="unique_id")
+    patched = codes.patch(activity, "site_patch", "site_code", by="hospital")
+    patched = codes.patch(patched, "gp_patch", "gp_code", by="unique_id")
     extracts = codes.keep_listed(warehouse.table("source_activity"), "age_patient", "patient_id")
-    repaired = update_from(repaired, extracts, ["unique_id"], AGE_COLUMNS, prefer=[F.desc("extract_id")])
-    written = Store(spark, output).table("patient_activity").replace(repaired).read()
-    return written.select("unique_id", "hospital", "site_code", *AGE_COLUMNS, "gp_code")
+    return update_from(patched, extracts, ["unique_id"], AGE_COLUMNS, prefer=[F.desc("extract_id")])
 
 
 def merge_source_extracts(spark: SparkSession, source: Source, *, output: Output = None) -> DataFrame:
@@ -45,7 +69,7 @@ def merge_source_extracts(spark: SparkSession, source: Source, *, output: Output
     merged = merge_rows(keep_any(activity, ["unique_id"]), extracts, ["unique_id"], AGE_COLUMNS, "merge_action")
 
     # The action is written with the rows, so the merge runs once, but is no column of the table.
-    table = Store(spark, output).table("patient_activity")
+    table = warehouse.target_in(Store(spark, output), "patient_activity")
     parts = [table.write_part(merged)]
     table.publish(activity.schema, parts)
     return table.read_parts(parts, merged.schema).select(*shown, "merge_action")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicmart.operators.joins import skew_join
+from clinicmart.operators.joins import anti_join, skew_join
 from clinicmart.plans.patients import is_dummy
-from clinicmart.sources.sizing import measured
+from clinicmart.sources.scratch import snapshot
 from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 
@@ -19,10 +19,10 @@ def purge_void_bookings(spark: SparkSession, source: Source, *, output: Output =
     warehouse, store = Warehouse(spark, source), Store(spark, output)
     dummies = warehouse.table("patients").where(is_dummy()).select("patient_key", F.lit(True).alias("dummy"))
     flagged = skew_join(warehouse.table("bookings"), dummies, ["patient_key"], "left")
-    void = measured(flagged.where(F.col("rie") | F.col("dummy")).select("booking_id"))
+    void = snapshot(flagged.where(F.col("rie") | F.col("dummy")).select("booking_id"))
 
     def purge(name: str) -> DataFrame:
-        kept = skew_join(warehouse.as_stored(name), void, ["booking_id"], "left_anti")
+        kept = anti_join(warehouse.as_stored(name), void, ["booking_id"])
         return store.table(name).replace(kept).read().select("booking_id")
 
     history = purge("booking_history").withColumn("is_booking", F.lit(False))

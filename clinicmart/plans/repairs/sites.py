@@ -41,9 +41,10 @@ def standardise_site_codes(spark: SparkSession, source: Source, *, output: Outpu
 
     The whole table is published as ``patient_activity``; the site columns of it are returned.
     """
-    activity = Warehouse(spark, source).as_stored("patient_activity")
+    warehouse = Warehouse(spark, source)
+    activity = warehouse.as_stored("patient_activity")
     standardised = standardise_to_dominant(activity, "hospital", SITE_ATTRIBUTES, "activity_date", _has_known_type())
-    written = Store(spark, output).table("patient_activity").replace(standardised).read()
+    written = warehouse.target_in(Store(spark, output), "patient_activity").replace(standardised).read()
     return written.select("unique_id", "hospital", "hospital_type", "site_code")
 
 

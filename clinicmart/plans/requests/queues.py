@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicmart.defaults import AS_OF
-from clinicmart.functions.dates import Period, date_of, day_literal, on_or_after
+from clinicmart.functions.dates import Period, date_of, day_literal
 from clinicmart.functions.text import flatten_lines, folded, join_text, mentions, split_location_team, text_in
 from clinicmart.operators.joins import skew_join
 from clinicmart.plans.patients import drop_test_records, is_dummy, per_patient_number
@@ -30,7 +30,7 @@ def internal_request_queue(
     """
     warehouse = Warehouse(spark, source)
     codes = warehouse.codes
-    requests = with_team(warehouse.table("internal_requests").where(on_or_after("recorded_at", since)), codes)
+    requests = with_team(warehouse.between("internal_requests", since), codes)
     requests = codes.decode(requests, request_type="type_code", request_reason="reason_code").where(
         text_in("location", location)
         & text_in("team", team)
@@ -67,7 +67,7 @@ def previous_quarter_requests(spark: SparkSession, source: Source, *, as_of: dat
     """
     warehouse = Warehouse(spark, source)
     quarter = Period.previous_quarter(as_of)
-    requests = warehouse.table("internal_requests").where(quarter.holds("recorded_at"))
+    requests = warehouse.between("internal_requests", quarter.start, quarter.end).where(quarter.holds("recorded_at"))
     requests = with_team(drop_test_records(requests, warehouse.table("patients")), warehouse.codes)
     return (
         warehouse.codes.decode(requests, request_status="status_code")

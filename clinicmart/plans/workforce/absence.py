@@ -36,7 +36,8 @@ def worked_vs_absence(
     warehouse = Warehouse(spark, source)
     wanted = F.isnotnull("first_name") if first_name is None else text_in("first_name", first_name)
     names = warehouse.table("employees").where(wanted).select("employee_id", *folded("first_name"))
-    paid = warehouse.table("pay_summary").where((F.col("rate") > 0) & period.holds("pay_date"))
+    pay = warehouse.between("pay_summary", period.start, period.end)
+    paid = pay.where((F.col("rate") > 0) & period.holds("pay_date"))
     days = paid.groupBy("employee_id", "is_duplicate_time", "pay_date").agg(*sums(*_PAY_MEASURES))
 
     # Absences are counted per pay code, and once more under a null kind that stands for any code.

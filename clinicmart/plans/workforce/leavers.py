@@ -6,7 +6,7 @@ An employee is announced on one run only. Table ``leaver_ledger`` remembers who
 
 from datetime import date, datetime, time, timedelta
 from functools import reduce
-from itertools import takewhile
+from itertools import dropwhile, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,24 +16,46 @@ from clinicmart.functions.dates import Period, date_of, day_literal, first_midni
 from clinicmart.functions.text import mentions, replace_text
 from clinicmart.operators.effective import END, START, effective_join
 from clinicmart.operators.joins import follow_pointer, narrow_to, skew_join
-from clinicmart.operators.loads import emit_once
+from clinicmart.operators.loads import emit_once, unrecorded
 from clinicmart.operators.ranking import keep_best
 from clinicmart.operators.updates import delete_where
 from clinicmart.plans.workforce.records import of_type, open_terminations, primary_assignments
+from clinicmart.sources.scratch import snapshot_scope
 from clinicmart.sources.store import Output, PublishedTable, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 
 NOTICE_DAYS = 7
 LEDGER, FEED, REBUILT_LEDGER = "leaver_ledger", "leaver_feed", "rebuilt_leaver_ledger"
+LEDGER_SCHEMA = """
+    employee_id bigint, first_name string, last_name string, display_name string, description string, office string,
+    e_mail string, job_title string, department string, company string, manager string, leaver_date date,
+    leaving_type string, created_at timestamp_ntz
+"""
 
 BACKFILL_PERIOD = Period(date(2024, 1, 1), AS_OF)
 
 
 def leaver_nightly_delivery(
-    spark: SparkSession, source: Source, *, as_of: date = AS_OF, run_time: datetime | None = None, output: Output = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = AS_OF,
+    run_time: datetime | None = None,
+    redeliver: bool = False,
+    output: Output = None,
 ) -> DataFrame:
-    """Run the leaver feed once on the ledger in ``output``, and return only what this run hands to IT."""
-    return run_leaver_feed(Warehouse(spark, source), Store(spark, output), as_of, run_time)
+    """Run the leaver feed once on the ledger in ``output``, and return only what this run hands to IT.
+
+    A finished day hands over nothing again. ``redeliver`` runs nothing, and returns the delivery that carried its rows.
+    """
+    store = Store(spark, output)
+    if not redeliver:
+        return run_leaver_feed(Warehouse(spark, source), store, as_of, run_time)
+    feed, since = store.table(FEED), dropwhile(lambda run: not run.startswith(str(as_of)), store.table(LEDGER).tags())
+    carrier = next(filter(feed.has, since), None)
+    if carrier is None:
+        raise ValueError(f"The leavers of {as_of} have not been delivered yet")
+    return feed.appended_by(carrier)
 
 
 def leaver_feed(
@@ -58,29 +80,28 @@ def leaver_feed(
 def run_leaver_feed(warehouse: Warehouse, store: Store, as_of: date, run_time: datetime | None = None) -> DataFrame:
     """Record the staff who leave within a week and were never announced, deliver them, and return that delivery.
 
-    A day is recorded once: running it again at another time adds nothing, and repeating the very same run
-    returns its delivery again. ``run_time`` defaults to midnight.
+    A day is recorded once, and a row is delivered once: running a finished day again, at any time, adds
+    and returns nothing. ``run_time`` defaults to midnight.
     """
     run_time = run_time or datetime.combine(as_of, time.min)
-    this_run = f"{as_of}_{run_time:%Y%m%dT%H%M%S}"
     ledger, rebuilt = store.table(LEDGER), store.table(REBUILT_LEDGER)
-    if any(run.startswith(str(as_of)) for run in ledger.tags()):
-        ledger.append(ledger.read().limit(0), this_run)
-    else:
-        due = _leavers_due(warehouse, as_of).withColumn("created_at", time_literal(run_time))
-        if rebuilt.exists():
-            due = skew_join(due, rebuilt.read(), ["employee_id"], "left_anti")
-        emit_once(due, ledger, ["employee_id"], this_run)
-    return _deliver(ledger, store.table(FEED), this_run)
-
-
-def _deliver(ledger: PublishedTable, feed: PublishedTable, this_run: str) -> DataFrame:
-    """Copy a run's rows from the ledger to the feed, with those of earlier runs that stopped before they could."""
-    runs, delivered = ledger.tags(), set(feed.tags())
-    cut_off = takewhile(lambda run: run not in delivered, reversed(runs[: runs.index(this_run)]))
-    rows = reduce(DataFrame.union, map(ledger.appended_by, [this_run, *cut_off])).drop("employee_id", "created_at")
-    made_up_later = delivered.intersection(runs[runs.index(this_run) + 1 :])
-    return feed.append(rows.limit(0) if made_up_later else rows, this_run).appended_by(this_run)
+    if not any(run.startswith(str(as_of)) for run in ledger.tags()):
+        with snapshot_scope():
+            due = _leavers_due(warehouse, as_of).withColumn("created_at", time_literal(run_time))
+            if rebuilt.exists():
+                due = unrecorded(due, rebuilt.read(), ["employee_id"])
+            emit_once(due, ledger, ["employee_id"], f"{as_of}_{run_time:%Y%m%dT%H%M%S}")
+    return _deliver(ledger, store.table(FEED))
+
+
+def _deliver(ledger: PublishedTable, feed: PublishedTable) -> DataFrame:
+    """Copy to the feed what the ledger gained since the last delivery, under the tag of the newest run in it."""
+    delivered = set(feed.tags())
+    waiting = list(takewhile(lambda run: run not in delivered, reversed(ledger.tags())))
+    if not waiting:
+        return feed.read().limit(0)
+    rows = reduce(DataFrame.union, map(ledger.appended_by, waiting)).drop("employee_id", "created_at")
+    return feed.append(rows, waiting[0]).appended_by(waiting[0])
 
 
 def leaver_ledger_backfill(

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clinicmart.functions.columns import ColumnOrName, any_of, as_column, differs
-from clinicmart.functions.text import fold, replace_many, text_in
-from clinicmart.sources.scratch import snapshot
-from clinicmart.sources.sizing import fits_broadcast, measured
+from clinicmart.functions.text import fold, text_in
+from clinicmart.operators.replacements import replace_in_order
+from clinicmart.sources.sizing import fits_broadcast, is_small, sized
 
 _KEY = "_code_key"
 
@@ -22,10 +22,11 @@ class CodeBook:
 
     def __init__(self, codes: DataFrame):
         # Writing it out gives a size to a table that has none, such as one read over JDBC.
-        stored = codes if fits_broadcast(codes) else snapshot(codes)
+        stored = codes if is_small(codes) else sized(codes).lasting()
         self._small = fits_broadcast(stored)
+        rows = codes if stored is codes else stored.rows
         # In one partition a list is reduced to its holding entries without a shuffle.
-        self._codes = stored.coalesce(1) if self._small else stored
+        self._codes = rows.coalesce(1) if self._small else rows
 
     def decode(self, df: DataFrame, **roles: str) -> DataFrame:
         """Add the label of a code column for each role, as in ``status="status_code"``.
@@ -90,29 +91,17 @@ class CodeBook:
         """Each distinct value of a column that contains a label of the list, and the ``result`` of replacing.
 
         Every entry in ``code_id`` order replaces its label, in any case, with what it maps to. Entries
-        without a label or a mapped value are skipped. The values to change are found by a join on their
-        substrings, so only they walk through the list, and each of them once.
+        without a label or a mapped value are skipped.
         """
-        entries = self.entries(list_name).where((F.length("label") > 0) & F.isnotnull("mapped"))
-        labels = entries.select(F.upper("label").alias(_KEY))
-        lengths = labels.agg(F.collect_set(F.length(_KEY))).scalar()
-        substrings = (
-            df.select(column, lengths.alias("_lengths"))
-            .select(column, F.explode("_lengths").alias("_length"))
-            .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(F.upper(column)))))
-        )
-        affected = self._join(substrings, F.substr(F.upper(column), "_start", "_length"), labels, "left_semi")
-
-        in_order = F.sort_array(F.collect_list(F.struct("code_id", F.array("label", "mapped").alias("pair"))))
-        values = affected.select(column).distinct().withColumn("_pairs", entries.agg(in_order["pair"]).scalar())
-        return measured(values.select(column, replace_many(column, F.col("_pairs")).alias(result)))
+        entries = self.entries(list_name).select("code_id", "label", "mapped").toDF("position", "old", "new")
+        return replace_in_order(df, column, entries, result)
 
     def entries(self, list_name: str) -> DataFrame:
         """All rows of a list."""
         return self._codes.where(F.col("list_name") == list_name)
 
     def settings(self, list_name: str) -> list[Row]:
-        """A whole list that shapes a job's plan, such as its rules, in ``code_id`` order.
+        """A whole list that shapes a job's plan, such as the tables to load, in ``code_id`` order.
 
         People maintain these lists, so they do not grow with the data.
         """

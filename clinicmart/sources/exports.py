@@ -1,12 +1,9 @@
 """Handing results to readers outside the library."""
 
-from urllib.parse import unquote
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from clinicmart.functions.columns import backticked
-from clinicmart.sources.files import Folder
 from clinicmart.sources.store import FileFormat, PublishedTable
+from clinicmart.sources.views import catalog_name
 
 # Spark's CSV defaults trim spaces, escape with backslashes and read empty text as null. With these
 # options a null is an empty field, empty text is "", and every value survives the way back. The reader
@@ -26,20 +23,13 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def publish_lasting_view(table: PublishedTable, name: str) -> DataFrame:
-    """Point a catalog view at a table that was just replaced, and return what the view yields now.
+    """Point a catalog view at a table as it is now, and return what the view yields.
 
-    The view lasts as long as the catalog does. It names the files of this one version and is switched in one
-    step, so readers always see a whole version, whatever becomes of a later rebuild.
+    The view lasts as long as the catalog does. Unlike one from ``PublishedTable.expose`` it stays with this
+    version, whatever becomes of a later rebuild.
     """
-    spark, (folder,) = table.spark, table.folders()
-    view, rows = catalog_name(spark, name), f"SELECT * FROM parquet.{backticked(unquote(Folder(spark, folder).uri()))}"
-    spark.sql(f"{'ALTER' if spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {rows}")
+    spark, view = table.spark, catalog_name(table.spark, name)
+    table.show_as(view, table.version())
     # A temporary view of the same name would hide the new one from this session.
     spark.catalog.dropTempView(name)
     return spark.table(view)
-
-
-def catalog_name(spark: SparkSession, name: str) -> str:
-    """A view's quoted name with its database, which means the same in every session."""
-    parts = name.split(".") if "." in name else [spark.catalog.currentDatabase(), name]
-    return ".".join(map(backticked, parts))

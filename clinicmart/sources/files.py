@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whatever file system the session is set up for."""
 
+from collections.abc import Iterator
 from contextlib import closing
 from uuid import uuid4
 
@@ -26,10 +27,14 @@ class Folder:
         """The sorted names of the entries that fit a glob pattern."""
         return [status.getPath().getName() for status in self._glob(pattern)]
 
+    def names_backwards(self, pattern: str = "*") -> Iterator[str]:
+        """``names`` from last to first, each fetched only when it is needed."""
+        found = self._glob(pattern)
+        return (found[index].getPath().getName() for index in reversed(range(len(found))))
+
     def last_name(self, pattern: str = "*") -> str | None:
         """The last of ``names``, without fetching the others."""
-        found = self._glob(pattern)
-        return found[-1].getPath().getName() if found else None
+        return next(self.names_backwards(pattern), None)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

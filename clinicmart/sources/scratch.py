@@ -68,10 +68,10 @@ class Snapshot:
         return cls(rows, observation.get if totals else {}, folder)._join_scope()
 
     @classmethod
-    def of_steps(cls, steps: Callable[[], DataFrame]) -> "Snapshot":
+    def of_steps(cls, steps: Callable[[], DataFrame], **totals: Column) -> "Snapshot":
         """A snapshot of what some steps return. Those that the steps took on their way are released."""
         with snapshot_scope():
-            result = cls.take(steps()).lasting()
+            result = cls.take(steps(), **totals).lasting()
         return result._join_scope()
 
     def lasting(self) -> "Snapshot":

@@ -8,7 +8,7 @@ at a time.
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from os import PathLike
 from urllib.parse import quote, unquote
@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from clinicmart.functions.columns import quoted
 from clinicmart.sources.files import Folder
 from clinicmart.sources.scratch import new_folder
+from clinicmart.sources.views import catalog_name, point_view
 
 Output = str | PathLike | None
 """The folder in which a job keeps what it writes; None stands for a new one in the shared folder."""
@@ -27,6 +28,8 @@ Output = str | PathLike | None
 PARTS_PER_MERGE = 16
 
 _NUMBER_WIDTH = 10
+# A version whose tag starts like this counts only once the store's folder of commits has a file of that name.
+_JOINT_TAG, _COMMITS = "together-", "_commits"
 
 _log = logging.getLogger(__name__)
 
@@ -51,6 +54,11 @@ class Part:
     note: str | None = None
     merges: int = 0
 
+    @property
+    def is_divided(self) -> bool:
+        """Whether the rows were written to partition folders, all or one of which make up the part."""
+        return "=" in self.folder
+
 
 @dataclass(frozen=True)
 class Version:
@@ -75,12 +83,16 @@ class PublishedTable:
 
     A tag names the work behind a change, such as a batch date. It is recorded in the same step that
     publishes the rows, which is what lets a restarted job skip exactly the work it had finished.
+    ``commits`` fixes which joint changes of several tables are seen; by default all finished ones are.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET):
+    def __init__(
+        self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET, commits: Collection[str] | None = None
+    ):
         self.spark = spark
         self.path = path
         self._format = file_format
+        self._commits = commits
         self._versions = Folder(spark, f"{path}/_versions")
 
     def exists(self) -> bool:
@@ -93,12 +105,11 @@ class PublishedTable:
 
     def change_count(self) -> int:
         """How many changes have been published."""
-        return int((self._version_file(None) or "0")[:_NUMBER_WIDTH])
+        return int((self._versions.last_name("*.json") or "0")[:_NUMBER_WIDTH])
 
     def tags(self) -> list[str]:
         """The tags of all published changes that have one, oldest first."""
-        tags = (name.removesuffix(".json").partition("-")[2] for name in self._versions.names("*.json"))
-        return [unquote(tag) for tag in tags if tag]
+        return [tag for tag in map(_tag_of, self._versions.names("*.json")) if tag and self._is_committed(tag)]
 
     def version(self, tag: str | None = None) -> Version:
         """The table as a tagged change left it, or as it is now."""
@@ -117,8 +128,15 @@ class PublishedTable:
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded versions and failed writes, for whoever manages retention."""
-        used = {part.folder for part in self.parts()}
-        return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names("rows-*") if name not in used]
+        used = {folder for part in self.parts() for folder in self.innermost_folders(part)}
+        written = (self.innermost_folders(Part(name)) for name in Folder(self.spark, self.path).names("rows?*"))
+        return [f"{self.path}/{folder}" for folders in written for folder in folders if folder not in used]
+
+    def innermost_folders(self, part: Part) -> list[str]:
+        """The folders, relative to the table, that hold a part's files."""
+        if not part.is_divided or "/" in part.folder:
+            return [part.folder]
+        return [f"{part.folder}/{name}" for name in Folder(self.spark, self._folder_of(part)).names("*=*")]
 
     def read(self, tag: str | None = None) -> DataFrame:
         """The rows as a tagged change left them, or as they are now. Later changes do not affect the result."""
@@ -170,28 +188,69 @@ class PublishedTable:
     def read_parts(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
         """The rows of some folders, published or not."""
         folders = [self._folder_of(part) for part in parts]
-        return self.spark.read.load(folders, self._format.name, schema, **self._format.read_options)
+        options = {"recursiveFileLookup": any(part.is_divided for part in parts), **self._format.read_options}
+        return self.spark.read.load(folders, self._format.name, schema, **options)
 
     def publish(self, schema: StructType, parts: Sequence[Part], tag: str | None = None) -> None:
-        """Switch readers to a new version."""
+        """Switch readers to a new version.
+
+        The table's views go first. A job that stops in between is not finished, so it will publish again.
+        """
+        version = Version(schema, parts)
+        if self._is_committed(tag or ""):
+            self.update_views(version)
         name = f"{self.change_count() + 1:0{_NUMBER_WIDTH}d}-{quote(tag or '', safe='')}.json"
-        self._versions.create_text(name, Version(schema, parts).to_json())
+        self._versions.create_text(name, version.to_json())
         _log.info("Published %s as %s", self.path, name)
 
+    def expose(self, name: str) -> str:
+        """Show the table under a view in the catalog, now and after every later change. Return its full name."""
+        view = catalog_name(self.spark, name)
+        if view not in self._views():
+            self._versions.create_text(f"{quote(view, safe='')}.view", "")
+        self.update_views(self.version())
+        return view
+
+    def update_views(self, version: Version) -> None:
+        """Point the names that ``expose`` gave the table at a version."""
+        for view in self._views():
+            self.show_as(view, version)
+
+    def show_as(self, view: str, version: Version) -> None:
+        """Point a catalog view at all parts of a version."""
+        folders = [folder for part in version.parts for folder in self.innermost_folders(part)]
+        point_view(self.spark, view, version.schema, self.path, folders)
+
+    def _views(self) -> list[str]:
+        return [unquote(name.removesuffix(".view")) for name in self._versions.names("*.view")]
+
     def _folder_of(self, part: Part) -> str:
         return f"{self.path}/{part.folder}"
 
     def _version_file(self, tag: str | None) -> str | None:
         wanted = "*" if tag is None else quote(tag, safe="")
-        return self._versions.last_name(f"{'?' * _NUMBER_WIDTH}-{wanted}.json")
+        names = self._versions.names_backwards(f"{'?' * _NUMBER_WIDTH}-{wanted}.json")
+        return next((name for name in names if self._is_committed(_tag_of(name))), None)
+
+    def _is_committed(self, tag: str) -> bool:
+        if not tag.startswith(_JOINT_TAG):
+            return True
+        if self._commits is not None:
+            return tag in self._commits
+        return Folder(self.spark, f"{self.path.rpartition('/')[0]}/{_COMMITS}/{tag}").exists()
+
+
+def _tag_of(version_file: str) -> str:
+    return unquote(version_file.removesuffix(".json").partition("-")[2])
 
 
 class Store:
     """The output folder of a job, with one subfolder per table, model or stream checkpoint."""
 
-    def __init__(self, spark: SparkSession, root: Output = None):
+    def __init__(self, spark: SparkSession, root: Output = None, commits: Collection[str] | None = None):
         self.spark = spark
         self.root = str(root) if root else new_folder(spark, "output")
+        self._commits = commits
 
     def path(self, name: str) -> str:
         """The path of a subfolder."""
@@ -203,4 +262,20 @@ class Store:
 
     def table(self, name: str, file_format: FileFormat = PARQUET) -> PublishedTable:
         """The table of that name, which need not exist yet."""
-        return PublishedTable(self.spark, self.path(name), file_format)
+        return PublishedTable(self.spark, self.path(name), file_format, self._commits)
+
+    def replace_together(self, contents: Mapping[PublishedTable, DataFrame]) -> None:
+        """Replace several of the store's tables, all or none: their new versions count from the same last step.
+
+        Catalog views cannot be switched together, and follow one by one.
+        """
+        tag = f"{_JOINT_TAG}{uuid4().hex}"
+        for table, rows in contents.items():
+            table.replace(rows, tag)
+        Folder(self.spark, self.path(_COMMITS)).create_text(tag, "")
+        for table in contents:
+            table.update_views(table.version())
+
+    def as_of_now(self) -> "Store":
+        """The store for a reader of several tables, who must not see a joint change that finishes meanwhile."""
+        return Store(self.spark, self.root, frozenset(Folder(self.spark, self.path(_COMMITS)).names()))

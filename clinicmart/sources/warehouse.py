@@ -2,15 +2,19 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinicmart.sources.codes import CodeBook
 from clinicmart.sources.files import Folder
+from clinicmart.sources.layouts import DATED_BY, MONTH, in_months_of, on_days
+from clinicmart.sources.monthly import MonthlyTable, is_by_month, read_with_month
 from clinicmart.sources.schemas import SCHEMAS
-from clinicmart.sources.store import Store
+from clinicmart.sources.store import PublishedTable, Store
 
 CATALOG_PREFIX = "catalog:"
 
@@ -33,36 +37,63 @@ Source = str | PathLike | Mapping[str, DataFrame] | Overlay
 class Warehouse:
     """Read-only access to the tables of a source.
 
-    A table's files are listed once, so all steps of a job see the same rows.
+    A table's files are listed once, so all steps of a job see the same rows. The month by which a table
+    may be stored belongs to its layout, and is not among its columns.
     """
 
     def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
         self._source = source
+        self._stores: list[Store] = []
+        self._base = source
+        while isinstance(self._base, Overlay):
+            self._stores.append(Store(spark, self._base.output).as_of_now())
+            self._base = self._base.base
         self._opened: dict[tuple[str, str | None], DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """A table under its declared schema, which saves a job that reads file footers."""
-        return self._read(name, SCHEMAS[name])
+        return _without_month(self._read(name, SCHEMAS[name]), name)
 
     def as_stored(self, name: str) -> DataFrame:
         """A table with exactly the columns that its files have, for jobs that load or rewrite it."""
-        return self._read(name, None)
+        return _without_month(self._read(name, None), name)
+
+    def between(self, name: str, first: date | None, last: date | None = None) -> DataFrame:
+        """The rows of a dated table that fall on the days from first to last; None leaves an end open.
+
+        If the table is stored by month, no other month's files are opened.
+        """
+        rows = self._read(name, SCHEMAS[name])
+        if MONTH in rows.columns:
+            rows = rows.where(in_months_of(first, last)).drop(MONTH)
+        return rows.where(on_days(F.col(DATED_BY[name]), first, last))
+
+    def target_in(self, store: Store, name: str) -> PublishedTable:
+        """Where a job publishes its version of a table: by month if it is by month here, or there already."""
+        table = store.table(name)
+        if name in DATED_BY and (MONTH in self._read(name, None).columns or is_by_month(table)):
+            return MonthlyTable(self.spark, table.path, DATED_BY[name])
+        return table
+
+    def published(self, name: str) -> PublishedTable | None:
+        """The table of an overlay that takes the place of the original, if any does."""
+        return next(filter(PublishedTable.exists, (store.table(name) for store in self._stores)), None)
 
     def has_table(self, name: str) -> bool:
         """Whether the source has a table of that name."""
-        source = self._holder_of(name)
-        if isinstance(source, Mapping):
-            return name in source
+        if self.published(name):
+            return True
+        if isinstance(self._base, Mapping):
+            return name in self._base
         if folder := self.folder_of(name):
             return Folder(self.spark, folder).exists()
-        return self.spark.catalog.tableExists(_catalog_name(source, name))
+        return self.spark.catalog.tableExists(_catalog_name(self._base, name))
 
     def folder_of(self, name: str) -> str | None:
         """The Parquet file or folder that a table is read from, or None if it comes from elsewhere."""
-        source = self._holder_of(name)
-        is_folder = not isinstance(source, Mapping) and not str(source).startswith(CATALOG_PREFIX)
-        return f"{source}/{name}.parquet" if is_folder else None
+        is_folder = not isinstance(self._base, Mapping) and not str(self._base).startswith(CATALOG_PREFIX)
+        return f"{self._base}/{name}.parquet" if is_folder and not self.published(name) else None
 
     def overlaid(self, store: Store) -> "Warehouse":
         """The warehouse with whatever has been published in a store by now."""
@@ -79,20 +110,17 @@ class Warehouse:
         return self._opened[name, schema]
 
     def _open(self, name: str, schema: str | None) -> DataFrame:
-        source = self._holder_of(name)
-        if isinstance(source, Mapping):
-            return source[name]
+        if table := self.published(name):
+            return read_with_month(table) if name in DATED_BY and is_by_month(table) else table.read()
+        if isinstance(self._base, Mapping):
+            return self._base[name]
         if folder := self.folder_of(name):
             return self.spark.read.load(folder, "parquet", schema)
-        return self.spark.table(_catalog_name(source, name))
-
-    def _holder_of(self, name: str) -> Source:
-        """The source, no longer an overlay, from which a table comes."""
-        source = self._source
-        while isinstance(source, Overlay):
-            published = Store(self.spark, source.output).table(name)
-            source = {name: published.read()} if published.exists() else source.base
-        return source
+        return self.spark.table(_catalog_name(self._base, name))
+
+
+def _without_month(rows: DataFrame, name: str) -> DataFrame:
+    return rows.drop(MONTH) if name in DATED_BY and MONTH in rows.columns else rows
 
 
 def _catalog_name(source: str, table: str) -> str:

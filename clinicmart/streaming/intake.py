@@ -1,8 +1,8 @@
 """Feeding a warehouse table to a stream, so that each call takes in exactly what the table has gained.
 
-Spark's file source knows a file by its path alone and takes it whole. A table of several files is therefore
-streamed in place, beside a record of its files that shows when one was rewritten. Any other table is copied
-into a few deliveries, and on later calls compared row by row with what was delivered.
+Spark's file source knows a file by its path alone, so it would count a rewritten or compacted table twice. The
+stream therefore reads deliveries: copies of the columns that it needs, of the rows that it has not had yet. A table
+may be rewritten in any way as long as it keeps the rows that were delivered.
 """
 
 from collections.abc import Iterator
@@ -16,6 +16,8 @@ from clinicmart.sources.store import PublishedTable
 DELIVERIES = 3
 
 _HANDED_OVER = "handed-over"
+_CHANGED_AT = "_metadata.file_modification_time"
+_FILE = ("_metadata.file_path", "_metadata.file_size", _CHANGED_AT)
 
 
 def folder_options(spark: SparkSession, folder: str) -> dict[str, bool]:
@@ -31,30 +33,28 @@ class Intake:
         self._rows = rows
         self._folder = folder
         self._home = Folder(self._spark, home)
-        self._files_seen = PublishedTable(self._spark, f"{home}/files")
+        # Its first part holds the deliveries of the last call, and a second the list of the table's files then.
         self._waiting = PublishedTable(self._spark, f"{home}/waiting")
         self._delivered = f"{home}/landed"
 
     def folders(self) -> Iterator[str]:
         """Yield, once at least, the folder to stream from whenever it has more of the table to offer.
 
-        Fails if anything that was taken in has since been changed or removed, as a stream cannot take it back.
+        Fails if a row that was taken in has since been changed or removed, as a stream cannot take it back.
         """
-        if self._files_seen.exists() or not self._waiting.exists() and self._has_several_files():
-            self._record_files()
-            yield self._folder
-            return
-
-        rows = self._rows
+        rows, files, listing = self._rows, None, []
+        if self._folder:
+            listed = self._spark.read.load(self._folder, "binaryFile", recursiveFileLookup=True)
+            listed = listed.select(F.struct(*_FILE).alias("_file"))
+            listing.append(self._waiting.write_part(listed))
+            files = self._waiting.read_parts(listing, listed.schema)
+            rows = self._in_files(self._read(self._folder), files)
         if self._waiting.exists():
             yield from self._deliver()
-            taken = self._read(self._delivered)
-            if not taken.exceptAll(rows).isEmpty():
-                raise self._changed("Rows")
-            rows = rows.exceptAll(taken)
+            rows = self._gained(rows, files)
         delivery = DELIVERIES * self._waiting.change_count() + F.pmod(F.xxhash64(*rows.columns), F.lit(DELIVERIES))
         dealt = self._waiting.write_part(rows.withColumn("delivery", delivery), partition_by="delivery")
-        self._waiting.publish(rows.schema, [dealt])
+        self._waiting.publish(rows.schema, [dealt, *listing])
         yield from self._deliver()
 
     def refuse_overlap(self, landing: str | None) -> None:
@@ -63,33 +63,29 @@ class Intake:
             if not landing:
                 raise ValueError(f"This stream has moved on to landing folder {self._home.read_text(_HANDED_OVER)}")
         elif landing:
-            if self._holds_taken_rows(landing):
+            has_taken = Folder(self._spark, self._delivered).exists()
+            if has_taken and not self._read(landing).intersect(self._read(self._delivered)).isEmpty():
                 raise ValueError(f"{landing} holds rows that this stream has already taken from the table")
             self._home.create_text(_HANDED_OVER, landing)
 
-    def _holds_taken_rows(self, landing: str) -> bool:
-        if self._files_seen.exists():
-            return not self._read(landing, "left_anti").intersect(self._read(self._folder, "left_semi")).isEmpty()
-        was_copied = Folder(self._spark, self._delivered).exists()
-        return was_copied and not self._read(landing).intersect(self._read(self._delivered)).isEmpty()
-
-    def _has_several_files(self) -> bool:
-        is_folder = self._folder and Folder(self._spark, self._folder).last_name()
-        return bool(is_folder) and self._list_files().count() >= DELIVERIES
-
-    def _list_files(self) -> DataFrame:
-        files = self._spark.read.load(self._folder, "binaryFile", recursiveFileLookup=True)
-        return files.select("_metadata.file_path", "length", "modificationTime")
-
-    def _record_files(self) -> None:
-        files = self._list_files()
-        if self._files_seen.exists() and not self._files_seen.read().subtract(files).isEmpty():
-            raise self._changed("Files")
-        self._files_seen.replace(files)
+    def _gained(self, rows: DataFrame, files: DataFrame | None) -> DataFrame:
+        """The rows that were not delivered yet. If the table has only gained files, just those are read."""
+        listing = self._waiting.parts()[1:]
+        if listing and files is not None:
+            seen = self._waiting.read_parts(listing, files.schema)
+            if seen.subtract(files).isEmpty():
+                new = files.subtract(seen)
+                (oldest,) = new.agg(F.unix_micros(F.min("_file.file_modification_time"))).first()
+                is_recent = F.col(_CHANGED_AT) >= F.timestamp_micros(F.lit(oldest).cast("bigint"))
+                return self._in_files(self._read(self._folder).where(is_recent), new)
+        taken = self._read(self._delivered)
+        if not taken.exceptAll(rows).isEmpty():
+            raise ValueError(f"Rows that {self._home.path} has taken in were changed or removed; use a new output")
+        return rows.exceptAll(taken)
 
     def _deliver(self) -> Iterator[str]:
         """Land the waiting deliveries one by one. After an interruption those that had not landed follow."""
-        waiting = Folder(self._spark, *self._waiting.folders())
+        waiting = Folder(self._spark, self._waiting.folders()[0])
         deliveries = waiting.names("delivery=*")
         for name in deliveries:
             waiting.move(name, f"{self._delivered}/{name}")
@@ -99,12 +95,10 @@ class Intake:
                 self._rows.limit(0).write.parquet(f"{self._delivered}/delivery=0")
             yield self._delivered
 
-    def _read(self, folder: str, by_files_seen: str | None = None) -> DataFrame:
-        """The rows in a folder, or only those that a semi or anti join with the recorded files leaves."""
+    def _read(self, folder: str) -> DataFrame:
         rows = self._spark.read.load(folder, "parquet", self._rows.schema, **folder_options(self._spark, folder))
-        if by_files_seen:
-            rows = rows.select("*", "_metadata.file_path").join(self._files_seen.read(), "file_path", by_files_seen)
         return rows.select(*self._rows.columns)
 
-    def _changed(self, what: str) -> ValueError:
-        return ValueError(f"{what} that {self._home.path} has taken in were changed or removed; use a new output")
+    @staticmethod
+    def _in_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+        return rows.withColumn("_file", F.struct(*_FILE)).join(files, "_file", "left_semi").drop("_file")

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clinicmart.sources.files import Folder
+from clinicmart.sources.scratch import snapshot_scope
 from clinicmart.sources.sizing import estimated_bytes
 from clinicmart.sources.store import PublishedTable
 from clinicmart.sources.warehouse import Warehouse
-from clinicmart.streaming.intake import DELIVERIES, Intake, folder_options
+from clinicmart.streaming.intake import Intake, folder_options
 
 BATCH_SIZE_SETTING = "spark.clinicmart.maxBatchBytes"
 BATCH_SIZE = 4 * 1024**3
@@ -57,7 +58,7 @@ class Arrivals:
         checkpoint is kept inside the target's folder, so that one is never reset without the other.
 
         Spark commits state only while it computes a batch, so after a stateful ``transform`` the whole
-        batch must be read. A join alone does not promise that.
+        batch must be read. A join alone does not promise that. A batch's snapshots end with it.
         """
         spark, home = self.warehouse.spark, f"{target.path}/_stream"
 
@@ -66,7 +67,8 @@ class Arrivals:
             if target.has(tag):
                 batch.write.format("noop").mode("append").save()
             else:
-                write_batch(batch, tag)
+                with snapshot_scope():
+                    write_batch(batch, tag)
 
         for stream in self._streams(home):
             writer = transform(stream).writeStream.outputMode(mode).foreachBatch(write_once)
@@ -98,9 +100,7 @@ class Arrivals:
         if not self.ignores_repeats:
             intake.refuse_overlap(landing)
         for folder in [landing] if landing else intake.folders():
-            # Even a small table comes in several batches, so that a stop costs only a part of the work.
-            usual = min(estimated_bytes(table) // DELIVERIES + 1, BATCH_SIZE) if folder == own_folder else BATCH_SIZE
-            yield _read_stream(spark, folder, rows.schema, spark.conf.get(BATCH_SIZE_SETTING, str(usual)))
+            yield _read_stream(spark, folder, rows.schema, spark.conf.get(BATCH_SIZE_SETTING, str(BATCH_SIZE)))
 
 
 def _read_stream(spark: SparkSession, folder: str, schema: StructType, batch_bytes: str) -> DataFrame:

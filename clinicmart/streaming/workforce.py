@@ -46,14 +46,15 @@ def stream_leaver_notices(
 
 
 def stream_staging_ingest(
-    spark: SparkSession, source: Source, *, landing: str | None = None, output: Output = None
+    spark: SparkSession, source: Source, *, all_listed: bool = False, landing: str | None = None, output: Output = None
 ) -> DataFrame:
     """Send staged rows to typed ``<table>_landing`` tables, or unchanged to ``staging_quarantine`` with a reason.
 
+    Employees and pay are expected, and with ``all_listed`` the other tables in list ``load_control`` too.
     The result counts the stored rows of each batch by the route they took.
     """
     warehouse, store = Warehouse(spark, source), Store(spark, output)
-    schemas = {name: warehouse.as_stored(name).schema for name in staged_tables(warehouse)}
+    schemas = {name: warehouse.as_stored(name).schema for name in staged_tables(warehouse, all_listed)}
     landing_tables = {name: store.table(f"{name}_landing") for name in schemas}
     quarantine = store.table("staging_quarantine")
 

@@ -2,10 +2,12 @@
 
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from clinicmart.session import build_session
+from clinicmart.sources.scratch import Snapshot
 from tests.awkward_tables import write_awkward_tables
 from tests.helpers import strained_session, write_tables
 
@@ -54,3 +56,19 @@ def awkward_tables(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_tables(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def scratch(tmp_path_factory, monkeypatch):
+    """A shared folder for one test: how many snapshots it has ``held()`` now, and ``after_each_write``."""
+    folder, take = tmp_path_factory.mktemp("scratch"), Snapshot.take
+    watched = SimpleNamespace(held=lambda: len(list(folder.glob("*/snapshot-*"))), after_each_write=[])
+
+    def take_and_count(*arguments, **totals):
+        taken = take(*arguments, **totals)
+        watched.after_each_write.append(watched.held())
+        return taken
+
+    monkeypatch.setattr("clinicmart.sources.scratch._shared_folder", lambda spark: str(folder))
+    monkeypatch.setattr(Snapshot, "take", take_and_count)
+    return watched

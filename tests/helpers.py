@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -95,20 +96,39 @@ def executed_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def rows_shuffled(df):
-    """How many rows went through shuffles when a DataFrame was collected."""
+def plans_of(job):
+    """What a call returns, and the physical plans of all that it wrote on its way followed by that of the result."""
+    plans, begin_writing = [], DataFrameWriter.__init__
+
+    def note_and_begin(writer, df):
+        plans.append(executed_plan(df))
+        begin_writing(writer, df)
+
+    with patch.object(DataFrameWriter, "__init__", note_and_begin):
+        result = job()
+    return result, [*plans, executed_plan(result)]
+
+
+def metric_total(df, metric, step=""):
+    """A metric summed over the steps, or those with some text in their name, of a DataFrame that was collected."""
 
     def below(node):
         if node.nodeName() == "AdaptiveSparkPlan":
             return below(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return below(node.plan())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        counts = step in node.nodeName() and node.nodeName() != "ReusedExchange" and node.metrics().contains(metric)
+        own = node.metrics().apply(metric).value() if counts else 0
         return own + sum(below(node.children().apply(index)) for index in range(node.children().size()))
 
     return below(df._jdf.queryExecution().executedPlan())
 
 
+def rows_shuffled(df):
+    """How many rows went through shuffles when a DataFrame was collected."""
+    return metric_total(df, "shuffleRecordsWritten")
+
+
 class Crash(Exception):
     """Stands in for a process that dies."""
 

@@ -12,9 +12,11 @@ from clinicmart.operators.events import (
     next_event,
     previous_event,
     same_day_companions,
+    with_day_context,
 )
+from clinicmart.operators.hot_keys import HotKeys
 from clinicmart.plans.activity.same_day import scan_same_day_activity
-from tests.helpers import bag, day, executed_plan, frame
+from tests.helpers import bag, day, executed_plan, frame, rows_shuffled
 
 
 def test_a_companion_is_the_lowest_other_event_in_its_role(any_spark):
@@ -56,6 +58,26 @@ def test_the_later_events_of_one_busy_entity_are_spread_over_tasks(spark):
     assert max(per_task) < 0.5 * sum(per_task)
 
 
+def test_rows_and_events_that_have_few_pairs_cost_little(spark):
+    """The entity's product has ten billion pairs, of which six are wanted."""
+    rows = spark.range(99_996, 200_000).select(F.lit(1).alias("k"), F.col("id").alias("d"))
+    events = spark.range(100_000).select(F.lit(1).alias("k"), F.col("id").alias("later"))
+    counts = later_events(rows, events, ["k"], "d", "later").agg(F.count("later"), F.count("*"))
+    assert counts.collect() == [(6, 6 + 100_001)]
+    assert rows_shuffled(counts) < 5 * 200_000
+
+
+def test_day_context_is_that_of_the_summary_of_days(any_spark):
+    pick = random.Random(8)
+    dates = [None, *(day("2025-01-01") + timedelta(offset) for offset in range(9))]
+    rows = [(pick.choice([None, 0, 0, *range(20)]), pick.choice(dates), n, pick.random() < 0.5) for n in range(120)]
+    events, choices = frame(any_spark, "k int, d date, id int, wanted boolean", rows), {"best": F.nullif(F.col("id") % 4, F.lit(0))}
+    context = {"before": previous_event("best", ["k"], "d"), "near": nearest_event("best", ["k"], "d", 1)}
+    found = with_day_context(events, F.col("wanted"), HotKeys.find(["k"], events), "d", choices, context)
+    days = events_by_day(events, ["k"], "d", **choices).withColumns(context)
+    assert bag(found) == bag(events.where("wanted").join(days, ["k", "d"], "left"))
+
+
 def test_previous_next_and_nearest_event(spark):
     pick = random.Random(6)
     dates = [None, *(day("2025-01-01") + timedelta(offset) for offset in range(25))]

@@ -9,7 +9,7 @@ from clinicmart import jobs
 from clinicmart.functions.dates import Period
 from clinicmart.plans.health_return.submission import RETURN_COLUMNS, SUBMISSIONS
 from clinicmart.sources.store import Store
-from tests.helpers import bag, codes, crash_on_publish, day, executed_plan, rows_shuffled, write_tables
+from tests.helpers import bag, codes, crash_on_publish, day, plans_of, rows_shuffled, write_tables
 
 YEAR = Period.parse("2023-04-01..2024-03-31")
 
@@ -207,10 +207,16 @@ def test_every_row_has_one_reason_for_being_in_or_out(spark, device_day):
     assert dict(audit.collect()) == {"uncoded": 1, "not_reportable": 1, "patient": 3, "included": 7}
 
 
-def test_excluded_contacts_are_not_shuffled_and_shuffles_are_few(strained_spark, tmp_path):
+def test_excluded_contacts_are_not_shuffled(strained_spark, tmp_path):
     rows = [row(str(n), 1, "06-01", "Swab", monitoring_contract=None if n else "East") for n in range(500)]
     source = write_tables(tmp_path, patient_activity=rows, lookup_codes=CODES)
     result = jobs.health_activity_return(strained_spark, source, period=YEAR)
-    assert executed_plan(result).count("Exchange hashpartitioning") <= 20
     assert len(result.collect()) == 1
     assert rows_shuffled(result) < 20
+
+
+def test_the_whole_return_takes_at_most_fourteen_shuffles(spark, sample_tables):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    _, plans = plans_of(lambda: jobs.health_activity_return(session, sample_tables))
+    assert "".join(plans).count("Exchange hashpartitioning") <= 14

@@ -4,10 +4,12 @@ import random
 from collections import Counter
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from clinicmart.operators.intervals import count_covering, daily_counts, interval_join, interval_totals, merge_intervals
-from tests.helpers import at, bag, day, frame
+from clinicmart.sources import sizing
+from tests.helpers import at, bag, day, frame, metric_total
 
 _PICK = random.Random(3)
 
@@ -69,3 +71,36 @@ def test_daily_counts(spark):
     expected = Counter((first + timedelta(offset), k) for k, a, z in spans for offset in range(a, z + 1))
     counts = daily_counts(rows, ["k"], "day", n=(F.col("a"), F.col("z")))
     assert bag(counts) == bag((*key, count) for key, count in expected.items())
+
+
+@pytest.mark.parametrize("limit", [10, sizing.MAX_BROADCAST_BYTES])
+def test_intervals_from_hours_to_millennia_join_as_pairs_do(spark, monkeypatch, limit):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", limit)
+    pick = random.Random(4)
+    hours = [pick.choice([-1, 1]) * pick.randrange(2**bits) for bits in range(1, 24) for _ in range(3)]
+    moments = [at("1970-01-01") + timedelta(hours=count) for count in hours]
+    spans = [(number, pick.randrange(2), *sorted(pick.sample(moments, 2))) for number in range(60)]
+    spans += [(60, 0, at("0001-01-01"), at("9999-12-31")), (61, None, min(moments), max(moments))]
+    marks = [(key, moment, 1) for moment in [*moments, *moments[:5], None] for key in (0, 1, None)]
+    intervals = frame(spark, "id int, k int, start timestamp_ntz, end timestamp_ntz", spans)
+    points = frame(spark, "k int, at timestamp_ntz, v int", marks)
+    inside = (points.k == intervals.k) & F.col("at").between(F.col("start"), F.col("end"))
+    expected = points.join(intervals, inside, "left").drop(intervals.k)
+    assert bag(interval_join(points, intervals, ["k"], "at", "start", "end", "left")) == bag(expected)
+
+
+def test_a_century_takes_few_rows(strained_spark):
+    intervals = frame(strained_spark, "k int, start date, end date", [(1, day("1950-03-02"), day("2050-03-01"))])
+    points = frame(strained_spark, "k int, at date", [(1, day("1950-03-02")), (1, day("2050-03-01"))])
+    pairs = interval_join(points, intervals, ["k"], "at", "start", "end")
+    assert len(pairs.collect()) == 2
+    assert 0 < metric_total(pairs, "numOutputRows", "Scan parquet") < 30
+
+
+def test_a_hot_bin_runs_in_several_tasks(spark):
+    one_day = [F.lit(1).alias("k"), *(F.lit(day("2025-03-01")).alias(name) for name in ("start", "end"))]
+    intervals = spark.range(1500).select("id", *one_day)
+    points = intervals.select("k", F.col("start").alias("at"), F.col("id").alias("v"))
+    pairs = interval_join(points, intervals, ["k"], "at", "start", "end")
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1500**2 and max(per_task) < 0.6 * sum(per_task)

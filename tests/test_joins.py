@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clinicmart.operators.joins import expand_children, follow_pointer, skew_join
 from clinicmart.operators.products import product_join
-from clinicmart.operators.ranking import keep_best, preview_latest
+from clinicmart.operators.ranking import keep_best, preview_latest, rank_best
 from clinicmart.sources import sizing
 from clinicmart.sources.sizing import measured
 from tests.helpers import bag, executed_plan, frame, strained_session
@@ -88,3 +88,9 @@ def test_preview_is_not_crowded_out_by_copies(spark, count):
     expected = sorted(set(rows), key=lambda row: (row[1] is None, -(row[1] or 0), row[0]))[:count]
     preview = preview_latest(frame(spark, "id int, t int", rows), count, "id", "t", [], "position")
     assert bag(preview) == bag((position, *row) for position, row in enumerate(expected, 1))
+
+
+def test_heats_leave_exactly_the_best_rows(spark):
+    rows = spark.range(3000).withColumn("k", F.when(F.col("id") % 100 > 0, 1))
+    ranked = rank_best(rows, ["k"], [F.desc("id")], 5, "rank", 3000)
+    assert bag(ranked.select("id", "rank")) == bag((top - step * n, n + 1) for top, step in ((2999, 1), (2900, 100)) for n in range(5))

@@ -42,9 +42,9 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def run(spark, source, store):
-    def run_on(date, time="06:00"):
-        run_time = at(f"{date} {time}")
-        delivery = jobs.leaver_nightly_delivery(spark, source, as_of=day(date), run_time=run_time, output=store.root)
+    def run_on(date, time="06:00", redeliver=False):
+        parameters = {"as_of": day(date), "run_time": at(f"{date} {time}"), "redeliver": redeliver}
+        delivery = jobs.leaver_nightly_delivery(spark, source, output=store.root, **parameters)
         return sorted(row.first_name for row in delivery.collect())
 
     return run_on
@@ -52,7 +52,7 @@ def run(spark, source, store):
 
 def test_each_leaver_is_delivered_on_one_run_only(run, store):
     assert run("2025-10-01") == ["in a week", "today"]
-    assert run("2025-10-01", "18:00") == []
+    assert run("2025-10-01") == run("2025-10-01", "18:00") == []
     assert run("2025-10-02") == ["just after"]
     stamps = {row.created_at for row in store.table(LEDGER).read().collect()}
     assert stamps == {at("2025-10-01 06:00"), at("2025-10-02 06:00")}
@@ -61,8 +61,10 @@ def test_each_leaver_is_delivered_on_one_run_only(run, store):
 def test_a_delivery_that_was_cut_off_is_made_up_by_the_next_run(run, store):
     with crash_on_publish(FEED):
         run("2025-10-01")
-    assert run("2025-10-02") == run("2025-10-02") == ["in a week", "just after", "today"]
-    assert run("2025-10-01") == run("2025-10-03") == []
+    with pytest.raises(ValueError, match="not been delivered"):
+        run("2025-10-01", redeliver=True)
+    assert run("2025-10-02") == run("2025-10-01", redeliver=True) == ["in a week", "just after", "today"]
+    assert run("2025-10-02") == run("2025-10-01") == run("2025-10-03") == []
     ledger = store.table(LEDGER).read()
     assert ledger.count() == 3
     assert bag(store.table(FEED).read()) == bag(ledger.drop("employee_id", "created_at"))

@@ -1,8 +1,11 @@
 """The staged load: what it keeps, what it rejects, and how it recovers."""
 
 import pytest
+from pyspark.sql.types import StructType
 
 from clinicmart import jobs
+from clinicmart.functions.dates import utc_clock
+from clinicmart.operators.conform import conform_to_schema, has_unreadable
 from clinicmart.plans.loading.nightly import run_pay_catch_up
 from clinicmart.sources.schemas import SCHEMAS
 from clinicmart.sources.store import Store
@@ -130,8 +133,65 @@ def test_a_further_table_needs_only_its_target_and_a_control_entry(spark, tmp_pa
         [("applicants", "hire_date", 1, "timestamp_ntz", 2, 1, 1), ("applicants", "employee_id", 2, "int", 2, 0, 1)]
     )
     assert "'visitors'" in caplog.text and "'../applicants'" in caplog.text
-    assert bag(jobs.staging_validation(spark, source)) == bag(
+    assert bag(jobs.staging_validation(spark, source, all_listed=True)) == bag(
         [("applicants", day("2025-10-01"), "hire_date", 3, 1, 1, "soon", day("2025-01-02"), day("2025-01-02"))]
     )
-    routes = jobs.stream_staging_ingest(spark, source).select("route", "row_count")
+    routes = jobs.stream_staging_ingest(spark, source, all_listed=True).select("route", "row_count")
     assert dict(routes.collect()) == {"accepted": 2, "unreadable": 1}
+
+    core = {name: Warehouse(spark, source).table(name) for name in ("hr_staging", "employees", "pay_summary")}
+    assert jobs.staging_validation(spark, source).isEmpty() and jobs.staging_validation(spark, core).isEmpty()
+    assert dict(jobs.stream_staging_ingest(spark, core).select("route", "row_count").collect()) == {"unknown_destination": 3}
+
+
+def test_each_target_loads_from_a_staging_table_of_its_own(spark, tmp_path, caplog):
+    control = write_tables(tmp_path, lookup_codes=codes(load_control=["badges", "emptied", "unstaged"]))
+    tables = {
+        "lookup_codes": Warehouse(spark, control).table("lookup_codes"),
+        "badges": frame(spark, "issued date, id bigint", [(None, 9)]),
+        "stage_badges": frame(spark, "ID int, issued string", [(1, "2025-01-02T03:04:05"), (2, None), (3, "soon")]),
+        **dict.fromkeys(["emptied", "unstaged"], frame(spark, "id int", [(1,)])),
+        "stage_emptied": frame(spark, "id int", []),
+    }
+    assert bag(jobs.load_own_staging_tables(spark, tables, output=tmp_path / "out")) == bag(
+        [
+            ("badges", "issued", "date", "full", 2, 1, 1),
+            ("badges", "id", "bigint", "full", 2, 0, 1),
+            ("emptied", "id", "int", "full", 0, 0, 0),
+            ("unstaged", "id", "int", "skipped", 1, 0, 0),
+        ]
+    )
+    assert "stage_unstaged" in caplog.text
+
+    tables |= {name: tables[name].selectExpr("*", "'red' AS colour") for name in ("badges", "stage_badges")}
+    profile = jobs.load_own_staging_tables(spark, tables, as_of=day("2025-10-02"), output=tmp_path / "out")
+    assert ("badges", "colour", "string", "full", 2, 0, 1) in bag(profile)
+    rejected = Store(spark, tmp_path / "out").table("badges_quarantine").read()
+    assert bag(rejected) == bag([(3, "soon", None), (3, "soon", "red")])
+
+
+INSTANTS = {
+    "2025-06-01 10:00:00 +01:00": "2025-06-01 09:00",
+    "2025-06-01T10:00:00.1234567-05:30": "2025-06-01 15:30:00.123456",
+    "2025-06-01 10:00:00.5 -14:00": "2025-06-02 00:00:00.500",
+    "2025-06-01 10:00:00-00:00": "2025-06-01 10:00",
+    # In London these two are the same time of day, and the third does not exist.
+    "2025-10-26 00:30:00Z": "2025-10-26 00:30",
+    "2025-10-26 01:30:00Z": "2025-10-26 01:30",
+    "2025-03-30 01:30:00": "2025-03-30 01:30",
+    "2025-06-01": "2025-06-01",
+    **dict.fromkeys(f"2025-06-01 10:00:00{zone}" for zone in ("+14:01", "+01:60", " Z", "z", "+0100", "  +01:00", " UTC")),
+    **dict.fromkeys(["", "2025-06-01Z", "2025-06-01 +01:00", "2025-02-30 10:00:00Z"]),
+}
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Europe/London", "Pacific/Kiritimati"])
+def test_offsets_are_read_only_into_instants_and_in_any_session_zone(spark, zone):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", zone)
+    staged = frame(session, "text string, t string", [(text, text) for text in INSTANTS])
+    zoned, zoneless = (StructType.fromDDL(f"text string, t {kind}") for kind in ("timestamp_ltz", "timestamp_ntz"))
+    loaded = conform_to_schema(staged.where(~has_unreadable(zoned)), zoned)
+    for rows in (loaded, conform_to_schema(loaded, zoned)):
+        assert dict(rows.select("text", utc_clock("t")).collect()) == {text: at(utc) for text, utc in INSTANTS.items() if utc}
+    assert [row.text for row in staged.where(~has_unreadable(zoneless)).collect()] == ["2025-03-30 01:30:00", "2025-06-01"]

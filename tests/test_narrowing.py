@@ -1,8 +1,11 @@
 """Large tables are cut down to a few keys before anything shuffles them."""
 
+from itertools import product
+
 import pytest
 
-from clinicmart.operators.joins import narrow_to
+from clinicmart.operators import bloom
+from clinicmart.operators.joins import anti_join, narrow_to
 from clinicmart.sources import sizing
 from tests.helpers import bag, frame, rows_shuffled
 
@@ -24,7 +27,34 @@ def test_few_keys_filter_a_large_table_without_a_shuffle(keys, table, monkeypatc
     assert rows_shuffled(narrowed) == 0
 
 
-@pytest.mark.parametrize("limit", [1, 10**9])
-def test_too_many_keys_or_a_small_table_change_nothing(keys, table, monkeypatch, limit):
-    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", limit)
+def test_a_small_table_or_too_many_keys_for_a_filter_change_nothing(keys, table, monkeypatch):
+    assert narrow_to(keys, table)[0] is table
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 1)
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", 1)
     assert narrow_to(keys, table)[0] is table
+
+
+def test_keys_too_many_to_broadcast_still_filter_without_a_shuffle(spark, table, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 1)
+    (narrowed,) = narrow_to(spark.range(1000).toDF("key"), table)
+    found = [row.key for row in narrowed.collect()]
+    assert sum(key < 1000 for key in found) == 2000 and len(found) < 2100
+    assert rows_shuffled(narrowed) == 0
+
+
+def test_an_anti_join_shuffles_little_more_than_the_rows_that_it_drops(strained_spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 1)
+    kept = anti_join(strained_spark.range(100_000), strained_spark.range(0, 100_000, 20), ["id"])
+    assert [row.id for row in sorted(kept.collect())] == [number for number in range(100_000) if number % 20]
+    assert 2 * 5000 <= rows_shuffled(kept) < 2 * 5000 + 0.01 * 95_000
+
+
+@pytest.mark.parametrize("limit, filter_bytes", [(3_000, 2**20), (1, 2**20), (1, 24), (1, 1)])
+def test_an_anti_join_is_exact_by_broadcast_with_a_good_or_crowded_filter_or_none(spark, monkeypatch, limit, filter_bytes):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", filter_bytes)
+    pairs = list(product([None, *range(30)], [None, "", *"abcdefgh"]))
+    rows = frame(spark, "v int, k int, t string", [(copy, *pair) for pair in pairs for copy in (0, 0, 1)])
+    unwanted = frame(spark, "k int, t string", pairs[::7] * 2)
+    expected = rows.join(unwanted, ["k", "t"], "left_anti").select(*rows.columns)
+    assert bag(anti_join(rows, unwanted, ["k", "t"])) == bag(expected)

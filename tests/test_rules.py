@@ -2,12 +2,17 @@
 
 import random
 import re
+from collections import namedtuple
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from clinicmart.operators.rules import Rule, apply_rules, rule_coverage
-from tests.helpers import bag, frame
+from clinicmart.operators.rules import apply_rules, rule_coverage
+from tests.helpers import bag, frame, plans_of
+
+RULES = "rule_id bigint, tests array<string>, outcome string"
+Rule = namedtuple("Rule", "rule_id tests outcome")
 
 VALUES = [None, "", "a_c", "ABC ", "a\\c", "a\nc", "<null>", "50%", "é"]
 ROWS = list(product(VALUES, repeat=2))
@@ -39,7 +44,8 @@ def matching(rules, row):
 def test_the_first_matching_rule_wins(spark, count):
     rules = random_rules(count)
     expected = [(*row, next((rule.outcome for rule in matching(rules, row)), None)) for row in ROWS]
-    assert bag(apply_rules(frame(spark, "a string, b string", ROWS), rules, ["a", "b"], "code")) == bag(expected)
+    rows, table = frame(spark, "a string, b string", ROWS), frame(spark, RULES, rules[::-1])
+    assert bag(apply_rules(rows, table, ["a", "b"], "code")) == bag(expected)
 
 
 @pytest.mark.parametrize("count", [0, 63, 200])
@@ -50,4 +56,25 @@ def test_coverage_counts_matches_and_wins(spark, count):
     for rule in rules:
         matched, won = sum(rule in found for found in matches), sum(found[:1] == [rule] for found in matches)
         expected.append((rule.rule_id, rule.outcome, matched, won))
-    assert bag(rule_coverage(frame(spark, "a string, b string", ROWS), rules, ["a", "b"])) == bag(expected)
+    rows, table = frame(spark, "a string, b string", ROWS), frame(spark, RULES, rules)
+    assert bag(rule_coverage(rows, table, ["a", "b"])) == bag(expected)
+
+
+def test_rules_without_anything_to_be_filed_under_are_tried_on_every_row(spark):
+    rules = frame(spark, RULES, [(1, ["%%", "%"], "both"), (2, [None, "%a long%tail"], "tail"), (3, [None, None], "any")])
+    rows = frame(spark, "a string, b string", [("", "x"), (None, "Such a LONG tail "), (None, "a long tai"), (None, None)])
+    assert bag(apply_rules(rows, rules, ["a", "b"], "code").select("code")) == bag([["both"], ["tail"], ["any"], ["any"]])
+
+
+def test_neither_the_plan_nor_the_work_per_row_grows_with_the_rules(spark):
+    """Trying every rule on every row would take 900 million tests."""
+
+    def plan_size(count):
+        number = F.col("id").cast("string")
+        rules = spark.range(count).select("id", F.array(F.format_string("%%visit %s;%%", number)), number)
+        rows = spark.range(30_000).withColumn("a", F.format_string("First VISIT %s; seen", number))
+        coded, plans = plans_of(lambda: apply_rules(rows, rules.toDF(*Rule._fields), ["a"], "code"))
+        assert coded.where(F.col("code") == number).count() == count
+        return len("".join(plans))
+
+    assert plan_size(30_000) < 1.1 * plan_size(80)

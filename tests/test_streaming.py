@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the arrival order, and across crashes."""
 
 import os
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -126,13 +127,20 @@ def count_entries(spark, tmp_path):
     return run
 
 
-def test_a_rerun_takes_in_what_a_single_file_has_gained_and_refuses_what_it_has_lost(count_entries, tmp_path):
-    table = tmp_path / "booking_history.parquet"
-    write_rows(table, "booking_history", entries_of_one_booking(1))
+@pytest.mark.parametrize("files", [1, 5])
+def test_a_rerun_takes_in_what_a_rewritten_table_has_gained_and_refuses_what_it_has_lost(count_entries, tmp_path, files):
+    def rewrite(*history_ids):
+        for number in range(files):
+            path = tmp_path / "booking_history.parquet" / f"{number}.parquet"
+            write_rows(path, "booking_history", entries_of_one_booking(*history_ids[number::files]))
+
+    rewrite(1)
     assert count_entries() == 1
-    write_rows(table, "booking_history", entries_of_one_booking(2, 1))
+    rewrite(2, 1)
     assert count_entries() == 2
-    write_rows(table, "booking_history", entries_of_one_booking(2, 3))
+    rewrite(1, 2)
+    assert count_entries() == 2
+    rewrite(2, 3)
     with pytest.raises(ValueError, match="changed or removed"):
         count_entries()
     write_rows(tmp_path / "landing" / "copy.parquet", "booking_history", entries_of_one_booking(2, 3))
@@ -140,24 +148,17 @@ def test_a_rerun_takes_in_what_a_single_file_has_gained_and_refuses_what_it_has_
         count_entries(tmp_path / "landing")
 
 
-def test_a_table_of_several_files_is_followed_in_place(spark, count_entries, tmp_path):
+def test_a_table_that_gains_files_is_followed_without_comparing_rows(count_entries, tmp_path):
     table = tmp_path / "booking_history.parquet"
-    for number in range(3):
-        write_rows(table / f"{number}.parquet", "booking_history", entries_of_one_booking(number))
-    assert count_entries() == 3
-    assert Store(spark, tmp_path / "out").table("booking_status").change_count() > 1
-    assert not list(tmp_path.glob("out/*/_stream/landed"))
-    write_rows(table / "3.parquet", "booking_history", entries_of_one_booking(3))
-    assert count_entries(landing=table) == 4
-
-    write_rows(tmp_path / "copy" / "0.parquet", "booking_history", entries_of_one_booking(0))
-    with pytest.raises(ValueError, match="already taken"):
-        count_entries(tmp_path / "copy")
-    write_rows(table / "3.parquet", "booking_history", entries_of_one_booking(3, 4))
-    with pytest.raises(ValueError, match="changed or removed"):
-        count_entries()
+    write_rows(table / "first.parquet", "booking_history", entries_of_one_booking(1))
+    assert count_entries() == 1
+    write_rows(table / "years-late.parquet", "booking_history", entries_of_one_booking(2))
+    os.utime(table / "years-late.parquet", (1e9, 1e9))
+    with patch("pyspark.sql.classic.dataframe.DataFrame.exceptAll", side_effect=AssertionError):
+        assert count_entries(landing=table) == count_entries() == 2
+
     write_rows(tmp_path / "new" / "0.parquet", "booking_history", entries_of_one_booking(9))
-    assert count_entries(tmp_path / "new") == 5
+    assert count_entries(tmp_path / "new") == 3
     with pytest.raises(ValueError, match="moved on"):
         count_entries()
 
