@@ -13,73 +13,98 @@ else is left as it is, and ``read_turns`` gives back exactly the turns that went
 
 import re
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicmart.functions.columns import ColumnOrName, as_column
+from clinicmart.functions.columns import ColumnOrName, as_column, differs, let
 from clinicmart.llm.rows import text_or_empty
 from clinicmart.operators.sequences import Sequences
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 LINE_FEED_IN_ROLE = "<|line_feed|>"
-SEGMENT_TURNS = 1024
+SEGMENT_TURNS, SEGMENT_CHARS = 1024, 2**20
 
-_MESSAGES = "array<struct<role: string, texts: array<string>>>"
-_SPANS = "array<struct<start: int, length: int>>"
+_UTF32_BYTES = 4
 
 
 def format_conversations(
-    turns: DataFrame, *, loss_roles: Sequence[str] = ("assistant",), segment_turns: int = SEGMENT_TURNS
+    turns: DataFrame,
+    *,
+    loss_roles: Sequence[str] = ("assistant",),
+    segment_turns: int = SEGMENT_TURNS,
+    segment_chars: int = SEGMENT_CHARS,
 ) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns play no part.
 
-    The result has ``conv_id``, ``segment``, the formatted ``text``, its ``n_messages``, and ``loss_spans``:
-    where the turns of ``loss_roles`` stand in it, in code points from 0. A conversation is one row unless it
-    has more than ``segment_turns`` turns. Then it goes on in segments 1, 2 and so on, each well formed, so
-    that no task has to hold all of it. No turn is dropped or cut.
+    The result has ``conv_id``, ``segment``, the formatted ``text``, the ``n_messages`` that begin in it, and
+    ``loss_spans``: where the turns of ``loss_roles`` stand in it, in code points from 0. A conversation is one row,
+    segment 0, unless it has more than ``segment_turns`` turns or ``segment_chars`` characters. Then it goes on in
+    segments with higher numbers, so that no task has to hold all of it. End to end they are the same text at any
+    size; a segment that begins inside a message names its ``open_role``. No turn is cut, however long.
 
     Turns go by ``turn``, nulls last, and then by role and text. A null role or text is empty, rows without
     ``conv_id`` form one conversation, each repeated row is a turn, and an empty table stays empty.
     """
-    if segment_turns < 1:
-        raise ValueError("A segment must hold at least one turn")
+    if min(segment_turns, segment_chars) < 1:
+        raise ValueError("A segment must hold at least one turn and one character")
     role, text = (text_or_empty(name).alias(name) for name in ("role", "text"))
     rows = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", role, text)
-    placed = Sequences.of(rows, ["conv_id"], ["unnumbered", "turn", "role", "text"]).sum_before(place=F.lit(1))
+    in_order = Sequences.of(rows, ["conv_id"], ["unnumbered", "turn", "role", "text"])
+    placed = replace(in_order.sum_before(place=F.lit(1), chars=F.length("text")), order=["place"])
+    segment = F.floor(F.col("place") / segment_turns) + F.floor(F.col("chars") / segment_chars)
+    turn = F.struct("place", "role", "role_before", "role_after", escape("text").alias("text"))
     segments = (
-        placed.to_frame()
-        .groupBy("conv_id", F.floor(F.col("place") / segment_turns).alias("segment"))
-        .agg(F.collect_list(F.struct("place", "role", escape("text").alias("text"))).alias("turns"))
-        .withColumn("messages", _merge_adjacent(F.sort_array("turns")))
+        placed.previous(role_before="role")
+        .following(role_after="role")
+        .to_frame()
+        .groupBy("conv_id", segment.alias("segment"))
+        .agg(let(F.sort_array(F.collect_list(turn)), _merge_adjacent).alias("messages"))
         .withColumn("pieces", F.flatten(F.transform("messages", lambda message: _pieces(message, loss_roles))))
     )
+    first = F.col("messages")[0]
     return segments.select(
         "conv_id",
         "segment",
         F.array_join("pieces.text", "").alias("text"),
-        F.size("messages").alias("n_messages"),
+        (F.size("messages") - (~first["opens"]).cast("int")).alias("n_messages"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
+        F.when(~first["opens"], first["role"]).alias("open_role"),
     )
 
 
-def read_turns(formatted: ColumnOrName) -> Column:
-    """The ``role`` and ``text`` of each turn in a formatted text, as they were before merging and escaping."""
+def read_turns(formatted: ColumnOrName, open_role: ColumnOrName | None = None) -> Column:
+    """The ``role`` and ``text`` of each turn in a formatted text, as they were before merging and escaping.
+
+    A single segment of a longer conversation needs its ``open_role``.
+    """
 
     def turns_of(role_and_texts: Column) -> Column:
         role = unescape(F.replace(role_and_texts[0], F.lit(LINE_FEED_IN_ROLE), F.lit("\n")))
-        texts = F.split(role_and_texts[1], re.escape(SEPARATOR))
+        texts = F.split(F.replace(role_and_texts[1], F.lit(END)), re.escape(SEPARATOR))
         return F.transform(texts, lambda text: F.struct(role.alias("role"), unescape(text).alias("text")))
 
-    messages = F.regexp_extract_all(formatted, F.lit(f"(?s){re.escape(START)}(.*?){re.escape(END)}"), 1)
+    whole = as_column(formatted)
+    if open_role is not None:
+        whole = F.coalesce(F.concat(_opening(open_role), F.substr(whole, F.lit(len(SEPARATOR) + 1))), whole)
+    messages = F.array_remove(F.split(whole, re.escape(START)), "")
     return F.flatten(F.transform(F.transform(messages, lambda message: F.split(message, "\n", 2)), turns_of))
 
 
 def text_under_loss(formatted: ColumnOrName, loss_spans: ColumnOrName) -> Column:
     """All that the loss mask covers, unescaped and with nothing in between."""
-    text = as_column(formatted)
-    parts = F.transform(loss_spans, lambda span: unescape(text.substr(span["start"] + 1, span["length"])))
-    return F.array_join(parts, "")
+
+    # At a fixed width a span is found without a search. The end of the mark before it is decoded along with it,
+    # so that a text's first character is never taken for a byte order mark.
+    def covered(points: Column, span: Column) -> Column:
+        wanted = F.substr(points, (span["start"] - 1) * _UTF32_BYTES + 1, (span["length"] + 1) * _UTF32_BYTES)
+        return unescape(F.substr(F.decode(wanted, "UTF-32"), F.lit(2)))
+
+    def parts(points: Column) -> Column:
+        return F.transform(loss_spans, lambda span: covered(points, span))
+
+    return F.array_join(let(F.encode(formatted, "UTF-32"), parts), "")
 
 
 def escape(text: ColumnOrName) -> Column:
@@ -92,15 +117,29 @@ def unescape(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+\|)", "<$1")
 
 
+def _opening(role: ColumnOrName) -> Column:
+    return F.concat(F.lit(START), F.replace(escape(role), F.lit("\n"), F.lit(LINE_FEED_IN_ROLE)), F.lit("\n"))
+
+
 def _merge_adjacent(turns: Column) -> Column:
-    def add(messages: Column, turn: Column) -> Column:
-        last = F.try_element_at(messages, F.lit(-1))
-        earlier = F.slice(messages, 1, F.size(messages) - 1)
-        continued = F.array_append(earlier, last.withField("texts", F.array_append(last["texts"], turn["text"])))
-        begun = F.array(F.struct(turn["role"], F.array(turn["text"]))).cast(_MESSAGES)
-        return F.when(last["role"] == turn["role"], continued).otherwise(F.concat(messages, begun))
+    """A segment's messages, each saying whether it ``opens`` and ``closes`` there. The fold copies no text."""
+
+    def add(ends: Column, index: Column) -> Column:
+        return F.when(turns[index]["role"] == F.get(turns, index + 1)["role"], ends).otherwise(F.array_append(ends, index))
 
-    return F.aggregate(turns, F.array().cast(_MESSAGES), add)
+    def message(first: Column, last: Column) -> Column:
+        role = turns[first]["role"]
+        return F.struct(
+            role.alias("role"),
+            F.transform(F.sequence(first, last), lambda index: turns[index]["text"]).alias("texts"),
+            differs(turns[first]["role_before"], role).alias("opens"),
+            differs(turns[last]["role_after"], role).alias("closes"),
+        )
+
+    def messages(ends: Column) -> Column:
+        return F.transform(ends, lambda last, number: message(F.coalesce(F.get(ends, number - 1) + 1, F.lit(0)), last))
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(turns) - 1), F.array().cast("array<int>"), add, messages)
 
 
 def _pieces(message: Column, loss_roles: Sequence[str]) -> Column:
@@ -109,21 +148,28 @@ def _pieces(message: Column, loss_roles: Sequence[str]) -> Column:
     def piece(text: Column, in_loss: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(in_loss).alias("in_loss"))
 
-    role = F.replace(escape(message["role"]), F.lit("\n"), F.lit(LINE_FEED_IN_ROLE))
-
     def mark_and_text(text: Column, index: Column) -> Column:
-        mark = F.when(index == 0, F.concat(F.lit(START), role, F.lit("\n"))).otherwise(SEPARATOR)
+        mark = F.when((index == 0) & message["opens"], _opening(message["role"])).otherwise(SEPARATOR)
         return F.array(piece(mark), piece(text, message["role"].isin(*loss_roles)))
 
-    return F.concat(F.flatten(F.transform(message["texts"], mark_and_text)), F.array(piece(F.lit(END))))
+    closing = piece(F.when(message["closes"], END).otherwise(""))
+    return F.concat(F.flatten(F.transform(message["texts"], mark_and_text)), F.array(closing))
 
 
 def _loss_spans(pieces: Column) -> Column:
-    def advance(state: Column, piece: Column) -> Column:
+    def span(piece: Column, end: Column) -> Column:
         length = F.length(piece["text"])
-        span = F.array(F.struct(state["at"], length)).cast(_SPANS)
-        spans = F.when(piece["in_loss"], F.concat(state["spans"], span)).otherwise(state["spans"])
-        return F.struct((state["at"] + length).alias("at"), spans.alias("spans"))
+        return F.when(piece["in_loss"], F.struct((end - length).alias("start"), length.alias("length")))
+
+    ends = _running_sums(F.transform(pieces, lambda piece: F.length(piece["text"])), F.size(pieces))
+    return F.array_compact(F.zip_with(pieces, ends, span))
+
+
+def _running_sums(values: Column, count: Column) -> Column:
+    """Each pass doubles how far back the sums reach. Appending sum after sum would copy the array every time."""
+
+    def widen(sums: Column, level: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), level)
+        return F.transform(sums, lambda total, index: total + F.coalesce(F.get(sums, index - reach), F.lit(0)))
 
-    start = F.struct(F.lit(0), F.array()).cast(f"struct<at: int, spans: {_SPANS}>")
-    return F.aggregate(pieces, start, advance, lambda state: state["spans"])
+    return F.aggregate(F.sequence(F.lit(0), F.log2(count).cast("int")), values, widen)

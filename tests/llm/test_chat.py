@@ -1,10 +1,15 @@
 """All chat turns here are made up for the tests, some to imitate the template's marks."""
 
 import random
+import re
 from collections import defaultdict
 from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
 
-from clinicmart.llm.chat import SEGMENT_TURNS, format_conversations, read_turns, text_under_loss
+import pytest
+
+from clinicmart.llm.chat import SEGMENT_CHARS, SEGMENT_TURNS, format_conversations, read_turns, text_under_loss
 from clinicmart.llm.digests import digest_parts
 from clinicmart.llm.jobs import conversation_digests
 from tests.helpers import bag, executed_plan, frame
@@ -20,7 +25,7 @@ def hostile_turns():
         (rng.choice([None, 1, 1, 1, *range(2, 9)]), rng.choice([None, *range(30)]), rng.choice(roles), text)
         for text in [None, None, *("".join(rng.choices(FRAGMENTS, k=rng.randrange(6))) for _ in range(200))]
     ]
-    return [*rows, *rows[:9], (9, 0, "assistant", "long <" + "\\" * 300_000 + "|")]
+    return [*rows, *rows[:9], (9, 0, "assistant", "long <" + "\\" * 300_000 + "|"), (9, 1, "assistant", "\ufeff")]
 
 
 def conversations(rows):
@@ -30,6 +35,17 @@ def conversations(rows):
     return found
 
 
+def plain_text(turns):
+    def escaped(text):
+        return re.sub(r"<(\\*\|)", r"<\\\1", text)
+
+    def message(role, own):
+        role = escaped(role).replace("\n", "<|line_feed|>")
+        return f"<|im_start|>{role}\n" + "<|im_sep|>".join(escaped(text) for _, text in own) + "<|im_end|>\n"
+
+    return "".join(message(*run) for run in groupby(turns, itemgetter(0)))
+
+
 def loss_text(turns):
     return "".join(text for role, text in turns if role == "assistant")
 
@@ -39,33 +55,48 @@ def test_adjacent_turns_merge_and_the_mask_covers_only_the_assistants_words(spar
     turns = frame(spark, f"{TURNS}, place int, segment int", [(*row, 1, 2) for row in rows])
     formatted = format_conversations(turns)
     text = "<|im_start|>user\né<|im_sep|><|im_end|>\n<|im_start|>assistant\na<|im_sep|>b<\\|<|im_end|>\n"
-    assert formatted.collect() == [(7, 0, text, 2, [(61, 1), (72, 4)])]
+    assert formatted.collect() == [(7, 0, text, 2, [(61, 1), (72, 4)], None)]
     assert "Python" not in executed_plan(formatted)
 
 
-def test_long_conversations_go_on_in_segments_that_read_back_exactly(strained_spark):
-    formatted = format_conversations(frame(strained_spark, TURNS, hostile_turns()), segment_turns=7)
-    segments = formatted.select("conv_id", "segment", read_turns("text"), text_under_loss("text", "loss_spans"))
-    found = defaultdict(list)
-    for conv_id, _, turns, loss in sorted(segments.collect(), key=lambda row: row.segment):
-        assert len(turns) <= 7 and loss == loss_text(turns)
+@pytest.mark.parametrize(
+    "session, size",
+    [
+        ("spark", {"segment_turns": 1}),
+        ("strained_spark", {"segment_turns": 7}),
+        ("spark", {"segment_chars": 50}),
+        ("spark", {}),
+    ],
+)
+def test_segments_of_any_size_make_the_same_text_and_read_back_exactly(request, session, size):
+    formatted = format_conversations(frame(request.getfixturevalue(session), TURNS, hostile_turns()), **size)
+    read = [read_turns("text", "open_role"), text_under_loss("text", "loss_spans")]
+    found, texts = defaultdict(list), defaultdict(str)
+    segments = formatted.select("segment", "conv_id", "text", *read).collect()
+    for _, conv_id, text, turns, loss in sorted(segments, key=itemgetter(0)):
+        assert len(turns) <= size.get("segment_turns", SEGMENT_TURNS) and loss == loss_text(turns)
+        assert sum(len(text) for _, text in turns[:-1]) < size.get("segment_chars", SEGMENT_CHARS)
         found[conv_id] += map(tuple, turns)
+        texts[conv_id] += text
     assert found == conversations(hostile_turns())
+    assert texts == {conv_id: plain_text(turns) for conv_id, turns in found.items()}
 
 
 def test_digests_cover_whole_conversations(spark):
     rows = hostile_turns() + [(10, turn, ("user", "assistant")[turn % 2], str(turn)) for turn in range(2500)]
     for conv_id, length in ((11, SEGMENT_TURNS), (12, SEGMENT_TURNS + 1)):
         rows += [(conv_id, turn, "assistant", f"é{turn}") for turn in range(length)]
+    rows += [(13, turn, "assistant", "x" * (SEGMENT_CHARS // 2)) for turn in range(3)]
 
     def digest(text):
         return sha256(text.encode()).hexdigest()
 
     def expected(turns):
         spelled_out = "".join(f"{role}\n{text}\n" for role, text in turns)
-        return len(turns), digest(spelled_out), len(loss_text(turns)), digest(loss_text(turns))
+        sizes = len(plain_text(turns)), len(list(groupby(turns, itemgetter(0))))
+        return len(turns), digest(spelled_out), len(loss_text(turns)), digest(loss_text(turns)), *sizes
 
-    result = conversation_digests(frame(spark, TURNS, rows)).drop("formatted_chars", "n_messages")
+    result = conversation_digests(frame(spark, TURNS, rows))
     assert bag(result) == bag((conv_id, *expected(turns)) for conv_id, turns in conversations(rows).items())
 
 
