@@ -1,40 +1,51 @@
 """Finding and removing documents that contain a benchmark's test items, even reordered or partly edited.
 
-Every window of a few words is a seed. Each document's seeds are joined, on the map side, with a broadcast
-index of the items' seeds. Where the shared seeds could cover enough of an item, the two are compared by
-greedy string tiling, and the share of the item under tiles decides.
+Every window of a few words is a seed. One pass over the corpus keeps the seeds that pass a Bloom filter of the
+items' seeds, and those are joined with the items' own. Where the shared seeds could cover enough of an item, the
+passages under them are compared with it by greedy string tiling, and the share of the item under tiles decides.
 
-The index is built in blocks of bounded size, and the corpus is read once per block. No text is shuffled.
+The passages are rebuilt from the seeds' places, so no text is shuffled or read again, whatever the benchmark's size.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from clinicmart.functions.columns import let
+from clinicmart.llm.hash_filter import broadcast_words, may_hold
 from clinicmart.llm.rows import boxed, document_key, unboxed, without
 from clinicmart.llm.tiling import Tile, greedy_tiles, window_hashes
 from clinicmart.llm.words import word_tokens
 from clinicmart.llm.workers import map_texts, text_bytes
+from clinicmart.operators.bloom import BloomFilter
 from clinicmart.operators.joins import skew_join
 from clinicmart.operators.ranking import keep_best
-from clinicmart.sources.sizing import measured
+from clinicmart.sources.scratch import Snapshot, snapshot
+from clinicmart.sources.sizing import broadcast_if_small, measured, sized
 
-BLOCK_BYTES = 8 * 1024 * 1024
-
-_FILTER_SLOTS_PER_SEED = 16
+# Nearly all seeds of a corpus are in no item, so the filter must err far more rarely than usual.
+_FILTER_BITS_PER_SEED = 128
+# A seed with more places in the benchmark is common, as are those of an instruction that opens many items.
+_FEW_PLACES = 8
 _NO_WORD = 0
 
+_OVERLAP = "coverage double, tiles array<struct<item_word: int, doc_word: int, words: int>>"
+
+SeedPlaces = tuple[int, Sequence[int]]
+
 
 @dataclass(frozen=True)
 class OverlapRule:
     """When a document contains an item.
 
     Tiles of at least ``tile_words`` must cover ``coverage`` of the item's words, and ``min_words`` of them.
-    An item shorter than ``min_words`` must be covered whole, and one shorter than a tile is never found.
+    An item shorter than ``min_words`` must be covered whole, and one shorter than a tile must stand in one piece.
     """
 
     tile_words: int = 4
@@ -45,141 +56,169 @@ class OverlapRule:
         if self.tile_words < 1 or not 0 < self.coverage <= 1:
             raise ValueError("A tile needs a word at least, and the coverage must be above 0 and at most 1")
 
-    def is_met(self, covered_words: np.ndarray | int, item_words: np.ndarray | int) -> np.ndarray | bool:
-        """Whether so many covered words are enough for an item of so many; both may be arrays."""
-        return (covered_words / item_words >= self.coverage) & (covered_words >= np.minimum(self.min_words, item_words))
+    def seed_words(self, item_words: int) -> int:
+        """The length of an item's seeds and shortest tiles."""
+        return min(self.tile_words, item_words)
+
+    def is_met(self, covered_words: int, item_words: int) -> bool:
+        """Whether so many covered words are enough for an item of so many."""
+        return covered_words / item_words >= self.coverage and covered_words >= min(self.min_words, item_words)
 
+    def words_needed(self, item_words: Column) -> Column:
+        """A number of covered words below which the rule is certainly not met."""
+        share = F.ceil(item_words * self.coverage * (1 - 1e-12))
+        return F.greatest(share, F.least(F.lit(self.min_words), item_words)).cast("int")
 
-def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), *, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
+
+def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """One row for each document and each item (``item_id``, ``text``) of the benchmark that it contains.
 
     The columns are ``doc_id``, ``item_id``, the ``coverage`` of the item, and the ``tiles``, each with the
     ``item_word`` and ``doc_word`` at which it starts, from 0, and its length in ``words``. Case, punctuation
-    and Unicode compatibility forms are ignored. ``block_bytes`` bounds the item text in one broadcast and
-    never changes the result. Null and empty texts match nothing, a repeated item counts once, repeated
-    documents are each reported, and an empty table on either side gives no rows.
+    and Unicode compatibility forms are ignored. Texts of any length are searched in full, and those without words
+    match nothing. A repeated item counts once, repeated documents are each reported, and an empty table on either
+    side gives no rows.
     """
-    return _overlaps(docs, benchmark, rule, block_bytes).select("key.doc_id", "item_id", "coverage", "tiles")
+    overlaps = _overlaps(docs, benchmark, rule).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return overlaps.select("key.doc_id", "item_id", "coverage", "tiles")
 
 
-def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), *, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
+def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """Add ``contaminated`` to every document, and the columns of ``find_overlaps`` for its best covered item.
 
-    Among equally covered items the lowest ``item_id`` is shown. A clean document has nulls there.
+    Among equally covered items the lowest ``item_id`` is shown. A clean document has nulls there. Input columns
+    with these four names are replaced.
     """
-    overlaps = _overlaps(docs, benchmark, rule, block_bytes)
+    overlaps = _overlaps(docs, benchmark, rule)
     best = measured(keep_best(overlaps, ["key"], [F.desc("coverage"), F.asc_nulls_last("item_id"), "tiles"]))
     flagged = skew_join(boxed(docs, key=document_key()), best, ["key"], "left")
     flagged = flagged.withColumn("contaminated", F.isnotnull("coverage"))
     return unboxed(flagged, "contaminated", "item_id", "coverage", "tiles")
 
 
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), *, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows, unchanged, for which ``find_overlaps`` finds nothing."""
-    return without(docs, document_key(), _overlaps(docs, benchmark, rule, block_bytes))
-
-
-class _Seeds:
-    """Some of the windows of a word sequence, sorted by hash so that they can be joined with others."""
-
-    def __init__(self, hashes: np.ndarray, places: np.ndarray, length: int):
-        self._places = places[np.argsort(hashes[places])]
-        self._length = length
-        self.hashes = hashes[self._places]
-
-    def covered_by(self, others: np.ndarray) -> np.ndarray:
-        """The positions, in order, of all words in the windows whose hash is among the others."""
-        firsts, ends = (np.searchsorted(self.hashes, others, side) for side in ("left", "right"))
-        shared = dict(zip(firsts[firsts < ends], ends[firsts < ends]))
-        if not shared:
-            return self._places[:0]
-        starts = np.concatenate([self._places[first:end] for first, end in shared.items()])
-        return np.unique(starts[:, None] + np.arange(self._length))
-
-
-class SeedIndex:
-    """Some items' words end to end, and their seeds."""
-
-    def __init__(self, items: Sequence[tuple[object, bytes]], rule: OverlapRule):
-        self._rule = rule
-        self._item_ids = [item_id for item_id, _ in items]
-        words = [np.empty(0, np.uint64), *(word_tokens(text) for _, text in items)]
-        self._words = np.concatenate(words)
-        self._item_starts = np.cumsum(list(map(len, words)))
-
-        hashes = window_hashes(self._words, rule.tile_words)
-        places = np.arange(len(hashes))
-        within_one_item = self._item_at(places) == self._item_at(places + rule.tile_words - 1)
-        self._seeds = _Seeds(hashes, places[within_one_item], rule.tile_words)
-        # Nearly all of a document's seeds are in no item, and one look at this table says so.
-        self._filter_shift = 64 - (_FILTER_SLOTS_PER_SEED * len(hashes) + 1).bit_length()
-        self._filter = np.zeros(1 << (64 - self._filter_shift), bool)
-        self._filter[self._seeds.hashes >> self._filter_shift] = True
-
-    def overlaps(self, text: bytes) -> list[tuple]:
-        """The id, coverage and tiles of each item that a text contains."""
-        words, found = word_tokens(text), []
-        hashes = window_hashes(words, self._rule.tile_words)
-        seeds = _Seeds(hashes, np.flatnonzero(self._filter[hashes >> self._filter_shift]), self._rule.tile_words)
-        for item in self._candidates(seeds):
-            item_words = self._words[self._item_starts[item] : self._item_starts[item + 1]]
-            tiles = self._tile(item_words, words, seeds)
-            covered = sum(tile.length for tile in tiles)
-            if self._rule.is_met(covered, len(item_words)):
-                found.append((self._item_ids[item], covered / len(item_words), tiles))
-        return found
-
-    def _candidates(self, seeds: _Seeds) -> Sequence[int]:
-        """The items that their shared seeds cover enough. Tiles consist of shared seeds, so none is missed."""
-        places = self._seeds.covered_by(seeds.hashes)
-        if not len(places):
-            return []
-        items, covered = np.unique(self._item_at(places), return_counts=True)
-        return items[self._rule.is_met(covered, self._item_starts[items + 1] - self._item_starts[items])]
-
-    def _tile(self, item_words: np.ndarray, words: np.ndarray, seeds: _Seeds) -> list[Tile]:
-        """Tile an item against just the passages under its seeds, so a text that holds many is not searched whole."""
-        places = seeds.covered_by(window_hashes(item_words, self._rule.tile_words))
-        breaks = np.flatnonzero(np.diff(places) > 1) + 1
-        passages, origins = np.insert(words[places], breaks, _NO_WORD), np.insert(places, breaks, -1)
-        tiles = greedy_tiles(item_words, passages, self._rule.tile_words)
-        return [tile._replace(text_start=int(origins[tile.text_start])) for tile in tiles]
-
-    def _item_at(self, places: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self._item_starts, places, "right") - 1
-
-
-def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, block_bytes: int) -> DataFrame:
-    spark = docs.sparkSession
-    item_id = benchmark.schema["item_id"].dataType.simpleString()
-    tiles = "array<struct<item_word: int, doc_word: int, words: int>>"
-    result_type = f"array<struct<item_id: {item_id}, coverage: double, tiles: {tiles}>>"
-
-    def against(items: list[Row]) -> DataFrame:
-        index = spark.sparkContext.broadcast(SeedIndex(items, rule))
-        found = map_texts(spark, lambda text: index.value.overlaps(text), result_type)
-        return docs.select(document_key().alias("key"), F.inline(found))
-
-    return reduce(DataFrame.union, map(against, _blocks(benchmark, block_bytes)))
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
-    """The distinct items in at least one block, each of at most ``block_bytes`` or of a single item."""
-    items = benchmark.select("item_id", text_bytes().alias("text"))
-    total_bytes = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    block, size = [], 0
-    # Partitions are fetched whole, by one job each, so they are made about as large as a block.
-    for item in items.distinct().repartition(total_bytes // max(block_bytes, BLOCK_BYTES) + 1).toLocalIterator():
-        if block and size + len(item.text) > block_bytes:
-            yield block
-            block, size = [], 0
-        if item.text:
-            block.append(item)
-            size += len(item.text)
-    yield block
+    return without(docs, document_key(), _overlaps(docs, benchmark, rule))
+
+
+def tile_shared(item_words: np.ndarray, shared: Iterable[SeedPlaces], rule: OverlapRule) -> tuple[float, list[Tile]] | None:
+    """An item's coverage and tiles in a text that has some of its seeds at some places, if the rule is met.
+
+    Tiles consist of shared seeds, so the words of the text that lie under none make no difference.
+    """
+    length, (seeds, places) = rule.seed_words(len(item_words)), zip(*shared)
+    place_in_item = {seed: place for place, seed in enumerate(window_hashes(item_words, length).view(np.int64).tolist())}
+    in_item = np.repeat([place_in_item[seed] for seed in seeds], list(map(len, places)))[:, None] + np.arange(length)
+    in_text, firsts = np.unique(np.concatenate(places)[:, None] + np.arange(length), return_index=True)
+
+    breaks = np.flatnonzero(np.diff(in_text) > 1) + 1
+    passages, origins = np.insert(item_words[in_item.flat[firsts]], breaks, _NO_WORD), np.insert(in_text, breaks, -1)
+    tiles = [tile._replace(text_start=int(origins[tile.text_start])) for tile in greedy_tiles(item_words, passages, length)]
+    covered = sum(tile.length for tile in tiles)
+    return (covered / len(item_words), tiles) if rule.is_met(covered, len(item_words)) else None
+
+
+def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """For each document ``key`` and ``item_id`` that it contains: the overlap, and the ``copies`` of the row."""
+
+    def steps() -> DataFrame:
+        items = _items(benchmark, rule)
+        hits = snapshot(_seed_hits(docs, items))
+        return _tiled(_candidates(hits, items.rows, rule), hits, broadcast_if_small(items), rule)
+
+    return Snapshot.of_steps(steps).rows
+
+
+def _items(benchmark: DataFrame, rule: OverlapRule) -> Snapshot:
+    """Each distinct ``item`` that has words, with those packed in ``words`` and its ``seeds`` in order."""
+
+    def seeded(text: bytes) -> list[tuple[int, bytes, np.ndarray]]:
+        words = word_tokens(text)
+        seeds = window_hashes(words, rule.seed_words(len(words))).view(np.int64)
+        return [(len(words), words.tobytes(), seeds)] if len(words) else []
+
+    described = map_texts(benchmark.sparkSession, seeded, "array<struct<n_words: int, words: binary, seeds: array<bigint>>>")
+    item = F.struct("item_id", F.xxhash64(text_bytes()).alias("digest")).alias("item")
+    items = benchmark.select("item_id", "text").distinct().select(item, F.inline(described))
+    return sized(
+        items.withColumn("needed", rule.words_needed(F.col("n_words"))),
+        seeds=F.sum(F.size("seeds")),
+        seed_lengths=F.collect_set(F.least("n_words", F.lit(rule.tile_words))),
+        fewest_needed=F.min("needed"),
+    )
+
+
+def _seed_hits(docs: DataFrame, items: Snapshot) -> DataFrame:
+    """Each document's ``key`` with every ``seed`` of it that an item may have, and that seed's ``places``."""
+    seeds = items.rows.select(F.explode("seeds").alias("seed"))
+    bloom = broadcast_words(BloomFilter.of(seeds, F.col("seed"), items.totals["seeds"] or 0, _FILTER_BITS_PER_SEED))
+    lengths, fewest_needed = list(items.totals["seed_lengths"]), items.totals["fewest_needed"] or 0
+
+    def hits(text: bytes) -> list[SeedPlaces]:
+        words, found, most_covered = word_tokens(text), {}, 0
+        for length in lengths:
+            hashes = window_hashes(words, length)
+            places = np.flatnonzero(may_hold(bloom.value, hashes))
+            most_covered += length * len(places)
+            for seed, place in zip(hashes[places].view(np.int64).tolist(), places.tolist()):
+                found.setdefault(seed, []).append(place)
+        return list(found.items()) if most_covered >= fewest_needed else []
+
+    found = map_texts(docs.sparkSession, hits, "array<struct<seed: bigint, places: array<int>>>")
+    return docs.select(document_key().alias("key"), F.inline(found))
+
+
+def _candidates(hits: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each ``key`` and ``item`` whose shared seeds could cover enough of the item.
+
+    An item's commonest seeds are taken to be shared without a look, as long as they are not enough on their own.
+    So a passage that many items and many documents have does not pair them all, and still no overlap is missed.
+    """
+    places = items.select("item", "n_words", "needed", F.posexplode("seeds").alias("place", "seed"))
+    common = measured(places.groupBy("seed").count().where(F.col("count") > _FEW_PLACES))
+    counted = skew_join(places, common, ["seed"], "left").fillna(0, ["count"]).groupBy("item", "n_words", "needed")
+    seeds = F.sort_array(F.collect_list(F.struct("place", "seed", "count")))
+
+    def commonest_over_each_word(seeds: Column) -> Column:
+        def commonest(word: Column) -> Column:
+            return F.greatest(F.lit(0), *(F.get(seeds, word - back)["count"] for back in range(rule.tile_words)))
+
+        return F.sort_array(F.transform(F.sequence(F.lit(0), F.col("n_words") - 1), commonest), asc=False)
+
+    def granted(counts: Column) -> Column:
+        cutoff = F.greatest(F.get(counts, F.col("needed") - 1), F.lit(_FEW_PLACES))
+        return F.struct(cutoff.alias("above"), F.size(F.filter(counts, lambda count: count > cutoff)).alias("words"))
+
+    leads = (
+        counted.agg(seeds.alias("seeds"))
+        .withColumn("granted", let(let(F.col("seeds"), commonest_over_each_word), granted))
+        .select("item", "granted.above", (F.col("needed") - F.col("granted.words")).alias("missing"), F.inline("seeds"))
+        .where(F.col("count") <= F.col("above"))
+        .groupBy("item", "missing", "seed")
+        .agg((F.count("*") * rule.tile_words).alias("most_covered"))
+    )
+    pairs = skew_join(hits.drop("places"), measured(leads), ["seed"]).groupBy("key", "item", "missing")
+    return pairs.agg(F.sum("most_covered").alias("most_covered")).where("most_covered >= missing").select("key", "item")
+
+
+def _tiled(candidates: DataFrame, hits: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    overlap_type = DataType.fromDDL(_OVERLAP)
+    arrow_type = to_arrow_type(overlap_type)
+
+    def tile(words: pa.Array, shared: pa.Array) -> pa.Array:
+        def overlap(packed: pa.Scalar, seeds: pa.Scalar) -> tuple[float, list[Tile]] | None:
+            pairs = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in seeds.values.flatten()))
+            return tile_shared(np.frombuffer(packed.as_py(), np.uint64), pairs, rule)
+
+        return pa.array(list(map(overlap, words, shared)), arrow_type)
+
+    wanted = skew_join(candidates, items, ["item"]).select("key", "item", F.explode(F.array_distinct("seeds")).alias("seed"))
+    shared = F.collect_set(F.struct("seed", "places"))
+    pairs = (
+        skew_join(hits, measured(wanted), ["key", "seed"])
+        .groupBy("key", "item")
+        .agg(shared.alias("shared"), F.floor(F.count("*") / F.size(shared)).alias("copies"))
+    )
+    overlap = F.inline(F.array(F.arrow_udf(tile, overlap_type)("words", "shared")))
+    tiled = skew_join(pairs, items, ["item"]).select("key", "item.item_id", "copies", overlap)
+    return tiled.where(F.isnotnull("coverage"))

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.functions.columns import quoted
-from clinicmart.operators.joins import skew_join
-from clinicmart.sources.sizing import measured
+from clinicmart.operators.joins import anti_join
 
 
 def boxed(df: DataFrame, **working: Column) -> DataFrame:
@@ -26,9 +25,8 @@ def document_key(*content: str) -> Column:
 
 
 def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
-    """The documents whose key is not in column ``key`` of ``unwanted``. Few keys cost no shuffle of texts."""
-    keys = measured(unwanted.select("key").distinct())
-    return unboxed(skew_join(boxed(docs, key=key), keys, ["key"], "left_anti"))
+    """The documents whose key is not in column ``key`` of ``unwanted``. The texts that stay are not shuffled."""
+    return unboxed(anti_join(boxed(docs, key=key), unwanted, ["key"]))
 
 
 def text_or_empty(name: str = "text") -> Column:

@@ -1,19 +1,22 @@
 """The benchmark items here are made up for the tests."""
 
+import random
 import re
 import unicodedata
 from itertools import product
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clinicmart.llm.decontamination import OverlapRule, SeedIndex, drop_contaminated, find_overlaps
+from clinicmart.llm import decontamination
+from clinicmart.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps
 from clinicmart.llm.jobs import benchmark_contamination
 from clinicmart.llm.tiling import greedy_tiles, window_hashes
 from clinicmart.llm.words import word_tokens
-from tests.helpers import bag, executed_plan, frame
+from clinicmart.operators import bloom
+from clinicmart.sources import sizing
+from tests.helpers import bag, frame, plans_of
 from tests.llm.corpus import CLASHING, numbered, odd_rows, prose, stored_rows
 
 BENCHMARK = "item_id bigint, text string"
@@ -64,31 +67,41 @@ def test_tiles_equal_those_of_the_plain_search(pattern, text, min_length):
     assert found == plain_tiles(pattern, text, min_length)
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(FEW_WORDS, max_size=4), FEW_WORDS)
-def test_seeds_lose_no_item_that_tiling_would_find(items, text):
-    index = SeedIndex(list(enumerate(map(spaced, items))), OverlapRule(tile_words=3, min_words=5))
-    tiles = [plain_tiles(item, text, 3) for item in items]
-    covered = [sum(tile[2] for tile in own) for own in tiles]
-    assert index.overlaps(spaced(text)) == [
-        (number, words / len(item), tiles[number])
-        for number, (item, words) in enumerate(zip(items, covered))
-        if words and words >= max(len(item) / 2, min(5, len(item)))
-    ]
+def test_seeds_lose_no_item_that_tiling_would_find_even_if_nothing_can_be_broadcast(strained_spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", 8)
+    pick = random.Random(1)
+    items, texts = ([pick.choices("aaabbcde", k=pick.randrange(24)) for _ in range(50)] for _ in range(2))
+    expected = []
+    for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        tiles = plain_tiles(item, text, min(3, len(item))) if item else []
+        words = sum(tile[2] for tile in tiles)
+        if words and words >= max(len(item) / 2, min(5, len(item))):
+            expected += [(doc_id, item_id, words / len(item), tiles)] * (2 if doc_id < 5 else 1)
+    docs, benchmark = numbered(strained_spark, map(" ".join, texts)), enumerate(map(" ".join, items))
+    docs, benchmark = docs.union(docs.where("doc_id < 5")), frame(strained_spark, BENCHMARK, benchmark)
+    assert sorted(find_overlaps(docs, benchmark, OverlapRule(tile_words=3, min_words=5)).collect()) == sorted(expected)
+
+
+def test_a_shared_instruction_pairs_nothing_and_a_text_with_every_item_is_matched_with_each(spark, monkeypatch):
+    instruction, tile = prose(-1, 12), decontamination._tiled
+    items = [f"{instruction} {prose(seed, 28)}" for seed in range(2, 302)]
+    docs = numbered(spark, [" ".join(items), *(f"{instruction} {prose(seed)}" for seed in range(2000, 2200))])
 
+    def count_and_tile(candidates, *others):
+        assert candidates.count() == 300
+        return tile(candidates, *others)
 
-def test_a_text_that_holds_a_whole_benchmark_is_matched_with_every_item():
-    items = [prose(seed, 40).encode() for seed in range(1000)]
-    found = SeedIndex(list(enumerate(items)), OverlapRule()).overlaps(b" ".join(items))
-    assert found == [(number, 1.0, [(0, 40 * number, 40)]) for number in range(1000)]
+    monkeypatch.setattr(decontamination, "_tiled", count_and_tile)
+    found = find_overlaps(docs, frame(spark, BENCHMARK, enumerate(items))).collect()
+    assert sorted(found) == [(0, number, 1.0, [(0, 40 * number, 40)]) for number in range(300)]
 
 
 def test_repetitive_sequences_are_tiled_without_listing_pairs():
     assert greedy_tiles(np.ones(5_000, np.uint64), np.ones(300_000, np.uint64), 4) == [(0, 0, 5_000)]
 
 
-@pytest.mark.parametrize("block_bytes", [10**6, 1])
-def test_reordered_restyled_and_edited_passages_are_caught(spark, block_bytes):
+def test_reordered_restyled_and_edited_passages_are_caught(spark):
     words = prose(1, 40).split()
     variants = [
         words,
@@ -103,12 +116,11 @@ def test_reordered_restyled_and_edited_passages_are_caught(spark, block_bytes):
     ]
     docs = numbered(spark, [f"{prose(50, 7)} {' '.join(variant)} {prose(51)}" for variant in variants])
     benchmark = frame(spark, BENCHMARK, [(5, prose(1, 40)), (5, prose(1, 40)), (6, "漢字の問題"), (7, prose(2))])
-    overlaps = find_overlaps(docs, benchmark, block_bytes=block_bytes)
+    overlaps, plans = plans_of(lambda: find_overlaps(docs, benchmark))
     found = overlaps.collect()
     assert bag(row[:3] for row in found) == bag([(0, 5, 1), (1, 5, 1), (2, 5, 1), (3, 5, 0.9), (4, 5, 0.5), (8, 6, 1)])
     assert [row.tiles for row in found if row.doc_id == 1] == [[(0, 28, 10), (10, 17, 10), (20, 38, 10), (30, 7, 10)]]
-    assert "Exchange" not in executed_plan(overlaps)
-    assert executed_plan(overlaps).count("ArrowEvalPython") == (3 if block_bytes == 1 else 1)
+    assert len(re.findall(r"LocalTableScan \[doc_id", "".join(plans))) == 1
 
 
 def test_the_sample_corpus_is_flagged_exactly_where_it_quotes_an_item(spark, sample_tables):
@@ -121,7 +133,7 @@ def test_the_sample_corpus_is_flagged_exactly_where_it_quotes_an_item(spark, sam
 
 
 def test_odd_documents_are_dropped_by_their_text_and_not_their_id(spark, odd_documents):
-    leaked = [prose(3), prose(5), prose(10, 120_000)]
+    leaked = [prose(3), prose(5), prose(10, 120_000), "two words"]
     items = [(None, leaked[0]), (1, leaked[1]), (2, leaked[2][-300:]), (3, None), (4, ""), (5, "two words")]
     kept = drop_contaminated(odd_documents, frame(spark, BENCHMARK, items))
     assert bag(kept) == bag((*row, *CLASHING) for row in odd_rows() if row[1] not in leaked)
