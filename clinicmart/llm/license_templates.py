@@ -3,13 +3,18 @@
 The long passages are the licenses' own published grants and standard headers.
 """
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
-NAME, NOTICE, GRANT = "name", "notice", "grant"
+NAME, NOTICE, GRANT, FRAGMENT = "name", "notice", "grant", "fragment"
 
 
 class LicenseTemplate(NamedTuple):
-    """Wording that points to a license. ``kind`` says whether it is its name, a notice or its granting text."""
+    """Wording that points to a license.
+
+    ``kind`` says whether it is its name, a notice, its whole granting text, or a fragment: the opening of that
+    text without the rest, which may have been cut off or changed.
+    """
 
     label: str
     kind: str
@@ -40,55 +45,125 @@ _CC_TERMS = {
 # What stands between "GNU" and "General Public License" in the name of each license of that family.
 _GNU_FAMILY = {"gpl": "", "lgpl": "{lesser|library}", "agpl": "affero"}
 
-_MIT = """
+_MIT_OPENING = """
     [Copyright <holder:20>] Permission is hereby granted, free of charge, to any person obtaining a copy of this
-    <work:3> and associated documentation files (the <name:2>), to deal in the <name:2> without restriction,
-    including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or
-    sell copies of the <name:2>, and to permit persons to whom the <name:2> {is|are} furnished to do so, subject
-    to the following conditions: The above copyright notice and this permission notice [(including the next
-    paragraph)] shall be included in all copies or substantial portions of the [Software].
+    {software|hardware|source code} and associated documentation files
+"""
+
+_WORK = "{Software|Materials}"
+_MIT_WARRANTY = f"""
+    THE {_WORK} {{IS|ARE}} PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+    LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+    {{NONINFRINGEMENT|NON-INFRINGEMENT}}. IN NO EVENT SHALL <holder:12> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+    LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+    {_WORK} OR THE USE OR OTHER DEALINGS IN THE {_WORK}.
+"""
+
+_MIT_REST = f"""
+    (the {_WORK}), to deal in the {_WORK} without restriction, including without limitation the rights to use,
+    copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the {_WORK}, and to permit persons
+    to whom the {_WORK} {{is|are}} furnished to do so, subject to the following conditions: The above copyright
+    notice and this permission notice [(including the next paragraph)] shall be included in all copies or
+    substantial portions of the {_WORK}. {_MIT_WARRANTY}
 """
 
-_ISC = """
+_ISC_OPENING = """
     [Copyright <holder:20>] Permission to use, copy, modify, and [or] distribute this software for any purpose
-    with or without fee is hereby granted, provided that the above copyright notice and this permission notice
-    appear in all copies.
+    with or without fee is hereby granted,
 """
 
-_BSD = """
+_ISC_REST = """
+    provided that the above copyright notice and this permission notice appear in all copies.
+    THE SOFTWARE IS PROVIDED "AS IS" AND <holder:8> {DISCLAIMS|DISCLAIM} ALL WARRANTIES WITH REGARD TO THIS
+    SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <holder:8> BE
+    LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM
+    LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING
+    OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.
+"""
+
+_BSD_OPENING = """
     [Copyright <holder:20>] Redistribution and use in source and binary forms, with or without modification, are
     permitted provided that the following conditions are met:
+"""
+
+_BSD_NOTICES = """
     <bullet:1> Redistributions of source code must retain the above copyright notice, this list of conditions
     and the following disclaimer.
     <bullet:1> Redistributions in binary form must reproduce the above copyright notice, this list of conditions
     and the following disclaimer in the documentation and/or other materials provided with the distribution.
-    [<bullet:1> Neither the {name|names} of <holder:20> may be used to endorse or promote products derived from
-    this software without specific prior written permission.]
 """
 
-_APACHE = """
+_BSD_ADVERTISING = """
+    <bullet:1> All advertising materials mentioning features or use of this software must display the following
+    {acknowledgement|acknowledgment}: This product includes software developed by <holder:12>.
+"""
+
+_BSD_ENDORSEMENT = """
+    <bullet:1> {Neither the {name|names} of <holder:20> may|The {name|names} of <holder:12> may not} be used to
+    endorse or promote products derived from this software without specific prior written permission.
+"""
+
+_BSD_WARRANTY = """
+    THIS SOFTWARE IS PROVIDED [BY <holder:12>] "AS IS" AND ANY {EXPRESS|EXPRESSED} OR IMPLIED WARRANTIES,
+    INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+    ARE DISCLAIMED. IN NO EVENT SHALL <holder:12> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+    EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+    SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+    LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY
+    WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
+# The conditions that each BSD license has beyond the two about notices.
+_BSD_FAMILY = {"bsd-2-clause": "", "bsd-3-clause": _BSD_ENDORSEMENT, "bsd-4-clause": _BSD_ADVERTISING + _BSD_ENDORSEMENT}
+
+_APACHE_OPENING = """
     [Copyright <holder:20>] Licensed under the Apache License, Version 2.0 (the "License"); you may not use
-    <work:4> except in compliance with the License. [You may obtain a copy of the License at
-    [http|https] www.apache.org/licenses/LICENSE-2.0]
+    <work:4> except in compliance with the License.
+"""
+
+_APACHE_REST = """
+    You may obtain a copy of the License at [http|https] [www] apache.org/licenses/LICENSE-2.0
+    Unless required by applicable law or agreed to in writing, software distributed under the License is
+    distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+    See the License for the specific language governing permissions and limitations under the License.
+"""
+
+_MPL_OPENING = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+_MPL_REST = """
+    If a copy of the MPL was not distributed with this file, You can obtain one at [http|https] mozilla.org/MPL/2.0/
 """
 
-_MPL = """
-    This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. [If a copy of the MPL
-    was not distributed with this file, You can obtain one at [http|https] mozilla.org/MPL/2.0/]
+_UNLICENSE_OPENING = "This is free and unencumbered <work:3> released into the public domain."
+_UNLICENSE_REST = f"""
+    Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code
+    form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+    In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all
+    copyright interest in the software to the public domain. We make this dedication for the benefit of the public
+    at large and to the detriment of our heirs and successors. We intend this dedication to be an overt act of
+    relinquishment in perpetuity of all present and future rights to this software under copyright law.
+    {_MIT_WARRANTY} [For more information, please refer to [http|https] unlicense.org]
 """
 
-_UNLICENSE = "This is free and unencumbered <work:3> released into the public domain."
+
+def _grant_templates(family: str, opening: str, rests: Mapping[str, str]) -> list[LicenseTemplate]:
+    """The whole texts of the licenses that share an opening, by label, and the opening alone."""
+    grants = [LicenseTemplate(label, GRANT, f"{opening} {rest}") for label, rest in rests.items()]
+    return [*grants, LicenseTemplate(f"{family}-fragment", FRAGMENT, opening)]
 
 
 def _gnu_templates(label: str, variety: str) -> list[LicenseTemplate]:
     name = f"GNU {variety} General Public {_LICENSE}"
-    header = f"""
+    opening = f"""
         [This {{program|library|file}}] is free software: you can redistribute it and/or modify it under the terms
         of the {name} [version <number:2>] as published by the Free Software Foundation
-        [either version <number:2> [of the License], or (at your option) any later version]
+    """
+    rest = f"""
+        [[either] version <number:2> [of the License] [or (at your option) any later version]].
+        <work:4> is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+        implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.
     """
     notice = f"{_UNDER} {{{name}|[GNU] {{{label}|{label}v2|{label}v3}}}} [version {{2|2.1|3}}|v2|v2.1|v3]"
-    return [LicenseTemplate(label, GRANT, header), LicenseTemplate(label, NOTICE, notice)]
+    return [*_grant_templates(label, opening, {label: rest}), LicenseTemplate(label, NOTICE, notice)]
 
 
 def _creative_commons_templates(terms: str, spelled_out: str) -> list[LicenseTemplate]:
@@ -100,12 +175,14 @@ TEMPLATES = (
     LicenseTemplate("mit", NAME, "MIT License"),
     LicenseTemplate("apache", NAME, "Apache License"),
     LicenseTemplate("gpl", NAME, "General Public License"),
-    LicenseTemplate("mit", GRANT, _MIT),
-    LicenseTemplate("isc", GRANT, _ISC),
-    LicenseTemplate("bsd", GRANT, _BSD),
-    LicenseTemplate("apache", GRANT, _APACHE),
-    LicenseTemplate("mpl", GRANT, _MPL),
-    LicenseTemplate("unlicense", GRANT, _UNLICENSE),
+    *_grant_templates("mit", _MIT_OPENING, {"mit": _MIT_REST}),
+    *_grant_templates("isc", _ISC_OPENING, {"isc": _ISC_REST}),
+    *_grant_templates(
+        "bsd", _BSD_OPENING, {label: _BSD_NOTICES + further + _BSD_WARRANTY for label, further in _BSD_FAMILY.items()}
+    ),
+    *_grant_templates("apache", _APACHE_OPENING, {"apache": _APACHE_REST}),
+    *_grant_templates("mpl", _MPL_OPENING, {"mpl": _MPL_REST}),
+    *_grant_templates("unlicense", _UNLICENSE_OPENING, {"unlicense": _UNLICENSE_REST}),
     LicenseTemplate("mit", NOTICE, f"{_UNDER} MIT [{_LICENSE}]"),
     LicenseTemplate("isc", NOTICE, f"{_UNDER} ISC {_LICENSE}"),
     LicenseTemplate("bsd", NOTICE, f"{_UNDER} <variety:2> BSD <variety:2> {_LICENSE}"),

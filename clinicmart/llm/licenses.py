@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicmart.llm.license_templates import TEMPLATES, LicenseTemplate
+from clinicmart.llm.license_templates import FRAGMENT, GRANT, TEMPLATES, LicenseTemplate
 from clinicmart.llm.rows import boxed, unboxed
 from clinicmart.llm.template_automata import TemplateAutomaton, words_of
 from clinicmart.llm.workers import map_texts
@@ -24,8 +24,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[LicenseTemplate] = TEMPLA
     ``matches`` lists every place in order, with its ``first_word`` (from 0), its length in ``words``, and the
     template's ``label`` and ``kind``; matches of different templates may overlap. ``licenses`` has their
     distinct labels, sorted, and ``license_share`` is the share of the text's ``n_words`` that they cover.
-    A null or empty text has no words, no matches and share 0. Repeated rows are each scanned, and an empty
-    table stays empty.
+    A grant needs its license's whole wording; one that is cut off or changed is only a fragment.
+
+    A null or empty text has no words, no matches and share 0, and a very long one is scanned to its end. Repeated
+    rows are each scanned, an empty table stays empty, and input columns with these four names are replaced.
     """
     scanner = LicenseScanner(templates)
     scan = map_texts(docs.sparkSession, scanner.scan, f"n_words bigint, matches array<{_MATCH}>, license_share double")
@@ -53,6 +55,8 @@ class LicenseScanner:
         )
         if not matches:
             return len(words), [], 0.0
+        granted = {start for start, *_, kind in matches if kind == GRANT}
+        matches = [match for match in matches if match[3] != FRAGMENT or match[0] not in granted]
         covered = np.zeros(len(words), bool)
         for start, length, *_ in matches:
             covered[start : start + length] = True

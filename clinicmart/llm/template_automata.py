@@ -13,7 +13,7 @@ so a notice is also found when it is wrapped or set in a code comment.
 import re
 import string
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 _MARKUP = re.compile(r"([\[\]{}|]|<\w+:\d+>)")
 _REPLACEABLE = re.compile(r"<\w+:(\d+)>")
@@ -33,7 +33,7 @@ def words_of(text: bytes) -> list[bytes]:
 class TemplateAutomaton:
     """A nondeterministic automaton with one state for each word of a template (Glushkov's construction).
 
-    All live states advance together, so matching never backtracks and takes time in proportion to the text.
+    All live states advance together, so matching takes time in proportion to the text.
     A text can match only if it has all the ``mandatory`` words.
     """
 
@@ -53,29 +53,32 @@ class TemplateAutomaton:
 
     def find(self, words: Sequence[bytes]) -> list[tuple[int, int]]:
         """The start and end of each match, from left to right, as long as possible and without overlaps."""
-        matches: list[tuple[int, int]] = []
-        for start, end in self._accepted(words):
-            while matches and matches[-1][0] >= start:
-                matches.pop()
-            if not matches or matches[-1][1] <= start:
-                matches.append((start, end))
-        return matches
-
-    def _accepted(self, words: Sequence[bytes]) -> Iterator[tuple[int, int]]:
-        """For each place at which a match ends, its earliest start and that end."""
+        matches = [(0, 0)]
+        while match := self._next_match(words, matches[-1][1]):
+            matches.append(match)
+        return matches[1:]
+
+    def _next_match(self, words: Sequence[bytes], first: int) -> tuple[int, int] | None:
+        """The longest of the matches that start earliest, from a word on."""
         live: dict[int, int] = {}
-        for place, word in enumerate(words):
+        best = None
+        for place in range(first, len(words)):
+            word = words[place]
             if not live and word not in self._first_words:
                 continue
             # States are listed in order of their starts, so the first to reach a state has the earliest.
             before, live = live | {0: place}, {}
             for state, start in before.items():
+                if best and start > best[0]:
+                    break
                 for successor in self._successors[state]:
                     if self._expects[successor] in (word, _ANY_WORD):
                         live.setdefault(successor, start)
-            starts = [start for state, start in live.items() if state in self._accepting and self._expects[state]]
-            if starts:
-                yield starts[0], place + 1
+            if starts := [start for state, start in live.items() if state in self._accepting and self._expects[state]]:
+                best = starts[0], place + 1
+            if best and not live:
+                break
+        return best
 
     def _compile_sequence(self, parts: deque[str], ends: set[int], is_mandatory: bool = False) -> set[int]:
         """Add states for the parts up to a closing mark, after the states ``ends``; return the new ends."""

@@ -1,13 +1,14 @@
 """The copyright holders and notices here are made up for the tests."""
 
 import re
+from operator import itemgetter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clinicmart.llm.jobs import license_findings
-from clinicmart.llm.license_templates import TEMPLATES
+from clinicmart.llm.license_templates import FRAGMENT, GRANT, TEMPLATES
 from clinicmart.llm.licenses import LicenseScanner, scan_licenses
 from clinicmart.llm.template_automata import TemplateAutomaton, words_of
 from tests.helpers import bag, executed_plan
@@ -23,6 +24,22 @@ ISC_IN_A_COMMENT = """
 # copyright notice and this permission notice appear in all copies.
 """
 
+MIT_GRANT = """
+Copyright (c) 2031 Nobody. Permission is hereby granted, free of charge, to any person obtaining a copy of this
+software and associated documentation files (the "Software"), to deal in the Software without restriction, including
+without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The
+above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software.
+"""
+MIT_WARRANTY = """
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+RESTRICTION = " The Software shall not be used for any commercial purpose. "
+
 
 def plain_findings(text):
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
@@ -41,13 +58,38 @@ def labels_of(text):
     return {label for _, _, label, _ in SCANNER.scan(text.encode())[1]}
 
 
+@pytest.mark.parametrize(
+    "markup, pattern", [("a [b [c]] <gap:2> {d|b a} c", "a(bc?)?.{0,2}(d|ba)c"), ("[a <gap:3>] b [c b]", "(a.{0,3})?b(cb)?")]
+)
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.text("abcd", max_size=14))
-def test_the_automaton_accepts_what_the_same_regular_expression_does(letters):
-    automaton, pattern = TemplateAutomaton("a [b [c]] <gap:2> {d|b a} c"), re.compile("a(bc?)?.{0,2}(d|ba)c")
-    found = automaton.find(words_of(" ".join(letters).encode()))
-    assert bool(found) == bool(pattern.search(letters))
-    assert all(pattern.fullmatch(letters[start:end]) for start, end in found)
+@given(st.text("abcd", max_size=20))
+def test_the_automaton_finds_what_trying_every_span_does(markup, pattern, letters):
+    expected = [(0, 0)]
+    for start in range(len(letters)):
+        ends = [end for end in range(start, len(letters) + 1) if re.fullmatch(pattern, letters[start:end])]
+        if ends and start >= expected[-1][1]:
+            expected.append((start, ends[-1]))
+    assert TemplateAutomaton(markup).find(words_of(" ".join(letters).encode())) == expected[1:]
+
+
+def test_a_match_is_found_even_if_an_earlier_start_of_it_lies_in_the_one_before():
+    text = b"Copyright 2020 The First Example Foundation and its many contributors. Copyright 2021 Acme. "
+    _, matches, share = SCANNER.scan(text + b"All rights reserved. Docs: All rights reserved.")
+    assert ([match[:2] for match in matches], share) == ([(0, 16), (17, 3)], 0.95)
+
+
+@pytest.mark.parametrize("template", [template for template in TEMPLATES if template.kind == GRANT], ids=itemgetter(0))
+def test_a_grant_is_told_from_its_relatives_and_needs_all_of_its_wording(template):
+    text, changes = template.markup, 1
+    while changes:
+        text, changes = re.subn(r"<\w+:\d+>|\[[^][{}]*\]|\{([^][{}|]*)[^][{}]*\}", r" \1 ", text)
+
+    def grants(words):
+        return [label for _, _, label, kind in SCANNER.scan(b" ".join(words))[1] if kind in (GRANT, FRAGMENT)]
+
+    words, fragment = words_of(text.encode()), f"{template.label.partition('-')[0]}-fragment"
+    assert grants(words) == [template.label]
+    assert grants(words[:-1]) == grants([*words[:-1], b"never", words[-1]]) == [fragment]
 
 
 def test_matches_are_as_long_as_the_wording_goes_and_do_not_overlap():
@@ -64,11 +106,14 @@ def test_broken_templates_are_refused(markup):
 @pytest.mark.parametrize(
     ("text", "labels"),
     [
-        (ISC_IN_A_COMMENT, {"isc"}),
-        (ISC_IN_A_COMMENT.replace("and distribute", "and/or distribute"), {"isc"}),
+        (MIT_GRANT + MIT_WARRANTY, {"mit"}),
+        (MIT_GRANT + RESTRICTION + MIT_WARRANTY, {"mit-fragment"}),
+        (MIT_GRANT + MIT_GRANT + MIT_WARRANTY, {"mit", "mit-fragment"}),
+        (ISC_IN_A_COMMENT, {"isc-fragment"}),
+        (ISC_IN_A_COMMENT.replace("and distribute", "and/or distribute"), {"isc-fragment"}),
         (ISC_IN_A_COMMENT.replace("hereby granted", "hereby not granted"), set()),
         (ISC_IN_A_COMMENT.replace("modify, ", ""), set()),
-        ("This is free and unencumbered test data released into the public domain.", {"unlicense"}),
+        ("This is free and unencumbered test data released into the public domain.", {"unlicense-fragment"}),
         ("This is free and unencumbered, but none of it is released into the public domain.", set()),
         ("Licensed under CC BY-NC 4.0.", {"cc-by-nc"}),
         ("a Creative Commons Attribution-ShareAlike 4.0 International License", {"cc-by-sa"}),
@@ -86,7 +131,7 @@ def test_names_are_counted_everywhere_and_other_labels_are_added(spark):
     docs = numbered(spark, [names, ISC_IN_A_COMMENT])
     assert license_findings(spark, {"documents": docs}).collect() == [
         (0, 11, 3, 0, 6, "apache,mit", "all-rights-reserved,apache,mit", 9 / 11),
-        (1, 39, 0, None, None, "", "isc", 1.0),
+        (1, 39, 0, None, None, "", "isc-fragment", 25 / 39),
     ]
 
 
