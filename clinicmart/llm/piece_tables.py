@@ -39,7 +39,7 @@ class FrequentPieces:
 
     A slot remembers one piece and its lead. The piece's own occurrences add to the lead and those of its
     strongest rival take from it, so a piece more than twice as common as all its rivals together ends up
-    holding the slot. Tallies of different texts merge by the same rule.
+    holding the slot.
     """
 
     def __init__(self, bits: int):
@@ -52,24 +52,13 @@ class FrequentPieces:
         keys = _keys_of(distinct)
         self._vote(keys[_is_whole(keys)], occurrences.to_numpy()[_is_whole(keys)])
 
-    def merge(self, tally: bytes) -> None:
-        """Take in the ``tally`` of another table with as many slots."""
-        standings = np.frombuffer(tally, _STANDING)
-        self._vote(standings["key"], standings["lead"])
-
-    def tally(self) -> bytes:
-        """The leaders and their leads, in at most 24 bytes a slot."""
-        return self._recurring().tobytes()
-
     def leaders(self) -> pa.Array:
         """The pieces that lead their slots by more than a single occurrence."""
-        keys = np.ascontiguousarray(self._recurring()["key"]).view(np.uint8).reshape(-1, _KEY.itemsize)
+        recurring = self._standings[self._standings["lead"] > 1]
+        keys = np.ascontiguousarray(recurring["key"]).view(np.uint8).reshape(-1, _KEY.itemsize)
         sizes = keys[:, -1].astype(np.int64)
         return binary_array(keys[np.arange(_KEY.itemsize) < sizes[:, None]], np.append(0, np.cumsum(sizes)))
 
-    def _recurring(self) -> np.ndarray:
-        return self._standings[self._standings["lead"] > 1]
-
     def _vote(self, keys: np.ndarray, votes: np.ndarray) -> None:
         holders, leads, slots = self._standings["key"], self._standings["lead"], _slots(keys, self._bits)
         holds = holders[slots] == keys

@@ -1,11 +1,8 @@
-"""Exact token counts from a two-tier lookup on the map side; nothing is ever grouped or joined by pre-token.
+"""Exact token counts from a two-tier lookup on the map side, in one pass and without any shuffle.
 
 The first tier is a broadcast hash table of fixed size with the token counts of frequent pre-tokens,
 which answers a whole slice of texts with a few array operations. What it lacks goes to the second tier,
 the worker's own cache, and from there to the tokenizer.
-
-Which pre-tokens are frequent is found over all documents. Each task keeps one tally of fixed size, and only
-these tallies move between executors, to be merged in a tree.
 """
 
 from collections.abc import Iterator
@@ -19,20 +16,21 @@ from clinicmart.llm.piece_tables import FrequentPieces, LengthTable
 from clinicmart.llm.pretokens import PieceEncoder, TokenizerPath, broadcast_tokenizer, worker_encoder
 from clinicmart.llm.workers import map_slices, ship_library, slices, text_bytes
 
-_TALLIES_PER_MERGE = 16
-
-_Batches = Iterator[pa.RecordBatch]
 
-
-def count_tokens(docs: DataFrame, *, tokenizer: TokenizerPath = None, table_bits: int = 18) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, *, tokenizer: TokenizerPath = None, table_bits: int = 18, sample_docs: int = 5_000
+) -> DataFrame:
     """Add ``n_tokens``, the length of each whole ``text`` under the tokenizer, without added special tokens.
 
-    The broadcast table has ``2 ** table_bits`` slots of 17 bytes. Its size changes only the speed, never a count.
-    A null or empty text has 0 tokens, repeated rows are each counted, and an empty table stays empty.
+    The broadcast table has ``2 ** table_bits`` slots of 17 bytes, and is filled from the first ``sample_docs``
+    documents. It is only a cache: both numbers change the speed, never a count. A null or empty text has 0 tokens,
+    a very long one is counted in full, repeated rows are each counted, and an empty table stays empty. An input
+    column of the same name is replaced.
     """
     spark = docs.sparkSession
     definition = broadcast_tokenizer(spark, tokenizer)
-    table = spark.sparkContext.broadcast(_length_table(docs, definition, table_bits))
+    sample = docs.select(text_bytes().alias("text")).coalesce(1).limit(sample_docs)
+    table = spark.sparkContext.broadcast(_length_table(sample, definition, table_bits))
 
     def count(texts: pa.Array) -> np.ndarray:
         return _count(texts, table.value, worker_encoder(definition.value))
@@ -48,34 +46,17 @@ def _count(texts: pa.Array, table: LengthTable, encoder: PieceEncoder) -> np.nda
     return np.diff(np.append(0, np.cumsum(lengths))[first_pieces])
 
 
-def _length_table(docs: DataFrame, definition: Broadcast, bits: int) -> LengthTable:
-    """The token counts of the pieces that are frequent in the documents, one for each slot at most."""
+def _length_table(sample: DataFrame, definition: Broadcast, bits: int) -> LengthTable:
+    """The token counts of the pieces that are frequent in one partition of texts, one for each slot at most."""
 
-    def tally(batches: _Batches) -> _Batches:
+    def frequent_lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, frequent = worker_encoder(definition.value), FrequentPieces(bits)
         for texts in (part for batch in batches for part in slices(batch["text"])):
             frequent.add(encoder.split(texts)[0])
-        yield pa.record_batch({"tally": [frequent.tally()]})
-
-    def merge(batches: _Batches) -> _Batches:
-        yield pa.record_batch({"tally": [_merged(batches, bits).tally()]})
-
-    def merge_and_encode(batches: _Batches) -> _Batches:
-        pieces = _merged(batches, bits).leaders()
-        _, first_ids = worker_encoder(definition.value).encode_pieces(pieces)
+        pieces = frequent.leaders()
+        _, first_ids = encoder.encode_pieces(pieces)
         yield pa.record_batch({"piece": pieces.cast(pa.binary()), "n_tokens": np.diff(first_ids)})
 
-    ship_library(docs.sparkSession)
-    tallies = docs.select(text_bytes().alias("text")).mapInArrow(tally, "tally binary")
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    while (tasks := tasks // _TALLIES_PER_MERGE) > 1:
-        tallies = tallies.repartition(tasks).mapInArrow(merge, "tally binary")
-    frequent = tallies.repartition(1).mapInArrow(merge_and_encode, "piece binary, n_tokens bigint").toArrow()
+    ship_library(sample.sparkSession)
+    frequent = sample.mapInArrow(frequent_lengths, "piece binary, n_tokens bigint").toArrow()
     return LengthTable(frequent["piece"].combine_chunks(), frequent["n_tokens"].to_numpy(), bits)
-
-
-def _merged(batches: _Batches, bits: int) -> FrequentPieces:
-    frequent = FrequentPieces(bits)
-    for tally in (tally for batch in batches for tally in batch["tally"]):
-        frequent.merge(tally.as_py())
-    return frequent

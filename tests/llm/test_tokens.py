@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clinicmart.llm.jobs import token_counts, token_id_export
@@ -80,24 +81,20 @@ def test_a_piece_twice_as_common_as_its_rivals_holds_their_slot(rivals, at_once,
     assert frequent.leaders().to_pylist() == [b" the"]
 
 
-def test_merged_tallies_keep_the_short_pieces_that_recur():
-    merged = FrequentPieces(bits=10)
+def test_only_short_pieces_that_recur_are_frequent():
+    frequent = FrequentPieces(bits=10)
     for pieces in ([], ["once", "é\x00", "é\x00"], ["123456789abcdef", "123456789abcdefg"] * 3):
-        frequent = FrequentPieces(bits=10)
         frequent.add(binary(pieces))
-        merged.merge(frequent.tally())
-    assert sorted(merged.leaders().to_pylist()) == [b"123456789abcdef", "é\x00".encode()]
+    assert sorted(frequent.leaders().to_pylist()) == [b"123456789abcdef", "é\x00".encode()]
 
 
-def test_tallies_of_many_tasks_are_merged_in_steps(spark, library_ids):
-    wide = spark.newSession()
-    wide.conf.set("spark.sql.shuffle.partitions", "40")
-    texts = [prose(seed) for seed in range(12)]
-    counted = count_tokens(numbered(wide, texts).repartition(6)).select("doc_id", "n_tokens")
-    assert bag(counted) == bag((doc_id, len(library_ids(text))) for doc_id, text in enumerate(texts))
+def test_the_table_is_filled_without_reading_past_its_sample(spark, library_ids):
+    text = F.when(F.col("id") < 500, F.lit(prose(1))).otherwise(F.raise_error(F.lit("read too far")))
+    counted = count_tokens(spark.range(0, 1000, numPartitions=4).withColumn("text", text), sample_docs=3)
+    assert bag(counted.where("id < 500").select("n_tokens")) == {(len(library_ids(prose(1))),): 500}
 
 
-@pytest.mark.parametrize("table", [{}, {"table_bits": 3}, {"table_bits": 0}])
+@pytest.mark.parametrize("table", [{}, {"table_bits": 3}, {"table_bits": 0}, {"sample_docs": 0}])
 def test_counts_are_exact_whatever_the_table_holds(odd_documents, library_ids, table):
     counted = count_tokens(odd_documents, **table)
     assert counted.columns == [*odd_documents.columns, "n_tokens"]
