@@ -5,12 +5,10 @@ A corpus has the tables ``documents`` (doc_id, text, lang, source), ``labels`` (
 (vec_id, embedding). The reports at the end take DataFrames, for inputs that come from elsewhere.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicmart.llm.chat import SEGMENT_TURNS, format_conversations, read_turns, text_under_loss
+from clinicmart.llm.chat import SEGMENT_CHARS, SEGMENT_TURNS, format_conversations, read_turns, text_under_loss
 from clinicmart.llm.clustering import cluster_vectors
 from clinicmart.llm.collocations import mine_collocations
 from clinicmart.llm.decontamination import OverlapRule, flag_contaminated
@@ -25,7 +23,7 @@ from clinicmart.llm.sharding import assign_shards
 from clinicmart.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_duplicate_groups
 from clinicmart.llm.token_counts import count_tokens
 from clinicmart.llm.token_files import read_token_files, write_token_files
-from clinicmart.llm.url_filter import UrlRule, judge_urls, train_url_model
+from clinicmart.llm.url_filter import judge_urls, train_url_model
 from clinicmart.llm.workers import text_bytes
 from clinicmart.operators.joins import skew_join
 from clinicmart.sources.sizing import measured
@@ -161,7 +159,7 @@ def embedding_clusters(
     return members.select("vec_id", "cluster", "distance", *summary.columns[1:])
 
 
-def url_verdicts(pages: DataFrame, labelled: DataFrame, rules: Sequence[UrlRule] = ()) -> DataFrame:
+def url_verdicts(pages: DataFrame, labelled: DataFrame, rules: DataFrame | None = None) -> DataFrame:
     """Allow or block every page, by the rules or else by a model trained on ``url`` and ``blocked``."""
     judged = judge_urls(pages.select("page_id", "url"), train_url_model(labelled), rules)
     return judged.drop("url")
@@ -175,7 +173,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     ``format_conversations``.
     """
     turns, hashed = turns.select("conv_id", "turn", "role", "text"), ["turns_sha256", "loss_sha256"]
-    long = measured(turns.groupBy("conv_id").count().where(F.col("count") > SEGMENT_TURNS).select("conv_id"))
+    is_long = (F.count("*") > SEGMENT_TURNS) | (F.sum(F.octet_length("text")) >= SEGMENT_CHARS)
+    long = measured(turns.groupBy("conv_id").agg(is_long.alias("is_long")).where("is_long").select("conv_id"))
 
     def segments(how: str) -> DataFrame:
         return _read_back(format_conversations(skew_join(turns, long, ["conv_id"], how, null_safe=True)), *hashed)
@@ -188,7 +187,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 def _read_back(formatted: DataFrame, turns_text: str, loss_text: str) -> DataFrame:
     """Each segment's counts, its turns spelled out in ``turns_text``, and what the mask covers in ``loss_text``."""
-    read = formatted.withColumns({"turns": read_turns("text"), loss_text: text_under_loss("text", "loss_spans")})
+    turns, under_loss = read_turns("text", "open_role"), text_under_loss("text", "loss_spans")
+    read = formatted.withColumns({"turns": turns, loss_text: under_loss})
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     return read.select(
         "conv_id",

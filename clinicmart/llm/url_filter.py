@@ -2,12 +2,9 @@
 
 The model is a logistic regression on hashed character n-grams of host and path, so it recognises the
 wording of unwanted sites on hosts that no list names yet. Scoring runs in the JVM and shuffles nothing.
+Rules are a table of any length, which each URL meets by equality on the ends of its host and the starts of its path.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Literal
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -16,6 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.llm.rows import boxed, text_or_empty, unboxed
+from clinicmart.operators.joins import skew_join
+from clinicmart.operators.ranking import keep_best
+from clinicmart.sources.sizing import broadcast_if_small, measured, sized
 
 NGRAM_LENGTHS = (3, 4, 5)
 
@@ -23,24 +23,6 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-@dataclass(frozen=True)
-class UrlRule:
-    """A verdict for a lower-case host and all its subdomains, wherever the path starts with ``path``."""
-
-    verdict: Literal["allow", "block"]
-    host: str
-    path: str = "/"
-
-    def __post_init__(self):
-        if self.verdict not in ("allow", "block"):
-            raise ValueError(f"A rule must allow or block, not {self.verdict!r}")
-
-    @property
-    def name(self) -> str:
-        """The rule as it appears in results, such as ``example.com/en/``."""
-        return self.host + self.path
-
-
 def train_url_model(
     labelled: DataFrame, *, max_examples: int = 50_000, buckets: int = 2**16, penalty: float = 1e-3
 ) -> PipelineModel | None:
@@ -62,15 +44,18 @@ def train_url_model(
 
 
 def judge_urls(
-    pages: DataFrame, model: PipelineModel | None, rules: Sequence[UrlRule] = (), *, threshold: float = 0.5
+    pages: DataFrame, model: PipelineModel | None, rules: DataFrame | None = None, *, threshold: float = 0.5
 ) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that fits, the ``verdict`` and the ``score``.
 
     The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A-Z in lower case, and the path
-    from there to a ``?`` or ``#``. Both are empty for a null URL or one without ``://``. The longest
-    fitting rule decides; ties go to the longer host and then to blocking. Without one, a page is blocked
-    if its score, the model's probability, exceeds ``threshold``. Without a model every score is 0.
-    Rows are judged one by one and in full, so repeated rows stay and an empty table stays empty.
+    from there to a ``?`` or ``#``. Both are empty for a null URL or one without ``://``.
+
+    ``rules`` has a ``verdict`` (allow or block) for a lower-case ``host`` and all its subdomains, wherever the path
+    starts with ``path``; a rule with a null is ignored. The longest fitting rule decides; ties go to the longer
+    host and then to blocking. Without one, a page is blocked if its score, the model's probability, exceeds
+    ``threshold``. Without a model every score is 0. Rows are judged one by one and in full, so repeated rows stay
+    and an empty table stays empty. Input columns with these five names are replaced.
     """
     parts = boxed(pages, **_host_and_path())
     if model is None:
@@ -78,9 +63,11 @@ def judge_urls(
     else:
         scored = model.transform(parts.select("*", _ngrams())).withColumn("score", vector_to_array("probability")[1])
     by_model = F.when(F.col("score") > threshold, "block").otherwise("allow")
-    judged = scored.withColumn("fit", _best_rule(rules)).withColumns(
-        {"rule": F.col("fit.name"), "verdict": F.coalesce("fit.verdict", by_model)}
-    )
+    if rules is None:
+        ruled = scored.withColumns(dict.fromkeys(("rule", "verdict"), F.lit(None).cast("string")))
+    else:
+        ruled = skew_join(scored, measured(_deciding_rules(parts.drop("row"), rules)), ["host", "path"], "left")
+    judged = ruled.withColumn("verdict", F.coalesce("verdict", by_model))
     return unboxed(judged, "host", "path", "rule", "verdict", "score")
 
 
@@ -100,13 +87,27 @@ def _ngrams() -> Column:
     return F.concat(of("host"), of("path")).alias("ngrams")
 
 
-def _best_rule(rules: Sequence[UrlRule]) -> Column:
-    dotted_host = F.concat(F.lit("."), "host")
-    choices = [
-        F.when(
-            dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: (len(rule.name), len(rule.host), rule.verdict), reverse=True)
-    ]
-    return F.coalesce(*choices, F.lit(None).cast("struct<name: string, verdict: string>"))
+def _deciding_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``rule`` and ``verdict`` of each distinct ``host`` and ``path`` that any rule fits."""
+    listed = sized(
+        rules.select("host", "path", "verdict").dropna().toDF("suffix", "prefix", "verdict").distinct(),
+        most_labels=F.max(_label_count("suffix")),
+        unknown=F.max(F.when(~F.col("verdict").isin("allow", "block"), F.col("verdict"))),
+    )
+    if listed.totals["unknown"] is not None:
+        raise ValueError(f"A rule must allow or block, not {listed.totals['unknown']!r}")
+    lengths = measured(listed.rows.groupBy("suffix").agg(F.collect_set(F.length("prefix")).alias("lengths")))
+
+    labels = F.sequence(F.lit(1), F.least(_label_count("host"), F.lit(listed.totals["most_labels"] or 1)))
+    suffixes = F.transform(labels, lambda count: F.call_function("substring_index", "host", F.lit("."), -count))
+    prefixes = F.array_distinct(F.transform("lengths", lambda length: F.substr("path", F.lit(1), length)))
+    on_listed_hosts = skew_join(addresses.withColumn("suffix", F.explode(suffixes)), lengths, ["suffix"])
+    probes = on_listed_hosts.withColumn("prefix", F.explode(prefixes))
+    fitting = skew_join(probes, broadcast_if_small(listed), ["suffix", "prefix"])
+    fitting = fitting.withColumn("rule", F.concat("suffix", "prefix"))
+    precedence = [F.length("rule").desc(), F.length("suffix").desc(), F.desc("verdict")]
+    return keep_best(fitting, ["host", "path"], precedence).select("host", "path", "rule", "verdict")
+
+
+def _label_count(host: str) -> Column:
+    return F.size(F.split(host, r"\."))

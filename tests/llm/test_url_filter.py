@@ -1,20 +1,22 @@
 """All URLs here are made up for the tests."""
 
+import math
 import random
 
 import pytest
 
 from clinicmart.llm.jobs import url_verdicts
-from clinicmart.llm.url_filter import UrlRule, judge_urls, train_url_model
+from clinicmart.llm.url_filter import judge_urls, train_url_model
 from tests.helpers import bag, executed_plan, frame
 
 LABELLED = "url string, blocked boolean"
-RULES = [
-    UrlRule("allow", "com"),
-    UrlRule("block", "example.com", "/en/"),
-    UrlRule("allow", "www.example.com", "/en/"),
-    UrlRule("block", "net", "/es/"),
-]
+RULES = "verdict string, host string, path string"
+
+
+@pytest.fixture(scope="module")
+def rules(spark):
+    listed = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/")]
+    return frame(spark, RULES, [*listed, ("block", "net", "/es/"), ("allow", "net", "/es/"), ("block", None, "")])
 
 
 def invented_urls(seed, count):
@@ -40,15 +42,15 @@ def test_the_model_judges_unseen_hosts_without_a_shuffle_or_python(spark, model)
     assert "Exchange" not in executed_plan(judged) and "Python" not in executed_plan(judged)
 
 
-def test_a_rule_overrides_the_model_and_long_urls_are_read_to_the_end(spark, model):
+def test_a_rule_overrides_the_model_and_long_urls_are_read_to_the_end(spark, model, rules):
     urls = ["http://casino.example/casino/", "http://casino.com/casino/", "http://a.example/" + "z" * 200_000]
     pages = frame(spark, "url string, score string", [(url, "x") for url in [*urls, urls[2] + "/casino/pills/"]])
-    rows = judge_urls(pages, model, RULES).collect()
+    rows = judge_urls(pages, model, rules).collect()
     assert [row.verdict for row in rows] == ["block", "allow", "allow", "block"]
     assert rows[1].score > 0.5
 
 
-def test_hosts_paths_and_the_longest_rule(spark):
+def test_hosts_paths_and_the_longest_rule(spark, rules):
     expected = {
         "https://WWW.Example.COM/en/A?q=/x#y": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
         "http://a.b.example.com/en/#top": ("a.b.example.com", "/en/", "example.com/en/", "block"),
@@ -62,7 +64,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
         None: ("", "", None, "allow"),
     }
     pages = frame(spark, "url string, host int, row int", [(url, 1, 2) for url in [*expected, None]])
-    judged = judge_urls(pages, None, RULES)
+    judged = judge_urls(pages, None, rules)
     assert judged.columns == ["url", "row", "host", "path", "rule", "verdict", "score"]
     assert bag(judged) == bag((url, 2, *expected[url], 0.0) for url in [*expected, None])
 
@@ -74,5 +76,37 @@ def test_no_labels_one_class_and_conflicting_labels(spark, labels, verdict):
     assert [row.verdict for row in url_verdicts(pages, labelled).collect()] == [verdict]
 
 
-def test_no_pages_give_no_rows(spark, model):
-    assert judge_urls(frame(spark, "url string", []), model, RULES).isEmpty()
+def test_no_pages_give_no_rows(spark, model, rules):
+    assert judge_urls(frame(spark, "url string", []), model, rules).isEmpty()
+
+
+def test_a_hundred_thousand_rules_decide_as_trying_each_does(spark):
+    rng = random.Random(3)
+
+    def address(most_labels, most_letters):
+        labels = [str(rng.randrange(12)) for _ in range(rng.randint(2, most_labels))]
+        return ".".join(labels), "/" + "".join(rng.choices("ab/", k=rng.randint(1, most_letters)))
+
+    listed = [(rng.choice(["allow", "block"]), *address(4, 6)) for _ in range(100_000)]
+    addresses, expected = [*(address(5, 8) for _ in range(30)), ("7", "/a")], []
+    for host, path in addresses:
+        fitting = [rule for rule in listed if path.startswith(rule[2]) and f".{host}".endswith(f".{rule[1]}")]
+        best = max(fitting, key=lambda rule: (len(rule[1] + rule[2]), len(rule[1]), rule[0]), default=None)
+        expected.append((host, path, best and best[1] + best[2], best[0] if best else "allow"))
+    pages = frame(spark, "url string", [(f"http://{host}{path}",) for host, path in addresses])
+    assert bag(judge_urls(pages, None, frame(spark, RULES, listed)).drop("url", "score")) == bag(expected)
+
+
+def test_an_unknown_verdict_is_refused(spark):
+    with pytest.raises(ValueError, match="allow or block"):
+        judge_urls(frame(spark, "url string", []), None, frame(spark, RULES, [("deny", "com", "/")]))
+
+
+def test_scores_are_the_logistic_function_of_the_weights_of_the_ngrams(spark, model):
+    hashing, regression = model.stages
+    for row in judge_urls(frame(spark, LABELLED, [*invented_urls(4, 3), (None, False)]), model).collect():
+        framed = {"h": f"^{row.host}$", "p": f"^{row.path}$"}
+        windows = ((mark, text, size) for mark, text in framed.items() for size in (3, 4, 5))
+        ngrams = {mark + text[at : at + size] for mark, text, size in windows for at in range(len(text) - size + 1)}
+        margin = regression.intercept + regression.coefficients.toArray()[list(set(map(hashing.indexOf, ngrams)))].sum()
+        assert row.score == pytest.approx(1 / (1 + math.exp(-margin)))
