@@ -40,10 +40,11 @@ def mix_sources(
     times the input's. ``size`` defaults to the UTF-8 bytes of ``text``; a token count is a good choice too.
 
     Adds the source's ``target_share`` and ``rate``, a ``copy`` number that tells a document's repeats apart,
-    and the ``shuffle_key`` by which the result is sorted.
+    and the ``shuffle_key`` by which the result is sorted. They replace input columns of the same names.
 
     Null is a source like any other, a null or negative size counts as 0, and a source without any size is
-    left out. Rows equal in ``doc_id`` and ``text`` each get the same copies. An empty table stays empty.
+    left out. Rows equal in ``doc_id`` and ``text`` each get the same copies. A very long text is repeated whole,
+    at the rate of any other. An empty table stays empty.
     """
     if temperature <= 0 or not all(0 <= number < math.inf for number in (epochs, *(weights or {}).values())):
         raise ValueError("The temperature must be positive, and epochs and weights finite and not negative")

@@ -5,19 +5,22 @@ windows. Cutoffs for the further rules come from ``risk_control``, separately fo
 small language is not filtered by what suits a large one.
 """
 
+import io
+import re
 import string
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from clinicmart.functions.columns import quoted
 from clinicmart.llm.risk_control import RatioRule, select_cutoffs
 from clinicmart.llm.rows import document_key, without
+from clinicmart.llm.tiling import window_hashes
 from clinicmart.llm.workers import map_texts
 from clinicmart.operators.joins import skew_join
 from clinicmart.sources.scratch import snapshot
@@ -40,6 +43,9 @@ _BLANKS_AND_CONTINUATIONS = string.whitespace.encode() + bytes(range(0x80, 0xC0)
 _CAPITALS = string.ascii_uppercase.encode()
 _NON_LETTERS = (string.digits + string.punctuation).encode()
 
+_STRETCH = re.compile(rb"(?s).{1,250000}\S*")
+_WINDOWS_AT_ONCE = 100_000
+
 
 class Signals(NamedTuple):
     """What the rules know of a text. Words are separated by ASCII white space, and lines by line feeds."""
@@ -55,9 +61,12 @@ class Signals(NamedTuple):
 
 
 def text_signals(text: bytes) -> Signals:
-    """Measure a UTF-8 text. Only lines with a word count, and a line repeats if an earlier one equals it."""
-    words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
+    """Measure a UTF-8 text. Only lines with a word count, and a line repeats if an earlier one equals it.
+
+    Words and lines are held as 64-bit hashes, so a long text takes only a few times its own size.
+    """
+    words = _hashes(word for stretch in _STRETCH.finditer(text) for word in stretch[0].split())
+    lines = np.sort(_hashes(line.removesuffix(b"\n") for line in io.BytesIO(text) if not line.isspace()))
     one_byte_per_character = text.translate(None, _BLANKS_AND_CONTINUATIONS)
 
     def count(characters: bytes) -> int:
@@ -67,7 +76,7 @@ def text_signals(text: bytes) -> Signals:
         n_words=len(words),
         word_chars=len(one_byte_per_character),
         n_symbols=count(SYMBOLS),
-        n_dup_lines=len(lines) - len(set(lines)),
+        n_dup_lines=np.count_nonzero(lines[1:] == lines[:-1]),
         n_repeat_words=_words_in_repeated_windows(words),
         n_lines=len(lines),
         n_capitals=count(_CAPITALS),
@@ -75,14 +84,21 @@ def text_signals(text: bytes) -> Signals:
     )
 
 
-def _words_in_repeated_windows(words: list[bytes]) -> int:
+def _hashes(parts: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, parts), np.uint64)
+
+
+def _words_in_repeated_windows(words: np.ndarray) -> int:
     """How many words lie in a 3-word window that occurs more than once, its first occurrence included."""
-    windows = list(zip(words, words[1:], words[2:]))
-    occurrences = Counter(windows)
-    if len(occurrences) == len(windows):
-        return 0
-    repeated = np.fromiter(map(occurrences.get, windows), np.int64, len(windows)) > 1
-    return int(np.count_nonzero(np.convolve(repeated, [1, 1, 1])))
+    windows = window_hashes(words, 3)
+    windows.sort()
+    repeats = windows[1:][windows[1:] == windows[:-1]]
+    covered = np.zeros(len(words), bool)
+    for first in range(0, len(windows) if len(repeats) else 0, _WINDOWS_AT_ONCE):
+        own = window_hashes(words[first : first + _WINDOWS_AT_ONCE + 2], 3)
+        starts = first + np.flatnonzero(repeats.take(np.searchsorted(repeats, own), mode="clip") == own)
+        covered[starts[:, None] + np.arange(3)] = True
+    return np.count_nonzero(covered)
 
 
 @dataclass(frozen=True)
@@ -121,7 +137,8 @@ def assess_quality(
 
     A null text has no words and so fails, null is a stratum like any other, and a score equal to a cutoff
     passes. Null labels are ignored. Copies of a text are one example, which is good if any label says so.
-    Repeated rows each get a verdict, and an empty table stays empty.
+    A very long text is measured in full, repeated rows each get a verdict, an empty table stays empty, and other
+    columns are left alone, whatever they are called.
     """
     fields = ", ".join(f"{name} bigint" for name in Signals._fields)
     measure = map_texts(docs.sparkSession, text_signals, fields).alias("signals")

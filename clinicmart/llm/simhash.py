@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from clinicmart.llm.hamming import hamming_links
-from clinicmart.llm.rows import boxed, document_key, unboxed
+from clinicmart.llm.rows import boxed, document_key, unboxed, without
 from clinicmart.llm.workers import map_texts
 from clinicmart.operators.graphs import connected_components
-from clinicmart.operators.joins import follow_pointer, skew_join
-from clinicmart.operators.ranking import keep_any, keep_best
-from clinicmart.sources.scratch import snapshot
+from clinicmart.operators.joins import follow_pointer, narrow_to, skew_join
+from clinicmart.operators.ranking import keep_any
+from clinicmart.sources.scratch import Snapshot, snapshot
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -52,7 +52,8 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and the component is the lowest
     ``doc_id`` that any chain of links reaches; it is null only if all those ids are. Null, empty and blank
-    texts share fingerprint 0. Repeated rows each get a result row, and an empty table stays empty.
+    texts share fingerprint 0, and in a very long text every shingle votes. Repeated rows each get a result row, an
+    empty table stays empty, and other columns play no part, whatever they are called.
     """
     members = _members(docs, shingle_words, max_distance).select("key.doc_id", "fingerprint", "group")
     lowest = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
@@ -65,12 +66,20 @@ def drop_near_duplicates(
     """Keep exactly one row, unchanged, of each component of ``near_duplicate_groups``.
 
     That is the row with the lowest ``doc_id``. Null ids come last, and a hash of the text breaks ties.
+    Of the texts that stay, only those of repeated rows are shuffled.
     """
     members = _members(docs, shingle_words, max_distance)
-    keepers = keep_best(members, ["group"], [F.asc_nulls_last("key.doc_id"), "key.digest"]).select("key")
-    # One shuffle of the texts serves both steps only if the join is inner and its keys have the very same type.
-    unrepeated = keep_any(boxed(docs, key=document_key().cast(keepers.schema["key"].dataType)), ["key"])
-    return unboxed(unrepeated.join(keepers, "key"))
+    rank = F.struct(F.isnull("key.doc_id"), "key")
+    groups = members.groupBy("group").agg(F.min(rank)["key"].alias("keeper"), F.count("*").alias("rows"))
+    rivals = skew_join(members, groups.where(F.col("rows") > 1), ["group"])
+    copies = rivals.groupBy("key", (F.col("key") == F.col("keeper")).alias("stays")).count()
+    surplus = Snapshot.take(copies.where(~F.col("stays") | (F.col("count") > 1)), repeated=F.count_if("stays"))
+    kept = without(docs, document_key(), surplus.rows)
+    if not surplus.totals["repeated"]:
+        return kept
+    repeated = surplus.rows.where("stays").select("key")
+    (rows,) = narrow_to(repeated, boxed(docs, key=document_key()))
+    return kept.union(unboxed(keep_any(skew_join(rows, repeated, ["key"], "left_semi"), ["key"])))
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -8,13 +8,15 @@ file system that PyArrow reaches: a shared mount, HDFS, S3, GCS or Azure.
 
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count, groupby
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from clinicmart.llm.token_format import TokenFile, TokenFileWriter
 from clinicmart.llm.workers import SLICE_BYTES, binary_array, bytes_and_offsets, runs, ship_library, text_bytes
 from clinicmart.sources.files import Folder
 
-_FILES = "task bigint, number bigint, file string, n_documents bigint, n_tokens bigint"
+_FILES = "origin string, task bigint, number bigint, file string, n_documents bigint, n_tokens bigint"
 _IDS_PER_READ = 500_000
 
 _Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
@@ -41,7 +43,8 @@ def write_token_files(
     """Encode each whole ``text``, append ``end_id``, and write the ids with their ``doc_id`` to a new corpus.
 
     Documents come in ascending ``doc_id``, nulls first and ties by a hash of the text. Without ``sort``
-    they keep the order they have, as shuffled training data must, and nothing is moved between executors.
+    they keep the order they have, as shuffled training data must, and nothing is moved between executors. For
+    rows that come straight from files that is the stored order, however Spark deals the files out to tasks.
     A task begins a new file after about ``file_tokens`` ids. A null or empty text gives just the end id,
     repeated rows are each written, and an empty table gives a corpus without files.
     """
@@ -49,18 +52,22 @@ def write_token_files(
     definition, uri = broadcast_tokenizer(spark, tokenizer), _ids_uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = _encode(batches, worker_encoder(definition.value), end_id, min(file_tokens, SLICE_BYTES))
-        for number, first in enumerate(encoded):
-            place = {"task": TaskContext.get().partitionId(), "number": number}
-            name = f"{place['task']:06d}-{number:04d}-{uuid4().hex}.s8b"
-            yield pa.RecordBatch.from_pylist([place | _write_file(uri, name, chain([first], encoded), file_tokens)])
+        encoder, numbers = worker_encoder(definition.value), count()
+        for origin, parts in groupby(_of_one_origin(batches), lambda part: part["origin"][0].as_py()):
+            encoded = _encode(parts, encoder, end_id, min(file_tokens, SLICE_BYTES))
+            for first in encoded:
+                place = {"origin": origin, "task": TaskContext.get().partitionId(), "number": next(numbers)}
+                name = f"{place['task']:06d}-{place['number']:04d}-{uuid4().hex}.s8b"
+                written = _write_file(uri, name, chain([first], encoded), file_tokens)
+                yield pa.RecordBatch.from_pylist([place | written])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
+    texts = texts.withColumn("origin", F.lit("")) if sort else _with_origin(texts)
     if sort:
         order = ["doc_id", "digest"]
         texts = texts.withColumn("digest", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
     ship_library(spark)
-    files_so_far = Window.orderBy("task", "number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    files_so_far = Window.orderBy("origin", "task", "number").rowsBetween(Window.unboundedPreceding, 0)
     start = F.sum("n_tokens").over(files_so_far) - F.col("n_tokens")
     manifest = texts.mapInArrow(write, _FILES).select("file", start.alias("start"), "n_documents", "n_tokens")
     manifest.write.parquet(f"{folder}/manifest")
@@ -88,6 +95,23 @@ def _ids_uri(spark: SparkSession, folder: str) -> str:
     return re.sub("^s3[an]:", "s3:", Folder(spark, f"{folder}/ids").uri())
 
 
+def _with_origin(rows: DataFrame) -> DataFrame:
+    """Add a text that sorts like the file, and the part of it, that each row is being read from, if any."""
+    file, start = F.input_file_name(), F.input_file_block_start()
+    try:
+        # Spark numbers its files with five digits or more, so shorter names come first.
+        return rows.withColumn("origin", F.format_string("%05d %s %020d", F.length(file), file, start))
+    except AnalysisException:
+        # The rows come from several tables, and have no stored order.
+        return rows.withColumn("origin", F.lit(""))
+
+
+def _of_one_origin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = pc.run_end_encode(batch["origin"]).run_ends.to_pylist()
+        yield from (batch[first:end] for first, end in zip([0, *ends], ends))
+
+
 def _encode(batches: Iterator[pa.RecordBatch], encoder: PieceEncoder, end_id: int, size: int) -> Iterator[_Encoded]:
     """For each ``size`` bytes of text or so, the arguments of ``TokenFileWriter.add``."""
     for batch in batches:

@@ -1,9 +1,12 @@
 import math
 from collections import Counter
+from itertools import accumulate
 from statistics import fmean, pvariance
+from struct import pack
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from clinicmart.llm.jobs import source_mixture
 from clinicmart.llm.mixing import mix_sources
@@ -64,3 +67,15 @@ def test_nothing_to_draw_from_gives_no_rows(no_documents, odd_documents):
     assert mix_sources(odd_documents.where(F.isnull("text"))).isEmpty()
     with pytest.raises(ValueError):
         mix_sources(odd_documents, {"web": -1})
+
+
+def test_copies_equal_those_from_inverting_the_distribution_document_by_document(uneven_sources):
+    def copies(doc_id, rate):
+        identity = xxh64_intdigest(b"text", xxh64_intdigest(pack("<q", doc_id), xxh64_intdigest(pack("<i", 5), 42)))
+        uniform = (xxh64_intdigest(pack("<q", 0), xxh64_intdigest(pack("<Q", identity), 42)) >> 11) / 2**53
+        chances = (math.exp(-rate) * rate**count / math.factorial(count) for count in range(60))
+        return next(count for count, at_most in enumerate(accumulate(chances)) if at_most > uniform)
+
+    drawn = mix_sources(uneven_sources, {"web": 6.2, "books": 3.8}, seed=5).select("doc_id").collect()
+    expected = {doc_id: copies(doc_id, 0.775 if doc_id < 8000 else 2.0) for doc_id in range(9900)}
+    assert Counter(row.doc_id for row in drawn) == Counter(expected)

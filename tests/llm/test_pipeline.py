@@ -5,9 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from clinicmart.sources.scratch import snapshot
-from tests.helpers import bag
-from tests.llm.corpus import documents, odd_rows, prose
+from clinicmart.sources import sizing
+from clinicmart.sources.scratch import Snapshot, snapshot
+from tests.helpers import bag, rows_shuffled
+from tests.llm.corpus import documents, odd_rows, prose, stored_rows
 
 CLEAN, JUNK, LEAKED = range(100, 300), range(300, 340), 400
 
@@ -15,7 +16,7 @@ CLEAN, JUNK, LEAKED = range(100, 300), range(300, 340), 400
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
     """Odd rows, clean texts, junk that only the labels condemn, and a text that quotes a benchmark item."""
-    rows = [row for row in odd_rows() if row[0] != 10]
+    rows = odd_rows()
     rows += [(doc_id, prose(doc_id), "en", "web" if doc_id % 10 else "books") for doc_id in CLEAN]
     rows += [(doc_id, prose(doc_id).replace(" ", "### "), "en", "web") for doc_id in JUNK]
     rows += [(LEAKED, f"{prose(LEAKED, 20_000)} {prose(-7, 30)}", "en", "web"), (401, prose(401, 20_000), "en", "web")]
@@ -31,13 +32,18 @@ def stage_results(spark, docs, corpus):
     return [docs := snapshot(stage(spark, docs, corpus)) for _, stage in corpus_pipeline.STAGES]
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, library_ids, tmp_path):
+@pytest.fixture(scope="module")
+def stages(spark, corpus):
+    return stage_results(spark, spark.read.parquet(f"{corpus}/documents.parquet"), corpus)
+
+
+def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, stages, library_ids):
     docs = spark.read.parquet(f"{corpus}/documents.parquet")
-    *filtered, mixed, written = stage_results(spark, docs, corpus)
+    *filtered, mixed, written = stages
     assert all(stage.dtypes == docs.dtypes for stage in [*filtered, mixed])
 
     good, unique, clean = (Counter(row.doc_id for row in stage.select("doc_id").collect()) for stage in filtered)
-    assert clean == Counter([*CLEAN, 401, 1, 3, 3, None])
+    assert clean == Counter([*CLEAN, 401, 1, 3, 3, 10, None])
     assert unique - clean == Counter([LEAKED])
     assert good - unique == Counter([1, 2])
 
@@ -45,8 +51,34 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, library_ids,
     assert set(drawn) < set(filtered[-1].collect()) and len(set(drawn)) < len(drawn)
     expected = bag((row.doc_id, len(library_ids(row.text)) + 1) for row in drawn)
     assert bag(written.select("doc_id", "n_tokens")) == expected
-    assert bag(corpus_pipeline.run(spark, corpus, output=tmp_path).select("doc_id", "n_tokens")) == expected
+    in_seeded_order = corpus_pipeline.mix(spark, filtered[-1], corpus).select("doc_id").collect()
+    assert written.orderBy("start").select("doc_id").collect() == in_seeded_order
+
+
+def test_a_run_with_other_partitions_has_the_same_order_few_shuffles_of_texts_and_no_leftovers(
+    spark, corpus, stages, scratch, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "7")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    texts_shuffled, take = [], Snapshot.take
+
+    def count_and_take(df, *others, **totals):
+        if "text" in df.columns:
+            texts_shuffled.append((len(df.collect()), rows_shuffled(df)))
+        return take(df, *others, **totals)
+
+    monkeypatch.setattr(Snapshot, "take", count_and_take)
+    assert bag(corpus_pipeline.run(session, corpus, output=tmp_path)) == bag(stages[-1])
     assert list(tmp_path.glob("tokens/*/ids/*.s8b"))
+    assert scratch.held() == 0
+
+    # A filter shuffles the rows that it drops and their keys, and little else.
+    *filters, (drawn, mixed) = texts_shuffled
+    sizes = [len(stored_rows(corpus, "documents")), *(kept for kept, _ in filters)]
+    assert all(shuffled <= 2 * (before - kept) + 12 for before, (kept, shuffled) in zip(sizes, filters))
+    assert mixed <= sizes[-1] + drawn + 12
 
 
 def test_no_documents_pass_through_every_stage(spark, corpus, no_documents):

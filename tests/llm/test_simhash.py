@@ -8,7 +8,8 @@ from xxhash import xxh64_intdigest
 from clinicmart.llm.hamming import hamming_links
 from clinicmart.llm.jobs import near_duplicates
 from clinicmart.llm.simhash import drop_near_duplicates, simhash
-from tests.helpers import bag, executed_plan, frame
+from clinicmart.sources import sizing
+from tests.helpers import bag, frame
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose
 
 
@@ -85,12 +86,12 @@ def test_components_follow_chains_of_links(spark, rows_and_groups):
     )
 
 
-def test_one_row_of_each_group_stays_and_texts_are_shuffled_once(strained_spark):
+@pytest.mark.parametrize("limit", [0, sizing.MAX_BROADCAST_BYTES])
+def test_one_row_of_each_group_stays(strained_spark, monkeypatch, limit):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", limit)
     rows = odd_rows()
     docs, gone = documents(strained_spark, rows), [rows[1], rows[2], rows[6], rows[8], rows[9]]
     kept = drop_near_duplicates(docs)
-    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)", executed_plan(kept))
-    assert [key for key in shuffles if key not in ("group", "xxhash64")] == ["key", "key"]
     assert kept.columns == docs.columns
     assert bag(kept) == bag((*row, *CLASHING) for row in (bag(rows) - bag(gone)).elements())
 
