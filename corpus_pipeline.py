@@ -5,9 +5,12 @@ filters, so that the target weights hold for what is really trained on.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with ``labels`` and
 ``benchmark``. All but the last return the columns that they were given, whatever those are called. Nulls,
-repeated rows and empty tables are treated as the stage's operator describes.
+repeated rows and empty tables are treated as the stage's operator describes, and every stage takes a very long
+text whole. The texts that reach the token files are shuffled once, when they are mixed.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicmart.llm.decontamination import drop_contaminated
@@ -16,7 +19,7 @@ from clinicmart.llm.mixing import mix_sources
 from clinicmart.llm.quality import assess_quality
 from clinicmart.llm.rows import boxed, unboxed
 from clinicmart.llm.simhash import drop_near_duplicates
-from clinicmart.sources.scratch import snapshot
+from clinicmart.sources.scratch import Snapshot, snapshot_scope
 from clinicmart.sources.store import Output
 
 
@@ -44,7 +47,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: Output = None) -> DataFrame:
-    """Write every row's token ids, keeping the shuffled order, and return each one's position and checksum."""
+    """Write every row's token ids in the order of the stored mixture, and return each one's position and checksum."""
     return token_id_export(spark, {"documents": docs}, output=output, sort=False)
 
 
@@ -60,10 +63,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, *, output: Output = None) -> DataFrame:
     """Take the corpus's ``documents`` through all stages, and leave the token files under ``output``.
 
-    Each stage's result is written to shared storage as Parquet and read from there by the next.
+    Each stage's result is written to shared storage as Parquet and read from there by the next. It is released
+    once that has finished, so no more than two copies of the corpus exist at a time.
     """
-    docs = corpus_table(spark, sf_dir)
+    docs, stored = corpus_table(spark, sf_dir), None
     *preparations, (_, write) = STAGES
-    for _, stage in preparations:
-        docs = snapshot(stage(spark, docs, sf_dir))
-    return write(spark, docs, sf_dir, output)
+    with snapshot_scope():
+        for _, stage in preparations:
+            earlier, stored = stored, Snapshot.of_steps(partial(stage, spark, docs, sf_dir))
+            docs = stored.rows
+            if earlier:
+                earlier.release()
+        return write(spark, docs, sf_dir, output)
