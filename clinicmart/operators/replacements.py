@@ -35,21 +35,20 @@ def replace_in_order(df: DataFrame, column: str, entries: DataFrame, result: str
 
     start = _state(F.col("value"), F.lit(None), F.lit(False))
     values = df.select(F.col(column).alias("value")).dropna().distinct().withColumn("state", start)
-    stored, jumps = None, 1
-    while stored is None or stored.totals["unfinished"]:
-        jumps *= _JUMP_GROWTH
+    stored, jumps = sized(values, unfinished=F.count("*")), 1
+    while stored.totals["unfinished"]:
+        earlier, values, jumps = stored, stored.rows, jumps * _JUMP_GROWTH
         moved = _jump_within_rows(values, index, jumps) if fits_broadcast(index) else _jump_by_join(values, index)
         touched = F.filter(F.array("state"), lambda state: state["position"].isNotNull())
         moved = moved.select("value", F.explode(touched).alias("state"))
-        earlier, stored = stored, sized(moved, unfinished=F.count_if(~F.col("state.done")))
-        values = stored.rows
-        if earlier:
-            earlier.release()
+        stored = sized(moved, unfinished=F.count_if(~F.col("state.done")))
+        earlier.release()
     index.release()
     return broadcast_if_small(stored).select("value", "state.text").toDF(column, result)
 
 
 def _jump_within_rows(values: DataFrame, index: Snapshot, jumps: int) -> DataFrame:
+    """The values must come straight from files: above an aggregation Spark would copy the table into every row."""
     slot_count = 2 * index.totals["rows"] + 1
 
     def slot_of(key: Column) -> Column:

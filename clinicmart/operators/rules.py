@@ -21,7 +21,7 @@ from clinicmart.functions.text import byte_runs, fold, text_like
 from clinicmart.operators.joins import skew_join
 from clinicmart.operators.ranking import keep_best
 from clinicmart.sources.scratch import snapshot
-from clinicmart.sources.sizing import broadcast_if_small, measured_against, sized
+from clinicmart.sources.sizing import broadcast_if_small, measured, sized
 
 NEEDS_NULL = "<null>"
 
@@ -38,7 +38,7 @@ def apply_rules(df: DataFrame, rules: DataFrame, tested: Sequence[ColumnOrName],
     rows = df.withColumn("_values", F.array(*map(fold, tested)))
     matches = _matches(rows.select("_values").distinct(), rules)
     decisions = matches.groupBy("_values").agg(F.min_by("outcome", "rule_id").alias(outcome))
-    return skew_join(rows, measured_against(decisions, df), ["_values"], "left").drop("_values")
+    return skew_join(rows, measured(decisions), ["_values"], "left").drop("_values")
 
 
 def rule_coverage(df: DataFrame, rules: DataFrame, tested: Sequence[ColumnOrName]) -> DataFrame:

@@ -49,7 +49,7 @@ def test_an_entry_sees_only_what_earlier_entries_made(spark):
 def test_a_long_chain_takes_few_passes(spark, scratch):
     chain = [(number, f"<{number}>", f"<{number + 1}>") for number in range(500)]
     assert replaced(spark, ["x<0>y", "<499><3>"], chain) == ["x<500>y", "<500><500>"]
-    assert scratch.after_each_write == [1, 2, 3, 3] and scratch.held() == 1
+    assert scratch.after_each_write == [1, 2, 3, 3, 3] and scratch.held() == 1
 
 
 def test_a_list_too_long_to_walk(spark):
