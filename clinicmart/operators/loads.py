@@ -43,7 +43,7 @@ def emit_once(
 
 
 def unrecorded(rows: DataFrame, recorded: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The new rows whose key a stored table lacks. However large both are, only about their common keys are shuffled."""
+    """The new rows whose key a stored table lacks. Of a large table, little more than the common keys is shuffled."""
     recorded = recorded.select(*key)
     if is_small(recorded):
         return skew_join(rows, recorded, key, "left_anti")

@@ -112,7 +112,7 @@ def with_contact_codes(contacts: DataFrame, codes: CodeBook) -> DataFrame:
 
 
 def with_care_codes(contacts: DataFrame, warehouse: Warehouse, period: Period, kept: Sequence[str] = ()) -> DataFrame:
-    """The id and ``kept`` columns of distinct contacts, with their ``method_status``, ``main_method`` and ``care_code``.
+    """Each distinct contact's id and ``kept`` columns, ``method_status``, ``main_method`` and ``care_code``.
 
     What a prescription says goes before what a procedure says. Of several readings of a contact, the
     one with the highest status is kept, then the lowest method, then the highest care code.
@@ -142,7 +142,7 @@ def with_care_codes(contacts: DataFrame, warehouse: Warehouse, period: Period, k
 
 
 def _methods_by_contact(warehouse: Warehouse, period: Period) -> DataFrame:
-    """The distinct things that each contact's prescriptions and devices say. Code and price lists bound their number."""
+    """Each contact's distinct readings from prescriptions and devices. Code and price lists bound their number."""
     # Methods are worked out in several passes over this extract; those about devices read only their own files.
     scoped = activity_in_scope(warehouse, period).where(is_medication() | is_appointment())
     scoped = snapshot(scoped.select(*_METHOD_INPUTS, is_true(is_device_appointment()).alias("is_device")), "is_device")

@@ -67,8 +67,8 @@ def load_arrivals(activity: DataFrame, table: MonthlyTable, before: datetime | N
 
 def _run_report(table: MonthlyTable, before: str | None, after: str) -> DataFrame:
     """Each month as one tagged change left it, and how it differs from what an earlier one had left."""
-    schema, old_months, new_months = table.version(after).schema, table.months(before) if before else {}, table.months(after)
-    old, new = ({part for parts in months.values() for part in parts} for months in (old_months, new_months))
+    schema, states = table.version(after).schema, (table.months(before) if before else {}, table.months(after))
+    old, new = ({part for parts in months.values() for part in parts} for months in states)
     month, compared = month_start(table.day).alias(MONTH), ["unique_id", *CORRECTED_COLUMNS]
     kept, written, dropped = (table.read_parts(list(parts), schema) for parts in (new & old, new - old, old - new))
 

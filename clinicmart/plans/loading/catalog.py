@@ -84,11 +84,11 @@ def publish_warehouse_tables(
 def expose_tables(warehouse: Warehouse, store: Store, database: str) -> dict[str, str]:
     """Give each maintained table a view in a database, and return their names. One not yet stored starts as a copy."""
     create_database(store.spark, database, store.path("_database"))
-    views = {}
+    views, no_leavers = {}, store.spark.createDataFrame([], LEDGER_SCHEMA).limit(0)
     for name in MAINTAINED_TABLES:
-        table = store.table(name) if name == LEDGER else warehouse.target_in(store, name)
+        table = warehouse.target_in(store, name)
         if not table.exists():
-            table.replace(store.spark.createDataFrame([], LEDGER_SCHEMA) if name == LEDGER else warehouse.as_stored(name))
+            table.replace(no_leavers if name == LEDGER else warehouse.as_stored(name))
         views[name] = table.expose(f"{database}.{name}")
     return views
 

@@ -34,7 +34,7 @@ def site_pay_vs_income(spark: SparkSession, source: Source, *, period: Period =
         "income": TOTAL_TYPE,
     }
     totals = both.groupBy(*_KEYS).agg(*(F.zeroifnull(F.sum(name)).cast(types[name]).alias(name) for name in types))
-    return totals.withColumn("pay_share", F.try_divide(*(F.col(name).cast("double") for name in ("pay_amount", "income"))))
+    return totals.withColumn("pay_share", F.try_divide(F.col("pay_amount").cast("double"), "income"))
 
 
 def _pay_by_site(warehouse: Warehouse, period: Period) -> DataFrame:

@@ -35,7 +35,8 @@ def test_a_name_follows_every_change_and_survives_a_failed_one(spark, tmp_path,
 
 
 def test_later_jobs_show_under_the_published_names(spark, awkward_tables, tmp_path):
-    jobs.publish_warehouse_tables(spark, awkward_tables, as_of=day("2025-09-30"), nights=1, database="kept", output=tmp_path)
+    one_night = {"as_of": day("2025-09-30"), "nights": 1}
+    jobs.publish_warehouse_tables(spark, awkward_tables, database="kept", output=tmp_path, **one_night)
     pay = jobs.pay_rolling_reload(spark.newSession(), awkward_tables, output=tmp_path)
     assert len(Store(spark, tmp_path).table("pay_summary").parts()) == 3
     assert bag(spark.newSession().sql("SELECT * FROM kept.pay_summary")) == bag(pay)
@@ -43,7 +44,8 @@ def test_later_jobs_show_under_the_published_names(spark, awkward_tables, tmp_pa
 
 def patient(key, forename, surname, *identifiers):
     held = [dict(zip(("id_type", "id_value", "merged"), identifier)) for identifier in identifiers]
-    return {"patient_key": key, "forename": forename, "surname": surname, "created_by": f"by {key}", "identifiers": held}
+    names = {"forename": forename, "surname": surname, "created_by": f"by {key}"}
+    return {"patient_key": key, **names, "identifiers": held}
 
 
 def test_a_merge_shows_in_all_tables_or_in_none_and_a_second_changes_nothing(spark, tmp_path):

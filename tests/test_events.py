@@ -71,7 +71,8 @@ def test_day_context_is_that_of_the_summary_of_days(any_spark):
     pick = random.Random(8)
     dates = [None, *(day("2025-01-01") + timedelta(offset) for offset in range(9))]
     rows = [(pick.choice([None, 0, 0, *range(20)]), pick.choice(dates), n, pick.random() < 0.5) for n in range(120)]
-    events, choices = frame(any_spark, "k int, d date, id int, wanted boolean", rows), {"best": F.nullif(F.col("id") % 4, F.lit(0))}
+    events = frame(any_spark, "k int, d date, id int, wanted boolean", rows)
+    choices = {"best": F.nullif(F.col("id") % 4, F.lit(0))}
     context = {"before": previous_event("best", ["k"], "d"), "near": nearest_event("best", ["k"], "d", 1)}
     found = with_day_context(events, F.col("wanted"), HotKeys.find(["k"], events), "d", choices, context)
     days = events_by_day(events, ["k"], "d", **choices).withColumns(context)

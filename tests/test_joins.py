@@ -93,4 +93,5 @@ def test_preview_is_not_crowded_out_by_copies(spark, count):
 def test_heats_leave_exactly_the_best_rows(spark):
     rows = spark.range(3000).withColumn("k", F.when(F.col("id") % 100 > 0, 1))
     ranked = rank_best(rows, ["k"], [F.desc("id")], 5, "rank", 3000)
-    assert bag(ranked.select("id", "rank")) == bag((top - step * n, n + 1) for top, step in ((2999, 1), (2900, 100)) for n in range(5))
+    expected = ((top - step * place, place + 1) for top, step in ((2999, 1), (2900, 100)) for place in range(5))
+    assert bag(ranked.select("id", "rank")) == bag(expected)

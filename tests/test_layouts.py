@@ -1,7 +1,6 @@
 """Tables that are stored by month or in buckets give the same results from less reading and shuffling."""
 
 import re
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,10 +129,11 @@ def test_only_the_rows_of_hot_keys_leave_their_buckets(session, skewed_buckets,
     session.conf.set(HOT_KEY_SETTING, "20")
     bookings, history, key = session.table("skewed_bookings"), session.table("skewed_history"), ["booking_id"]
     if how == "children":
-        (joined, plans), plain = plans_of(lambda: expand_children(bookings, history, key)), bookings.join(history, key, "left")
+        joined, plans = plans_of(lambda: expand_children(bookings, history, key))
+        assert bag(joined) == bag(bookings.join(history, key, "left"))
     else:
-        (joined, plans), plain = plans_of(lambda: skew_join(history, bookings, key, how)), history.join(bookings, key, how)
-    assert bag(joined) == bag(plain)
+        joined, plans = plans_of(lambda: skew_join(history, bookings, key, how))
+        assert bag(joined) == bag(history.join(bookings, key, how))
     assert 500 < rows_shuffled(joined) < 540
     assert "Not(EqualNullSafe(booking_id,0))" in executed_plan(joined)
     assert "Bucketed: true" in plans[0]
@@ -169,7 +169,8 @@ def test_runs_touch_only_the_months_that_change_and_are_not_repeated(spark, tmp_
         assert bag(changed) == bag([(1, march, 1), (1, april, 1), (2, april, 1), (3, None, 1), (4, march, 1)])
         assert table.change_count() == 4
     assert table.months()[april][0] == table.months(table.tags()[0])[april][0]
-    assert sorted(Path(folder).name for folder in table.unused_folders()) == [f"month_start={m}" for m in (march, april)]
+    # What the repair superseded, and what the second crash left behind.
+    assert sorted(day(folder.rpartition("=")[2]) for folder in table.unused_folders()) == [march, april]
 
     before = table.months()
     jobs.repair_activity(spark, Overlay(source, output), output=output)
@@ -178,7 +179,7 @@ def test_runs_touch_only_the_months_that_change_and_are_not_repeated(spark, tmp_
 
 def test_a_row_that_comes_again_is_stored_once_and_a_months_folders_stay_few(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "PARTS_PER_MERGE", 2)
-    rows = [activity(str(night // 2 * 2), "2025-01-05", f"2025-01-1{night}") for night in range(2)]
+    rows = [activity("0", "2025-01-05", f"2025-01-1{night}") for night in range(2)]
     rows += [activity(f"new {night}", "2025-02-05", f"2025-01-1{night}") for night in range(3)]
     arrivals = Warehouse(spark, write_tables(tmp_path, patient_activity=rows)).table("patient_activity")
     table = MonthlyTable(spark, f"{tmp_path}/out", "activity_date")

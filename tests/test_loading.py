@@ -141,7 +141,8 @@ def test_a_further_table_needs_only_its_target_and_a_control_entry(spark, tmp_pa
 
     core = {name: Warehouse(spark, source).table(name) for name in ("hr_staging", "employees", "pay_summary")}
     assert jobs.staging_validation(spark, source).isEmpty() and jobs.staging_validation(spark, core).isEmpty()
-    assert dict(jobs.stream_staging_ingest(spark, core).select("route", "row_count").collect()) == {"unknown_destination": 3}
+    routes = jobs.stream_staging_ingest(spark, core).select("route", "row_count")
+    assert dict(routes.collect()) == {"unknown_destination": 3}
 
 
 def test_each_target_loads_from_a_staging_table_of_its_own(spark, tmp_path, caplog):
@@ -170,6 +171,7 @@ def test_each_target_loads_from_a_staging_table_of_its_own(spark, tmp_path, capl
     assert bag(rejected) == bag([(3, "soon", None), (3, "soon", "red")])
 
 
+UNREADABLE_ZONES = ("+14:01", "+01:60", " Z", "z", "+0100", "  +01:00", " UTC")
 INSTANTS = {
     "2025-06-01 10:00:00 +01:00": "2025-06-01 09:00",
     "2025-06-01T10:00:00.1234567-05:30": "2025-06-01 15:30:00.123456",
@@ -180,7 +182,7 @@ INSTANTS = {
     "2025-10-26 01:30:00Z": "2025-10-26 01:30",
     "2025-03-30 01:30:00": "2025-03-30 01:30",
     "2025-06-01": "2025-06-01",
-    **dict.fromkeys(f"2025-06-01 10:00:00{zone}" for zone in ("+14:01", "+01:60", " Z", "z", "+0100", "  +01:00", " UTC")),
+    **dict.fromkeys(f"2025-06-01 10:00:00{zone}" for zone in UNREADABLE_ZONES),
     **dict.fromkeys(["", "2025-06-01Z", "2025-06-01 +01:00", "2025-02-30 10:00:00Z"]),
 }
 
@@ -192,6 +194,8 @@ def test_offsets_are_read_only_into_instants_and_in_any_session_zone(spark, zone
     staged = frame(session, "text string, t string", [(text, text) for text in INSTANTS])
     zoned, zoneless = (StructType.fromDDL(f"text string, t {kind}") for kind in ("timestamp_ltz", "timestamp_ntz"))
     loaded = conform_to_schema(staged.where(~has_unreadable(zoned)), zoned)
+    expected = {text: at(utc) for text, utc in INSTANTS.items() if utc}
     for rows in (loaded, conform_to_schema(loaded, zoned)):
-        assert dict(rows.select("text", utc_clock("t")).collect()) == {text: at(utc) for text, utc in INSTANTS.items() if utc}
-    assert [row.text for row in staged.where(~has_unreadable(zoneless)).collect()] == ["2025-03-30 01:30:00", "2025-06-01"]
+        assert dict(rows.select("text", utc_clock("t")).collect()) == expected
+    without_offset = staged.where(~has_unreadable(zoneless)).collect()
+    assert [row.text for row in without_offset] == ["2025-03-30 01:30:00", "2025-06-01"]

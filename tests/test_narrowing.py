@@ -50,7 +50,7 @@ def test_an_anti_join_shuffles_little_more_than_the_rows_that_it_drops(strained_
 
 
 @pytest.mark.parametrize("limit, filter_bytes", [(3_000, 2**20), (1, 2**20), (1, 24), (1, 1)])
-def test_an_anti_join_is_exact_by_broadcast_with_a_good_or_crowded_filter_or_none(spark, monkeypatch, limit, filter_bytes):
+def test_an_anti_join_is_exact_with_a_good_a_crowded_or_no_filter(spark, monkeypatch, limit, filter_bytes):
     monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", limit)
     monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", filter_bytes)
     pairs = list(product([None, *range(30)], [None, "", *"abcdefgh"]))

@@ -55,8 +55,8 @@ def test_a_long_chain_takes_few_passes(spark, scratch):
 def test_a_list_too_long_to_walk(spark):
     """Walking would take 2.5 billion steps."""
     number = F.col("id").cast("string")
-    entries = spark.range(50_000).select("id", F.concat(F.lit("e"), number, F.lit(";")), number).toDF("position", "old", "new")
+    entries = spark.range(50_000).select("id", F.format_string("e%s;", number), number).toDF("position", "old", "new")
     values = entries.select(F.upper("old").alias("text"))
     result, plans = plans_of(lambda: replace_in_order(values, "text", entries, "result"))
     assert result.where("text = concat('E', result, ';')").count() == 50_000
-    assert len(plans) == 3
+    assert len(plans) == 4

@@ -61,9 +61,10 @@ def test_coverage_counts_matches_and_wins(spark, count):
 
 
 def test_rules_without_anything_to_be_filed_under_are_tried_on_every_row(spark):
-    rules = frame(spark, RULES, [(1, ["%%", "%"], "both"), (2, [None, "%a long%tail"], "tail"), (3, [None, None], "any")])
-    rows = frame(spark, "a string, b string", [("", "x"), (None, "Such a LONG tail "), (None, "a long tai"), (None, None)])
-    assert bag(apply_rules(rows, rules, ["a", "b"], "code").select("code")) == bag([["both"], ["tail"], ["any"], ["any"]])
+    rules = [(1, ["%%", "%"], "both"), (2, [None, "%a long%tail"], "tail"), (3, [None, None], "any")]
+    rows = [("", "x"), (None, "Such a LONG tail "), (None, "a long tai"), (None, None)]
+    coded = apply_rules(frame(spark, "a string, b string", rows), frame(spark, RULES, rules), ["a", "b"], "code")
+    assert bag(coded) == bag((*row, code) for row, code in zip(rows, ["both", "tail", "any", "any"]))
 
 
 def test_neither_the_plan_nor_the_work_per_row_grows_with_the_rules(spark):

@@ -128,7 +128,7 @@ def count_entries(spark, tmp_path):
 
 
 @pytest.mark.parametrize("files", [1, 5])
-def test_a_rerun_takes_in_what_a_rewritten_table_has_gained_and_refuses_what_it_has_lost(count_entries, tmp_path, files):
+def test_a_rewritten_table_may_gain_rows_but_not_lose_any(count_entries, tmp_path, files):
     def rewrite(*history_ids):
         for number in range(files):
             path = tmp_path / "booking_history.parquet" / f"{number}.parquet"
