@@ -125,7 +125,8 @@ def _merge_adjacent(turns: Column) -> Column:
     """A segment's messages, each saying whether it ``opens`` and ``closes`` there. The fold copies no text."""
 
     def add(ends: Column, index: Column) -> Column:
-        return F.when(turns[index]["role"] == F.get(turns, index + 1)["role"], ends).otherwise(F.array_append(ends, index))
+        goes_on = turns[index]["role"] == F.get(turns, index + 1)["role"]
+        return F.when(goes_on, ends).otherwise(F.array_append(ends, index))
 
     def message(first: Column, last: Column) -> Column:
         role = turns[first]["role"]

@@ -35,9 +35,11 @@ _FILTER_BITS_PER_SEED = 128
 _FEW_PLACES = 8
 _NO_WORD = 0
 
+_SEEDED = "struct<n_words: int, words: binary, seeds: array<bigint>>"
 _OVERLAP = "coverage double, tiles array<struct<item_word: int, doc_word: int, words: int>>"
 
 SeedPlaces = tuple[int, Sequence[int]]
+Overlap = tuple[float, list[Tile]]
 
 
 @dataclass(frozen=True)
@@ -101,19 +103,21 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     return without(docs, document_key(), _overlaps(docs, benchmark, rule))
 
 
-def tile_shared(item_words: np.ndarray, shared: Iterable[SeedPlaces], rule: OverlapRule) -> tuple[float, list[Tile]] | None:
+def tile_shared(item_words: np.ndarray, shared: Iterable[SeedPlaces], rule: OverlapRule) -> Overlap | None:
     """An item's coverage and tiles in a text that has some of its seeds at some places, if the rule is met.
 
     Tiles consist of shared seeds, so the words of the text that lie under none make no difference.
     """
     length, (seeds, places) = rule.seed_words(len(item_words)), zip(*shared)
-    place_in_item = {seed: place for place, seed in enumerate(window_hashes(item_words, length).view(np.int64).tolist())}
+    own_seeds = window_hashes(item_words, length).view(np.int64).tolist()
+    place_in_item = {seed: place for place, seed in enumerate(own_seeds)}
     in_item = np.repeat([place_in_item[seed] for seed in seeds], list(map(len, places)))[:, None] + np.arange(length)
     in_text, firsts = np.unique(np.concatenate(places)[:, None] + np.arange(length), return_index=True)
 
     breaks = np.flatnonzero(np.diff(in_text) > 1) + 1
     passages, origins = np.insert(item_words[in_item.flat[firsts]], breaks, _NO_WORD), np.insert(in_text, breaks, -1)
-    tiles = [tile._replace(text_start=int(origins[tile.text_start])) for tile in greedy_tiles(item_words, passages, length)]
+    in_passages = greedy_tiles(item_words, passages, length)
+    tiles = [tile._replace(text_start=int(origins[tile.text_start])) for tile in in_passages]
     covered = sum(tile.length for tile in tiles)
     return (covered / len(item_words), tiles) if rule.is_met(covered, len(item_words)) else None
 
@@ -137,7 +141,7 @@ def _items(benchmark: DataFrame, rule: OverlapRule) -> Snapshot:
         seeds = window_hashes(words, rule.seed_words(len(words))).view(np.int64)
         return [(len(words), words.tobytes(), seeds)] if len(words) else []
 
-    described = map_texts(benchmark.sparkSession, seeded, "array<struct<n_words: int, words: binary, seeds: array<bigint>>>")
+    described = map_texts(benchmark.sparkSession, seeded, f"array<{_SEEDED}>")
     item = F.struct("item_id", F.xxhash64(text_bytes()).alias("digest")).alias("item")
     items = benchmark.select("item_id", "text").distinct().select(item, F.inline(described))
     return sized(
@@ -206,13 +210,14 @@ def _tiled(candidates: DataFrame, hits: DataFrame, items: DataFrame, rule: Overl
     arrow_type = to_arrow_type(overlap_type)
 
     def tile(words: pa.Array, shared: pa.Array) -> pa.Array:
-        def overlap(packed: pa.Scalar, seeds: pa.Scalar) -> tuple[float, list[Tile]] | None:
+        def overlap(packed: pa.Scalar, seeds: pa.Scalar) -> Overlap | None:
             pairs = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in seeds.values.flatten()))
             return tile_shared(np.frombuffer(packed.as_py(), np.uint64), pairs, rule)
 
         return pa.array(list(map(overlap, words, shared)), arrow_type)
 
-    wanted = skew_join(candidates, items, ["item"]).select("key", "item", F.explode(F.array_distinct("seeds")).alias("seed"))
+    each_seed = F.explode(F.array_distinct("seeds")).alias("seed")
+    wanted = skew_join(candidates, items, ["item"]).select("key", "item", each_seed)
     shared = F.collect_set(F.struct("seed", "places"))
     pairs = (
         skew_join(hits, measured(wanted), ["key", "seed"])

@@ -114,7 +114,11 @@ _BSD_WARRANTY = """
 """
 
 # The conditions that each BSD license has beyond the two about notices.
-_BSD_FAMILY = {"bsd-2-clause": "", "bsd-3-clause": _BSD_ENDORSEMENT, "bsd-4-clause": _BSD_ADVERTISING + _BSD_ENDORSEMENT}
+_BSD_FAMILY = {
+    "bsd-2-clause": "",
+    "bsd-3-clause": _BSD_ENDORSEMENT,
+    "bsd-4-clause": _BSD_ADVERTISING + _BSD_ENDORSEMENT,
+}
 
 _APACHE_OPENING = """
     [Copyright <holder:20>] Licensed under the Apache License, Version 2.0 (the "License"); you may not use

@@ -59,7 +59,8 @@ def labels_of(text):
 
 
 @pytest.mark.parametrize(
-    "markup, pattern", [("a [b [c]] <gap:2> {d|b a} c", "a(bc?)?.{0,2}(d|ba)c"), ("[a <gap:3>] b [c b]", "(a.{0,3})?b(cb)?")]
+    "markup, pattern",
+    [("a [b [c]] <gap:2> {d|b a} c", "a(bc?)?.{0,2}(d|ba)c"), ("[a <gap:3>] b [c b]", "(a.{0,3})?b(cb)?")],
 )
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.text("abcd", max_size=20))

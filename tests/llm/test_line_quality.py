@@ -22,7 +22,8 @@ from tests.llm.corpus import CLASHING, numbered, odd_rows, prose, stored_rows
 
 LABELS = "doc_id bigint, quality int"
 ARBITRARY_MODEL = ChainCrf(np.random.default_rng(1).normal(size=(len(FEATURES), 3)), 1.3)
-TEXTS = st.lists(st.sampled_from(["a", "a", "Bb", "7", "é漢", "#", ",", ".", " ", " ", "\t", "\n"]), max_size=14).map("".join)
+FRAGMENTS = ["a", "a", "Bb", "7", "é漢", "#", ",", ".", " ", " ", "\t", "\n"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join)
 
 
 def junk(seed, words=80):
@@ -138,7 +139,8 @@ def test_held_out_documents_are_judged_well_without_their_labels(spark, sample_t
 
 
 def test_odd_documents_and_labels(spark, odd_documents):
-    labels = frame(spark, LABELS, [(1, 1), (1, 0), (2, 0), (3, 1), (None, 1), (6, 1), (8, 0), (9, None), (10, 1), (77, 0)])
+    marks = [(1, 1), (1, 0), (2, 0), (3, 1), (None, 1), (6, 1), (8, 0), (9, None), (10, 1), (77, 0)]
+    labels = frame(spark, LABELS, marks)
     docs = odd_documents.withColumn("score", F.lit("old"))
     scored = score_lines(docs, train_line_model(docs, labels)).collect()
     assert bag(row[:-3] for row in scored) == bag((*row, *CLASHING) for row in odd_rows())
