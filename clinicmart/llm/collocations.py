@@ -5,16 +5,18 @@ passes avoid that. The first deals short fingerprints into hash partitions, and
 into a Misra-Gries summary with more counters than its mass divided by the threshold, which every frequent n-gram
 is certain to survive. The second counts the survivors exactly, by their words.
 
-The survivors reach the second pass as a Bloom filter of bounded size. Whatever else it lets through, and whatever
-shares a fingerprint, is merely counted in vain.
+The survivors reach the second pass as a Bloom filter of bounded size. Whatever else that lets through is dropped
+in its partition, which has the survivors themselves, and whatever shares a fingerprint is merely counted in vain.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from clinicmart.llm.workers import as_list, binary_array, ship_library, text_byt
 from clinicmart.operators.bloom import BloomFilter
 from clinicmart.operators.joins import skew_join
 from clinicmart.operators.ranking import keep_best, rank_best
-from clinicmart.sources.scratch import Snapshot, snapshot_scope
+from clinicmart.sources.scratch import Snapshot
 from clinicmart.sources.sizing import measured
 
 UNDETERMINED = "und"
@@ -35,8 +37,11 @@ UNDETERMINED = "und"
 # Twice the counters that the guarantee needs keep the error below half the threshold, so few survive in vain.
 _CAPACITY_FACTOR = 2
 _COUNTERS_PER_PARTITION = 2_000_000
+_PHRASES_PER_TASK = 200_000
 
 _FIGURES = ("a", "l", "r", "n", "score")
+_PHRASE = ["key", "lang", "phrase", "n_words"]
+_COUNT = "key: bigint, lang: binary, phrase: binary, n_words: int, count: bigint"
 _TALLIES = "partition int, mass bigint, once binary, repeated binary"
 _REPEATED = np.dtype([("fingerprint", "<u4"), ("count", "<u4")])
 
@@ -113,29 +118,75 @@ def _count(docs: DataFrame, lang: ColumnOrName, min_count: int, max_words: int)
     texts = docs.select(language.alias("lang"), text_bytes().alias("text"))
     ship_library(docs.sparkSession)
     partitions = _partition_count(texts, min_count, max_words)
-    with snapshot_scope():
-        survivors = Snapshot.take(_survivors(texts, partitions, min_count, max_words), rows=F.count("*"))
-        words = broadcast_words(BloomFilter.of(survivors.rows, F.col("key"), survivors.totals["rows"]))
+
+    def count_survivors() -> DataFrame:
+        survivors = Snapshot.take(_survivors(texts, partitions, min_count, max_words), keys=F.sum(F.size("survivors")))
+        keys = survivors.rows.select(F.explode("mixed").alias("key"))
+        bloom = BloomFilter.of(keys, F.col("key"), survivors.totals["keys"] or 0)
+        counts = _partial_counts(texts, bloom, partitions, max_words)
+        return _total_counts(counts, survivors.rows.drop("mixed"), partitions, min_count)
+
+    return Snapshot.of_steps(count_survivors, rows=F.count("*"))
+
+
+def _partial_counts(texts: DataFrame, bloom: BloomFilter, partitions: int, max_words: int) -> DataFrame:
+    """Each task's exact ``counts`` of the n-grams that pass the filter, as one row for each hash ``partition``."""
+    words = broadcast_words(bloom)
 
     def has_survived(hashes: np.ndarray) -> np.ndarray:
         return may_hold(words.value, mixed(_keys(hashes, partitions)))
 
+    def tallies(passage: Passage) -> Iterator[pa.Table]:
+        for length, (starts, hashes) in enumerate([passage.words(), *passage.ngrams(max_words, has_survived)]):
+            *phrase, counts = passage.tally(starts, length, _keys(hashes, partitions).view(np.int64))
+            yield pa.table([*phrase, np.full(len(counts), length, np.int32), counts], [*_PHRASE, "count"])
+
     def count_exactly(batches: _Batches) -> _Batches:
-        for passage in _passages(batches, max_words):
-            places = [passage.new_words(), *(starts for starts, _ in passage.ngrams(max_words, has_survived))]
-            for length, starts in enumerate(places):
-                langs, phrases, counts = passage.tally(starts, length)
-                lengths = np.full(len(counts), length, np.int32)
-                yield pa.record_batch({"lang": langs, "phrase": phrases, "n_words": lengths, "count": counts})
-
-    counts = (
-        texts.mapInArrow(count_exactly, "lang binary, phrase binary, n_words int, count bigint")
-        .groupBy(F.col("lang").cast("string").alias("lang"), F.col("phrase").cast("string").alias("phrase"), "n_words")
-        .agg(F.sum("count").alias("count"))
-    )
-    frequent = Snapshot.take(counts.where(F.col("count") >= min_count), rows=F.count("*"))
-    words.destroy()
-    return frequent
+        tables = (table for passage in _passages(batches, max_words) for table in tallies(passage))
+        for summed in _summed(tables, _PHRASES_PER_TASK):
+            counts = summed.sort_by("key").to_struct_array().combine_chunks()
+            owners, firsts = np.unique(counts.field("key").to_numpy() >> 32, return_index=True)
+            lists = pa.ListArray.from_arrays(np.append(firsts, len(counts)), counts)
+            yield pa.record_batch({"partition": owners.astype(np.int32), "counts": lists})
+
+    return texts.mapInArrow(count_exactly, f"partition int, counts array<struct<{_COUNT}>>")
+
+
+def _total_counts(counts: DataFrame, survivors: DataFrame, partitions: int, min_count: int) -> DataFrame:
+    """Sum the counts of each partition's survivors, which come first and bound what it has to hold."""
+
+    def of_survivors(batches: _Batches) -> Iterator[pa.Table]:
+        keys = []
+        for batch in batches:
+            keys.append(batch["survivors"].flatten())
+            rows = pa.Table.from_struct_array(batch["counts"].flatten())
+            yield rows.filter(pc.or_(pc.is_in(rows["key"], pa.concat_arrays(keys)), pc.equal(rows["n_words"], 0)))
+
+    def add_up(batches: _Batches) -> _Batches:
+        for summed in _summed(of_survivors(batches), math.inf):
+            yield from summed.filter(pc.greater_equal(summed["count"], min_count)).to_batches()
+
+    dealt = counts.unionByName(survivors, allowMissingColumns=True).repartitionById(partitions, "partition")
+    totals = dealt.sortWithinPartitions(F.isnull("survivors")).mapInArrow(add_up, _COUNT.replace(":", ""))
+    return totals.select(*(F.col(name).cast("string") for name in ("lang", "phrase")), "n_words", "count")
+
+
+def _summed(tables: Iterator[pa.Table], most_phrases: float) -> Iterator[pa.Table]:
+    """The counts of equal phrases added up, in one table unless there are more than ``most_phrases``."""
+
+    def total(parts: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(parts).group_by(_PHRASE, use_threads=False).aggregate([("count", "sum")])
+        return sums.rename_columns({"count_sum": "count"}).select([*_PHRASE, "count"])
+
+    held = []
+    for table in filter(len, tables):
+        held.append(table)
+        if sum(map(len, held[1:])) > max(len(held[0]), _PHRASES_PER_TASK):
+            held = [total(held)]
+            if len(held[0]) > most_phrases:
+                yield held.pop()
+    if held:
+        yield total(held)
 
 
 def _partition_count(texts: DataFrame, min_count: int, max_words: int) -> int:
@@ -147,7 +198,7 @@ def _partition_count(texts: DataFrame, min_count: int, max_words: int) -> int:
 
 
 def _survivors(texts: DataFrame, partitions: int, min_count: int, max_words: int) -> DataFrame:
-    """The mixed ``key`` of every n-gram that may be frequent."""
+    """For each hash ``partition``, the keys of all n-grams that may be frequent: as ``survivors``, and ``mixed``."""
 
     def tally(batches: _Batches) -> _Batches:
         for passage in _passages(batches, max_words):
@@ -158,10 +209,12 @@ def _survivors(texts: DataFrame, partitions: int, min_count: int, max_words: int
         rows = (row for batch in batches for row in zip(*map(as_list, batch.columns)))
         for partition, own in groupby(rows, itemgetter(0)):
             keys = _summary(own, min_count).survivors(min_count) | np.uint64(partition << 32)
-            yield pa.record_batch({"key": mixed(keys).view(np.int64)})
+            lists = {"survivors": [keys.view(np.int64)], "mixed": [mixed(keys).view(np.int64)]}
+            yield pa.record_batch({"partition": np.array([partition], np.int32), **lists})
 
     dealt = texts.mapInArrow(tally, _TALLIES).repartitionById(partitions, "partition")
-    return dealt.sortWithinPartitions("partition", F.desc("mass")).mapInArrow(summarise, "key bigint")
+    in_order = dealt.sortWithinPartitions("partition", F.desc("mass"))
+    return in_order.mapInArrow(summarise, "partition int, survivors array<bigint>, mixed array<bigint>")
 
 
 def _passages(batches: _Batches, max_words: int) -> Iterator[Passage]:

@@ -15,7 +15,7 @@ from xxhash import xxh3_64_intdigest
 from clinicmart.llm.words import mixed
 from clinicmart.llm.workers import as_list, binary_array, bytes_and_offsets, runs
 
-PASSAGE_BYTES = 3 * 1024 * 1024
+PASSAGE_BYTES = 1024 * 1024
 
 _PIECE_ENDS, _SPACES = b".,;:!?\n\v\f\r", b" \t"
 _SEPARATOR = re.compile(b"[" + re.escape(_PIECE_ENDS + _SPACES) + b"]")
@@ -62,19 +62,21 @@ class Passage:
             first_new = np.searchsorted(starts, self._known - length + 1)
             yield starts[first_new:], hashes[first_new:]
 
-    def tally(self, starts: np.ndarray, length: int) -> tuple[pa.Array, pa.Array, pa.Array]:
-        """The group, the words joined by spaces and the count of each distinct n-gram; no hash is involved."""
+    def words(self) -> tuple[np.ndarray, np.ndarray]:
+        """``ngrams`` for the empty n-gram, which starts at every word and so counts them."""
+        starts = np.arange(self._known, len(self.word_starts))
+        return starts, _hashes(self._group_names)[self._groups[starts]]
+
+    def tally(self, starts: np.ndarray, length: int, keys: np.ndarray) -> list[pa.Array]:
+        """The key, group, words joined by spaces and count of each distinct n-gram, told apart by its words."""
         word_ids = self._words.indices.to_numpy()
-        columns = {"group": self._groups[starts], **{str(place): word_ids[starts + place] for place in range(length)}}
+        places = {str(place): word_ids[starts + place] for place in range(length)}
+        columns = {"key": keys, "group": self._groups[starts], **places}
         counted = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
-        groups, *words, counts = (counted[name].combine_chunks() for name in [*columns, "count_all"])
+        keys, groups, *words, counts = (counted[name].combine_chunks() for name in [*columns, "count_all"])
         spelled = [self._words.dictionary.take(ids).cast(pa.binary()) for ids in words]
         phrases = pc.binary_join_element_wise(*spelled, b" ") if spelled else pa.repeat(b"", len(counts))
-        return self._group_names.take(groups), phrases, counts
-
-    def new_words(self) -> np.ndarray:
-        """The positions of the words that no earlier passage has."""
-        return np.arange(self._known, len(self.word_starts))
+        return [keys, self._group_names.take(groups), phrases, counts]
 
     @staticmethod
     def _for_each_word(values: np.ndarray, word_ends: np.ndarray) -> np.ndarray:

@@ -81,7 +81,8 @@ def test_passages_of_any_size_hold_every_ngram_once(rows, max_words, size):
     for passage in passages(texts, langs, max_words, size):
         for length, (starts, hashes) in enumerate(passage.ngrams(max_words), 1):
             hashed.update(hashes.tolist())
-            for lang, phrase, count in zip(*(column.to_pylist() for column in passage.tally(starts, length))):
+            columns = (column.to_pylist() for column in passage.tally(starts, length, np.zeros_like(hashes)))
+            for _, lang, phrase, count in zip(*columns):
                 found[lang.decode(), phrase.decode()] += count
     assert found == plain_counts(rows, max_words)
     assert sorted(hashed.values()) == sorted(found.values())
