@@ -76,7 +76,7 @@ def text_signals(text: bytes) -> Signals:
         n_words=len(words),
         word_chars=len(one_byte_per_character),
         n_symbols=count(SYMBOLS),
-        n_dup_lines=np.count_nonzero(lines[1:] == lines[:-1]),
+        n_dup_lines=int(np.count_nonzero(lines[1:] == lines[:-1])),
         n_repeat_words=_words_in_repeated_windows(words),
         n_lines=len(lines),
         n_capitals=count(_CAPITALS),
@@ -98,7 +98,7 @@ def _words_in_repeated_windows(words: np.ndarray) -> int:
         own = window_hashes(words[first : first + _WINDOWS_AT_ONCE + 2], 3)
         starts = first + np.flatnonzero(repeats.take(np.searchsorted(repeats, own), mode="clip") == own)
         covered[starts[:, None] + np.arange(3)] = True
-    return np.count_nonzero(covered)
+    return int(np.count_nonzero(covered))
 
 
 @dataclass(frozen=True)

@@ -1,10 +1,15 @@
+import random
 import re
 from collections import Counter
+from functools import partial
+from itertools import takewhile
 from math import comb
+from operator import itemgetter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 
 from clinicmart.llm.jobs import quality_verdicts
 from clinicmart.llm.quality import assess_quality, text_signals
@@ -100,3 +105,35 @@ def test_odd_documents_and_labels_get_the_base_rules(spark):
 
 def test_no_documents_and_no_labels_give_no_rows(spark, no_documents):
     assert quality_verdicts(spark, {"documents": no_documents, "labels": frame(spark, LABELS, [])}).isEmpty()
+
+
+def test_cutoffs_equal_those_chosen_example_by_example(spark):
+    rng, rules = random.Random(1), [RatioRule("x", "x", "n", (0.8, 0.6, 0.4)), RatioRule("y", "y", "n", (0.9, 0.5))]
+    typical, rows = {"calm": 8, "noisy": 20, None: 40}, []
+    for stratum, good in ((stratum, rng.random() < 0.6) for stratum in [*typical] * 800):
+        scores = (int(rng.expovariate(1 / typical[stratum]) if good else rng.uniform(0, 130)) for _ in rules)
+        rows.append(Row("stratum", "good", "held_out", "x", "y", "n")(stratum, good, rng.random() < 0.7, *scores, 100))
+
+    def rejected(policy, examples):
+        return Counter(row.good for row in examples if any(row[name] / 100 > policy[name] for name in policy))
+
+    def best_step(policy):
+        tuning, yields = [row for row in rows if not row.held_out], []
+        for name, cutoff in ((rule.name, cutoff) for rule in rules for cutoff in rule.candidates):
+            newly = rejected(policy | {name: cutoff}, tuning) - rejected(policy, tuning)
+            if newly[False] > newly[True]:
+                yields.append((newly[False] / (newly[True] + 1), policy | {name: cutoff}))
+        return max(yields, key=itemgetter(0))[1] if yields else None
+
+    def is_certified(stratum, policy):
+        holdout = [row for row in rows if row.held_out and row.good and row.stratum == stratum]
+        size, as_few = len(holdout), range(rejected(policy, holdout)[True] + 1)
+        return sum(comb(size, count) * 0.1**count * 0.9 ** (size - count) for count in as_few) <= 0.05 / len(typical)
+
+    path = [{}]
+    while stricter := best_step(path[-1]):
+        path.append(stricter)
+    expected = {stratum: list(takewhile(partial(is_certified, stratum), path))[-1] for stratum in typical}
+    examples = frame(spark, "stratum string, good boolean, held_out boolean, x int, y int, n int", rows)
+    assert dict(select_cutoffs(examples, rules, 0.1, 0.95).select("stratum", "cutoffs").collect()) == expected
+    assert expected["calm"] != expected[None]
