@@ -211,3 +211,34 @@ def test_changes_between_two_pay_batches(spark, source):
     ]
     changes = jobs.pay_batch_changes(spark, source(hr_staging=staged)).drop("old_amount", "new_amount")
     assert bag(changes) == bag([(2, "changed", 8, 7), (4, "removed", 8, None), (5, "added", None, None)])
+
+
+def test_service_ends_early_only_for_a_past_leaving_date_that_no_rehire_has_undone(spark, source):
+    left = {1: "2024-02-29", 2: "2024-02-29", 3: "2024-02-29", 4: "2025-10-02", 5: None}
+    employees = [
+        {"employee_id": number, "hire_date": day("2020-01-31"), "termination_date": date and day(date)}
+        for number, date in left.items()
+    ]
+    records = [record("status", employee=number, status_name="TERMINATED ") for number in (1, 4, 5)]
+    records.append(record("status", end="2024-06-01", employee=2, status_name="Terminated"))
+    service = jobs.length_of_service(spark, source(records, employees=employees))
+    found = service.select("employee_id", "service_end", "whole_years", "extra_months", "extra_days")
+    still_counting = [(number, day("2025-10-01"), 5, 8, 1) for number in (2, 3, 4, 5)]
+    assert bag(found) == bag([(1, day("2024-02-29"), 4, 1, 0), *still_counting])
+
+
+def test_pay_follows_the_latest_main_assignment_and_meets_the_income_of_its_site(spark, source):
+    records = [
+        record("assignment", site="North "),
+        record("assignment", "2025-03-09 12:00", "2025-03-20", site="South"),
+        record("assignment", "2025-03-01", site="Second job", is_primary=False),
+    ]
+    days = ["2025-02-28 23:00", "2025-03-09 18:00", "2025-03-10", "2025-03-10", "2025-03-31 23:00"]
+    paid = [pay(date, net_hours=1, pay_amount=10) for date in days] + [pay("2025-03-05", employee_id=None)]
+    visit = {"activity_date": day("2025-03-31"), "attended_flag": "y", "chargeable_flag": "Y", "total_fee": 80}
+    visits = [{"unique_id": "a", "hospital": "NORTH", **visit}] * 2 + [{"unique_id": "b", **visit}]
+    tables = source(records, pay_summary=paid, patient_activity=visits)
+    report = jobs.site_pay_vs_income(spark, tables, period=Period.parse("2025-03-01..2025-03-31"))
+    assert bag(report.drop("month_start")) == bag(
+        [("north", 1, 2, 20, 1, 80, 0.25), ("south", 1, 2, 20, 0, 0, None), (None, 0, 0, 0, 1, 80, 0.0)]
+    )
