@@ -16,6 +16,7 @@ from clinicmart.functions.columns import all_filled
 from clinicmart.operators.hot_keys import HotKeys, hot_key_rows
 from clinicmart.operators.joins import skew_join, split_hot
 from clinicmart.operators.sequences import Sequences
+from clinicmart.sources.scratch import snapshot
 
 
 def same_day_companions(
@@ -165,22 +166,34 @@ def nearest_event(choice: str, keys: Sequence[str], day: str, max_days_back: int
 def later_events(df: DataFrame, events: DataFrame, on: Sequence[str], day: str, event_day: str) -> DataFrame:
     """Pair each row with every distinct event of its entity on a later day, or with nulls if none.
 
-    Rows and events are sorted together. An entity's rows are cut into blocks from the earliest on, and its events
-    from the latest back, so each knows by counting which blocks of the other side hold a partner for it, and is
-    sent to no others. The work follows the number of pairs, and that of a busy entity is spread over tasks.
-    Both sides are read more than once, so pass stored tables.
+    An entity whose events fit into one block of a few hundred is joined as it is. The rows of any other meet only
+    the blocks after their own day, so the work follows the number of pairs, and is spread over tasks.
+    The events are read more than once, so pass a stored table.
+    """
+    dated, size = events.where(all_filled(*on, event_day)), math.isqrt(hot_key_rows(df.sparkSession))
+    busy, follows = HotKeys.find(on, dated, limit=size), F.col(event_day) > F.col(day)
+    if busy.table is None:
+        return skew_join(df, dated.distinct(), on, "left", where=follows)
+    (busy_rows, rows), (busy_events, dated) = split_hot(snapshot(df), busy), split_hot(dated, busy)
+    ordinary = skew_join(rows.union(busy_rows.where(F.isnull(day))), dated.distinct(), on, "left", where=follows)
+    return ordinary.union(_later_by_blocks(busy_rows.where(F.isnotnull(day)), busy_events, on, day, event_day, size))
+
+
+def _later_by_blocks(df: DataFrame, events: DataFrame, on: Sequence[str], day: str, later: str, size: int) -> DataFrame:
+    """A sorted inequality join, for rows and events without nulls in their keys and days.
+
+    Both are sorted together. An entity's rows are cut into blocks from the earliest on, and its events from the
+    latest back, so each knows by counting which blocks of the other side hold a partner for it, and goes to no others.
     """
     own, details = ([name for name in side.columns if name not in on] for side in (df, events))
-    rows = df.where(all_filled(*on, day)).select(*on, F.col(day).alias("_at"), F.struct(*own).alias("_row"))
-    dated = events.where(all_filled(*on, event_day))
-    distinct = dated.distinct().select(*on, F.col(event_day).alias("_at"), F.struct(*details).alias("_event"))
-    timeline = rows.unionByName(distinct, allowMissingColumns=True)
+    rows = df.select(*on, F.col(day).alias("_at"), F.struct(*own).alias("_row"))
+    distinct = events.distinct().select(*on, F.col(later).alias("_at"), F.struct(*details).alias("_event"))
+    timeline = snapshot(rows.unionByName(distinct, allowMissingColumns=True))
 
     # On one day the events sort first, as their ``_row`` is null, so exactly the later events follow a row.
-    in_order = Sequences.of(timeline, on, ["_at", "_row", "_event"], HotKeys.find(on, df, dated))
-    is_row = F.isnotnull("_row")
+    in_order, is_row = Sequences.of(timeline, on, ["_at", "_row", "_event"]), F.isnotnull("_row")
     counted = in_order.sum_before(_rows=is_row.cast("int")).sum_after(_events=(~is_row).cast("int")).to_frame()
-    cell, size = [*on, "_rows", "_events"], math.isqrt(hot_key_rows(df.sparkSession))
+    cell = [*on, "_rows", "_events"]
 
     def in_blocks(side: DataFrame, own_count: str, partners: str) -> DataFrame:
         blocks = F.when(F.col(partners) > 0, F.sequence(F.lit(0), F.floor((F.col(partners) - 1) / size)))
@@ -188,11 +201,11 @@ def later_events(df: DataFrame, events: DataFrame, on: Sequence[str], day: str,
         # A stated number of partitions keeps Spark from merging these small inputs again.
         return placed.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cell)
 
-    left = in_blocks(counted.where(is_row).drop("_event"), "_rows", "_events").alias("l")
-    right = in_blocks(counted.where(~is_row & (F.col("_rows") > 0)).drop("_row"), "_events", "_rows").alias("r")
-    meets = [*(F.col(f"l.{name}") == F.col(f"r.{name}") for name in cell), F.col("l._at") < F.col("r._at")]
-    pairs = left.join(right.hint("merge"), meets, "left").select(*(f"l.{key}" for key in on), "_row.*", "_event.*")
-    return pairs.select(*df.columns, *details).unionByName(df.where(~all_filled(*on, day)), allowMissingColumns=True)
+    left = in_blocks(counted.where(is_row).select(*cell, "_row.*"), "_rows", "_events")
+    right = in_blocks(counted.where(~is_row & (F.col("_rows") > 0)).select(*cell, "_event.*"), "_events", "_rows")
+    meets = [*(F.col(f"l.{name}") == F.col(f"r.{name}") for name in cell), F.col(later) > F.col(day)]
+    pairs = left.alias("l").join(right.alias("r").hint("merge"), meets, "left")
+    return pairs.select(*(f"l.{name}" for name in df.columns), *details)
 
 
 def number_episodes(events: DataFrame, keys: Sequence[str], day: str, max_gap_days: int, number: str) -> DataFrame:

@@ -34,14 +34,17 @@ class HotKeys:
     hottest: int | None = None
 
     @classmethod
-    def find(cls, keys: Sequence[str], *inputs: DataFrame) -> "HotKeys":
-        """Count the keys over the inputs together. That runs a job, unless they are too small to matter."""
-        return cls.find_in_any(keys, reduce(DataFrame.union, (df.select(*keys) for df in inputs)))
+    def find(cls, keys: Sequence[str], *inputs: DataFrame, limit: int | None = None) -> "HotKeys":
+        """Count the keys over the inputs together. That runs a job, unless they are too small to matter.
+
+        A key is hot with more rows than ``limit``, by default ``hot_key_rows``.
+        """
+        return cls.find_in_any(keys, reduce(DataFrame.union, (df.select(*keys) for df in inputs)), limit=limit)
 
     @classmethod
-    def find_in_any(cls, keys: Sequence[str], *inputs: DataFrame) -> "HotKeys":
+    def find_in_any(cls, keys: Sequence[str], *inputs: DataFrame, limit: int | None = None) -> "HotKeys":
         """Count the keys in each input on its own, which for one that is bucketed by them takes no shuffle."""
-        limit, narrow = hot_key_rows(inputs[0].sparkSession), [df.select(*keys) for df in inputs]
+        limit, narrow = limit or hot_key_rows(inputs[0].sparkSession), [df.select(*keys) for df in inputs]
         slices = [
             rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("_slices")).where(F.col("_slices") > 1)
             for rows in narrow

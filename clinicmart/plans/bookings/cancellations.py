@@ -45,7 +45,7 @@ def cancelled_and_rebooked(spark: SparkSession, source: Source, *, since: date =
     bookings = with_current_status(bookings, warehouse).withColumn("booking_date", date_of("appointment_at"))
     bookings = snapshot(with_activity(bookings, warehouse.codes).select("booking_id", "patient_key", *_MOVED_BOOKING))
 
-    moved = snapshot(_moved_for_capacity(warehouse, bookings, since))
+    moved = _moved_for_capacity(warehouse, bookings, since)
     rows = later_events(moved, _consultations(warehouse, bookings), ["referral_id"], "booking_date", "later_date")
     report = rows.select(
         "patient_id",

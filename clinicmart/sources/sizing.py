@@ -24,9 +24,15 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def is_small(stored: DataFrame) -> bool:
-    """Whether a table's files are so small that saving a shuffle of it would cost more than the shuffle."""
-    return estimated_bytes(stored) <= MAX_BROADCAST_BYTES
+def is_small(df: DataFrame) -> bool:
+    """Whether the files behind some rows are so small that saving a shuffle of them would cost more than it."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    if int(plan.stats().sizeInBytes()) <= MAX_BROADCAST_BYTES:
+        return True
+    # A join is estimated at the product of its sides, even if it only looks up a label.
+    sources = plan.collectLeaves()
+    sizes = (int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return sum(sizes) <= MAX_BROADCAST_BYTES
 
 
 def fits_broadcast(stored: DataFrame | Snapshot) -> bool:
