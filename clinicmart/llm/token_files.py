@@ -16,8 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicmart.llm.pretokens import ID_BYTES, PieceEncoder, TokenizerPath, broadcast_tokenizer, worker_encoder
@@ -62,7 +61,7 @@ def write_token_files(
                 yield pa.RecordBatch.from_pylist([place | written])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
-    texts = texts.withColumn("origin", F.lit("")) if sort else _with_origin(texts)
+    texts = texts.withColumn("origin", F.lit("") if sort else _origin(texts))
     if sort:
         order = ["doc_id", "digest"]
         texts = texts.withColumn("digest", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
@@ -95,15 +94,16 @@ def _ids_uri(spark: SparkSession, folder: str) -> str:
     return re.sub("^s3[an]:", "s3:", Folder(spark, f"{folder}/ids").uri())
 
 
-def _with_origin(rows: DataFrame) -> DataFrame:
-    """Add a text that sorts like the file, and the part of it, that each row is being read from, if any."""
-    file, start = F.input_file_name(), F.input_file_block_start()
-    try:
-        # Spark numbers its files with five digits or more, so shorter names come first.
-        return rows.withColumn("origin", F.format_string("%05d %s %020d", F.length(file), file, start))
-    except AnalysisException:
-        # The rows come from several tables, and have no stored order.
-        return rows.withColumn("origin", F.lit(""))
+def _origin(rows: DataFrame) -> Column:
+    """A text that sorts like the file, and the part of it, that a row comes straight from; otherwise empty."""
+    step = rows._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    if step.nodeName() != "LogicalRelation":
+        return F.lit("")
+    # Spark numbers its files with five digits or more, so shorter names come first.
+    file = F.input_file_name()
+    return F.format_string("%05d %s %020d", F.length(file), file, F.input_file_block_start())
 
 
 def _of_one_origin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
