@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.dates import date_of, on_or_after
 from clinicmart.functions.text import fold, text_in
+from clinicmart.operators.fitting import fitted
 from clinicmart.operators.joins import follow_pointer
 from clinicmart.plans.bookings.common import MISSED, live_bookings, with_activity, with_hospital
 from clinicmart.plans.bookings.online import ONLINE_CHANNEL
@@ -75,7 +76,7 @@ def _fit(training: DataFrame, penalty: float) -> PipelineModel:
     regression = LogisticRegression(
         labelCol="missed", weightCol="count", regParam=penalty, standardization=False, tol=1e-4
     )
-    return Pipeline(stages=[hasher, regression]).fit(training)
+    return fitted(Pipeline(stages=[hasher, regression]), training)
 
 
 def _outcomes(training: DataFrame) -> tuple[int, int]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.dates import on_or_after
 from clinicmart.functions.text import folded
+from clinicmart.operators.fitting import fitted
 from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 
@@ -38,7 +39,7 @@ def request_team_routing(
             NaiveBayes(smoothing=0.02),
         ]
         path = Store(spark, output).next_path("request_routing_model")
-        Pipeline(stages=stages).fit(training).save(path)
+        fitted(Pipeline(stages=stages), training).save(path)
         model = PipelineModel.load(path)
         scored = model.transform(scored)
         team = F.get(F.lit(model.stages[0].labels), F.col("prediction").cast("int"))
