@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.llm.rows import boxed, text_or_empty, unboxed
+from clinicmart.operators.fitting import fitted
 from clinicmart.operators.joins import skew_join
 from clinicmart.operators.ranking import keep_best
 from clinicmart.sources.sizing import broadcast_if_small, measured, sized
@@ -40,7 +41,7 @@ def train_url_model(
         HashingTF(inputCol="ngrams", outputCol="features", numFeatures=buckets, binary=True),
         LogisticRegression(regParam=penalty, standardization=False, family="binomial", maxIter=40, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(examples.withColumns(_host_and_path()).select("label", _ngrams()))
+    return fitted(Pipeline(stages=stages), examples.withColumns(_host_and_path()).select("label", _ngrams()))
 
 
 def judge_urls(

@@ -45,7 +45,8 @@ def test_the_model_judges_unseen_hosts_without_a_shuffle_or_python(spark, model)
 def test_a_rule_overrides_the_model_and_long_urls_are_read_to_the_end(spark, model, rules):
     urls = ["http://casino.example/casino/", "http://casino.com/casino/", "http://a.example/" + "z" * 200_000]
     pages = frame(spark, "url string, score string", [(url, "x") for url in [*urls, urls[2] + "/casino/pills/"]])
-    rows = judge_urls(pages, model, rules).collect()
+    # Without a step in between, Spark would score these few rows without sending the model to any task.
+    rows = judge_urls(pages.coalesce(1), model, rules).collect()
     assert [row.verdict for row in rows] == ["block", "allow", "allow", "block"]
     assert rows[1].score > 0.5
 
