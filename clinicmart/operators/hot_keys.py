@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -21,6 +21,15 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
 
 
+def slice_of(df: DataFrame, slices: Column) -> Column:
+    """Which of so many slices each row of a hot key goes to, counted from 0. A slice may stay empty.
+
+    The partition that a row comes from is hashed with it, so that copies of one row are dealt out too. Unlike
+    the order of its rows, a partition's content is the same when a lost task is run again.
+    """
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *df.columns), slices)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of some key columns, each with the number of tasks it needs in ``_slices``.

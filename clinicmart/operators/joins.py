@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.columns import all_filled, all_of, differs
 from clinicmart.operators.bloom import BloomFilter
-from clinicmart.operators.hot_keys import HotKeys
+from clinicmart.operators.hot_keys import HotKeys, slice_of
 from clinicmart.sources.scratch import Snapshot
 from clinicmart.sources.sizing import broadcast_if_small, fits_broadcast, is_small, measured, sized
 
@@ -62,9 +62,9 @@ def expand_children(
     """A left join to many children that stays parallel when one parent has most of them.
 
     A left join cannot be split on its right side. So a hot key's children are dealt into slices, its
-    parent is repeated once per slice, and the slice joins the key. Every slice is known to hold a
-    child, so only a childless parent comes out with nulls. Children that are equal in all columns
-    stay in one slice. Pass ``hot`` if the children's hot keys are known already.
+    parent is repeated once per slice, and the slice joins the key. That spreads copies of one child
+    too. Only a childless parent comes out with nulls. Pass ``hot`` if the children's hot keys are
+    known already.
     """
     hot = hot or HotKeys.find(on, children)
     if hot.table is None:
@@ -160,12 +160,13 @@ def _share_buckets(left: DataFrame, right: DataFrame, join: Callable[..., DataFr
 
 
 def _join_by_slices(parents: DataFrame, children: DataFrame, on: Sequence[str], hot: HotKeys) -> DataFrame:
-    sliced = _join(children, hot.table, hot.keys, "left").select(
-        *children.columns, F.pmod(F.xxhash64(*children.columns), "_slices").alias("_slice")
-    )
-    slices = measured(sliced.where(F.isnotnull("_slice")).select(*on, "_slice").distinct())
-    repeated = skew_join(parents, slices, on, "left").fillna(0, ["_slice"])
-    return _join(repeated, sliced.fillna(0, ["_slice"]), [*on, "_slice"], "left").drop("_slice")
+    counted, slices = _join(children, hot.table, hot.keys, "left"), F.coalesce("_slices", F.lit(1))
+    cut = measured(counted.where(F.isnotnull("_slices")).select(*on, "_slices").distinct())
+    sliced = counted.withColumns({"_slice": slice_of(children, slices), "_matched": F.lit(True)}).drop("_slices")
+    repeated = skew_join(parents, cut, on, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    joined = _join(repeated, sliced, [*on, "_slice"], "left")
+    # A key that was cut has children, so a slice that happens to be empty must not give nulls.
+    return joined.where(F.isnull("_slices") | F.col("_matched")).drop("_slices", "_slice", "_matched")
 
 
 def _may_be_among(keys: Snapshot) -> Column:

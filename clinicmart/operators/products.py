@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicmart.functions.columns import ColumnOrName, all_filled, all_of
-from clinicmart.operators.hot_keys import hot_key_rows
+from clinicmart.operators.hot_keys import hot_key_rows, slice_of
 from clinicmart.operators.joins import skew_join
 from clinicmart.sources.sizing import broadcast_if_small, sized
 
@@ -60,7 +60,7 @@ def _in_cells(side: DataFrame, number: int, grid: DataFrame, on: list[str]) -> D
         return F.aggregate(slices, F.lit(1).cast("bigint"), lambda cells, more: cells * more)
 
     own_slices, lower_digits = F.col("_slices")[number], cells_of(F.slice("_slices", 1, number))
-    own_slice = F.pmod(F.xxhash64(*side.columns), own_slices)
+    own_slice = slice_of(side, own_slices)
     repeats = F.explode_outer(F.sequence(F.lit(0), F.floor(cells_of("_slices") / own_slices) - 1))
     repeat = F.col("_cell")
     cell = (F.floor(repeat / lower_digits) * own_slices + own_slice) * lower_digits + repeat % lower_digits

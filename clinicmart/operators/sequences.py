@@ -44,8 +44,9 @@ class Sequences:
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None) -> "Sequences":
-        """Cut the rows of hot keys into blocks; rows that tie in ``order`` stay together.
+        """Cut the rows of hot keys into blocks. As in a window, rows that tie in ``order`` come in any order.
 
+        A long run of ties, such as copies of one row, is cut too, by the partitions that they come from.
         ``hot`` saves counting the keys of ``df``, and may be about only some of the key columns. The
         blocks are written out, because every step that reads them must see the same boundaries.
         """
@@ -54,7 +55,8 @@ class Sequences:
             return cls(df, keys, order)
         ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         to_cut, rest = split_hot(df, hot)
-        blocks = snapshot(to_cut.repartitionByRange(ranges, *keys, *order).withColumn(_BLOCK, F.spark_partition_id()))
+        cut = to_cut.withColumn("_origin", F.spark_partition_id()).repartitionByRange(ranges, *keys, *order, "_origin")
+        blocks = snapshot(cut.drop("_origin").withColumn(_BLOCK, F.spark_partition_id()))
         rows = rest.withColumn(_BLOCK, F.lit(_WHOLE_KEY)).unionByName(blocks)
         return cls(rows, keys, order, blocks.select(*keys, _BLOCK).distinct().count())
 

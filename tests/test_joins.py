@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from clinicmart.operators.hot_keys import HotKeys
 from clinicmart.operators.joins import expand_children, follow_pointer, skew_join
 from clinicmart.operators.products import product_join
 from clinicmart.operators.ranking import keep_best, preview_latest, rank_best
@@ -53,6 +54,24 @@ def test_expand_children_equals_a_left_join(any_spark):
     assert bag(expand_children(parents, children, ["k"])) == bag(parents.join(children, "k", "left"))
 
 
+def test_a_key_said_to_be_hot_may_have_no_children(strained_spark):
+    parents = frame(strained_spark, "k int, p string", [(0, "none left"), (1, "one left")])
+    children = frame(strained_spark, "k int, c int", [(key, number) for key in (0, 1) for number in range(30)])
+    hot, remaining = HotKeys.find(["k"], children), children.where("k = 1 AND c = 0")
+    assert bag(expand_children(parents, remaining, ["k"], hot)) == bag([(0, "none left", None), (1, "one left", 0)])
+
+
+@pytest.mark.parametrize("join", [expand_children, lambda left, right, on: product_join([left, right], on, "left")])
+def test_copies_of_one_row_are_joined_in_several_tasks(spark, join):
+    session = strained_session(spark)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    copies = session.range(0, 640, numPartitions=32).select(F.floor(F.col("id") / 640).alias("k"), F.lit(7).alias("c"))
+    joined = join(frame(session, "k bigint, p string", [(0, "hot"), (1, "none")]), copies, ["k"])
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:3] for row in rows) == bag([(0, "hot", 7)] * 640 + [(1, "none", None)])
+    assert max(bag(row[3:] for row in rows).values()) < 640 / 2
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_product_join_equals_plain_joins(strained_spark, how):
     rows_per_side = {0: (4, 9, 7), 1: (1, 30, 0), 2: (1, 1, 1), 3: (2, 0, 0), 4: (0, 8, 8), None: (9, 9, 9)}

@@ -1,6 +1,7 @@
 """Ordered calculations give the same result whether or not a hot key is cut into blocks."""
 
 import random
+from dataclasses import replace
 from itertools import groupby
 
 from pyspark.sql import functions as F
@@ -46,6 +47,21 @@ def test_no_window_holds_most_of_a_hot_key(strained_spark):
     assert largest < len(GROUPS[0]) / 2
 
 
+def test_copies_of_one_row_are_cut_into_blocks_and_numbered_through(strained_spark):
+    moment = F.when(F.col("id") % 100 == 0, F.col("id")).otherwise(350)
+    rows = strained_spark.range(0, 800, numPartitions=16).select(F.lit(0).alias("k"), moment.alias("t"))
+    ordered = Sequences.of(rows, ["k"], ["t"])
+    assert max(bag(ordered.rows.drop("t")).values()) < 800 / 2
+
+    times = sorted(row.t for row in rows.collect())
+    padded = [None, *times, None]
+    expected = ((0, t, n + 1, sum(times[:n]), sum(times[n + 1 :])) for n, t in enumerate(times))
+    numbered = replace(ordered.number_rows("n"), order=["n"])
+    assert bag(numbered.sum_before(earlier="t").sum_after(later="t").to_frame()) == bag(expected)
+    assert bag(ordered.previous(before="t").to_frame().drop("k")) == bag(zip(times, padded))
+    assert bag(ordered.following(after="t").to_frame().drop("k")) == bag(zip(times, padded[2:]))
+
+
 def test_without_hot_keys_there_is_a_single_shuffle(spark):
     runs = sequences(spark).collapse_equal("v", "run", F.min("t").alias("since")).following(until="since")
     assert executed_plan(runs.to_frame()).count("Exchange") == 1
