@@ -37,6 +37,7 @@ UNDETERMINED = "und"
 # Twice the counters that the guarantee needs keep the error below half the threshold, so few survive in vain.
 _CAPACITY_FACTOR = 2
 _COUNTERS_PER_PARTITION = 2_000_000
+_NGRAMS_PER_TALLY = 3_000_000
 _PHRASES_PER_TASK = 200_000
 
 _FIGURES = ("a", "l", "r", "n", "score")
@@ -201,9 +202,9 @@ def _survivors(texts: DataFrame, partitions: int, min_count: int, max_words: int
     """For each hash ``partition``, the keys of all n-grams that may be frequent: as ``survivors``, and ``mixed``."""
 
     def tally(batches: _Batches) -> _Batches:
-        for passage in _passages(batches, max_words):
-            keys = np.concatenate([_keys(hashes, partitions) for _, hashes in passage.ngrams(max_words)])
-            yield from _tallies(*np.unique(keys, return_counts=True))
+        ngrams = (ngram for passage in _passages(batches, max_words) for ngram in passage.ngrams(max_words))
+        for keys, counts in _counted((_keys(hashes, partitions) for _, hashes in ngrams), _NGRAMS_PER_TALLY):
+            yield from _tallies(keys, counts)
 
     def summarise(batches: _Batches) -> _Batches:
         rows = (row for batch in batches for row in zip(*map(as_list, batch.columns)))
@@ -226,6 +227,26 @@ def _keys(hashes: np.ndarray, partitions: int) -> np.ndarray:
     return (hashes >> 32) * partitions & 0xFFFFFFFF00000000 | hashes & 0xFFFFFFFF
 
 
+def _counted(parts: Iterator[np.ndarray], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sorted distinct keys of each stretch of ``size`` keys, and their counts."""
+
+    def runs_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys.sort()
+        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        return keys[firsts], np.diff(firsts, append=len(keys))
+
+    held, filled = np.empty(size, np.uint64), 0
+    for part in parts:
+        while len(part):
+            fitting, part = np.split(part, [size - filled])
+            held[filled : filled + len(fitting)] = fitting
+            filled = (filled + len(fitting)) % size
+            if not filled:
+                yield runs_of(held)
+    if filled:
+        yield runs_of(held[:filled])
+
+
 def _tallies(keys: np.ndarray, counts: np.ndarray) -> _Batches:
     """Two rows for each partition of some sorted keys: one with its mass alone, and one with its exact tally."""
     owners = (keys >> 32).astype(np.int32)

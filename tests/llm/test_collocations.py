@@ -88,6 +88,15 @@ def test_passages_of_any_size_hold_every_ngram_once(rows, max_words, size):
     assert sorted(hashed.values()) == sorted(found.values())
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(0, 9), max_size=20), max_size=6), st.integers(1, 25))
+def test_keys_are_tallied_in_full_stretches_however_they_arrive(parts, size):
+    keys = [key for part in parts for key in part]
+    tallies = collocations._counted((np.array(part, np.uint64) for part in parts), size)
+    expected = [sorted(Counter(keys[first : first + size]).items()) for first in range(0, len(keys), size)]
+    assert [list(zip(*tally)) for tally in tallies] == expected
+
+
 def test_workers_read_a_filter_as_spark_does(spark):
     hashed = F.xxhash64("id")
     crowded = bloom.BloomFilter.of(spark.range(500), hashed, 500, bits_per_key=4)
