@@ -13,6 +13,7 @@ from clinicmart.sources.store import Output, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 from clinicmart.streaming.dated_table import DatedTable
 from clinicmart.streaming.keyed_table import KeyedTable
+from clinicmart.streaming.repeats import first_arrivals
 from clinicmart.streaming.runner import Arrivals
 from clinicmart.streaming.static_side import StaticSide
 
@@ -41,7 +42,7 @@ def stream_daily_site_activity(
 
     columns = ["unique_id", "activity_date", "hospital", "attended_flag", "treatment_flag", "total_fee"]
     arrivals = Arrivals(Warehouse(spark, source), "patient_activity", landing, columns, ignores_repeats=True)
-    arrivals.process(lambda activity: activity.dropDuplicates(["unique_id"]), summary, add_to_summary)
+    arrivals.process(lambda activity: first_arrivals(activity, "unique_id"), summary, add_to_summary, "update")
     return summary.read()
 
 

@@ -12,6 +12,7 @@ from clinicmart.sources import sizing, store
 from clinicmart.sources.store import Store
 from clinicmart.streaming.dated_table import DatedTable
 from clinicmart.streaming.keyed_table import KeyedTable
+from clinicmart.streaming.repeats import first_arrivals
 from clinicmart.streaming.runner import BATCH_SIZE_SETTING
 from clinicmart.streaming.static_side import StaticSide
 from tests.helpers import (
@@ -94,6 +95,28 @@ def test_a_partitioned_table_can_be_streamed_in_place_in_bounded_batches(spark,
     assert Store(session, tmp_path / "out").table("staging_quarantine").change_count() == 3
 
 
+def test_copies_count_once_within_a_batch_across_batches_and_after_a_restart(spark, empty_tables, tmp_path):
+    session, landing = spark.newSession(), tmp_path / "landing"
+    session.conf.set(BATCH_SIZE_SETTING, "1")
+
+    def activities_after(*files):
+        for ids in files:
+            rows = [{"unique_id": unique_id, "hospital": "North"} for unique_id in ids]
+            write_rows(landing / f"{ids}.parquet", "patient_activity", rows)
+        summary = jobs.stream_daily_site_activity(session, empty_tables, landing=landing, output=tmp_path / "out")
+        return [row.activities for row in summary.collect()]
+
+    assert activities_after("aaab", "abcc") == [3]
+    assert activities_after("cdda") == [4]
+    assert Store(session, tmp_path / "out").table("daily_site_activity").change_count() == 3
+
+
+def test_copies_of_an_arrival_are_merged_before_the_shuffle(spark):
+    arrivals = first_arrivals(spark.range(0, 9000, 1, 3).select(F.least("id", F.lit(2)).alias("key")), "key")
+    assert sorted(arrivals.collect()) == [(0,), (1,), (2,)]
+    assert rows_shuffled(arrivals) == 5
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, empty_tables):
     before = spark.conf.getAll
     jobs.stream_leaver_notices(spark, empty_tables)
