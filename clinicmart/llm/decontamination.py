@@ -22,7 +22,7 @@ from clinicmart.llm.hash_filter import broadcast_words, may_hold
 from clinicmart.llm.rows import boxed, document_key, unboxed, without
 from clinicmart.llm.tiling import Tile, greedy_tiles, window_hashes
 from clinicmart.llm.words import word_tokens
-from clinicmart.llm.workers import map_texts, text_bytes
+from clinicmart.llm.workers import map_texts, small_batches, text_bytes
 from clinicmart.operators.bloom import BloomFilter
 from clinicmart.operators.joins import skew_join
 from clinicmart.operators.ranking import keep_best
@@ -127,7 +127,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
 
     def steps() -> DataFrame:
         items = _items(benchmark, rule)
-        hits = snapshot(_seed_hits(docs, items))
+        with small_batches(docs.sparkSession):
+            hits = snapshot(_seed_hits(docs, items))
         return _tiled(_candidates(hits, items.rows, rule), hits, broadcast_if_small(items), rule)
 
     return Snapshot.of_steps(steps).rows

@@ -21,7 +21,7 @@ from clinicmart.functions.columns import quoted
 from clinicmart.llm.risk_control import RatioRule, select_cutoffs
 from clinicmart.llm.rows import document_key, without
 from clinicmart.llm.tiling import window_hashes
-from clinicmart.llm.workers import map_texts
+from clinicmart.llm.workers import map_texts, small_batches
 from clinicmart.operators.joins import skew_join
 from clinicmart.sources.scratch import snapshot
 from clinicmart.sources.sizing import measured
@@ -144,7 +144,8 @@ def assess_quality(
     measure = map_texts(docs.sparkSession, text_signals, fields).alias("signals")
     rows = docs.select(document_key(stratum).alias("key"), quoted(stratum).alias("stratum"), measure)
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    signals = snapshot(rows.select("key", "stratum", "signals.*"))
+    with small_batches(docs.sparkSession):
+        signals = snapshot(rows.select("key", "stratum", "signals.*"))
     signals = signals.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 
     examples = _examples(signals, labels, holdout_percent)

@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 
 from clinicmart.llm.hamming import hamming_links
 from clinicmart.llm.rows import boxed, document_key, unboxed, without
-from clinicmart.llm.workers import map_texts
+from clinicmart.llm.workers import map_texts, small_batches
 from clinicmart.operators.graphs import connected_components
 from clinicmart.operators.joins import follow_pointer, narrow_to, skew_join
 from clinicmart.operators.ranking import keep_any
@@ -87,7 +87,8 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     if shingle_words < 1:
         raise ValueError("A shingle must have at least one word")
     fingerprint = map_texts(docs.sparkSession, partial(simhash, shingle_words=shingle_words), "bigint")
-    prints = snapshot(docs.select(document_key().alias("key"), fingerprint.alias("fingerprint")))
+    with small_batches(docs.sparkSession):
+        prints = snapshot(docs.select(document_key().alias("key"), fingerprint.alias("fingerprint")))
     links = hamming_links(snapshot(prints.select("fingerprint").distinct()), max_distance)
     components = connected_components(links, "low", "high")
     linked = follow_pointer(prints, "fingerprint", components, "node", group="component")

@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 
 from clinicmart.llm.pretokens import ID_BYTES, PieceEncoder, TokenizerPath, broadcast_tokenizer, worker_encoder
 from clinicmart.llm.token_format import TokenFile, TokenFileWriter
-from clinicmart.llm.workers import SLICE_BYTES, binary_array, bytes_and_offsets, runs, ship_library, text_bytes
+from clinicmart.llm.workers import (
+    SLICE_BYTES,
+    binary_array,
+    bytes_and_offsets,
+    runs,
+    ship_library,
+    small_batches,
+    text_bytes,
+)
 from clinicmart.sources.files import Folder
 
 _FILES = "origin string, task bigint, number bigint, file string, n_documents bigint, n_tokens bigint"
@@ -69,7 +77,8 @@ def write_token_files(
     files_so_far = Window.orderBy("origin", "task", "number").rowsBetween(Window.unboundedPreceding, 0)
     start = F.sum("n_tokens").over(files_so_far) - F.col("n_tokens")
     manifest = texts.mapInArrow(write, _FILES).select("file", start.alias("start"), "n_documents", "n_tokens")
-    manifest.write.parquet(f"{folder}/manifest")
+    with small_batches(spark):
+        manifest.write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

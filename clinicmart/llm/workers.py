@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 from uuid import uuid4
@@ -19,6 +20,7 @@ from clinicmart.sources.files import Folder
 from clinicmart.sources.scratch import new_folder
 
 SLICE_BYTES = 2 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_applications: set[str] = set()
 
@@ -43,6 +45,23 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_applications.add(application)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """In the jobs that run inside the block, send rows to Python about ``SLICE_BYTES`` at a time. No text is cut.
+
+    Spark's usual batch holds tens of megabytes of documents. Every task has several copies of it outside the heap,
+    in the JVM and in its Python worker. A limit that the session already sets is left alone.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None):
+        yield
+        return
+    spark.conf.set(BATCH_BYTES_SETTING, str(SLICE_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+
+
 def text_bytes() -> Column:
     """The UTF-8 bytes of column ``text``; null has none."""
     return text_or_empty().cast("binary")
