maintain_activity_months: stop re-reading inputs and stored months

Symptom: Every load scanned the whole input again, the repair picked its extracts twice, and the report read each stored folder once per run and then compared all rewritten rows once more.
Evidence: For 1,218,328 activity rows the job read 18,810,044 rows in 32 scans; the report alone read 8,331,444 and shuffled 70 MB.
Fix: One scan sets the rows of all later loads aside, the listed extracts are picked once, and the report totals each folder once and reuses the repair's counts of altered rows; files are still compared when those counts are not at hand.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1271 -> 1060 s, shuffle 3.39 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.36 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 4605 -> 3973 s, shuffle 20.50 -> 15.68 GB, spill 6.93 -> 7.88 GB, read 20.83 -> 13.87 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 1443 -> 1443 MB; with hot keys, at 1 GB of input CPU 1262 -> 997 s, shuffle 3.39 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.35 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -1,20 +1,24 @@
 """Keeping the activity table stored by month while rows arrive, some of them months late."""
 
+from collections import defaultdict
+from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clinicmart.functions.columns import TOTAL_TYPE
-from clinicmart.functions.dates import month_start, time_literal
+from clinicmart.functions.dates import day_literal, month_start, time_literal
 from clinicmart.operators.loads import unrecorded
 from clinicmart.operators.ranking import keep_any
 from clinicmart.plans.repairs.corrections import CORRECTED_COLUMNS, repair_months
 from clinicmart.sources.layouts import DATED_BY, MONTH
-from clinicmart.sources.monthly import MonthlyTable
-from clinicmart.sources.scratch import snapshot_scope
-from clinicmart.sources.store import Output, Store
+from clinicmart.sources.monthly import MonthlyTable, RowsByMonth
+from clinicmart.sources.scratch import snapshot, snapshot_scope
+from clinicmart.sources.store import Output, Part, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 
 ACTIVITY = "patient_activity"
@@ -34,13 +38,12 @@ def maintain_activity_months(
     warehouse = Warehouse(spark, source)
     table = MonthlyTable(spark, Store(spark, output).path(ACTIVITY), DATED_BY[ACTIVITY])
     limits = [*(datetime.combine(day, time.min) for day in sorted(cutoffs)), None]
-    runs = [load_arrivals(warehouse.as_stored(ACTIVITY), table, limit) for limit in limits]
+    runs = _load_in_turn(warehouse.as_stored(ACTIVITY), table, limits)
+    # The repair's counts tell the whole difference only if no other job has changed the table since the last load.
+    follows_load = table.version() == table.version(runs[-1])
     runs.append(f"repaired-{runs[-1]}")
-    repair_months(warehouse, table, runs[-1])
-
-    reports = (_run_report(table, before, after) for before, after in zip([None, *runs], runs))
-    numbered = (report.select(F.lit(number).alias("run_no"), "*") for number, report in enumerate(reports, 1))
-    return reduce(DataFrame.union, numbered)
+    repaired = repair_months(warehouse, table, runs[-1])
+    return _report(table, runs, repaired if follows_load else None)
 
 
 def load_arrivals(activity: DataFrame, table: MonthlyTable, before: datetime | None = None) -> str:
@@ -49,8 +52,7 @@ def load_arrivals(activity: DataFrame, table: MonthlyTable, before: datetime | N
     The tag records how far ``loaded_at`` has been taken, in the same step that publishes the rows. An id that is
     stored already, or comes twice, is stored once.
     """
-    loads = [tag for tag in table.tags() if tag.startswith(_LOAD_TAG)]
-    taken = datetime.fromisoformat(loads[-1].removeprefix(_LOAD_TAG)) if loads else datetime.min
+    loads, taken = _loads(table), _taken(table)
     arrived = activity.where(F.col("loaded_at") >= time_literal(taken))
     if before is None:
         (newest,) = arrived.agg(F.max("loaded_at")).first()
@@ -65,24 +67,86 @@ def load_arrivals(activity: DataFrame, table: MonthlyTable, before: datetime | N
     return tag
 
 
-def _run_report(table: MonthlyTable, before: str | None, after: str) -> DataFrame:
-    """Each month as one tagged change left it, and how it differs from what an earlier one had left."""
-    schema, states = table.version(after).schema, (table.months(before) if before else {}, table.months(after))
-    old, new = ({part for parts in months.values() for part in parts} for months in states)
-    month, compared = month_start(table.day).alias(MONTH), ["unique_id", *CORRECTED_COLUMNS]
-    kept, written, dropped = (table.read_parts(list(parts), schema) for parts in (new & old, new - old, old - new))
+def _load_in_turn(activity: DataFrame, table: MonthlyTable, limits: Sequence[datetime | None]) -> list[str]:
+    """Run one load up to each of some ascending times, the last of which is None, and return their tags.
 
-    changed = written.select(month, *compared)
-    if old - new:
-        changed = changed.exceptAll(dropped.select(month, *compared))
-    rows = (
-        kept.select(month, "total_fee", F.lit(False).alias("in_new_file"))
-        .union(written.select(month, "total_fee", F.lit(True)))
-        .unionByName(changed.select(MONTH), allowMissingColumns=True)
-    )
-    return rows.groupBy(MONTH).agg(
-        F.count("in_new_file").alias("row_count"),
+    The first load takes the history. One more scan sets the rows of all later loads aside, a folder for each.
+    """
+    runs = [load_arrivals(activity, table, limits[0])]
+    if len(limits) == 1:
+        return runs
+    loaded_at = F.col("loaded_at")
+    load = sum((loaded_at >= time_literal(limit)).cast("int") for limit in limits[:-1])
+    with snapshot_scope():
+        waiting = snapshot(activity.where(loaded_at >= time_literal(_taken(table))).withColumn("_load", load), "_load")
+        for number, limit in enumerate(limits[1:], 1):
+            runs.append(load_arrivals(waiting.where(F.col("_load") == number).drop("_load"), table, limit))
+    return runs
+
+
+def _loads(table: MonthlyTable) -> list[str]:
+    return [tag for tag in table.tags() if tag.startswith(_LOAD_TAG)]
+
+
+def _taken(table: MonthlyTable) -> datetime:
+    """The time before which all arrivals have been stored."""
+    loads = _loads(table)
+    return datetime.fromisoformat(loads[-1].removeprefix(_LOAD_TAG)) if loads else datetime.min
+
+
+def _report(table: MonthlyTable, runs: Sequence[str], repaired: RowsByMonth | None) -> DataFrame:
+    """Each month as each tagged change left it, and how it differs from what the one before had left.
+
+    A run that dropped no files changed just the rows of its new files. Otherwise its new files are compared with
+    the dropped ones, unless it is the last run and ``repaired`` has its counts.
+    """
+    states = [{part for parts in table.months(tag).values() for part in parts} for tag in runs]
+    rewrites = {}
+    for number, (old, new) in enumerate(pairwise(states), 2):
+        if old - new and repaired and number == len(runs):
+            rewrites[number] = _counts_as_rows(table.spark, repaired)
+        elif old - new:
+            rewrites[number] = _changed_rows(table, new - old, old - new, table.version(runs[number - 1]).schema)
+
+    is_added = F.col("in_new_file") & ~F.col("run_no").isin(list(rewrites))
+    rows = _stored_totals(table, states).withColumn("rows_changed", F.when(is_added, F.col("row_count")))
+    for number, changed in rewrites.items():
+        rows = rows.unionByName(changed.withColumn("run_no", F.lit(number)), allowMissingColumns=True)
+    return rows.groupBy("run_no", MONTH).agg(
+        F.sum("row_count").alias("row_count"),
         F.sum("total_fee").cast(TOTAL_TYPE).alias("total_fee"),
-        F.count_if(F.isnull("in_new_file")).alias("rows_changed"),
+        F.zeroifnull(F.sum("rows_changed")).alias("rows_changed"),
         F.max("in_new_file").alias("files_changed"),
     )
+
+
+def _stored_totals(table: MonthlyTable, states: Sequence[set[Part]]) -> DataFrame:
+    """Subtotals by run and month of the parts that each run left. A part is read once, however many runs kept it."""
+    kept_by = defaultdict(list)
+    for part in set().union(*states):
+        kept_by[tuple(number for number, state in enumerate(states, 1) if part in state)].append(part)
+    schema, month = table.version().schema, month_start(table.day).alias(MONTH)
+    rows = (
+        table.read_parts(parts, schema).select(month, "total_fee", F.lit(list(runs)).cast("array<int>").alias("runs"))
+        for runs, parts in (kept_by or {(): []}).items()
+    )
+    return (
+        reduce(DataFrame.union, rows)
+        .groupBy("runs", MONTH)
+        .agg(F.count("*").alias("row_count"), F.sum("total_fee").alias("total_fee"))
+        .withColumn("run_no", F.explode("runs"))
+        .withColumn("in_new_file", ~F.array_contains("runs", F.col("run_no") - 1))
+        .drop("runs")
+    )
+
+
+def _changed_rows(table: MonthlyTable, written: set[Part], dropped: set[Part], schema: StructType) -> DataFrame:
+    compared = [month_start(table.day).alias(MONTH), "unique_id", *CORRECTED_COLUMNS]
+    new, old = (table.read_parts(list(parts), schema).select(*compared) for parts in (written, dropped))
+    return new.exceptAll(old).select(MONTH, F.lit(1).alias("rows_changed"))
+
+
+def _counts_as_rows(spark: SparkSession, counts: RowsByMonth) -> DataFrame:
+    undated = F.lit(None).cast("date")
+    rows = (F.struct(day_literal(month) if month else undated, F.lit(count)) for month, count in counts.items())
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows))).toDF(MONTH, "rows_changed")

@@ -10,8 +10,8 @@ from clinicmart.functions.text import folded
 from clinicmart.operators.ranking import keep_any
 from clinicmart.operators.updates import merge_rows, update_from
 from clinicmart.plans.activity.facts import newest_extracts
-from clinicmart.sources.monthly import MonthlyTable
-from clinicmart.sources.scratch import snapshot_scope
+from clinicmart.sources.monthly import MonthlyTable, RowsByMonth
+from clinicmart.sources.scratch import snapshot, snapshot_scope
 from clinicmart.sources.store import Output, PublishedTable, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 
@@ -38,21 +38,32 @@ def run_repair(warehouse: Warehouse, store: Store, tag: str | None = None) -> Pu
         repair_months(warehouse, table, tag)
     elif not table.has(tag):
         with snapshot_scope():
-            table.replace(_corrected(warehouse, warehouse.as_stored("patient_activity")), tag)
+            extracts = _listed_extracts(warehouse)
+            table.replace(_corrected(warehouse, extracts, warehouse.as_stored("patient_activity")), tag)
     return table
 
 
-def repair_months(warehouse: Warehouse, table: MonthlyTable, tag: str | None = None) -> None:
-    """Apply the warehouse's corrections to the months of a stored activity table in which they alter anything."""
+def repair_months(warehouse: Warehouse, table: MonthlyTable, tag: str | None = None) -> RowsByMonth | None:
+    """Apply the warehouse's corrections to the months of a stored activity table in which they alter anything.
+
+    Return how many rows they altered in each, or None if this repair had been published already.
+    """
+    if table.has(tag):
+        return None
     with snapshot_scope():
-        table.update(partial(_corrected, warehouse), CORRECTED_COLUMNS, tag)
+        # They are needed twice: to find the months, and to rewrite them.
+        extracts = snapshot(_listed_extracts(warehouse).select("unique_id", "extract_id", *AGE_COLUMNS))
+        return table.update(partial(_corrected, warehouse, extracts), CORRECTED_COLUMNS, tag)
+
+
+def _listed_extracts(warehouse: Warehouse) -> DataFrame:
+    return warehouse.codes.keep_listed(warehouse.table("source_activity"), "age_patient", "patient_id")
 
 
-def _corrected(warehouse: Warehouse, activity: DataFrame) -> DataFrame:
+def _corrected(warehouse: Warehouse, extracts: DataFrame, activity: DataFrame) -> DataFrame:
     codes = warehouse.codes
     patched = codes.patch(activity, "site_patch", "site_code", by="hospital")
     patched = codes.patch(patched, "gp_patch", "gp_code", by="unique_id")
-    extracts = codes.keep_listed(warehouse.table("source_activity"), "age_patient", "patient_id")
     return update_from(patched, extracts, ["unique_id"], AGE_COLUMNS, prefer=[F.desc("extract_id")])
 
 

@@ -19,6 +19,8 @@ from clinicmart.sources.store import Part, PublishedTable
 _WRITE = "rows"
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
+RowsByMonth = dict[date | None, int]
+
 
 def is_by_month(table: PublishedTable) -> bool:
     """Whether a table exists and all of it was written by month."""
@@ -60,19 +62,23 @@ class MonthlyTable(PublishedTable):
             months[month] = [*self.compact(months.get(month, []), schema), *added]
         self.publish(schema, [part for parts in months.values() for part in parts], tag)
 
-    def update(self, change: Callable[[DataFrame], DataFrame], columns: Sequence[str], tag: str | None = None) -> None:
+    def update(
+        self, change: Callable[[DataFrame], DataFrame], columns: Sequence[str], tag: str | None = None
+    ) -> RowsByMonth | None:
         """Apply a change to some ``columns`` of each row, and rewrite only the months in which it alters a value.
 
-        Those months are found first, in a pass that reads no more columns than the change needs.
+        Those months are found first, in a pass that reads no more columns than the change needs. Return how many
+        rows were altered in each, or None if the change had been published already.
         """
         if self.has(tag):
-            return
+            return None
         schema, months = self.version().schema, self.months()
         trial = change(self.read().withColumns({MONTH: month_start(self.day), "_before": F.struct(*columns)}))
-        altered = trial.where(differs("_before", F.struct(*columns))).select(MONTH).distinct().collect()
-        outdated = [part for (month,) in altered for part in months.pop(month)]
+        altered = trial.where(differs("_before", F.struct(*columns))).groupBy(MONTH).count().collect()
+        outdated = [part for month, _ in altered for part in months.pop(month)]
         rewritten = [self.write_part(change(self.read_parts(outdated, schema)))] if outdated else []
         self.publish(schema, [*(part for parts in months.values() for part in parts), *rewritten], tag)
+        return dict(altered)
 
     def _by_month(self, parts: Sequence[Part]) -> dict[date | None, list[Part]]:
         months = defaultdict(list)

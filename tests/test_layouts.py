@@ -177,6 +177,51 @@ def test_runs_touch_only_the_months_that_change_and_are_not_repeated(spark, tmp_
     assert table.months() == before
 
 
+def test_maintenance_reads_its_inputs_sparingly_and_reports_from_one_pass_over_the_stored_rows(session, tmp_path):
+    patches = codes(site_patch=[{"label": "hub", "mapped": "new"}])
+    source = write_tables(tmp_path, patient_activity=ARRIVALS, lookup_codes=patches)
+    report, plans = plans_of(lambda: jobs.maintain_activity_months(session, source))
+    assert len(month_bounds(plans, "patient_activity")) == 2
+    assert len(month_bounds(plans, "source_activity")) == 1
+    assert_matches_spec(report, source, "maintain_activity_months")
+    # Four rows were loaded, and the repair wrote one of them again.
+    assert metric_total(report, "numOutputRows", "Scan parquet") == 5
+
+
+def test_counted_and_compared_changes_agree_on_odd_rows_and_merged_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "PARTS_PER_MERGE", 2)
+    rows = [
+        *[activity("undated", None, "2025-01-01", hospital="Hub")] * 2,
+        *(activity(loaded, "2025-01-05", loaded) for loaded in ("2025-01-05", "2025-09-05", "2025-10-05")),
+        activity("undated", None, "2025-09-02"),
+        activity(None, "2025-02-05", "2025-09-03", hospital="Hub"),
+        {"unique_id": "never loaded"},
+    ]
+    patches = codes(site_patch=[{"label": "hub", "mapped": "new"}])
+    source = write_tables(tmp_path, patient_activity=rows, lookup_codes=patches)
+    january, february = day("2025-01-01"), day("2025-02-01")
+    expected = [(1, None, 1, 1), (1, january, 1, 1), (2, None, 1, 0), (2, january, 2, 1), (2, february, 1, 1)]
+    expected += [(3, None, 1, 0), (3, january, 3, 1), (3, february, 1, 0)]
+    expected += [(4, None, 1, 1), (4, january, 3, 0), (4, february, 1, 1)]
+    for _ in range(2):
+        report = jobs.maintain_activity_months(spark, source, output=tmp_path / "out")
+        assert bag(report) == bag((*row[:3], None, row[3], row[3] > 0) for row in expected)
+
+
+def test_a_repair_after_another_jobs_change_is_reported_against_the_last_load(spark, tmp_path):
+    patches = codes(site_patch=[{"label": "hub", "mapped": "new"}])
+    source, output = write_tables(tmp_path, patient_activity=ARRIVALS, lookup_codes=patches), tmp_path / "out"
+    table = MonthlyTable(spark, f"{output}/patient_activity", "activity_date")
+    load_arrivals(Warehouse(spark, source).table("patient_activity"), table)
+    table.update(lambda rows: rows.withColumn("gp_code", F.lit("other")), ["gp_code"])
+    report = jobs.maintain_activity_months(spark, source, cutoffs=(), output=output).where("run_no = 2")
+    assert dict(report.select("month_start", "rows_changed").collect()) == {
+        day("2025-03-01"): 1,
+        day("2025-04-01"): 2,
+        None: 1,
+    }
+
+
 def test_a_row_that_comes_again_is_stored_once_and_a_months_folders_stay_few(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "PARTS_PER_MERGE", 2)
     rows = [activity("0", "2025-01-05", f"2025-01-1{night}") for night in range(2)]
