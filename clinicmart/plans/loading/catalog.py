publish_warehouse_tables: stop re-reading unchanged tables and HR records

Symptom: A table that a night had not touched was still read twice and shuffled to compare it with itself, and each night's leaver feed scanned the employee records six times.
Evidence: Of 15,217,389 rows read, 2,436,656 and 52 MB of shuffle went to comparing the unchanged activity table, and 12 scans to the 297,018 employee records.
Fix: A night that leaves a name on the same files takes its row count from the neighbouring comparison, and the feed sets the due terminations and the current manager and assignment records aside before it joins them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1487 -> 1110 s, shuffle 1.42 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.55 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 193 -> 192 MB; at 6 GB of input CPU 4994 -> 3914 s, shuffle 8.61 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 21.98 -> 15.27 GB, longest task 39 -> 38 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,10 +1,11 @@
 """Putting the warehouse into the catalog, for the library's own jobs and for anyone with plain SQL."""
 
+from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicmart.defaults import AS_OF
@@ -67,17 +68,16 @@ def publish_warehouse_tables(
         session = spark.newSession()
         return {table: session.sql(f"SELECT * FROM {view}") for table, view in views.items()}
 
-    after, reports = read_by_name(), [spark.sql("SELECT DATE(NULL) AS run_date WHERE false")]
-    for day in Period(as_of - timedelta(nights - 1), as_of).days():
+    days, states = Period(as_of - timedelta(nights - 1), as_of).days(), [read_by_name()]
+    for day in days:
         run_nightly(warehouse, store, day)
         if day == as_of:
             run_repair(warehouse.overlaid(store), store, f"repaired-{day}")
-        before, after = after, read_by_name()
-        for table, rows in after.items():
-            labels = {"run_date": day, "table_name": table, "column_names": ",".join(rows.columns)}
-            changes = count_changes(before[table], rows)
-            reports.append(changes.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*"))
+        states.append(read_by_name())
     # The first, empty report makes the result belong to the caller's session.
+    reports = [spark.sql("SELECT DATE(NULL) AS run_date WHERE false")]
+    for table in views:
+        reports.extend(_reconcile(table, days, [state[table] for state in states]))
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), reports)
 
 
@@ -93,6 +93,32 @@ def expose_tables(warehouse: Warehouse, store: Store, database: str) -> dict[str
     return views
 
 
+def _reconcile(table: str, days: Sequence[date], states: Sequence[DataFrame]) -> Iterator[DataFrame]:
+    """A table's report rows, from what its name yielded before the first night and after each.
+
+    A night that left the name on the same files is not compared. It takes its count from the comparison of the
+    last night that changed them, or else of the first that did. If none did, the first night is compared for all.
+    """
+    count, added, removed = F.col("row_count"), F.col("rows_added"), F.col("rows_removed")
+
+    def row_of(night: int, compared: int) -> Column:
+        values = {
+            "run_date": days[night],
+            "table_name": table,
+            "column_names": ",".join(states[night + 1].columns),
+            "row_count": count - added + removed if night < compared else count,
+            "rows_added": added if night == compared else 0,
+            "rows_removed": removed if night == compared else 0,
+        }
+        return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
+
+    nights = range(len(days))
+    changed = [night for night in nights if not states[night].sameSemantics(states[night + 1])] or [0]
+    for compared, first, end in zip(changed, [0, *changed[1:]], [*changed[1:], len(days)]):
+        rows = F.array(*(row_of(night, compared) for night in nights[first:end]))
+        yield count_changes(states[compared], states[compared + 1]).select(F.inline(rows))
+
+
 def _database_for(name: str, output: Output) -> str:
     """A run without an output folder is a trial, which must not take over the lasting names."""
     return name if output else f"{name}_trial_{uuid4().hex[:8]}"

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from clinicmart.defaults import AS_OF
 from clinicmart.functions.dates import Period, date_of, day_literal, first_midnight, time_literal
 from clinicmart.functions.text import mentions, replace_text
-from clinicmart.operators.effective import END, START, effective_join
+from clinicmart.operators.effective import END, START, current_on, effective_join
 from clinicmart.operators.joins import follow_pointer, narrow_to, skew_join
 from clinicmart.operators.loads import emit_once, unrecorded
 from clinicmart.operators.ranking import keep_best
 from clinicmart.operators.updates import delete_where
 from clinicmart.plans.workforce.records import of_type, open_terminations, primary_assignments
-from clinicmart.sources.scratch import snapshot_scope
+from clinicmart.sources.scratch import snapshot, snapshot_scope
 from clinicmart.sources.store import Output, PublishedTable, Store
 from clinicmart.sources.warehouse import Source, Warehouse
 
@@ -154,10 +154,13 @@ def leaving_soon(records: DataFrame, as_of: date) -> DataFrame:
 def _leavers_due(warehouse: Warehouse, as_of: date) -> DataFrame:
     employees, records = warehouse.table("employees"), warehouse.table("employee_records")
     key = ["employee_id"]
-    exits = leaving_soon(records, as_of).select(*key, "group_name", date_of(START).alias("leaver_date"))
+    # The join below reads each of its sides more than once, so the few records that matter are set aside first.
+    exits = snapshot(leaving_soon(records, as_of).select(*key, "group_name", date_of(START).alias("leaver_date")))
     own_records, own_details = narrow_to(exits.select(*key), records, employees)
-    managers, jobs = of_type(own_records, "manager"), primary_assignments(own_records)
-    kinds = [(managers, ["manager_id"]), (jobs, ["job_name", "site", "location_name"])]
+    job = ["job_name", "site", "location_name"]
+    posts = of_type(own_records, "manager", "assignment").where(current_on(as_of))
+    posts = snapshot(posts.select(*key, "record_type", START, END, "manager_id", "is_primary", *job))
+    kinds = [(of_type(posts, "manager"), ["manager_id"]), (primary_assignments(posts), job)]
     leavers = effective_join(exits.distinct(), kinds, key, as_of)
     leavers = follow_pointer(leavers, "manager_id", employees, "employee_id", manager="display_name")
     notices = skew_join(leavers, own_details, key).select(

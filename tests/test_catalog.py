@@ -4,10 +4,21 @@ import pytest
 
 from clinicmart import jobs
 from clinicmart.plans.identity.merging import RETIRED_KEYS
+from clinicmart.plans.loading.catalog import MAINTAINED_TABLES
 from clinicmart.sources.monthly import MonthlyTable
 from clinicmart.sources.store import PublishedTable, Store
 from clinicmart.sources.warehouse import Overlay, Warehouse
-from tests.helpers import bag, crash_on_publish, day, frame, write_tables
+from tests.helpers import (
+    assert_matches_spec,
+    at,
+    bag,
+    codes,
+    crash_on_publish,
+    day,
+    frame,
+    plans_of,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize("by_month", [False, True])
@@ -42,6 +53,44 @@ def test_later_jobs_show_under_the_published_names(spark, awkward_tables, tmp_pa
     assert bag(spark.newSession().sql("SELECT * FROM kept.pay_summary")) == bag(pay)
 
 
+def test_nights_scan_the_records_twice_each_and_compare_only_what_they_changed(spark, awkward_tables):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    report, plans = plans_of(lambda: jobs.publish_warehouse_tables(session, awkward_tables))
+    assert "".join(plans).count("/employee_records.parquet") == 2 * 2
+    assert plans[-1].count("FileScan parquet [unique_id") == 2
+    assert_matches_spec(report, awkward_tables, "publish_warehouse_tables")
+
+
+def test_nights_that_change_nothing_keep_the_count_of_null_and_repeated_rows(spark, tmp_path):
+    leaver = [
+        {"record_type": "status", "status_name": "Terminated", "effective_start": at("2025-10-07")},
+        {"record_type": "assignment", "is_primary": True},
+        *[{"record_type": "manager"}] * 2,
+    ]
+    records = [{"employee_id": key, "effective_start": at("2020-01-01"), **row} for key in (1, None) for row in leaver]
+    source = write_tables(
+        tmp_path,
+        employees=[{"employee_id": 1}],
+        employee_records=records,
+        patient_activity=[{}, {}, *[{"unique_id": "a", "hospital": "Hub"}] * 3],
+        lookup_codes=codes(site_patch=[{"label": "hub", "mapped": "new"}]),
+    )
+
+    def counts():
+        report = jobs.publish_warehouse_tables(spark, source, nights=3, database="quiet", output=tmp_path / "out")
+        rows = sorted(report.collect())
+        return {name: [row[3:] for row in rows if row.table_name == name] for name in MAINTAINED_TABLES}
+
+    unloaded = {"employees": [(1, 0, 0)] * 3, "pay_summary": [(0, 0, 0)] * 3}
+    assert counts() == {
+        **unloaded,
+        "patient_activity": [(5, 0, 0), (5, 0, 0), (5, 3, 3)],
+        "leaver_ledger": [(0, 0, 0), (1, 1, 0), (1, 0, 0)],
+    }
+    assert counts() == {**unloaded, "patient_activity": [(5, 0, 0)] * 3, "leaver_ledger": [(1, 0, 0)] * 3}
+
+
 def patient(key, forename, surname, *identifiers):
     held = [dict(zip(("id_type", "id_value", "merged"), identifier)) for identifier in identifiers]
     names = {"forename": forename, "surname": surname, "created_by": f"by {key}"}
