merge_source_extracts: shuffle whole rows only if they change or have copies

Symptom: All 39 columns of every activity row were sorted and shuffled to drop copies and meet the extracts, although most rows come out as they went in.
Evidence: 0.04 GB of input gave 260 MB of shuffle, 246 MB of it activity rows, while only 106,990 of 1,212,617 ids have copies, change or are new.
Fix: Those ids are found on id, age and birth date alone, and only their rows go through the merge; a Bloom filter of them (two bytes an id, 64 MB at most) lets the other rows go from the scan straight to the new table. No table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 558 -> 563 s, shuffle 2.75 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.06 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 705 -> 310 MB; at 6 GB of input CPU 1910 -> 1889 s, shuffle 16.45 -> 4.13 GB, spill 7.32 -> 0.00 GB, read 3.84 -> 6.45 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 872 -> 554 MB; with hot keys, at 1 GB of input CPU 556 -> 511 s, shuffle 2.74 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.06 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 705 -> 310 MB.

@@ -111,6 +111,20 @@ def narrow_to(keys: DataFrame, *tables: DataFrame) -> Sequence[DataFrame]:
     return [table.where(may_match) for table in tables]
 
 
+def split_by_keys(df: DataFrame, keys: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of ``count`` keys, and those that certainly have none. Null counts as a key.
+
+    Both are filtered as they are read, by a Bloom filter of bounded size. If the keys are too many for that,
+    any row may have one.
+    """
+    _require_same_types(df, keys, keys.columns)
+    if not BloomFilter.suits(count):
+        return df, df.limit(0)
+    hashed = F.xxhash64(*keys.columns)
+    may_match = BloomFilter.of(keys, hashed, count).may_hold(hashed)
+    return df.where(may_match), df.where(~may_match)
+
+
 def follow_pointer(df: DataFrame, pointer: str, target: DataFrame, key: str, **outputs: str) -> DataFrame:
     """Add columns of the target row whose key the pointer names, as in ``manager="display_name"``.
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from clinicmart.functions.coding import first_match
 from clinicmart.functions.columns import ColumnOrName, any_of, differs, is_true, quoted
-from clinicmart.operators.joins import skew_join
+from clinicmart.operators.joins import skew_join, split_by_keys
 from clinicmart.operators.ranking import keep_best
+from clinicmart.sources.scratch import Snapshot
 from clinicmart.sources.sizing import measured_against
 
 
@@ -53,6 +54,25 @@ def merge_rows(
     return both.withColumns({**values, action: outcome}).select(*target.columns, action)
 
 
+def split_for_merge(
+    target: DataFrame, source: DataFrame, on: Sequence[str], update: Sequence[str]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The target rows and the source rows that must go through a merge, and the target rows that need not.
+
+    A target row need not if it is alone with its key, and the source, whose key must be unique, has no other
+    values for it. Finding that out shuffles only the key and the ``update`` columns of the target, however wide it
+    is. The target is read three times, so pass a stored table.
+    """
+    # The minimum is the value itself for a single row, and keys with copies are merged whatever their values.
+    stored = target.groupBy(*on).agg(F.count("*").alias("_copies"), *(F.min(name).alias(f"_{name}") for name in update))
+    both = source.withColumn("_incoming", F.lit(True)).join(stored, list(on), "full")
+    changes = F.col("_incoming") & (F.isnull("_copies") | any_of(differs(name, f"_{name}") for name in update))
+    due = both.where(changes | (F.col("_copies") > 1)).select(*source.columns, "_incoming")
+    pending = Snapshot.take(due, keys=F.count("*"))
+    affected, untouched = split_by_keys(target, pending.rows.select(*on), pending.totals["keys"])
+    return affected, pending.rows.where("_incoming").drop("_incoming"), untouched
+
+
 def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row with a table's new ``row_count`` and its ``rows_added`` and ``rows_removed``, repeats included.
 

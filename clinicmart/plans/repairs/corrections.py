@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clinicmart.functions.columns import any_of, differs
 from clinicmart.functions.text import folded
 from clinicmart.operators.ranking import keep_any
-from clinicmart.operators.updates import merge_rows, update_from
+from clinicmart.operators.updates import merge_rows, split_for_merge, update_from
 from clinicmart.plans.activity.facts import newest_extracts
 from clinicmart.sources.monthly import MonthlyTable, RowsByMonth
 from clinicmart.sources.scratch import snapshot, snapshot_scope
@@ -77,11 +77,13 @@ def merge_source_extracts(spark: SparkSession, source: Source, *, output: Output
     shown = ["unique_id", "patient_id", "hospital", *AGE_COLUMNS]
     activity = warehouse.as_stored("patient_activity")
     extracts = newest_extracts(warehouse.table("source_activity")).select(*shown)
-    merged = merge_rows(keep_any(activity, ["unique_id"]), extracts, ["unique_id"], AGE_COLUMNS, "merge_action")
-
-    # The action is written with the rows, so the merge runs once, but is no column of the table.
     table = warehouse.target_in(Store(spark, output), "patient_activity")
-    parts = [table.write_part(merged)]
+    with snapshot_scope():
+        affected, changes, untouched = split_for_merge(activity, extracts, ["unique_id"], AGE_COLUMNS)
+        merged = merge_rows(keep_any(affected, ["unique_id"]), changes, ["unique_id"], AGE_COLUMNS, "merge_action")
+        merged = merged.unionByName(untouched.withColumn("merge_action", F.lit("unchanged")))
+        # The action is written with the rows, so the merge runs once, but is no column of the table.
+        parts = [table.write_part(merged)]
     table.publish(activity.schema, parts)
     return table.read_parts(parts, merged.schema).select(*shown, "merge_action")
 

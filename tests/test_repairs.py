@@ -3,8 +3,10 @@
 import pytest
 
 from clinicmart import jobs
+from clinicmart.operators import bloom
+from clinicmart.sources.store import PublishedTable
 from clinicmart.sources.warehouse import Overlay, Warehouse
-from tests.helpers import codes, write_tables
+from tests.helpers import bag, codes, day, metric_total, write_tables
 
 REWRITTEN = {
     "repair_activity": ["patient_activity"],
@@ -40,6 +42,57 @@ def test_reports_see_a_repair_through_an_overlay(spark, awkward_tables, tmp_path
     assert jobs.age_dob_drift(spark, latest).isEmpty()
 
 
+def test_a_merge_shuffles_whole_rows_only_if_they_change_or_have_copies(spark, tmp_path, monkeypatch):
+    rows = [{"unique_id": str(number), "age_at_activity": 30} for number in [*range(2000), *range(10)]]
+    extracts = [
+        {"extract_id": number, "unique_id": str(number), "age_at_activity": 31 if number < 20 else 30}
+        for number in range(1000)
+    ]
+    source = write_tables(tmp_path, patient_activity=rows, source_activity=extracts)
+    shuffled, write_part = [], PublishedTable.write_part
+
+    def count_and_write(table, merged):
+        assert len(merged.collect()) == 2000
+        shuffled.append(metric_total(merged, "shuffleRecordsWritten"))
+        return write_part(table, merged)
+
+    monkeypatch.setattr(PublishedTable, "write_part", count_and_write)
+    actions = jobs.merge_source_extracts(spark, source).groupBy("merge_action").count()
+    assert dict(actions.collect()) == {"updated": 20, "unchanged": 1980}
+    assert 2 * 20 <= sum(shuffled) < 100
+
+
+@pytest.mark.parametrize("filter_bytes", [2**20, 8, 1])
+def test_a_merge_of_odd_rows_is_exact_with_a_good_a_crowded_or_no_filter(spark, tmp_path, monkeypatch, filter_bytes):
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", filter_bytes)
+    born = day("1990-01-01")
+    stored = [(None, 1, born), ("copied", 2, None), ("copied and aged", 3, None)] * 2
+    stored += [("same", None, None), ("erased", 4, born), ("alone", 5, born), ("", 6, None), ("restored", 7, None)]
+    sent = [(None, 8, None), (None, 9, None), ("copied and aged", 10, None), ("same", None, None), ("erased", 4, None)]
+    sent += [("ALONE", None, None), ("", 6, None), ("restored", 11, None), ("restored", 7, None)]
+    names = ("unique_id", "age_at_activity", "dob")
+    source = write_tables(
+        tmp_path,
+        patient_activity=[dict(zip(names, row), hospital="stored", sex="F") for row in stored],
+        source_activity=[dict(zip(names, row), hospital="sent", extract_id=n) for n, row in enumerate(sent)],
+    )
+    expected = [
+        (None, "stored", 1, born, "unchanged"),
+        (None, "sent", 9, None, "inserted"),
+        ("copied", "stored", 2, None, "unchanged"),
+        ("copied and aged", "stored", 10, None, "updated"),
+        ("same", "stored", None, None, "unchanged"),
+        ("erased", "stored", 4, None, "updated"),
+        ("alone", "stored", 5, born, "unchanged"),
+        ("ALONE", "sent", None, None, "inserted"),
+        ("", "stored", 6, None, "unchanged"),
+        ("restored", "stored", 7, None, "unchanged"),
+    ]
+    assert bag(jobs.merge_source_extracts(spark, source, output=tmp_path / "out").drop("patient_id")) == bag(expected)
+    written = Warehouse(spark, Overlay(source, tmp_path / "out")).table("patient_activity")
+    assert bag(written.select("hospital", "sex")) == {("stored", "F"): 8, ("sent", None): 2}
+
+
 def test_a_gp_patch_ignores_case_and_trailing_spaces_and_the_first_entry_holds(spark, tmp_path):
     patches = [{"label": "1op7 ", "mapped": "first"}, {"label": "1OP7", "mapped": "second"}, {"label": "1OP8"}]
     rows = [{"unique_id": unique_id, "gp_code": "old"} for unique_id in ("1OP7", "1OP8", "1OP9")]
